@@ -1,0 +1,51 @@
+"""A durable sequence of small JSON records, on any file system that Spark can write to."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Journal:
+    """Numbered records in a folder. A record appears whole or not at all. There must be one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._folder = self._path(folder)
+        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def last(self) -> dict[str, Any] | None:
+        """The newest record, or ``None`` if there is none."""
+        number = self._last_number()
+        if not number:
+            return None
+        stream = self._files.open(self._record(number))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def add(self, record: dict[str, Any]) -> None:
+        """Write a record under a draft name, then give it the next number."""
+        draft = self._path(self._folder, f"{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._record(self._last_number() + 1)):
+            raise OSError(f"Another writer got ahead in {self._folder.toString()}")
+
+    def _record(self, number: int):
+        return self._path(self._folder, f"{number:010d}.json")
+
+    def _last_number(self) -> int:
+        """Numbers have no gaps, so a galloping search finds the last without listing a stream's many records."""
+        last, step = 0, 1
+        while step:
+            if self._files.exists(self._record(last + step)):
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        return last
