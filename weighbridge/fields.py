@@ -116,20 +116,28 @@ TONS_RECYCLED = RECYCLED.total_column
 TONS_COMPOSTED = column_for("Total Materials sent to composting")
 TONS_DIGESTED = column_for("Total Material managed by AD/C")
 TONS_LANDFILLED = column_for("Municipal Waste In-State (in Tons)")
+MEASURED_COLUMNS = (TONS_RECYCLED, TONS_COMPOSTED, TONS_DIGESTED, TONS_LANDFILLED)
+
+# The form takes hundredths of a ton, so figures that are closer than this are the same.
+TONS_TOLERANCE = 0.005
 
 HEADLINE_COLUMNS = tuple(map(column_for, _HEADLINE_LABELS))
 TONNAGE_COLUMNS = HEADLINE_COLUMNS + RECYCLED.material_columns + COMPOSTED.material_columns
 # Every headline figure is kept out of landfill, except what is landfilled and what a composter merely received.
 DIVERSION_COLUMNS = tuple(c for c in HEADLINE_COLUMNS if c not in (TONS_LANDFILLED, COMPOSTED.total_column))
 
-# The two rows of a county summary that are not counties.
+# What the name of a county's share column contains.
+COUNTY_MARK = "_county"
+
+# Names that stand in the place of a county's.
 OUT_OF_STATE_NAME = "Out of State"
 STATEWIDE_NAME = "Statewide"
+UNKNOWN_COUNTY = "Unknown"
 
 
 def county_columns(columns: Iterable[str]) -> list[str]:
     """The columns that give a county's percentage of a facility's material. Counties come and go with the schema."""
-    return [column for column in columns if "_county" in column.lower()]
+    return [column for column in columns if COUNTY_MARK in column.lower()]
 
 
 def share_columns(columns: Iterable[str]) -> list[str]:

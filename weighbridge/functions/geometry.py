@@ -73,6 +73,15 @@ def unit_vector(longitude: Column, latitude: Column) -> dict[str, Column]:
     return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
 
 
+def z_order(longitude: Column, latitude: Column) -> Column:
+    """A place's position on the Z curve, to about 30 cm. Places that are close on the curve mostly are on the map."""
+
+    def spread_bits(degrees: Column) -> Column:
+        return F.conv(F.bin(F.floor((degrees + 180) / 360 * 2**27)), 4, 10).cast("bigint")
+
+    return 2 * spread_bits(latitude) + spread_bits(longitude)
+
+
 def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
     """The haversine distance between two places given in degrees."""
     across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from weighbridge import fields
-from weighbridge.functions.numbers import divide, zero_if_null
+from weighbridge.functions.numbers import divide, row_total, zero_if_null
 
 DIVERTED_MEASURES = ("msw_recycled", "msw_composted", "msw_digested")
 MEASURES = (*DIVERTED_MEASURES, "msw_landfilled")
@@ -37,6 +37,16 @@ def recycling_rate(diverted: Column, landfilled: Column) -> Column:
     return divide(diverted, diverted + landfilled) * 100
 
 
+def rate_or_null(diverted: Column, landfilled: Column) -> Column:
+    """The recycling rate for charts, which cannot draw an infinity: null whenever the tons add up to zero."""
+    return F.try_divide(diverted, diverted + landfilled) * 100
+
+
+def handled_tons() -> Column:
+    """The size of a facility: all headline figures of its report together."""
+    return row_total(fields.HEADLINE_COLUMNS)
+
+
 def in_state_msw_fraction() -> Column:
     """The part of a report's tons that is municipal and from this state.
 

@@ -1,6 +1,6 @@
 """Year-over-year comparisons for facilities, counties and the state. Large changes usually are typing mistakes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def compare_years(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str],
     return compared_years(rows, year).groupBy(*keys).agg(*values).selectExpr(*keys, *columns)
 
 
-def _compared_inputs(columns: Sequence[str]) -> Mapping[str, str]:
+def _compared_inputs(columns: Sequence[str]) -> dict[str, str]:
     """The report's own percentages that are compared along with its metrics, and their names in the comparison."""
     stems = {column: fields.origin_name(column).replace(" ", "_") for column in fields.county_columns(columns)}
     return {fields.PERCENT_MSW: "percent_msw", **stems}
@@ -59,7 +59,7 @@ def _compared_inputs(columns: Sequence[str]) -> Mapping[str, str]:
 def facility_figures(current: DataFrame) -> DataFrame:
     """Each report's metrics beside its classification, municipal percentage and county shares."""
     inputs = _compared_inputs(current.columns)
-    return facilities.metrics(current.withColumnsRenamed(inputs), ["classification", *inputs.values()])
+    return facilities.metrics(current, ["classification", *inputs]).withColumnsRenamed(inputs)
 
 
 def facility_changes(current: DataFrame, year: int) -> DataFrame:
@@ -79,9 +79,9 @@ def county_changes(county_summaries: DataFrame, year: int) -> DataFrame:
     return compare_years(counties.pool_year_texts(county_summaries), ["name"], metrics, year)
 
 
-def state_changes(county_summaries: DataFrame, year: int) -> DataFrame:
+def state_changes(statewide_metrics: DataFrame, year: int) -> DataFrame:
     """Compare the in-state totals: one row."""
-    state = counties.statewide_metrics(county_summaries).withColumn("name", F.lit(fields.STATEWIDE_NAME))
+    state = statewide_metrics.withColumn("name", F.lit(fields.STATEWIDE_NAME))
     return compare_years(state, ["name"], [counties.STATE_PREFIX + metric for metric in REGION_METRICS], year)
 
 

@@ -13,6 +13,7 @@ from weighbridge import fields
 from weighbridge.functions.measures import DIVERTED_MEASURES, MEASURES, diverted_tons, msw_measures, recycling_rate
 from weighbridge.functions.numbers import row_total, total, zero_if_null
 from weighbridge.operators import materials
+from weighbridge.operators.reports import REPORT_KEY
 
 COUNTY_PREFIX = "county_wide_"
 STATE_PREFIX = "statewide_"
@@ -32,15 +33,19 @@ def allocate(reports: DataFrame, ids: Sequence[str]) -> DataFrame:
     return _by_origin(reports, ids).where(F.col("share") != 0).withColumn("msw_diverted", row_total(DIVERTED_MEASURES))
 
 
-def origin_totals(reports: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """The measures summed per year text and origin, for the origins that occur.
+def allocation_inputs(reports: DataFrame) -> DataFrame:
+    """Only the columns that identify a report and that its allocation depends on."""
+    return reports.select("id", *REPORT_KEY, "data_year", "modified", fields.PERCENT_MSW, *fields.MEASURED_COLUMNS, *fields.share_columns(reports.columns))
+
+
+def origin_tons(reports: DataFrame) -> DataFrame:
+    """The rows that county summaries add up.
 
     Most reports name few origins, so the rest is dropped before it is summed. The out-of-state row always stays,
     which keeps a year whose reports name no origin at all.
     """
-    keys = ["year_text", "data_year", *extra_keys]
-    used = _by_origin(reports, keys).where((F.col("share") != 0) | (F.col("name") == fields.OUT_OF_STATE_NAME))
-    return used.groupBy(*keys, "name").agg(*(total(measure).alias(measure) for measure in MEASURES))
+    by_origin = _by_origin(reports, ["year_text", "data_year"])
+    return by_origin.where((F.col("share") != 0) | (F.col("name") == fields.OUT_OF_STATE_NAME))
 
 
 def complete_summaries(totals: DataFrame, origins: Sequence[str]) -> DataFrame:
@@ -64,7 +69,8 @@ def origin_names(reports: DataFrame) -> list[str]:
 
 def summaries(current: DataFrame) -> DataFrame:
     """Tons and recycling rate per year text and origin. The ``Statewide`` subtotal includes out-of-state material."""
-    return complete_summaries(origin_totals(current), origin_names(current))
+    totals = origin_tons(current).groupBy("year_text", "data_year", "name").agg(*(total(m).alias(m) for m in MEASURES))
+    return complete_summaries(totals, origin_names(current))
 
 
 def pool_year_texts(county_summaries: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from weighbridge import fields
 from weighbridge.functions.measures import counts_as
 from weighbridge.functions.text import is_calendar_year, parse_year
 from weighbridge.functions.times import utc_instant
-from weighbridge.operators.skew import first_per_group
+from weighbridge.operators.skew import first_per_group, hash_first
 
 REPORT_KEY = ("facility_id", "year_text")
+FACILITY_YEAR = ("facility_id", "data_year")
 
 # Conformed text columns and where the export has them.
 _TEXTS = {
@@ -117,7 +118,7 @@ def current_report_index(submitted: DataFrame) -> DataFrame:
     """The identifying columns of each current report, and ``rows_seen``, the number of rows that it stands for."""
     winner = F.max_by(F.struct("id", "modified", "classification", "facility_name"), version())
     return (
-        submitted.groupBy(F.xxhash64(*REPORT_KEY), *REPORT_KEY, "data_year")
+        submitted.groupBy(*hash_first(REPORT_KEY), "data_year")
         .agg(winner.alias("won"), F.count("*").alias("rows_seen"))
         .select(
             "won.id", *REPORT_KEY, "data_year", "won.modified", "won.classification", "won.facility_name", "rows_seen"
@@ -125,6 +126,22 @@ def current_report_index(submitted: DataFrame) -> DataFrame:
     )
 
 
+def _same_key(one: str, other: str) -> list[Column]:
+    return [F.col(f"{one}.{key}").eqNullSafe(F.col(f"{other}.{key}")) for key in REPORT_KEY]
+
+
+def newer_than(candidates: DataFrame, current: DataFrame) -> DataFrame:
+    """The candidates that no current report of their facility and year text beats or equals."""
+    new, old = (rows.withColumn("version", version()) for rows in (candidates, current))
+    holds = F.col("old.version") >= F.col("new.version")
+    return new.alias("new").join(old.alias("old"), [*_same_key("new", "old"), holds], "left_anti").drop("version")
+
+
+def with_same_key(current: DataFrame, others: DataFrame) -> DataFrame:
+    """The current reports for whose facility and year text ``others`` has a report too."""
+    return current.alias("old").join(others.alias("new"), _same_key("old", "new"), "left_semi")
+
+
 def is_dated() -> Column:
     """Whether a report has a facility id and a year of four digits."""
     return F.col("facility_id").isNotNull() & is_calendar_year(F.col("year_text"))

@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 
 from weighbridge.sources.workspace import checkpoint
 
+# The rows of the tables that are broadcast are at most about 200 bytes, which makes this 100 MB.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """The same grouping, cheaper to sort by. Spark compares eight-byte prefixes first, and facility ids begin alike."""
+    return [F.xxhash64(*keys), *keys]
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``place``.
 
-    Spark applies the limit in every task before it shuffles, so a hot group sends ``count`` rows per task. The hash
-    leads the keys because sorting compares eight-byte prefixes first, and facility ids all begin alike.
+    Spark applies the limit in every task before it shuffles, so a hot group sends only ``count`` rows per task.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    window = Window.partitionBy(*hash_first(keys)).orderBy(*order)
     return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= count)
 
 
@@ -27,9 +34,12 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
-) -> DataFrame:
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table for a broadcast join if a known bound on its rows is small, and for a shuffle join otherwise."""
+    return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table.hint("shuffle_merge")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, in which a key may be hot, to a table with few rows per key.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. A table
@@ -38,8 +48,7 @@ def lookup(
     """
     theirs = table.withColumnsRenamed({key: f"_their_{key}" for key in keys})
     renamed = [f"_their_{key}" for key in keys]
-    equals = "<=>" if nulls_match else "="
-    condition = [F.expr(f"`{key}` {equals} `{other}`") for key, other in zip(keys, renamed)]
+    condition = [F.col(key) == F.col(other) for key, other in zip(keys, renamed)]
     return rows.join(theirs, [F.xxhash64(*keys) == F.xxhash64(*renamed), *condition], how).drop(*renamed)
 
 
@@ -95,8 +104,21 @@ def _seams(sliced: DataFrame) -> DataFrame:
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``median`` of the non-null values and their number, ``group_size``.
 
-    Spark's own ``median`` holds all distinct values of a group in one task's memory.
+    Spark's own ``median`` holds all distinct values of a group in one task's memory. Here the table is sorted across
+    all tasks, and a count per group and task says where the middle rows have landed.
     """
-    ranked = in_sequence(rows.where(F.col(value).isNotNull()).select(*keys, value), keys, [value])
-    middle = ranked.where(F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1)
+    values = rows.where(F.col(value).isNotNull()).select(*keys, value)
+    ordered = values.repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
+    numbered = checkpoint(ordered.withColumns({"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    size, before = F.col("group_size"), F.col("before")
+    middle_rows = (
+        numbered.groupBy(*keys, "slice")
+        .agg(F.count("*").alias("rows"), F.min("row").alias("first_row"))
+        .withColumn("before", F.sum("rows").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("rows"))
+        .withColumn("group_size", F.sum("rows").over(Window.partitionBy(*keys)))
+        .withColumn("offset", F.explode(F.array(F.shiftright(size - 1, 1) - before, F.shiftright(size, 1) - before)))
+        .where("offset >= 0 AND offset < rows")
+        .selectExpr("first_row + offset AS row", "group_size")
+    )
+    middle = numbered.join(middle_rows, "row")
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max("group_size").alias("group_size"))

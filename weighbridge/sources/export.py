@@ -3,9 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from weighbridge import fields
+from weighbridge.sources.records import RECORD, with_export_columns
 
 FORMATS = ("parquet", "json")
 
@@ -36,13 +38,20 @@ def export_schema(county_columns: Iterable[str]) -> StructType:
 def read_export(
     spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | None = None
 ) -> DataFrame:
-    """Read an export in Parquet, or in JSON with one record per line.
+    """Read an export in Parquet, or in JSON with one record per line and keys in any case.
 
-    JSON needs a declared schema, such as :func:`export_schema`: inferring one would take a second pass and would
-    lose every field that nobody filled. A line that does not fit it stops the job instead of becoming an empty row.
+    Declare the schema of a JSON export with :func:`export_schema` if its counties are known; otherwise an extra pass
+    looks for them. A line that is no JSON object stops the job instead of becoming an empty row.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Exports are {' or '.join(FORMATS)}, not {file_format}")
-    if file_format == "json" and schema is None:
-        raise ValueError("A JSON export needs a declared schema")
-    return spark.read.load(path, format=file_format, schema=schema, mode="FAILFAST")
+    if file_format == "parquet":
+        return spark.read.load(path, format="parquet", schema=schema)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    records = lines.select(F.from_json("value", RECORD, {"mode": "FAILFAST"}).alias("record"))
+    return with_export_columns(records, schema or export_schema(_counties_named(records))).drop("record")
+
+
+def _counties_named(records: DataFrame) -> list[str]:
+    keys = records.select(F.explode(F.map_keys("record")).alias("key")).select(F.lower("key").alias("key"))
+    return sorted(row.key for row in keys.where(F.col("key").contains(fields.COUNTY_MARK)).distinct().collect())

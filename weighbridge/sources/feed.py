@@ -1,25 +1,25 @@
 """The filing system's change feed: raw JSON responses, each a page of records.
 
-A record is kept as a map from field name to text, so that fields which the form gains are not lost. All functions
-here work row by row and therefore apply to batches and streams alike.
+All functions here work row by row and therefore apply to batches and streams alike.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, TimestampType
 
-from weighbridge.functions.times import parse_instant
+from weighbridge.functions.arrays import evaluated_once
+from weighbridge.sources.records import RECORD
+
+PAGE_SCHEMA = "page_id bigint, fetched_at timestamp, http_status int, body string"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE = "page struct<records: array<string>>, complete boolean"
-_OBJECT = "map<string, string>"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``records``, the JSON text of each record of a good page, and ``fault``, the reason why a page is bad.
 
-    Spark's parser stops at the end of the first value. Putting the body in an envelope with a field after it makes
-    sure that the whole body is valid.
+    Only bad pages keep their ``body``. Spark's parser stops at the end of the first value; putting the body in an
+    envelope with a field after it makes sure that all of it is read.
     """
     wrapped = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"complete":true}'))
     envelope = F.col("_envelope")
@@ -29,10 +29,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(envelope.complete.isNull(), "invalid_json")
         .when(envelope.page.records.isNull(), "no_records_array")
     )
-    # As the output of a generator the envelope is parsed once; as a plain column, once per filter that looks at it.
-    parsed = pages.withColumn("_envelope", F.explode(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
-    records = F.when(fault.isNull(), envelope.page.records)
-    return parsed.withColumns({"fault": fault, "records": records}).drop("_envelope")
+    parsed = pages.withColumn("_envelope", evaluated_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
+    is_good = F.col("fault").isNull()
+    content = {"records": F.when(is_good, envelope.page.records), "body": F.when(~is_good, F.col("body"))}
+    return parsed.withColumn("fault", fault).withColumns(content).drop("_envelope")
 
 
 def bad_pages(parsed: DataFrame) -> DataFrame:
@@ -46,35 +46,5 @@ def page_records(parsed: DataFrame) -> DataFrame:
         "page_id",
         "fetched_at",
         (F.col("pos") + 1).alias("record_no"),
-        F.explode(F.array(F.from_json("col", _OBJECT))).alias("record"),
+        evaluated_once(F.from_json("col", RECORD)).alias("record"),
     )
-
-
-def with_export_columns(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add the columns of an export with this schema. Keys match in any case; absent or unreadable values are null."""
-    folded = records.withColumn("_folded", F.explode(F.array(_fold_keys(F.col("record")))))
-    columns = [_typed(F.col("_folded")[field.name.lower()], field.dataType).alias(field.name) for field in schema]
-    return folded.select(*records.columns, *columns)
-
-
-def _fold_keys(record: Column) -> Column:
-    """The map with its keys in lower case. Of keys that differ only in case, the first counts."""
-    entries = F.map_entries(record)
-    names = F.transform(F.map_keys(record), lambda name: F.lower(name))
-    first_of_each = F.filter(entries, lambda entry, place: F.array_position(names, F.lower(entry.key)) == place + 1)
-    unambiguous = F.when(F.size(F.array_distinct(names)) == F.size(record), record)
-    return F.transform_keys(unambiguous.otherwise(F.map_from_entries(first_of_each)), lambda name, _: F.lower(name))
-
-
-def _typed(text: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, TimestampType):
-        return parse_instant(text)
-    if isinstance(data_type, StructType):
-        entries = F.map_entries(F.from_json(text, _OBJECT))
-        members = (_typed(_entry(entries, field.name), field.dataType).alias(field.name) for field in data_type)
-        return F.when(text.isNotNull(), F.struct(*members))
-    return text.try_cast(data_type)
-
-
-def _entry(entries: Column, name: str) -> Column:
-    return F.get(F.filter(entries, lambda entry: F.lower(entry.key) == name.lower()), 0).value

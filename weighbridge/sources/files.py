@@ -1,4 +1,4 @@
-"""A durable sequence of small JSON records, on any file system that Spark can write to."""
+"""The few file operations that DataFrames do not offer, on any file system that Spark can write to."""
 
 import json
 import uuid
@@ -7,13 +7,23 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 class Journal:
-    """Numbered records in a folder. A record appears whole or not at all. There must be one writer at a time."""
+    """A folder of small, numbered JSON records, each of which appears whole or not at all. One writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._folder = _locate(spark, folder)
 
     def last(self) -> dict[str, Any] | None:
         """The newest record, or ``None`` if there is none."""
@@ -28,7 +38,7 @@ class Journal:
 
     def add(self, record: dict[str, Any]) -> None:
         """Write a record under a draft name, then give it the next number."""
-        draft = self._path(self._folder, f"{uuid.uuid4().hex}.draft")
+        draft = self._folder.suffix(f"/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
@@ -38,7 +48,7 @@ class Journal:
             raise OSError(f"Another writer got ahead in {self._folder.toString()}")
 
     def _record(self, number: int):
-        return self._path(self._folder, f"{number:010d}.json")
+        return self._folder.suffix(f"/{number:010d}.json")
 
     def _last_number(self) -> int:
         """Numbers have no gaps, so a galloping search finds the last without listing a stream's many records."""

@@ -3,6 +3,9 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from weighbridge.sources.workspace import write_counted
 
 # Spreadsheet CSV: quotes are doubled, and white space belongs to the cell.
 CSV_DIALECT = {
@@ -29,6 +32,11 @@ def column_name(header: str) -> str:
     return re.sub(r"\W", "_", re.sub(r"\s*\n\s*", " ", header).lower()) if header.strip() else ""
 
 
-def write_sheet(rows: DataFrame, path: str) -> None:
-    """Write rows as CSV files that a spreadsheet opens, to a folder that does not exist yet. Nulls are empty cells."""
-    rows.write.options(**CSV_DIALECT).csv(path)
+def write_sheet(rows: DataFrame, path: str) -> int:
+    """Write CSV files that a spreadsheet opens to a new folder, and count the rows. Nulls are empty cells."""
+    return write_counted(rows, path, "csv", **CSV_DIALECT)
+
+
+def read_typed_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_sheet` wrote. A cell cannot tell empty text from null, so both come back as null."""
+    return spark.read.options(**CSV_DIALECT).csv(path, schema, multiLine=True)

@@ -1,8 +1,8 @@
-"""Parquet tables whose changes become visible all at once.
+"""Output tables in Parquet whose changes become visible all at once.
 
 Overwriting a folder in place leaves half a table when a job stops, and cannot be done by a job that is reading it.
-Here every write goes to a new subfolder, and a journal record that lists the live subfolders commits it. Subfolders
-that the last record does not list are left for the storage's retention rule.
+So every write goes to a new subfolder, and a small record that lists the live subfolders commits it. Nothing is
+deleted: subfolders that :meth:`Table.folders` no longer lists are left for the storage's retention rule.
 """
 
 import logging
@@ -14,35 +14,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weighbridge.sources.journal import Journal
-from weighbridge.sources.workspace import write_counted
+from weighbridge.sources.files import Journal
+from weighbridge.sources.workspace import new_folder, write_counted
 
 log = logging.getLogger(__name__)
 
-# Reads resolve upserts on the fly. After this many, the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 32
+# Reads apply upserts on the fly. After this many, the table is rewritten in one piece.
+MAX_PENDING_UPSERTS = 16
 
 
 class Table:
-    """A stored table.
+    """A stored table with one writer at a time.
 
     Each write returns the number of rows written and may carry a ``tag`` that names the run or batch behind it. A
     write with the same tag as the last one is a repeat after a restart, and does nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._partition_by = tuple(partition_by)
-        self._journal = Journal(spark, f"{path}/_commits")
+        self._commits = Journal(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._journal.last() is not None
+        return self._commits.last() is not None
 
     def rows_written_by(self, tag: str | None) -> int | None:
         """The size of the last write if it had this tag, else ``None``."""
-        state = self._journal.last() if tag else None
+        state = self._commits.last() if tag else None
         return state["rows"] if state and state["tag"] == tag else None
 
     def folders(self) -> list[str]:
@@ -52,7 +51,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._resolve(self._state())
+        return self._read(self._state())
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> int:
         """Make ``rows`` the whole content of the table."""
@@ -65,7 +64,7 @@ class Table:
         """Add rows to a table that is never upserted."""
         if (count := self.rows_written_by(tag)) is not None:
             return count
-        if (state := self._journal.last()) is None:
+        if (state := self._commits.last()) is None:
             return self.replace(rows, tag)
         if state["upserts"]:
             raise ValueError(f"{self.path} is maintained by key; use upsert")
@@ -81,7 +80,7 @@ class Table:
         """
         if (count := self.rows_written_by(tag)) is not None:
             return count
-        if (state := self._journal.last()) is None:
+        if (state := self._commits.last()) is None:
             return self.replace(rows, tag)
         if state["upserts"] and state["keys"] != list(keys):
             raise ValueError(f"{self.path} is maintained by {state['keys']}, not by {list(keys)}")
@@ -92,37 +91,31 @@ class Table:
         if count:
             state = {**state, "keys": list(keys), "upserts": [*state["upserts"], name]}
         if len(state["upserts"]) > MAX_PENDING_UPSERTS:
-            state = {**state, "base": [self._write(self._resolve(state))[0]], "upserts": []}
+            state = {**state, "base": [self._write(self._read(state))[0]], "upserts": []}
         return self._commit(state, tag, count)
 
     def _state(self) -> dict:
-        if (state := self._journal.last()) is None:
+        if (state := self._commits.last()) is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return state
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         name = uuid.uuid4().hex
-        return name, write_counted(rows, f"{self.path}/{name}", self._partition_by)
+        return name, write_counted(rows, f"{self.path}/{name}")
 
     def _commit(self, state: dict, tag: str | None, count: int) -> int:
-        partitioned = bool(self._partition_by) or state.get("partitioned", False)
-        self._journal.add({**state, "partitioned": partitioned, "tag": tag, "rows": count})
+        self._commits.add({**state, "tag": tag, "rows": count})
         log.info("Wrote %d rows to %s", count, self.path)
         return count
 
-    def _resolve(self, state: dict) -> DataFrame:
+    def _read(self, state: dict) -> DataFrame:
         def scan(schema: StructType, names: list[str]) -> DataFrame:
             return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
-        schema = StructType.fromJson(state["schema"])
-        # Spark finds partition folders under one root at a time.
-        roots = [[name] for name in state["base"]] if state["partitioned"] else [state["base"]]
-        rows = reduce(DataFrame.unionByName, (scan(schema, names) for names in roots))
-        if state["upserts"]:
-            flagged = StructType(schema.fields[:]).add("_live", "boolean")
-            upserts = [scan(flagged, [name]) for name in state["upserts"]]
-            rows = _apply_upserts(rows, upserts, state["keys"])
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if state["partitioned"] else rows
+        base = scan(StructType.fromJson(state["schema"]), state["base"])
+        flagged = StructType.fromJson(state["schema"]).add("_live", "boolean")
+        upserts = [scan(flagged, [name]) for name in state["upserts"]]
+        return _apply_upserts(base, upserts, state["keys"]) if upserts else base
 
 
 def _apply_upserts(base: DataFrame, upserts: list[DataFrame], keys: list[str]) -> DataFrame:
@@ -135,8 +128,19 @@ def _apply_upserts(base: DataFrame, upserts: list[DataFrame], keys: list[str]) -
     return untouched.unionByName(changes.where("_live").drop("_live", "_order", "_age"))
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a table and read it back, so that whatever uses the rows next does not compute them again."""
-    table = Table(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
+class Store:
+    """A folder of output tables. Without a folder, a new one under ``spark.checkpoint.dir`` is used."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
+
+    def table(self, name: str) -> Table:
+        """The table of this name, whether or not it has been written."""
+        return Table(self.spark, f"{self.folder}/{name}")
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and read it back, so that whatever uses the rows next does not compute them again."""
+        table = self.table(name)
+        table.replace(rows)
+        return table.read()

@@ -35,25 +35,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_counted(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
-    """Write Parquet to a path that does not exist yet, and count the rows on their way out."""
+def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> int:
+    """Write to a path that does not exist yet, and count the rows on their way out."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(path)
+    rows.observe(written, F.count("*").alias("rows")).write.save(path, file_format, **options)
     return written.get["rows"]
 
 
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`stage`, with the number of rows."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    count = write_counted(rows, path)
-    return spark.read.schema(rows.schema).parquet(path), count
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them as Parquet.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and keep them as Parquet, to be read by their own session or by ``reader``.
 
     Unlike a checkpoint, readers scan only the columns they need and the planner learns the true size, which matters
     for the choice of join and keeps size estimates from compounding in a loop.
     """
-    return stage_counted(rows)[0]
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, with the number of rows."""
+    path = new_folder(rows.sparkSession, "stage")
+    count = write_counted(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
