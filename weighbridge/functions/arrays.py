@@ -1,5 +1,6 @@
 """Arrays as a way to treat many columns of a wide report alike."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,8 +14,7 @@ def packed(columns: Iterable[str]) -> Column:
 
 def name_at(names: Iterable[str], position: Column) -> Column:
     """The name at a position, from 0. Group by the position and name it afterwards: integers are cheaper keys."""
-    quoted = ("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names)
-    return F.get(F.expr(f"array({', '.join(quoted)})"), position)
+    return F.get(F.from_json(F.lit(json.dumps(list(names))), "array<string>"), position)
 
 
 def evaluated_once(value: Column) -> Column:

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge import fields
-from weighbridge.functions.arrays import packed
-from weighbridge.functions.numbers import fold_change, is_jump, zero_if_null
+from weighbridge.functions.numbers import JUMP_FACTOR, fold_change, zero_if_null
 from weighbridge.models.common import SEED, TEST, TRAIN, positive_total
 from weighbridge.operators import reports
 from weighbridge.operators.reports import FACILITY_YEAR
-from weighbridge.operators.skew import lookup
+from weighbridge.operators.skew import hash_first, join_back, salts_used, with_salt
 
 MODEL_TYPE = RandomForestClassificationModel
 
@@ -26,30 +25,35 @@ _CURVE_DECIMALS = 4
 
 def examples(submitted: DataFrame, first_test_year: int) -> DataFrame:
     """One row per version of a dated report, with its ``split``, whether it was ``corrected``, and ``features``."""
-    dated = reports.dated(submitted).withColumn("figures", packed(fields.HEADLINE_COLUMNS))
+    dated = with_salt(reports.dated(submitted), "id").withColumn("figures", F.struct(*fields.HEADLINE_COLUMNS))
     by_year = Window.partitionBy("facility_id").orderBy("data_year")
-    context = reports.current_reports(dated).select(
-        *FACILITY_YEAR,
-        F.col("figures").alias("final"),
-        F.array(*(F.lag("figures", back + 1).over(by_year) for back in range(_EARLIER_REPORTS))).alias("earlier"),
+    earlier = {f"earlier_{back}": F.lag("final", back).over(by_year) for back in range(1, _EARLIER_REPORTS + 1)}
+    context = (
+        dated.groupBy(*hash_first(FACILITY_YEAR))
+        .agg(F.max_by("figures", reports.version()).alias("final"), salts_used())
+        .withColumns(earlier)
     )
-    versions = reports.without_copies(dated.select("id", *FACILITY_YEAR, "figures", _own_features().alias("own")))
-
-    distances = F.transform("earlier", lambda then: F.array_max(F.zip_with("figures", then, fold_change)))
+    versions = reports.without_copies(dated.select("id", *FACILITY_YEAR, "salt", "figures", _own_features().alias("own")))
     history = [F.get("distances", 0), F.array_min("distances"), F.array_max("distances")]
     return (
-        lookup(versions, context, FACILITY_YEAR, "inner")
-        .withColumn("distances", distances)
+        join_back(versions, context, FACILITY_YEAR)
+        .withColumn("distances", F.array(*map(_greatest_fold_change, earlier)))
         .select(
             "id",
             *FACILITY_YEAR,
             F.when(F.col("data_year") < first_test_year, TRAIN).otherwise(TEST).alias("split"),
-            F.array_contains(F.zip_with("figures", "final", is_jump), True).eqNullSafe(True).alias("corrected"),
+            (zero_if_null(_greatest_fold_change("final")) >= JUMP_FACTOR).alias("corrected"),
             F.concat("own", F.array(*map(zero_if_null, history))).alias("features"),
         )
     )
 
 
+def _greatest_fold_change(other: str) -> Column:
+    """How many times apart ``figures`` and another report are at most, over the figures that are positive in both."""
+    pairs = ((f"figures.{column}", f"{other}.{column}") for column in fields.HEADLINE_COLUMNS)
+    return F.greatest(*(F.expr(f"if({a} > 0 AND {b} > 0, greatest({a} / {b}, {b} / {a}), NULL)") for a, b in pairs))
+
+
 def _own_features() -> Column:
     """A report's size, and how far apart those of its figures are that should be close."""
     totals = (fold_change(F.col(f.total_column), positive_total(f.material_columns)) for f in fields.FAMILIES)

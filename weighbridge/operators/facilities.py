@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge import fields
 from weighbridge.functions.measures import FACILITY_METRICS, diverted_tons, msw_measures, recycling_rate
 from weighbridge.functions.numbers import null_if_zero, row_total
 from weighbridge.functions.text import short_id
-from weighbridge.operators.reports import REPORT_KEY, of_year
+from weighbridge.operators.reports import REPORT_KEY
 from weighbridge.operators.skew import first_per_group, lookup
 
 # Published column names. The map service cuts names off after 31 characters.
@@ -38,18 +38,29 @@ def metrics(current: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _has_summary() -> Column:
+    return F.col("facility_id").isNotNull() & F.col("year_text").isNotNull() & F.col("facility_name").isNotNull()
+
+
+def _tons() -> list[Column]:
+    return [
+        null_if_zero(row_total(fields.DIVERSION_COLUMNS)).alias(TONS_DIVERTED),
+        null_if_zero(F.col(fields.TONS_RECYCLED)).alias(TONS_RECYCLED),
+    ]
+
+
+def _contacts() -> list[Column]:
+    reported = ("facility_name", "phone", "website", "drop_off")
+    return [F.col(column).alias(published) for column, published in zip(reported, CONTACT_COLUMNS)]
+
+
 def tons_diverted(current: DataFrame) -> DataFrame:
     """What each named facility kept out of landfill per year, and how much of it was recycled. Zero becomes null.
 
     These are whole tons, municipal or not, and include combustion, so they do not add up to the county figures.
     """
-    return current.dropna(subset=[*REPORT_KEY, "facility_name"]).select(
-        *REPORT_KEY,
-        "data_year",
-        short_id(F.col("facility_id")).alias("id_"),
-        null_if_zero(row_total(fields.DIVERSION_COLUMNS)).alias(TONS_DIVERTED),
-        null_if_zero(F.col(fields.TONS_RECYCLED)).alias(TONS_RECYCLED),
-    )
+    id_ = short_id(F.col("facility_id")).alias("id_")
+    return current.where(_has_summary()).select(*REPORT_KEY, "data_year", id_, *_tons())
 
 
 def latest_info(current: DataFrame) -> DataFrame:
@@ -60,10 +71,7 @@ def latest_info(current: DataFrame) -> DataFrame:
         short_id(F.col("facility_id")).alias("id_"),
         F.col("id").alias("report_id"),
         "modified",
-        "facility_name",
-        F.col("phone").alias("phone_no_"),
-        "website",
-        F.col("drop_off").alias(DROP_OFF),
+        *_contacts(),
     )
 
 
@@ -78,10 +86,20 @@ def summaries(current: DataFrame) -> DataFrame:
 
 
 def summary_per_short_id(current: DataFrame, year: int) -> DataFrame:
-    """The one summary of a year that each short id stands for on the map: the first by facility and year text.
+    """The one of a year's :func:`summaries` that each short id stands for on the map.
 
-    Both sides are cut to one row per id before they meet, so colliding ids never multiply.
+    That is the first by facility and year text, with the details of the first facility. One aggregation picks both,
+    so the reports are read once and colliding ids never multiply.
     """
-    tons = first_per_group(tons_diverted(of_year(current, year)), ["id_"], REPORT_KEY)
-    info = first_per_group(latest_info(current), ["id_"], ["facility_id"])
-    return attach_info(tons, info).select("id_", TONS_DIVERTED, TONS_RECYCLED, *CONTACT_COLUMNS)
+    is_candidate = _has_summary() & (F.col("data_year") == year)
+    newest_first = [F.isnull("modified"), -F.unix_micros("modified"), F.bitwise_not("id")]
+    return (
+        current.where(F.col("facility_id").isNotNull())
+        .groupBy(short_id(F.col("facility_id")).alias("id_"))
+        .agg(
+            F.min_by(F.struct(*_tons()), F.when(is_candidate, F.struct(*REPORT_KEY))).alias("tons"),
+            F.min_by(F.struct(*_contacts()), F.struct("facility_id", *newest_first)).alias("contacts"),
+        )
+        .where(F.col("tons").isNotNull())
+        .select("id_", "tons.*", "contacts.*")
+    )

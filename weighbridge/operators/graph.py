@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.kernels import label_components
-from weighbridge.operators.skew import lookup
+from weighbridge.operators.skew import join_back, lookup, salts_used, with_salt
 from weighbridge.sources.workspace import stage, stage_counted
 
 # What is left of a graph is finished by one task once it is this small: a few megabytes, done in under a second.
@@ -15,15 +15,19 @@ MAX_FINAL_EDGES = 200_000
 
 def star_edges(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Connect the ``node`` values that share a key, each to the least of them: one edge per member, not per pair."""
-    hubs = members.groupBy(*keys).agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    return lookup(members, hubs, keys, "inner").selectExpr("node AS a", "hub AS b")
+    return _in_company(members, keys).selectExpr("node AS a", "first AS b")
+
+
+def _in_company(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The members that share their key with others, with the least ``node`` of that key, ``first``, and its ``size``."""
+    salted = with_salt(members, "node")
+    groups = salted.groupBy(*keys).agg(F.min("node").alias("first"), F.count("*").alias("size"), salts_used())
+    return join_back(salted, groups.where(F.col("size") > 1), keys)
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` the least node that it is connected to, ``first``, and the ``size`` of their group."""
-    labels = stage(_leaders(edges))
-    groups = labels.groupBy("leader").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    return nodes.join(lookup(labels, groups, ["leader"], "inner"), "node", "left").select(
+    return nodes.join(_in_company(stage(_leaders(edges)), ["leader"]), "node", "left").select(
         *nodes.columns, F.coalesce("first", "node").alias("first"), F.coalesce("size", F.lit(1)).alias("size")
     )
 

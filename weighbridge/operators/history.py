@@ -1,6 +1,6 @@
 """How reports and facilities changed over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge import fields
@@ -34,17 +34,23 @@ def version_history(submitted: DataFrame) -> DataFrame:
 def amendments(submitted: DataFrame) -> DataFrame:
     """One row per figure that differs between a version and the one before it.
 
-    Versions are put in order by their keys alone. The figures are fetched afterwards, by id, which is never hot.
+    Versions are put in order by their keys alone. One join by id then fetches the figures of both sides of each pair.
     """
-    columns = fields.number_columns(submitted.columns)
-    figures = submitted.select("id", packed(columns).alias("figures")).dropDuplicates(["id"])
-    refiled = _versions(submitted).where("previous IS NOT NULL")
+    columns, ids = fields.number_columns(submitted.columns), ["id", "previous_id", *REPORT_KEY]
+    figures = submitted.select(F.col("id").alias("side"), packed(columns).alias("figures"))
+
+    def figures_of(side: str) -> Column:
+        return F.first(F.when(F.col("side") == F.col(side), F.col("figures")), ignorenulls=True)
+
     pairs = (
-        refiled.select("id", F.col("previous.id").alias("previous_id"), *REPORT_KEY)
-        .join(figures.toDF("id", "new_value"), "id")
-        .join(figures.toDF("previous_id", "old_value"), "previous_id")
+        _versions(submitted)
+        .where("previous IS NOT NULL")
+        .select("id", F.col("previous.id").alias("previous_id"), *REPORT_KEY)
+        .withColumn("side", F.explode(F.array("id", "previous_id")))
+        .join(figures, "side")
+        .groupBy(*ids)
+        .agg(figures_of("previous_id").alias("old_value"), figures_of("id").alias("new_value"))
     )
-    ids = ["id", "previous_id", *REPORT_KEY]
     return (
         pairs.select(*ids, F.posexplode(F.arrays_zip("old_value", "new_value")))
         .where("NOT col.old_value <=> col.new_value")

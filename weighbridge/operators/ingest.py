@@ -9,7 +9,7 @@ from weighbridge.functions.labels import is_share_field, material_label, spaced
 from weighbridge.functions.numbers import finite, total
 from weighbridge.operators import reports
 from weighbridge.sources.export import export_schema
-from weighbridge.sources.records import with_export_columns
+from weighbridge.sources.records import record_fields, with_export_columns
 
 RECORD_KEY = ("page_id", "record_no")
 
@@ -24,7 +24,7 @@ def submitted_records(records: DataFrame) -> DataFrame:
     Counties come and go, so their percentages are not columns here but the map ``shares``, by field name, which
     includes the out-of-state share. ``share_total`` is its sum.
     """
-    named = F.map_filter("record", lambda name, _: is_share_field(name))
+    named = F.map_filter("fields", lambda name, _: is_share_field(name))
     shares = F.map_filter(F.transform_values(named, lambda _, text: _number(text)), lambda _, share: share.isNotNull())
     typed = with_export_columns(records, export_schema([])).withColumn("shares", shares)
     submitted = reports.submitted_reports(typed, keep=[*RECORD_KEY, "fetched_at", "shares"])
@@ -32,7 +32,7 @@ def submitted_records(records: DataFrame) -> DataFrame:
 
 
 def _entries(records: DataFrame) -> DataFrame:
-    return records.select("fetched_at", F.explode("record").alias("field_name", "text"))
+    return records.select("fetched_at", F.explode(record_fields("record")).alias("field_name", "text"))
 
 
 def field_census(records: DataFrame, known_columns: Sequence[str]) -> DataFrame:

@@ -20,16 +20,20 @@ _MERGE_TASKS = 64
 
 
 def origin_sketches(submitted: DataFrame) -> DataFrame:
-    """Per origin and year, a HyperLogLog ``sketch`` of the facilities that ever claimed waste from there."""
-    shares = packed(fields.share_columns(submitted.columns))
+    """Per origin and year, a HyperLogLog ``sketch`` of the facilities that ever claimed waste from there.
+
+    The origins stay in columns until they are aggregated: with so few groups, Spark need not sort the reports.
+    """
+    shares = fields.share_columns(submitted.columns)
+    sketches = (F.expr(f"hll_sketch_agg(if(`{share}` > 0, facility, NULL), {_REGISTER_BITS})") for share in shares)
     return (
         dated(submitted)
-        .select("year_text", F.xxhash64("facility_id").alias("facility"), shares.alias("shares"))
-        .select("year_text", "facility", F.posexplode("shares").alias("origin", "share"))
-        .where(F.col("share") > 0)
-        .groupBy("origin", F.col("year_text").alias("period"))
-        .agg(F.hll_sketch_agg("facility", _REGISTER_BITS).alias("sketch"))
-        .withColumn("origin", name_at(origin_names(submitted), F.col("origin")))
+        .withColumn("facility", F.xxhash64("facility_id"))
+        .groupBy(F.col("year_text").alias("period"))
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("period", F.posexplode("sketches").alias("pos", "sketch"))
+        .where(F.hll_sketch_estimate("sketch") > 0)
+        .select(name_at(origin_names(submitted), F.col("pos")).alias("origin"), "period", "sketch")
     )
 
 
@@ -68,7 +72,9 @@ def frequent_facilities(records: DataFrame, fraction: float) -> DataFrame:
         .withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(facility_id, {counters}) AS sketch"), F.count("*").alias("rows"))
-        .selectExpr("approx_top_k_combine(sketch) AS sketch", "sum(rows) AS total_rows")
+        # Without a grouping key, Spark fails to combine sketches in a task that has none.
+        .groupBy(F.lit("all"))
+        .agg(F.expr("approx_top_k_combine(sketch) AS sketch"), F.sum("rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total_rows")
         .toDF("facility_id", "estimated_rows", "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * fraction * F.col("total_rows"))

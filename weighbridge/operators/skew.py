@@ -13,6 +13,7 @@ from weighbridge.sources.workspace import checkpoint
 
 # The rows of the tables that are broadcast are at most about 200 bytes, which makes this 100 MB.
 MAX_BROADCAST_ROWS = 500_000
+SALTS = 4096
 
 
 def hash_first(keys: Sequence[str]) -> list[Column | str]:
@@ -52,6 +53,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(theirs, [F.xxhash64(*keys) == F.xxhash64(*renamed), *condition], how).drop(*renamed)
 
 
+def with_salt(rows: DataFrame, by: str) -> DataFrame:
+    """Add ``salt``, which divides every group into at most :data:`SALTS` even parts by a column that varies in it."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(SALTS)))
+
+
+def salts_used() -> Column:
+    """The aggregate that :func:`join_back` needs beside a group's own."""
+    return F.collect_set("salt").alias("salts")
+
+
+def join_back(salted: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give rows :func:`with_salt` the aggregates of their group, as a window would, but never in one task per group.
+
+    A group's row is copied only for the salts that occur in it, so the many small groups cost nothing extra.
+    """
+    copies = per_group.withColumn("salt", F.explode("salts")).drop("salts")
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
+
+
 def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Put each group in ascending order without bringing it to one task.
 

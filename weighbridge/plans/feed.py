@@ -81,15 +81,23 @@ def _current_after(inputs: Inputs, changes: DataFrame, wanted: DataFrame) -> Dat
     return reports.current_reports(merge.among(reports.submitted_reports(merge.merged(inputs.export, changes)), wanted))
 
 
+def _ever_touched(table: Table, touched: DataFrame) -> DataFrame:
+    """Record the keys that the feed touches beside those of earlier runs, which a report may have left again since."""
+    table.replace((touched.unionByName(table.read()) if table.exists() else touched).distinct())
+    return table.read()
+
+
 def refresh_county_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recompute the stored county summaries of the years that the feed touches, and show them before and after."""
-    inputs, table = Inputs(spark, data_dir), Store(spark, output).table("county_summaries")
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    table = store.table("county_summaries")
     if not table.exists():
         table.replace(counties.summaries(inputs.current))
     before = table.read()
 
     changes = _accepted_changes(inputs)
-    years = stage(merge.touched_reports(inputs.export, changes).select("year_text").dropna().distinct())
+    years = merge.touched_reports(inputs.export, changes).select("year_text").dropna()
+    years = _ever_touched(store.table("touched_years"), years)
     table.upsert(counties.summaries(_current_after(inputs, changes, years)), ["year_text"], delete=years)
 
     shown = {"diverted": "msw_diverted_total", "landfilled": "msw_landfilled", "rate": "msw_recycling_rate"}
@@ -118,7 +126,8 @@ def sync_facility_tonnage(spark: SparkSession, data_dir: str, output: str | None
         table.replace(merge.facility_tonnage(inputs.dated))
 
     changes = _accepted_changes(inputs)
-    touched = stage(reports.dated(merge.touched_reports(inputs.export, changes)).select(*FACILITY_YEAR).distinct())
+    touched = reports.dated(merge.touched_reports(inputs.export, changes)).select(*FACILITY_YEAR)
+    touched = _ever_touched(store.table("touched_facility_years"), touched)
     fresh = merge.facility_tonnage(reports.dated(_current_after(inputs, changes, touched)))
     log = stage(merge.tonnage_changes(merge.among(table.read(), touched), fresh))
 

@@ -48,7 +48,7 @@ def parse_data_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_modified_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the instant that the time of each feed record is read as."""
-    text = F.col("record")["LastModifiedDate"]
+    text = F.get_json_object("record", "$.LastModifiedDate")
     records = feed.page_records(Inputs(spark, data_dir).pages)
     return records.select(*ingest.RECORD_KEY, text.alias("modified_text"), parse_instant(text).alias("modified"))
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs.
+"""The Spark settings that suit these jobs.
 
 Results do not depend on any of them: every job also runs in a session that somebody else configured, in any time
 zone and with ANSI mode on or off.
@@ -8,16 +8,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that only affect speed and can be changed in a running session.
+TUNING = {
+    # A stage over a whole report compiles to a method too large for the JVM to optimise, and runs three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot join key even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The legacy INT96 encoding has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression is most of the cost of building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A publication generates several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# Streams remember every id that they have seen, which outgrows the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -25,3 +38,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("weighbridge").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of some settings that the session's owner has not chosen."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

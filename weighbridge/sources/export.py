@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from weighbridge import fields
-from weighbridge.sources.records import RECORD, with_export_columns
+from weighbridge.sources.records import with_export_columns
 
 FORMATS = ("parquet", "json")
 
@@ -47,11 +47,11 @@ def read_export(
         raise ValueError(f"Exports are {' or '.join(FORMATS)}, not {file_format}")
     if file_format == "parquet":
         return spark.read.load(path, format="parquet", schema=schema)
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    records = lines.select(F.from_json("value", RECORD, {"mode": "FAILFAST"}).alias("record"))
-    return with_export_columns(records, schema or export_schema(_counties_named(records))).drop("record")
+    records = spark.read.text(path).toDF("record").where(F.trim("record") != "")
+    schema = schema or export_schema(_counties_named(records))
+    return with_export_columns(records, schema, strict=True).drop("record", "fields")
 
 
 def _counties_named(records: DataFrame) -> list[str]:
-    keys = records.select(F.explode(F.map_keys("record")).alias("key")).select(F.lower("key").alias("key"))
+    keys = records.select(F.explode(F.json_object_keys(F.lower("record"))).alias("key"))
     return sorted(row.key for row in keys.where(F.col("key").contains(fields.COUNTY_MARK)).distinct().collect())

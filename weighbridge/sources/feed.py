@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.arrays import evaluated_once
-from weighbridge.sources.records import RECORD
 
 PAGE_SCHEMA = "page_id bigint, fetched_at timestamp, http_status int, body string"
 
@@ -41,10 +40,6 @@ def bad_pages(parsed: DataFrame) -> DataFrame:
 
 
 def page_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of a good page: ``page_id``, ``fetched_at``, ``record_no`` from 1, and the map ``record``."""
-    return parsed.select("page_id", "fetched_at", F.posexplode("records")).select(
-        "page_id",
-        "fetched_at",
-        (F.col("pos") + 1).alias("record_no"),
-        evaluated_once(F.from_json("col", RECORD)).alias("record"),
-    )
+    """One row per record of a good page: ``page_id``, ``fetched_at``, ``record_no`` from 1, and its JSON, ``record``."""
+    records = parsed.select("page_id", "fetched_at", F.posexplode("records").alias("record_no", "record"))
+    return records.withColumn("record_no", F.col("record_no") + 1)

@@ -1,44 +1,61 @@
 """The filing system's records in JSON, as its feed and its JSON exports send them.
 
-A record is first parsed into a map from field name to text, so that fields which the form gains are not lost and one
-unreadable value does not spoil the others.
+Values are first read as text and then cast one by one, so that an unreadable value does not spoil the others.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import NumericType, StructField, StructType, TimestampType
 
 from weighbridge.functions.arrays import evaluated_once
 from weighbridge.functions.times import parse_instant
 
-RECORD = "map<string, string>"
+_OBJECT = "map<string, string>"
 
 
-def with_export_columns(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add an export's columns from the map ``record``. Keys match in any case; absent or unreadable values are null."""
-    folded = records.withColumn("_folded", evaluated_once(_fold_keys(F.col("record"))))
-    return folded.select(*records.columns, *(_typed(field).alias(field.name) for field in schema))
+def record_fields(record: Column | str) -> Column:
+    """A record's JSON as a map from field name to text, which includes the fields that the form has newly gained."""
+    return F.from_json(record, _OBJECT)
 
 
-def _fold_keys(record: Column) -> Column:
-    """The map with its keys in lower case. Of keys that differ only in case, the first counts."""
-    names = F.transform(F.map_keys(record), lambda name: F.lower(name))
-    entries = F.map_entries(record)
-    first_of_each = F.filter(entries, lambda entry, place: F.array_position(names, F.lower(entry.key)) == place + 1)
-    unambiguous = F.when(F.size(F.array_distinct(names)) == F.size(record), record)
-    return F.transform_keys(unambiguous.otherwise(F.map_from_entries(first_of_each)), lambda name, _: F.lower(name))
+def with_export_columns(records: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
+    """Add an export's columns, and the map ``fields``, from the JSON in ``record``.
+
+    Keys match in any case; absent or unreadable values are null. If ``strict``, a record that is no JSON object stops
+    the job. Looking up a key scans the map, so that is done only for the few texts. The many numbers do not depend on
+    case, and are parsed straight into columns from a lower-case copy of the record.
+    """
+    numbers = ", ".join(f"`{field.name.lower()}` string" for field in schema if isinstance(field.dataType, NumericType))
+    mode = {"mode": "FAILFAST" if strict else "PERMISSIVE"}
+    return (
+        records.withColumn("_numbers", evaluated_once(F.from_json(F.lower("record"), numbers, mode)))
+        .withColumn("fields", evaluated_once(record_fields("record")))
+        .withColumn("_keys", evaluated_once(F.expr(_lower_keys("fields"))))
+        .select(*records.columns, "fields", *map(_typed, schema))
+    )
+
+
+def _lower_keys(fields: str) -> str:
+    return f"transform(map_keys({fields}), key -> lower(key))"
+
+
+def _text(fields: str, keys: str, wanted: StructField) -> str:
+    return f"get(map_values({fields}), int(array_position({keys}, '{wanted.name.lower()}')) - 1)"
+
+
+def _cast(text: str, field: StructField) -> str:
+    return f"try_cast({text} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 def _typed(field: StructField) -> Column:
-    text = f"_folded['{field.name.lower()}']"
-    if isinstance(field.dataType, TimestampType):
-        return parse_instant(F.expr(text))
-    if isinstance(field.dataType, StructType):
-        entries = F.map_entries(F.from_json(F.expr(text), RECORD))
-        members = (_entry(entries, member.name).try_cast(member.dataType).alias(member.name) for member in field.dataType)
-        return F.when(F.expr(text).isNotNull(), F.struct(*members))
-    return F.expr(f"try_cast({text} AS {field.dataType.simpleString()})")
-
-
-def _entry(entries: Column, name: str) -> Column:
-    return F.get(F.filter(entries, lambda entry: F.lower(entry.key) == name.lower()), 0).value
+    text = _text("fields", "_keys", field)
+    match field.dataType:
+        case NumericType():
+            return F.expr(_cast(f"_numbers.`{field.name.lower()}`", field))
+        case TimestampType():
+            return parse_instant(F.expr(text)).alias(field.name)
+        case StructType() as members:
+            nested = f"from_json({text}, '{_OBJECT}')"
+            values = ", ".join(_cast(_text(nested, _lower_keys(nested), member), member) for member in members)
+            return F.expr(f"if({text} IS NULL, NULL, struct({values})) AS `{field.name}`")
+    return F.expr(_cast(text, field))

@@ -42,7 +42,9 @@ GROUP BY ALL
 
 EDIT_SESSIONS = f"""
 WITH marked AS (
-    SELECT *, modified - lag(modified) OVER (PARTITION BY facility_id ORDER BY modified, id) AS pause FROM ({_FILINGS})
+    SELECT *, modified - lag(modified) OVER (PARTITION BY facility_id ORDER BY modified, id) AS pause
+    FROM ({_FILINGS})
+    WHERE facility_id IS NOT NULL
 ),
 numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY facility_id ORDER BY modified, id) AS run
