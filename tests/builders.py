@@ -144,16 +144,19 @@ def outline(objectid: int, name: str | None, *rings: Sequence[tuple], srid: int
     return {"objectid": objectid, "name": name, "shape": {"rings": points, "srid": srid} if rings else None}
 
 
-def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
+def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables. Those that are not given are empty, but for two counties and the published fields."""
     published = [(layer, name) for layer, names in PUBLISHED_FIELDS.items() for name in names]
     defaults = {
-        "county_boundaries": [outline(1, "ASH", box(-112, 40, -111, 41)), outline(2, "BIG ELM", box(-111, 40, -110, 41))],
+        "county_boundaries": [
+            outline(1, "ASH", box(-112, 40, -111, 41)),
+            outline(2, "BIG ELM", box(-111, 40, -110, 41)),
+        ],
         "county_display_shapes": [outline(1, "Ash County", box(420e3, 4430e3, 500e3, 4540e3), srid=26912)],
         "layer_fields": [dict(zip(SCHEMAS["layer_fields"].names, (n, *f))) for n, f in enumerate(published)][::-1],
     }
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(list((defaults | tables).get(name, [])), schema), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist((defaults | tables).get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -13,14 +13,17 @@ from random import Random
 from tests.builders import COUNTIES, DROP_OFF, GALLONS, box, instant, outline, page, report, site, write_tables
 from weighbridge import fields
 
-_FACILITIES = [*(f"SW{n:04d}" for n in range(1, 26)), *["SW0007"] * 12, "SW1007", "sw0003", "SW0000", "", "S", "É𝒳ü9", None]
-_YEARS = [*map(str, range(2021, 2026))] * 8 + [" 2024", "2025 ", "2025\n", "+2024", "2023.0", "٢٠٢٤", "", "2052", "2019"]
+_ODD_FACILITIES = ["SW1007", "sw0003", "SW0000", "", "S", "É𝒳ü9", None]
+_FACILITIES = [*(f"SW{n:04d}" for n in range(1, 26)), *["SW0007"] * 12, *_ODD_FACILITIES]
+_ODD_YEARS = [" 2024", "2025 ", "2025\n", "+2024", "2023.0", "٢٠٢٤", "", "2052", "2019"]
+_YEARS = [*map(str, range(2021, 2026))] * 8 + _ODD_YEARS
 _TIMES = [
     *(f"{year}-{day}" for year in (2024, 2025, 2026) for day in ("03-31T23:59:59", "04-01", "05-19T23:00", "06-01")),
     *("2026-03-01T23:40", "2026-03-02T00:10", "2026-03-02T00:40:01", "2026-03-02T00:45", "1969-12-31T23:59", None),
 ]
-_NAMES = ["Oak Yard", "oak yard", "Oak Yards", "Oak-Yurt", 'The "Pit",\nInc.', " Côte \\ Tip ", "Z", "ZZ", "", "…", None]
-_CLASSES = ["Recycling"] * 3 + ["Recycling Facility Non-Permitted", "Composts", "Composts", "Class 1", "recycling", None]
+_ODD_NAMES = ['The "Pit",\nInc.', " Côte \\ Tip ", "Z", "ZZ", "", "…", None]
+_NAMES = ["Oak Yard", "oak yard", "Oak Yards", "Oak-Yurt", *_ODD_NAMES]
+_CLASSES = [*["Recycling"] * 3, "Recycling Facility Non-Permitted", *["Composts"] * 2, "Class 1", "recycling", None]
 _PHONES = [None] * 150 + ["", "call us", "(100) 555-0101", "1005550101", "100.555.0102", "1-100-555-0101"]
 _WEBSITES = [None] * 150 + ["", "none", " A.example ", "a.example", "b.example"]
 _TONS = [None, None, 0, -0.0, 1, 4, 8, 8, 16, 32, 80, 16_000, -8, nan, inf, -inf]

@@ -20,13 +20,20 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 
 
 def test_a_job_gets_the_options_that_it_takes(spark, data, output, tmp_path):
-    folder, result = data(annual_reports=[report(year="2023", recycled=4)], facility_sheet=[site(1, "1")]), tmp_path / "r"
+    folder = data(annual_reports=[report(year="2023", recycled=4)], facility_sheet=[site(1, "1")])
+    result = tmp_path / "result"
     options = f"--data {folder} --output {output} --year 2023 --run-date 2024-05-20 --result {result}"
     cli.main(["run", "facility_map_layer", *options.split()])
     for layer in (Store(spark, output).table("facilities").read(), spark.read.parquet(str(result))):
         assert rows(layer, "tons_recycled_at_recycle_fac", "last_updated") == [(4, instant("2024-05-20"))]
 
 
+def test_a_job_that_writes_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "publish_all", "--data", "anywhere"])
+    assert "needs --output" in capsys.readouterr().err
+
+
 def test_a_stream_catches_up_and_ends(data, output, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

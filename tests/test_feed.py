@@ -12,7 +12,10 @@ def test_ingesting_again_adds_only_new_pages(spark, data, output):
     later = data(report_pages=[first, CUT_OFF, page(2, report(id=3)), page(3, report(id=4), status=503)])
     ingested = feed.ingest_report_pages(spark, later, output)
 
-    assert rows(ingested, "page_id", "record_no", "id", "percent_msw", "share_total") == [(1, 2, 2, None, 100), (2, 1, 3, 100, 0)]
+    assert rows(ingested, "page_id", "record_no", "id", "percent_msw", "share_total") == [
+        (1, 2, 2, None, 100),
+        (2, 1, 3, 100, 0),
+    ]
     store = Store(spark, output)
     stored = store.table("feed_reports").read().where("id = 2").first()
     assert (stored.shares, stored.total_paper_materials_recycled__c) == ({"Ash_County__c": 60, "New_County__c": 40}, 3)
@@ -60,7 +63,8 @@ WITHDRAWN = report("A", "2024", "2026-07-01", id=4, status="Withdrawn")
 
 
 def test_a_refresh_rewrites_only_the_affected_years_and_equals_a_recomputation(spark, data, output):
-    shown = feed.refresh_county_summaries(spark, data(annual_reports=EXPORT, report_pages=[page(1, MOVED, WITHDRAWN)]), output)
+    folder = data(annual_reports=EXPORT, report_pages=[page(1, MOVED, WITHDRAWN)])
+    shown = feed.refresh_county_summaries(spark, folder, output)
     assert rows(shown.where("name = 'Statewide'"), "year_text", "rewritten", "diverted_before", "diverted_after") == [
         ("2022", False, 1, 1),
         ("2023", True, 2, None),
@@ -68,7 +72,8 @@ def test_a_refresh_rewrites_only_the_affected_years_and_equals_a_recomputation(s
         ("2025", True, None, 2),
     ]
     table = Store(spark, output).table("county_summaries")
-    assert rows(table.read()) == rows(summaries.county_summaries(spark, data(annual_reports=[EXPORT[0], MOVED, EXPORT[2]])))
+    recomputed = summaries.county_summaries(spark, data(annual_reports=[EXPORT[0], MOVED, EXPORT[2]]))
+    assert rows(table.read()) == rows(recomputed)
     assert spark.read.parquet(table.folders()[-1]).where("year_text = '2022'").isEmpty()
 
 

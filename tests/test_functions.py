@@ -27,7 +27,7 @@ CASES = {
     text.name_key: {"Côte & Sons, Inc.": "ctesonsinc", "…": None},
     text.phone_key: {"(100) 555-0101": "1005550101", "1-100-555-0101": None, "call us": None},
     text.web_key: {" A.Example ": "a.example", "none": None},
-    numbers.decimal_number: {" -40.5 ": -40.5, ".5": 0.5, "4e1": 40, "40,7": None, "4d": None, "NaN": None, "1e999": None},
+    numbers.decimal_number: {" -40.5 ": -40.5, ".5": 0.5, "4e1": 40, **dict.fromkeys(["40,7", "4d", "NaN", "1e999"])},
     numbers.amount: {"1,234.5": 1234.5, "12 est.": None, "": None},
     labels.material_label: {
         "Total_Corrugated_Boxes_received__c": "Corrugated Boxes",
@@ -44,7 +44,10 @@ CASES = {
         "2026-07-06T11:07:55": None,
         "2026-02-30T11:07:55.000+0000": None,
     },
-    times.utc_instant: {"2022-01-01": instant("2022-01-01"), "2022-01-01T10:00:00.000+0100": instant("2022-01-01T09:00")},
+    times.utc_instant: {
+        "2022-01-01": instant("2022-01-01"),
+        "2022-01-01T10:00:00.000+0100": instant("2022-01-01T09:00"),
+    },
     decode_command: {"dmFsaWRhdGU=": "validate", "": "", "dmFsaWRhdGU": None, "//4=": None, "====": None, "A===": None},
 }
 

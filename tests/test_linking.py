@@ -136,7 +136,8 @@ def test_depots_are_within_tolerance_of_the_best(spark):
     }
     values = [(name, *map(float, centre)) for name, centres in counties.items() for centre in centres]
     odd = [(None, 1, 1, 1), ("scattered", None, None, 5), ("scattered", 1, 1, 0), ("no oil", 1, 1, None)]
-    found = depots.depot_locations(frame(spark, "county_name string, easting double, northing double, gallons double", values + odd))
+    schema = "county_name string, easting double, northing double, gallons double"
+    found = depots.depot_locations(frame(spark, schema, values + odd))
     assert found.count() == len(counties)
     for name, sites, gallons, easting, northing, mean_km in rows(found):
         centres, least = counties[name], least_by_search(counties[name])

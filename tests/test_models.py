@@ -58,8 +58,8 @@ def test_corrected_reports_rank_above_sound_ones_in_held_out_years(spark, sample
 
 
 def test_a_correction_sets_the_label_but_not_the_features(spark, data):
-    def example(final_tons: float):
-        export = [report(year="2024", recycled=10), report(id=1, recycled=40), report(modified=None, recycled=final_tons)]
+    def example(final: float):
+        export = [report(year="2024", recycled=10), report(id=1, recycled=40), report(modified=None, recycled=final)]
         return error_risk.examples(Inputs(spark, data(annual_reports=export)).submitted, 2024).where("id = 1").first()
 
     corrected, confirmed = example(10), example(10.5)

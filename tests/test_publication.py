@@ -33,8 +33,8 @@ def test_publishing_replaces_five_tables_that_have_the_published_fields(spark, d
     for name, published in PUBLISHED_FIELDS.items():
         assert store.table(name).read().columns == [f for f in published if f not in ("objectid", "opening_hours")]
     assert rows(store.table("facilities").read(), "shape.x", "shape.y", "shape.srid") == [(-111.5, 40.5, 4326)] * 2
-    ash = store.table("counties").read().where("name = 'Ash County'")
-    assert rows(ash.selectExpr("shape.srid", "size(shape.rings[0])", "shape.rings[0][2].x")) == [(4326, 5, approx(-111))]
+    ash = store.table("counties").read().where("name = 'Ash County'").select("shape.*")
+    assert rows(ash.selectExpr("srid", "size(rings[0])", "rings[0][2].x")) == [(4326, 5, approx(-111))]
     assert rows(store.table("duplicate_reports").read()) == [("SW01", "2025", 1)]
     runs = store.table("run_summaries").read().where("table_name = 'facilities' AND ended_at > started_at")
     assert rows(runs, "rows_loaded") == [(1,), (2,)]
@@ -79,9 +79,10 @@ def test_there_is_nothing_to_resume_in_a_new_folder(spark, output):
 
 def test_reported_details_replace_the_sheets_unless_they_are_null(spark, data):
     cells = {"facility_name": "Sheet", "phone_no_": "sheet phone", "website": "sheet.example"}
+    stale = {"tons_of_material_diverted_from_landfills_last_year": "99"}
     folder = data(
         annual_reports=[report("SW01", name="Report", phone="", website=None, recycled=3), report("SW02", "2024")],
-        facility_sheet=[site(row, id_, tons_of_material_diverted_from_landfills_last_year="99", **cells) for row, id_ in enumerate("12")],
+        facility_sheet=[site(row, id_, **cells, **stale) for row, id_ in enumerate("12")],
     )
     layer = publication.facility_map_layer(spark, folder, run_date=date(2026, 1, 2))
     assert rows(layer, "id_", *cells, "tons_of_material_diverted_from_", "county_name", "last_updated") == [

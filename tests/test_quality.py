@@ -21,9 +21,13 @@ def test_each_report_is_clean_or_quarantined_with_all_its_faults(spark, data, ou
     assert dict(rows(store.table("fault_counts").read()))["share_total"] == 2
 
 
+def yearly(recycled: dict[str, float]) -> list[dict]:
+    return [report(year=year, recycled=tons) for year, tons in recycled.items()]
+
+
 def test_jumps_are_measured_against_exactly_the_year_before(spark, data):
     tons = {"2018": 10, "2019": 19_000, "2020": 4750, "2021": 1200, "2022": 0, "2023": 5, "2025": 5000}
-    flags = quality.tonnage_jump_flags(spark, data(annual_reports=[report(year=y, recycled=t) for y, t in tons.items()]))
+    flags = quality.tonnage_jump_flags(spark, data(annual_reports=yearly(tons)))
     assert rows(flags, "data_year", "flag", "ratio", "likely_factor") == [
         (2019, "jump", 1900, 2000),
         (2020, "drop", 4, None),
@@ -33,7 +37,7 @@ def test_jumps_are_measured_against_exactly_the_year_before(spark, data):
 
 def test_a_missed_year_or_an_empty_report_ends_a_run_of_copies(spark, data):
     tons = {"2016": 5, "2017": 5, "2018": 5, "2020": 5, "2021": 5, "2022": 0, "2023": 0}
-    runs = quality.copied_forward_reports(spark, data(annual_reports=[report(year=y, recycled=t) for y, t in tons.items()]))
+    runs = quality.copied_forward_reports(spark, data(annual_reports=yearly(tons)))
     assert rows(runs) == [("SW01", 2016, 2018, 2, 5), ("SW01", 2020, 2021, 1, 5)]
 
 
@@ -74,7 +78,8 @@ def test_versions_follow_each_other_without_gaps(spark, data):
 
 
 def test_a_check_sees_what_was_filed_before_its_day_began(spark, data):
-    assert rows(history.statewide_as_of_checks(spark, data(annual_reports=VERSIONS)), "check_date", "diverted_tons") == [
+    checks = history.statewide_as_of_checks(spark, data(annual_reports=VERSIONS))
+    assert rows(checks, "check_date", "diverted_tons") == [
         (date(2026, 4, 1), 10),
         (date(2026, 5, 1), 10),
         (date(2026, 5, 20), 30),
@@ -83,7 +88,9 @@ def test_a_check_sees_what_was_filed_before_its_day_began(spark, data):
 
 
 def test_the_updated_registry_keeps_every_open_site(spark, data, output):
-    sheet = [site(1, "1", (None, None), facility_name="Old"), site(2, "2", facility_name="Other"), site(3, status="Closed")]
-    changes = sites.registry_overlay_changes(spark, data(annual_reports=[report(name="New")], facility_sheet=sheet), output)
+    sheet = [site(1, "1", (None, None), facility_name="Old"), site(2, facility_name="Other"), site(3, status="Closed")]
+    folder = data(annual_reports=[report(name="New")], facility_sheet=sheet)
+    changes = sites.registry_overlay_changes(spark, folder, output)
     assert rows(changes) == [("facilities", 1, "1", "facility_name", "Old", "New")]
-    assert rows(Store(spark, output).table("registry").read(), "sheet_row", "facility_name") == [(1, "New"), (2, "Other")]
+    updated = Store(spark, output).table("registry").read()
+    assert rows(updated, "sheet_row", "facility_name") == [(1, "New"), (2, "Other")]

@@ -3,7 +3,7 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import report, rows
+from tests.builders import instant, report, rows
 from weighbridge.operators import reports
 from weighbridge.plans import reports as jobs
 from weighbridge.plans import steps
@@ -18,8 +18,10 @@ def test_only_submitted_annual_reports_are_stored(spark, data, output):
         report(id=3, record_type="Application"),
         report(id=4, record_type=None),
     ]
-    assert rows(jobs.scan_submitted_reports(spark, data(annual_reports=export), output), "id", "numbers_filled") == [(1, 2)]
-    assert rows(Store(spark, output).table("submitted_reports").read(), "facility_id", "ash_county__c") == [("SW01", 100)]
+    overview = jobs.scan_submitted_reports(spark, data(annual_reports=export), output)
+    assert rows(overview, "id", "numbers_filled") == [(1, 2)]
+    stored = Store(spark, output).table("submitted_reports").read()
+    assert rows(stored, "facility_id", "ash_county__c") == [("SW01", 100)]
 
 
 def test_one_error_names_every_missing_column(spark, data):
@@ -40,8 +42,8 @@ def test_an_export_may_have_capitals_texts_for_numbers_new_counties_and_no_ids(s
         }
     )
     conformed = reports.submitted_reports(loose.toDF(*(column.title() for column in loose.columns)))
-    assert rows(conformed.selectExpr("year_text", "unix_seconds(modified)", "municipal_solid_waste__c", "new_county__c")) == [
-        ("2023", 1709287200, None, 25)
+    assert rows(conformed, "year_text", "modified", "municipal_solid_waste__c", "new_county__c") == [
+        ("2023", instant("2024-03-01T10:00"), None, 25)
     ]
 
 
@@ -84,7 +86,9 @@ def test_details_come_whole_from_the_report_modified_last(spark, data):
         report("SW0123", "2024", None, name="Timeless"),
     ]
     info = jobs.latest_facility_info(spark, data(annual_reports=export))
-    assert rows(info, "id_", "facility_name", "website", "accept_material_dropped_off_by_") == [("123", "New", None, "Yes")]
+    assert rows(info, "id_", "facility_name", "website", "accept_material_dropped_off_by_") == [
+        ("123", "New", None, "Yes")
+    ]
 
 
 def test_a_report_without_a_year_drops_its_whole_facility(spark, data):

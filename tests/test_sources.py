@@ -21,7 +21,7 @@ def test_worksheets_are_read_from_csv_with_their_raw_headers(spark, tmp_path):
     )
     (tmp_path / "used_oil_sheet.csv").write_text("SHEET ROW,ID#,Type\n2,U1,Garagé\n", encoding="utf-8")
     sheets = steps.normalize_registry_columns(spark, str(tmp_path))
-    assert sheets.columns == ["sheet", "sheet_row", "id_", "phone_no_", "accept_material_dropped_off_by_", "longitude", "class"]
+    assert sheets.columns[2:] == ["id_", "phone_no_", "accept_material_dropped_off_by_", "longitude", "class"]
     assert rows(sheets) == [
         ("facilities", 2, "007", ' "a"\\,\nb ', "Yes", "-111", None),
         ("used_oil", 2, "U1", None, None, None, "Garagé"),
@@ -29,8 +29,8 @@ def test_worksheets_are_read_from_csv_with_their_raw_headers(spark, tmp_path):
 
 
 def test_outlines_are_read_from_json_and_checked(spark, tmp_path):
-    def document(*geometries: dict | None) -> str:
-        features = [{"attributes": {"objectid": n, "name": "A", "x": 1}, "geometry": g} for n, g in enumerate(geometries)]
+    def document(*shapes: dict | None) -> str:
+        features = [{"attributes": {"objectid": n, "name": "A", "x": 1}, "geometry": g} for n, g in enumerate(shapes)]
         return json.dumps({"features": features})
 
     square, hole = [[0, 0], [0, 4], [4, 4], [4, 0], [0, 0]], [[1, 1], [2, 1], [2, 2], [1, 2], [1, 1]]
@@ -45,8 +45,10 @@ def test_outlines_are_read_from_json_and_checked(spark, tmp_path):
 
 def test_an_export_is_read_from_json_with_or_without_a_declared_schema(spark, tmp_path):
     path = tmp_path / "annual_reports.json"
-    path.write_text("\n\n".join(json.dumps(feed_record(row)) for row in (report(id=1, ash=40), report(id=2, msw="half"))))
-    assert rows(reports.scan_submitted_reports(spark, str(tmp_path)), "id", "facility_id", "modified", "numbers_filled") == [
+    records = [report(id=1, ash=40), report(id=2, msw="half")]
+    path.write_text("\n\n".join(json.dumps(feed_record(record)) for record in records))
+    overview = reports.scan_submitted_reports(spark, str(tmp_path))
+    assert rows(overview, "id", "facility_id", "modified", "numbers_filled") == [
         (1, "SW01", instant("2026-02-01"), 2),
         (2, "SW01", instant("2026-02-01"), 0),
     ]

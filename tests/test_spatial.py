@@ -51,6 +51,13 @@ def test_ragged_outlines_agree_with_testing_every_edge(spark, data, monkeypatch,
     assert_same_rows(sites.assign_county(spark, folder).toArrow(), run_sql(sites_sql.ASSIGN_COUNTY, folder))
 
 
+def test_outlines_may_be_on_the_metric_grid(spark, data):
+    west_of_meridian = outline(1, "WEST", box(400e3, 4400e3, 500e3, 4500e3), srid=26912)
+    sheet = [site(1, at=(-111.001, 40)), site(2, at=(-110.999, 40))]
+    placed = sites.assign_county(spark, data(county_boundaries=[west_of_meridian], facility_sheet=sheet))
+    assert rows(placed, "sheet_row", "county_name") == [(1, "West"), (2, None)]
+
+
 def test_coordinate_problems_and_their_repairs(spark, data):
     places = [(-111.5, 40.5), (" ", 40.5), (-111.5, "40,5"), (0, 40.5), (40.5, -111.5), (110.5, 40.5), (-111, 40.5)]
     audit = sites.site_coordinate_audit(spark, data(facility_sheet=[site(n, at=at) for n, at in enumerate(places)]))
@@ -74,7 +81,8 @@ def test_the_central_meridian_has_its_known_length(spark, data):
 
 def test_points_all_over_the_zone_come_back_from_the_grid(spark):
     places = [(-114 + east / 2, north, -114 + east / 2, north) for east in range(13) for north in range(0, 85, 7)]
-    there = spatial.reproject_points(frame(spark, "x double, y double, x0 double, y0 double", places), "x", "y", 4326, 26912)
+    points = frame(spark, "x double, y double, x0 double, y0 double", places)
+    there = spatial.reproject_points(points, "x", "y", 4326, 26912)
     for x, y, *original in rows(spatial.reproject_points(there, "x", "y", 26912, 4326)):
         assert [x, y] == approx(original, abs=1e-9)
 

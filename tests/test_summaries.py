@@ -4,7 +4,7 @@ import pytest
 from pytest import approx
 
 from tests.builders import report, rows
-from weighbridge.fields import MaterialFamily
+from weighbridge.fields import RECYCLED, MaterialFamily
 from weighbridge.functions.measures import FACILITY_METRICS
 from weighbridge.operators import materials, reports
 from weighbridge.plans import publication, summaries
@@ -16,7 +16,8 @@ def by_name(spark, folder) -> dict[str, list[float]]:
 
 
 def test_counties_get_their_share_and_the_state_their_sum(spark, data):
-    export = [report(f, tons=tons, msw=50, ash=50, elm=50) for f, tons in (("A", (10, 0, 10, 80)), ("B", (20, 50, 0, 30)))]
+    halves = {"msw": 50, "ash": 50, "elm": 50}
+    export = [report("A", tons=(10, 0, 10, 80), **halves), report("B", tons=(20, 50, 0, 30), **halves)]
     summary = by_name(spark, data(annual_reports=export))
     assert summary["Ash County"] == summary["Big Elm County"] == approx([7.5, 12.5, 2.5, 55, 22.5, 22.5 / 77.5 * 100])
     assert summary["Statewide"] == approx([15, 25, 5, 110, 45, 22.5 / 77.5 * 100])
@@ -79,7 +80,11 @@ def test_diverted_tons_add_nine_figures_and_zero_is_no_data(spark, data):
         "total_wt_for_combustion_in_tons__c": 256,
         "total_material_received_compost__c": 9000,
     }
-    export = [report("SW01", tons=(1, 2, 4, 9000), msw=10, **others), report("SW02", recycled=0), report("SW03", name=None)]
+    export = [
+        report("SW01", tons=(1, 2, 4, 9000), msw=10, **others),
+        report("SW02", recycled=0),
+        report("SW03", name=None),
+    ]
     diverted = summaries.facility_tons_diverted(spark, data(annual_reports=export))
     assert [row[3:] for row in rows(diverted)] == [("1", 511, 1), ("2", None, None)]
 
@@ -96,7 +101,7 @@ def test_facilities_that_share_a_short_id_get_each_others_details(spark, data):
 )
 def test_any_list_of_materials_counts_in_state_municipal_tons(spark, data, msw, out_of_state, amount):
     export = [report(f, recycled=10, glass=10, msw=msw, out_of_state=out_of_state) for f in "AB"]
-    family = MaterialFamily("glass", "Recycling", "Combined Total of Material Recycled", ("Total Glass Materials recycled",))
+    family = MaterialFamily("glass", "Recycling", RECYCLED.total, ("Total Glass Materials recycled",))
     breakdown = materials.family_by_year(Inputs(spark, data(annual_reports=export)).current, family)
     assert rows(breakdown, "material", "amount", "percent") == [
         ("Combined Total of Material Recycled", amount, 1),
@@ -139,5 +144,6 @@ def test_recovery_rates(spark, data):
         for year, (filed, _) in years.items()
         for n, (contamination, tons, share) in enumerate(filed)
     ]
-    rates = rows(summaries.recovery_rates(spark, data(annual_reports=export)), "year_text", "annual_recycling_uncontaminated_rate")
+    result = summaries.recovery_rates(spark, data(annual_reports=export))
+    rates = rows(result, "year_text", "annual_recycling_uncontaminated_rate")
     assert dict(rates) == {year: rate for year, (_, rate) in years.items()}

@@ -69,7 +69,8 @@ def test_an_absent_year_is_named_the_later_one_first(spark, data, job, filed, mi
 
 
 def test_closed_facilities_are_left_out_but_still_count_for_the_state(spark, data):
-    folder = data(annual_reports=[*TWO_YEARS, report("SW03", None), report("X", "2023", landfilled=7, out_of_state=100)])
+    imported = report("X", "2023", landfilled=7, out_of_state=100)
+    folder = data(annual_reports=[*TWO_YEARS, report("SW03", None), imported])
     result = validation.validation_report(spark, folder, date(2024, 4, 1))
     landfilled = dict(rows(result, "name", "msw_landfilled_2023"))
     assert "Facility SW03" not in landfilled
@@ -80,7 +81,7 @@ def test_closed_facilities_are_left_out_but_still_count_for_the_state(spark, dat
 
 def test_the_report_is_written_as_csv_that_other_programs_read(spark, data, output):
     name = ' The "Pit",\nInc. '
-    folder = data(annual_reports=[report(year="2024", name=name, recycled=0), report(year="2025", name=name, recycled=5)])
+    folder = data(annual_reports=[report(year="2024", name=name, recycled=0), report(name=name, recycled=5)])
     written = validation.export_validation_csv(spark, folder, output, date(2026, 5, 1))
     assert rows(written) == rows(validation.validation_report(spark, folder, date(2026, 5, 1)))
     lines = []
@@ -88,5 +89,6 @@ def test_the_report_is_written_as_csv_that_other_programs_read(spark, data, outp
         with path.open(newline="") as file:
             lines += csv.DictReader(file)
     [facility] = (line for line in lines if line["id"])
-    assert (facility["name"], facility["msw_recycled_pct_change"], facility["msw_digested_diff"]) == (name, "Infinity", "")
+    assert facility["name"] == name
+    assert (facility["msw_recycled_pct_change"], facility["msw_digested_diff"]) == ("Infinity", "")
     assert rows(Store(spark, output).table("validation_summaries").read(), "rows_loaded") == [(len(lines),)]

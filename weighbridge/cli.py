@@ -95,7 +95,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "run" and not args.output and "output" in inspect.signature(jobs()[args.job]).parameters:
+        parser.error(f"{args.job} writes tables and needs --output")
     if args.command == "list":
         for name, job in jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")

@@ -9,10 +9,6 @@ from math import inf
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-JUMP_FACTOR = 4
-# A decimal point in the wrong place, or pounds instead of tons.
-USUAL_SLIPS = (10, 100, 1000, 2000)
-
 _DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
@@ -61,21 +57,6 @@ def divide(numerator: Column, divisor: Column) -> Column:
     return null_if_nan(F.when(divisor == 0, numerator * inf).otherwise(numerator / divisor))
 
 
-def fold_change(one: Column, other: Column) -> Column:
-    """How many times the larger of two figures is the smaller; null unless both are positive."""
-    return F.when((one > 0) & (other > 0), F.try_divide(F.greatest(one, other), F.least(one, other)))
-
-
-def is_jump(one: Column, other: Column) -> Column:
-    """Whether two positive figures are so far apart that one of them is probably a typing mistake."""
-    return (one > 0) & (other > 0) & (F.greatest(one, other) >= JUMP_FACTOR * F.least(one, other))
-
-
-def likely_slip(ratio: Column) -> Column:
-    """The usual slip that is within a quarter of a :func:`fold_change`, or null."""
-    return F.coalesce(*(F.when(ratio.between(0.75 * factor, 1.25 * factor), factor) for factor in USUAL_SLIPS))
-
-
 def decimal_number(text: Column) -> Column:
     """A hand-typed cell as a finite number, or null. Spaces around it are fine; ``40,7`` and ``NaN`` are not."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

@@ -14,33 +14,34 @@ from weighbridge import fields
 from weighbridge.functions.arrays import name_at
 from weighbridge.functions.numbers import zero_if_null
 from weighbridge.models.common import SEED, TEST, fractions_of, positive_total, split_by_id
+from weighbridge.operators.reports import FACILITY_YEAR
 
 MODEL_TYPE = PipelineModel
 # A rarer text is taken for a misspelling. This also bounds the number of classes at 100.
 MIN_CLASS_PERCENT = 1
 
 
-def _classes(dated: DataFrame) -> DataFrame:
-    counts = dated.groupBy("classification").count()
-    common = F.col("count") * 100 >= MIN_CLASS_PERCENT * counts.agg(F.sum("count")).scalar()
-    return counts.where(common).select("classification", F.col("classification").alias("label"))
-
-
-def examples(dated: DataFrame) -> DataFrame:
-    """One row per report with its ``split``, its ``label`` if that is a class, and ``features`` from its figures."""
-    counties_named = " + ".join(f"sign(greatest(`{share}`, 0D))" for share in fields.share_columns(dated.columns))
+def describe(dated: DataFrame) -> DataFrame:
+    """Each report's classification, and ``features`` that come from its figures alone."""
+    origins_named = " + ".join(f"sign(greatest(`{share}`, 0D))" for share in fields.share_columns(dated.columns))
     features = F.array(
         *fractions_of("handled", fields.TONNAGE_COLUMNS),
         *map(zero_if_null, [fields.PERCENT_MSW, fields.CONTAMINATION, fields.OUT_OF_STATE]),
-        F.expr(counties_named),
+        F.expr(origins_named),
         F.log1p("handled"),
     )
-    split = F.when(F.col("label").isNull(), "unlabelled").otherwise(split_by_id())
-    return (
-        dated.withColumn("handled", positive_total(fields.HEADLINE_COLUMNS))
-        .join(F.broadcast(_classes(dated)), "classification", "left")
-        .select("id", "facility_id", "data_year", split.alias("split"), "label", features.alias("features"))
-    )
+    sized = dated.withColumn("handled", positive_total(fields.HEADLINE_COLUMNS))
+    return sized.select("id", *FACILITY_YEAR, "classification", features.alias("features"))
+
+
+def examples(described: DataFrame) -> DataFrame:
+    """Give each described report its ``split``, and its classification as ``label`` if that is a class."""
+    counts = described.groupBy("classification").count().dropna()
+    common = counts.where(F.col("count") * 100 >= MIN_CLASS_PERCENT * described.count())
+    classes = [row.classification for row in common.collect()]
+    label = F.when(F.col("classification").isin(classes), F.col("classification"))
+    split = F.when(label.isNull(), "unlabelled").otherwise(split_by_id())
+    return described.select("id", *FACILITY_YEAR, split.alias("split"), label.alias("label"), "features")
 
 
 def fit(train: DataFrame) -> PipelineModel:

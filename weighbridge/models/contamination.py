@@ -30,7 +30,8 @@ def examples(dated: DataFrame) -> DataFrame:
     split = F.when(F.col("reported_rate").isNull(), "missing").otherwise(split_by_id())
     return (
         dated.where(F.col(fields.TONS_RECYCLED) > 0)
-        .withColumns({"reported_rate": F.when((rate >= 0) & (rate < 100), rate), "material_sum": positive_total(materials)})
+        .withColumn("reported_rate", F.when((rate >= 0) & (rate < 100), rate))
+        .withColumn("material_sum", positive_total(materials))
         .select("id", "facility_id", "data_year", split.alias("split"), "reported_rate", features.alias("features"))
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge import fields
-from weighbridge.functions.numbers import JUMP_FACTOR, fold_change, zero_if_null
+from weighbridge.functions.numbers import zero_if_null
+from weighbridge.functions.typos import JUMP_FACTOR, fold_change
 from weighbridge.models.common import SEED, TEST, TRAIN, positive_total
 from weighbridge.operators import reports
 from weighbridge.operators.reports import FACILITY_YEAR
@@ -33,10 +34,10 @@ def examples(submitted: DataFrame, first_test_year: int) -> DataFrame:
         .agg(F.max_by("figures", reports.version()).alias("final"), salts_used())
         .withColumns(earlier)
     )
-    versions = reports.without_copies(dated.select("id", *FACILITY_YEAR, "salt", "figures", _own_features().alias("own")))
+    versions = dated.select("id", *FACILITY_YEAR, "salt", "figures", _own_features().alias("own"))
     history = [F.get("distances", 0), F.array_min("distances"), F.array_max("distances")]
     return (
-        join_back(versions, context, FACILITY_YEAR)
+        join_back(reports.without_copies(versions), context, FACILITY_YEAR)
         .withColumn("distances", F.array(*map(_greatest_fold_change, earlier)))
         .select(
             "id",
@@ -58,7 +59,7 @@ def _own_features() -> Column:
     """A report's size, and how far apart those of its figures are that should be close."""
     totals = (fold_change(F.col(f.total_column), positive_total(f.material_columns)) for f in fields.FAMILIES)
     compost_yield = fold_change(F.col(fields.TONS_COMPOSTED), F.col(fields.COMPOSTED.total_column))
-    return F.array(positive_total(fields.HEADLINE_COLUMNS), zero_if_null(F.greatest(*totals)), zero_if_null(compost_yield))
+    return F.array(positive_total(fields.HEADLINE_COLUMNS), *map(zero_if_null, [F.greatest(*totals), compost_yield]))
 
 
 def fit(train: DataFrame) -> RandomForestClassificationModel:

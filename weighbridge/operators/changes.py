@@ -15,16 +15,16 @@ FACILITY_KEYS = ("id", "name", "classification")
 ALL_ORIGINS_NAME = "Statewide including out-of-state materials"
 
 
-def require_years(rows: DataFrame, year: int) -> None:
-    """Raise ``ValueError`` unless both ``year`` and the one before it occur. The later one is checked first."""
-    for wanted in (year, year - 1):
-        if rows.where(F.col("data_year") == wanted).isEmpty():
-            raise ValueError(f"There are no reports for {wanted} to compare")
+def _compared_years(rows: DataFrame, year: int) -> DataFrame:
+    return rows.where(F.col("data_year").isin(year, year - 1))
 
 
-def compared_years(rows: DataFrame, year: int) -> DataFrame:
-    """The rows of ``year`` and the year before."""
-    return rows.where(F.col("data_year").isin(year, year - 1))
+def require_years(rows: DataFrame, year: int) -> DataFrame:
+    """Return the rows if both ``year`` and the one before occur, else raise ``ValueError`` for the later absent one."""
+    present = {row.data_year for row in _compared_years(rows, year).select("data_year").distinct().collect()}
+    if absent := {year, year - 1} - present:
+        raise ValueError(f"There are no reports for {max(absent)} to compare")
+    return rows
 
 
 def _change(now: str, before: str) -> tuple[str, str]:
@@ -47,7 +47,7 @@ def compare_years(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str],
         now, before = f"`{metric}_{year}`", f"`{metric}_{year - 1}`"
         percent, diff = _change(now, before)
         columns += [f"{percent} AS `{metric}_pct_change`", now, before, f"{diff} AS `{metric}_diff`"]
-    return compared_years(rows, year).groupBy(*keys).agg(*values).selectExpr(*keys, *columns)
+    return _compared_years(rows, year).groupBy(*keys).agg(*values).selectExpr(*keys, *columns)
 
 
 def _compared_inputs(columns: Sequence[str]) -> dict[str, str]:
@@ -65,10 +65,12 @@ def facility_figures(current: DataFrame) -> DataFrame:
 def facility_changes(current: DataFrame, year: int) -> DataFrame:
     """Compare each facility's figures. A new name or classification starts a new row, which makes it stand out.
 
-    Of reports that spell the same year differently, the later version is compared.
+    Of reports that spell the same year differently, the later version is compared. One shuffle serves both that
+    choice and the comparison.
     """
     entity_year = ["facility_id", "facility_name", "classification", "data_year"]
-    reports = first_per_group(compared_years(current, year), entity_year, [version().desc()])
+    by_facility = _compared_years(current, year).repartition("facility_id")
+    reports = first_per_group(by_facility, entity_year, [version().desc()])
     metrics = [*FACILITY_METRICS, *_compared_inputs(current.columns).values()]
     return compare_years(facility_figures(reports), FACILITY_KEYS, metrics, year)
 

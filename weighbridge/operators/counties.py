@@ -33,18 +33,19 @@ def allocate(reports: DataFrame, ids: Sequence[str]) -> DataFrame:
     return _by_origin(reports, ids).where(F.col("share") != 0).withColumn("msw_diverted", row_total(DIVERTED_MEASURES))
 
 
-def allocation_inputs(reports: DataFrame) -> DataFrame:
-    """Only the columns that identify a report and that its allocation depends on."""
-    return reports.select("id", *REPORT_KEY, "data_year", "modified", fields.PERCENT_MSW, *fields.MEASURED_COLUMNS, *fields.share_columns(reports.columns))
+def allocation_inputs(reports: DataFrame, *extra: str) -> DataFrame:
+    """Only the columns that identify a report, those that its allocation depends on, and the ``extra`` ones."""
+    figures = [fields.PERCENT_MSW, *fields.MEASURED_COLUMNS, *fields.share_columns(reports.columns)]
+    return reports.selectExpr("id", *REPORT_KEY, "data_year", "modified", *extra, *(f"`{name}`" for name in figures))
 
 
-def origin_tons(reports: DataFrame) -> DataFrame:
-    """The rows that county summaries add up.
+def origin_tons(reports: DataFrame, *extra: str) -> DataFrame:
+    """The rows that county summaries add up, with the ``extra`` columns of their reports.
 
     Most reports name few origins, so the rest is dropped before it is summed. The out-of-state row always stays,
     which keeps a year whose reports name no origin at all.
     """
-    by_origin = _by_origin(reports, ["year_text", "data_year"])
+    by_origin = _by_origin(reports, ["year_text", "data_year", *extra])
     return by_origin.where((F.col("share") != 0) | (F.col("name") == fields.OUT_OF_STATE_NAME))
 
 
@@ -100,13 +101,17 @@ def with_in_state_measures(reports: DataFrame) -> DataFrame:
     return shares.withColumns({name: F.col("in_state_share") * tons for name, tons in msw_measures().items()})
 
 
+def statewide_totals(current: DataFrame, *extra: Column) -> DataFrame:
+    """:func:`statewide_metrics` straight from the reports, without splitting them by county, and further aggregates."""
+    reports = with_in_state_measures(current.where(F.col("year_text").isNotNull()))
+    sums = reports.groupBy("data_year").agg(*(total(m).alias(STATE_PREFIX + m) for m in MEASURES), *extra)
+    return _with_rate(sums, STATE_PREFIX)
+
+
 def statewide_dashboard(current: DataFrame) -> DataFrame:
-    """:func:`statewide_metrics` and the uncontaminated share of recycling, from one aggregation of the reports."""
-    reports = materials.with_recovery_tons(with_in_state_measures(current.where(F.col("year_text").isNotNull())))
-    sums = reports.groupBy("data_year").agg(
-        *(total(measure).alias(STATE_PREFIX + measure) for measure in MEASURES), *materials.recovery_totals()
-    )
-    return materials.with_recovery_rate(_with_rate(sums, STATE_PREFIX)).drop("tons_recycled", "tons_received")
+    """The :func:`statewide_totals` and the uncontaminated share of recycling, from one aggregation."""
+    totals = statewide_totals(materials.with_recovery_tons(current), *materials.recovery_totals())
+    return materials.with_recovery_rate(totals).drop("tons_recycled", "tons_received")
 
 
 def _with_rate(sums: DataFrame, prefix: str) -> DataFrame:

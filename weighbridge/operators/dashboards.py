@@ -10,6 +10,7 @@ from weighbridge.functions.measures import rate_or_null
 from weighbridge.functions.numbers import total
 from weighbridge.functions.text import is_calendar_year, short_id
 from weighbridge.operators import counties
+from weighbridge.operators.reports import of_years
 from weighbridge.operators.skew import first_per_group, lookup, top_per_group
 
 CUBE_DIMENSIONS = ("data_year", "classification", "origin")
@@ -73,7 +74,7 @@ def change_drivers(dated: DataFrame, year: int, count: int) -> DataFrame:
         for m in measures
     )
     movements = (
-        _allocated(dated.where(F.col("data_year").isin(years)), "data_year", "facility_id")
+        _allocated(of_years(dated, *years), "data_year", "facility_id")
         .groupBy("origin", "facility_id")
         .agg(*sides)
         .unpivot(["origin", "facility_id"], measures, "measure", "tons")

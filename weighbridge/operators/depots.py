@@ -12,7 +12,7 @@ from itertools import count
 from math import pi
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.kernels import least_mean_distance
@@ -43,16 +43,18 @@ def depot_locations(centres: DataFrame) -> DataFrame:
     can_improve = F.col("mean_metres") > F.col("floor_metres") + allowed
     passes = []
     for attempt in count():
-        passes.append(stage(_cells(centres, broadcast_if_small(trials, counties)).withColumn("attempt", F.lit(attempt))))
+        cells = _cells(centres, broadcast_if_small(trials, counties))
+        passes.append(stage(cells.withColumn("attempt", F.lit(attempt))))
         outcomes = stage(_judge(reduce(DataFrame.unionByName, passes)))
         trials = outcomes.where(can_improve).selectExpr("county_name", "next_x AS trial_x", "next_y AS trial_y")
         if trials.isEmpty():
             break
-    return outcomes.selectExpr("county_name", "sites", "gallons", "easting", "northing", "mean_metres / 1000 AS mean_km")
+    mean_km = (F.col("mean_metres") / 1000).alias("mean_km")
+    return outcomes.select("county_name", "sites", "gallons", "easting", "northing", mean_km)
 
 
-def _centroid() -> list:
-    return [F.expr(f"sum(gallons * {grid}) / sum(gallons) AS {axis}") for grid, axis in (("easting", "x"), ("northing", "y"))]
+def _centroid() -> list[Column]:
+    return [F.expr("sum(gallons * easting) / sum(gallons) AS x"), F.expr("sum(gallons * northing) / sum(gallons) AS y")]
 
 
 def _cells(centres: DataFrame, trials: DataFrame) -> DataFrame:

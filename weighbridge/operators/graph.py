@@ -19,7 +19,7 @@ def star_edges(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _in_company(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The members that share their key with others, with the least ``node`` of that key, ``first``, and its ``size``."""
+    """The members that share their key with others, with that key's least node, ``first``, and its ``size``."""
     salted = with_salt(members, "node")
     groups = salted.groupBy(*keys).agg(F.min("node").alias("first"), F.count("*").alias("size"), salts_used())
     return join_back(salted, groups.where(F.col("size") > 1), keys)
@@ -55,8 +55,8 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+    draws = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in ("a", "b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["end"].alias("leader"))
 
 

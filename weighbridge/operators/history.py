@@ -66,7 +66,11 @@ def identity_periods(dated_reports: DataFrame) -> DataFrame:
         dated_reports.withColumn("is_new", ~identity.eqNullSafe(F.lag(identity).over(by_year)))
         .withColumn("period_no", F.count_if("is_new").over(by_year).cast("int"))
         .groupBy("facility_id", "period_no", F.col("facility_name").alias("name"), "classification")
-        .agg(F.min("data_year").alias("first_year"), F.max("data_year").alias("last_year"), F.count("*").alias("reports"))
+        .agg(
+            F.min("data_year").alias("first_year"),
+            F.max("data_year").alias("last_year"),
+            F.count("*").alias("reports"),
+        )
     )
 
 

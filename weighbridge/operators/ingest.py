@@ -50,6 +50,6 @@ def field_census(records: DataFrame, known_columns: Sequence[str]) -> DataFrame:
 
 def material_totals(records: DataFrame) -> DataFrame:
     """Every tonnage field of the feed, new ones included, with its display label and its sum."""
-    name = F.col("field_name")
-    sums = _entries(records).where(name.contains("Total_")).groupBy(name).agg(total(_number(F.col("text"))).alias("tons"))
+    name, tons = F.col("field_name"), _number(F.col("text"))
+    sums = _entries(records).where(name.contains("Total_")).groupBy(name).agg(total(tons).alias("tons"))
     return sums.select(name, material_label(name).alias("material"), "tons")

@@ -72,7 +72,8 @@ def _neighbouring_cells(members: DataFrame, within_km: float) -> DataFrame:
     home = reaching = cells.withColumn("key", F.col("cell.key"))
     for axis in "xyz":
         home = home.withColumn(f"block_{axis}", block(axis))
-        reaching = reaching.withColumn(f"block_{axis}", F.explode(F.sequence(block(axis, -_REACH), block(axis, _REACH))))
+        in_reach = F.sequence(block(axis, -_REACH), block(axis, _REACH))
+        reaching = reaching.withColumn(f"block_{axis}", F.explode(in_reach))
     gap = length_of("greatest(one.min_{axis} - two.max_{axis}, two.min_{axis} - one.max_{axis}, 0D)")
     apart = great_circle_km(*(F.col(f"{side}.first.{axis}") for side in ("one", "two") for axis in PLACE))
     return (
@@ -95,7 +96,11 @@ def nearest_public_sites(facility_layer: DataFrame) -> DataFrame:
     sites = stage(mapped.select(*SITE_KEY, "type_filter", *PLACE, is_public().alias("is_public")))
     private, public = sites.where("NOT is_public"), sites.where("is_public").withColumn("target", F.struct(*SITE_KEY))
     return lookup(private, nearest(private, public, ["type_filter"]), ["type_filter", *PLACE]).selectExpr(
-        *SITE_KEY, "type_filter", "target.sheet AS nearest_sheet", "target.sheet_row AS nearest_sheet_row", "distance_km"
+        *SITE_KEY,
+        "type_filter",
+        "target.sheet AS nearest_sheet",
+        "target.sheet_row AS nearest_sheet_row",
+        "distance_km",
     )
 
 
@@ -118,4 +123,5 @@ def suggest_registry_rows(info: DataFrame, facility_sheet: DataFrame) -> DataFra
         .groupBy("name")
         .agg(F.min(F.struct("distance", "sheet_row")).alias("best"), F.sum("sites").alias("candidates"))
     )
-    return lookup(unlisted, best, ["name"], "inner").select("facility_id", "best.sheet_row", "best.distance", "candidates")
+    suggested = lookup(unlisted, best, ["name"], "inner")
+    return suggested.select("facility_id", "best.sheet_row", "best.distance", "candidates")

@@ -62,10 +62,10 @@ def by_county(dated: DataFrame) -> DataFrame:
     Reports are split by county first. The materials stay in columns until they are summed.
     """
     counties = {column: fields.origin_name(column) for column in fields.county_columns(dated.columns)}
-    family = F.coalesce(*(F.when(counts_as(F.col("classification"), f.classification), f.name) for f in fields.FAMILIES))
+    families = (F.when(counts_as(F.col("classification"), f.classification), f.name) for f in fields.FAMILIES)
     columns = [column for f in fields.FAMILIES for column in f.material_columns]
     sums = (
-        dated.withColumn("family", family)
+        dated.withColumn("family", F.coalesce(*families))
         .where(F.col("family").isNotNull())
         .withColumnsRenamed(counties)
         .unpivot(["data_year", "family", fields.PERCENT_MSW, *columns], list(counties.values()), "county", "share")

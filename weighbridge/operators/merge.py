@@ -14,29 +14,30 @@ def is_usable() -> Column:
     return F.col("id").isNotNull() & F.col("lastmodifieddate").isNotNull()
 
 
-def judge_changes(typed_records: DataFrame, export: DataFrame) -> DataFrame:
-    """The latest change of each record, with its ``action``: ``inserted``, ``updated`` or ``stale``.
+def latest_changes(typed_records: DataFrame) -> DataFrame:
+    """The latest usable change of each record, as a row of the export. Of equally late ones, the last sent wins."""
+    latest_first = [F.desc("lastmodifieddate"), F.desc("page_id"), F.desc("record_no")]
+    latest = first_per_group(typed_records.where(is_usable()), ["id"], latest_first)
+    return latest.drop("page_id", "record_no", "fetched_at", "record", "fields")
+
+
+def judge_changes(changes: DataFrame, export: DataFrame) -> DataFrame:
+    """The ``action`` for the ``id`` of each of the :func:`latest_changes`: ``inserted``, ``updated`` or ``stale``.
 
-    Only two columns of the export are read for this.
+    Two columns of the export are read for this, and narrowed to the changed ids before they are aggregated.
     """
-    latest_first = [F.desc("lastmodifieddate"), F.desc("page_id"), F.desc("record_no")]
-    changes = first_per_group(typed_records.where(is_usable()), ["id"], latest_first)
-    stored = export.groupBy("id").agg(F.max("lastmodifieddate").alias("stored_at"), F.lit(True).alias("is_stored"))
+    stored = export.join(changes, "id", "left_semi").groupBy("id").agg(F.struct(F.max("lastmodifieddate").alias("at")))
     action = (
-        F.when(F.col("is_stored").isNull(), "inserted")
-        .when(F.col("lastmodifieddate") <= F.col("stored_at"), "stale")
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(F.col("lastmodifieddate") <= F.col("stored.at"), "stale")
         .otherwise("updated")
     )
-    return changes.join(stored, "id", "left").withColumn("action", action).selectExpr(*_quoted(export), "action")
-
-
-def _quoted(rows: DataFrame) -> list[str]:
-    return [f"`{column}`" for column in rows.columns]
+    return changes.join(stored.toDF("id", "stored"), "id", "left").select("id", action.alias("action"))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The changes that win, as rows of the export."""
-    return judged.where(F.col("action") != "stale").drop("action")
+def accepted(changes: DataFrame, actions: DataFrame) -> DataFrame:
+    """The changes that win."""
+    return changes.join(actions.where(F.col("action") == "stale"), "id", "left_anti")
 
 
 def merged(export: DataFrame, changes: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def facility_tonnage(dated: DataFrame) -> DataFrame:
     """The report that counts for each facility and year, and all that it diverted. Zero stays zero."""
-    return dated.select(*FACILITY_YEAR, F.col("id").alias("report_id"), row_total(fields.DIVERSION_COLUMNS).alias("tons"))
+    tons = row_total(fields.DIVERSION_COLUMNS).alias("tons")
+    return dated.select(*FACILITY_YEAR, F.col("id").alias("report_id"), tons)
 
 
 def tonnage_changes(old: DataFrame, new: DataFrame) -> DataFrame:

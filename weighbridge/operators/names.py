@@ -9,7 +9,7 @@ shared third is taken out, and what is left of two matching names is still at mo
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.operators.skew import broadcast_if_small, lookup
@@ -40,7 +40,8 @@ def similar_names(sought: DataFrame, listed: DataFrame) -> DataFrame:
         entries = entries.join(crowded, "block", "left_semi")
         probes, _ = stage_counted(probes.join(crowded, "block", "left_semi").distinct())
     distance = F.levenshtein("name", "listed_name", MAX_EDITS).alias("distance")
-    return reduce(DataFrame.unionByName, pairs).select("name", "listed_name", distance).where("distance >= 0").distinct()
+    compared = reduce(DataFrame.unionByName, pairs).select("name", "listed_name", distance)
+    return compared.where(F.col("distance") >= 0).distinct()
 
 
 def _whole(names: DataFrame) -> DataFrame:
@@ -54,15 +55,20 @@ def _take_out_thirds(names: DataFrame, middle_shifts: Sequence[int]) -> DataFram
     An untouched first or last third stays at its end of the text. If both are edited, the middle one is untouched
     and has moved by at most one place from either end.
     """
-    first_cut, second_cut, surplus = "int(size / 3)", "int(2 * size / 3)", "(length(rest) - size)"
-    thirds = [
-        (0, "0", first_cut, "true"),
-        *((1, f"{first_cut} + {by}", f"{second_cut} - {first_cut}", f"abs({surplus} - {by}) <= 1") for by in middle_shifts),
-        (2, f"{second_cut} + {surplus}", f"size - {second_cut}", "true"),
-    ]
-    values = ", ".join(str(value) for third in thirds for value in third)
+    size = F.col("size")
+    first_cut, second_cut, surplus = (size / 3).cast("int"), (2 * size / 3).cast("int"), F.length("rest") - size
+
+    def third(number: int, start: Column, width: Column, is_possible: Column) -> Column:
+        parts = {"third": F.lit(number), "start": start, "width": width, "is_possible": is_possible}
+        return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+    thirds = F.array(
+        third(1, F.lit(0), first_cut, F.lit(True)),
+        *(third(2, first_cut + shift, second_cut - first_cut, F.abs(surplus - shift) <= 1) for shift in middle_shifts),
+        third(3, second_cut + surplus, size - second_cut, F.lit(True)),
+    )
     return (
-        names.selectExpr("*", f"stack({len(thirds)}, {values}) AS (third, start, width, is_possible)")
+        names.select("*", F.inline(thirds))
         .where("is_possible AND start >= 0 AND start + width <= length(rest)")
         .selectExpr(
             "name",
@@ -74,6 +80,6 @@ def _take_out_thirds(names: DataFrame, middle_shifts: Sequence[int]) -> DataFram
 
 
 def _crowded_blocks(entries: DataFrame) -> DataFrame:
-    """The blocks to divide again. With under three letters left, the alphabet bounds a block and all its names match."""
+    """The blocks to divide again. With under three letters left, the alphabet bounds the size of a block."""
     sizes = entries.where(F.col("size") > MAX_EDITS).groupBy("block").count()
     return sizes.where(F.col("count") > MAX_BLOCK_SIZE).select("block")

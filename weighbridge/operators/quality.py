@@ -57,7 +57,8 @@ def unreconciled_totals(current: DataFrame) -> DataFrame:
     return (
         current.withColumnRenamed("id", "report_id")
         .select(*ids, F.inline(F.array(*sections)))
-        .selectExpr(*ids, "family", "stated_total", "material_sum", "stated_total - material_sum AS gap", "materials_given")
+        .withColumn("gap", F.col("stated_total") - F.col("material_sum"))
+        .select(*ids, "family", "stated_total", "material_sum", "gap", "materials_given")
         .where(F.abs("gap") > fields.TONS_TOLERANCE)
     )
 

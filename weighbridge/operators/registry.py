@@ -88,7 +88,8 @@ def overlay_changes(matched: DataFrame) -> DataFrame:
     """One row per cell that :func:`overlay_contacts` changes."""
     triples = (part for name in CONTACT_COLUMNS for part in (F.lit(name), name, f"reported.{name}"))
     cells = F.stack(F.lit(len(CONTACT_COLUMNS)), *triples).alias("column_name", "sheet_value", "report_value")
-    return matched.select(*SITE_KEY, "id_", cells).where("report_value IS NOT NULL AND NOT report_value <=> sheet_value")
+    compared = matched.select(*SITE_KEY, "id_", cells)
+    return compared.where("report_value IS NOT NULL AND NOT report_value <=> sheet_value")
 
 
 def with_map_fields(sites: DataFrame, run_date: date) -> DataFrame:

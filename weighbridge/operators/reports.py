@@ -7,6 +7,8 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,17 +164,18 @@ def of_classification(reports: DataFrame, classification: str) -> DataFrame:
     return reports.where(counts_as(F.col("classification"), classification))
 
 
-def of_year(rows: DataFrame, year: int) -> DataFrame:
-    """The rows of one reporting year."""
-    return rows.where(F.col("data_year") == year)
+def of_years(rows: DataFrame, *years: int) -> DataFrame:
+    """The rows of some reporting years.
 
+    The test on the text adds nothing but that Parquet can evaluate it, and so skips the row groups of other years.
+    """
+    mentions_year = reduce(or_, (F.col("year_text").contains(str(year)) for year in years))
+    return rows.where(mentions_year & F.col("data_year").isin(*years))
 
-def without_closed_facilities(reports: DataFrame, all_reports: DataFrame | None = None) -> DataFrame:
-    """Drop every report of a facility that has a report without a year, the filing system's sign of closure.
 
-    Pass ``all_reports`` if ``reports`` has already been narrowed to certain years.
-    """
-    notices = (reports if all_reports is None else all_reports).where(F.col("year_text").isNull())
+def without_closed_facilities(reports: DataFrame, submitted: DataFrame) -> DataFrame:
+    """Drop the reports of every facility that has submitted one without a year, the filing system's sign of closure."""
+    notices = submitted.where(F.col("year_text").isNull())
     closed = notices.select(F.col("facility_id").alias("closed_id")).distinct()
     return reports.join(closed, F.col("facility_id").eqNullSafe(F.col("closed_id")), "left_anti")
 

@@ -39,8 +39,9 @@ def origin_sketches(submitted: DataFrame) -> DataFrame:
 
 def facility_estimates(sketches: DataFrame) -> DataFrame:
     """The distinct facilities of each of the :func:`origin_sketches`, and of each origin over all years."""
-    overall = sketches.groupBy("origin").agg(F.lit(ALL_YEARS).alias("period"), F.hll_union_agg("sketch").alias("sketch"))
-    return sketches.unionByName(overall).select("origin", "period", F.hll_sketch_estimate("sketch").alias("facilities"))
+    overall = sketches.groupBy("origin").agg(F.hll_union_agg("sketch").alias("sketch"))
+    periods = sketches.unionByName(overall.withColumn("period", F.lit(ALL_YEARS)))
+    return periods.select("origin", "period", F.hll_sketch_estimate("sketch").alias("facilities"))
 
 
 def tonnage_quantiles(dated_reports: DataFrame) -> DataFrame:

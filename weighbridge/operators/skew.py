@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighbridge.sources.workspace import checkpoint
+from weighbridge.sources.workspace import checkpoint, stage_counted
 
 # The rows of the tables that are broadcast are at most about 200 bytes, which makes this 100 MB.
 MAX_BROADCAST_ROWS = 500_000
@@ -83,7 +83,7 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumns({"_group": F.struct(*keys), "_at": F.struct(*order)})
-    piece = Window.partitionBy(F.xxhash64(*keys), "_slice", *keys).orderBy(*order)
+    piece = Window.partitionBy(*hash_first(keys), "_slice").orderBy(*order)
     local = sliced.withColumns(
         {
             "position": F.row_number().over(piece),
@@ -129,7 +129,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     values = rows.where(F.col(value).isNotNull()).select(*keys, value)
     ordered = values.repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
-    numbered = checkpoint(ordered.withColumns({"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    addresses = {"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    numbered = checkpoint(ordered.withColumns(addresses))
     size, before = F.col("group_size"), F.col("before")
     middle_rows = (
         numbered.groupBy(*keys, "slice")
@@ -140,5 +141,5 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .where("offset >= 0 AND offset < rows")
         .selectExpr("first_row + offset AS row", "group_size")
     )
-    middle = numbered.join(middle_rows, "row")
+    middle = numbered.join(broadcast_if_small(*stage_counted(middle_rows)), "row")
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max("group_size").alias("group_size"))

@@ -13,7 +13,7 @@ from weighbridge.operators.skew import broadcast_if_small, lookup
 
 
 class CountyIndex:
-    """County outlines in degrees, prepared for looking up many points.
+    """County outlines, prepared for looking up many points. Edges are straight lines in degrees.
 
     A point is within a county if a ray from it to the east crosses an odd number of the county's edges and the point
     lies on none, which takes care of lakes, enclaves and counties in several pieces. Only edges at the point's
@@ -22,7 +22,7 @@ class CountyIndex:
     """
 
     def __init__(self, boundaries: DataFrame):
-        edges = _northward_edges(boundaries)
+        edges = _northward_edges(_in_degrees(boundaries))
         count, mean_height = edges.agg(F.count("*"), F.avg(F.col("y2") - F.col("y1"))).first()
         self._band_height = mean_height or 1.0
         entries = edges.withColumn("_band", F.explode(F.sequence(self._band(F.col("y1")), self._band(F.col("y2")))))
@@ -52,9 +52,18 @@ class CountyIndex:
         return F.floor(latitude / self._band_height)
 
 
+def _in_degrees(boundaries: DataFrame) -> DataFrame:
+    """Convert the outlines that are on the metric grid. Usually none is, and the plan is spared the long formulas."""
+    shape = F.col("shape")
+    is_on_grid = shape.srid == GRID_SRID
+    if boundaries.where(is_on_grid).isEmpty():
+        return boundaries
+    return boundaries.withColumn("shape", F.when(is_on_grid, reproject_polygon(shape, DEGREES_SRID)).otherwise(shape))
+
+
 def _northward_edges(boundaries: DataFrame) -> DataFrame:
     """Every edge, from its southern end. Neighbours then round alike on a shared border, and leave no gap."""
-    rings = boundaries.select("objectid", title_case(F.col("name")).alias("name"), F.explode("shape.rings").alias("ring"))
+    rings = boundaries.withColumn("name", title_case(F.col("name"))).withColumn("ring", F.explode("shape.rings"))
     start, end = F.col("start"), F.col("end")
     south, north = F.when(start.y <= end.y, start).otherwise(end), F.when(start.y <= end.y, end).otherwise(start)
     edges = rings.select("objectid", "name", F.inline(geometry.edges(F.col("ring"))))

@@ -38,7 +38,8 @@ QUALIFY place <= 5
 
 COUNTY_CHANGE_DRIVERS = f"""
 SELECT origin, measure,
-    (row_number() OVER (PARTITION BY origin, measure ORDER BY round(abs(change), 6) DESC, facility_id))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY origin, measure ORDER BY round(abs(change), 6) DESC, facility_id))::INTEGER
+        AS place,
     facility_id, tons_{_NOW}, tons_{_BEFORE}, change,
     abs(change) / sum(abs(change)) OVER (PARTITION BY origin, measure) AS share_of_movement
 FROM (

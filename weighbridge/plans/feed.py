@@ -3,6 +3,8 @@
 Each builds its table from the export when ``output`` does not hold it yet, and is safe to run again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from weighbridge import fields
 from weighbridge.operators import counties, ingest, merge, reports
 from weighbridge.operators.reports import FACILITY_YEAR, REPORT_KEY
 from weighbridge.plans.inputs import Inputs
+from weighbridge.session import side_by_side
 from weighbridge.sources import feed
 from weighbridge.sources.records import with_export_columns
 from weighbridge.sources.store import Store, Table
@@ -18,7 +21,9 @@ from weighbridge.sources.workspace import stage
 
 def _append_new_pages(table: Table, rows: DataFrame) -> None:
     """Add the rows of the pages that the table has none from. A page is stored whole or not at all."""
-    table.append(rows.join(table.read().select("page_id").distinct(), "page_id", "left_anti") if table.exists() else rows)
+    if table.exists():
+        rows = rows.join(table.read().select("page_id").distinct(), "page_id", "left_anti")
+    table.append(rows)
 
 
 def ingest_report_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,30 +55,42 @@ def label_feed_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.material_totals(feed.page_records(Inputs(spark, data_dir).pages))
 
 
-def upsert_report_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the feed into the stored copy of the export, and say what happened to each record."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output)
-    target = store.table("report_records")
-    if not target.exists():
-        target.replace(reports.without_copies(inputs.export))
-    before, pages = target.read(), stage(inputs.pages)
-    records = with_export_columns(feed.page_records(pages), before.schema)
+def _built_once(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.exists():
+        table.replace(rows)
+    return table.read()
+
+
+def _changes_after_quarantine(inputs: Inputs, store: Store) -> DataFrame:
+    pages = stage(inputs.pages)
+    records = with_export_columns(feed.page_records(pages), inputs.export.schema)
     unusable = records.where(~merge.is_usable()).select(*ingest.RECORD_KEY, "record")
     _append_new_pages(store.table("bad_pages"), feed.bad_pages(pages))
     _append_new_pages(store.table("bad_records"), unusable)
+    return stage(merge.latest_changes(records))
 
-    judged = stage(merge.judge_changes(records, before))
-    target.upsert(merge.accepted(judged), ["id"])
 
-    outcome = reports.conform(target.read()).join(judged.select("id", "action"), "id", "left")
+def upsert_report_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the feed into the stored copy of the export, and say what happened to each record."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    target = store.table("report_records")
+    before, changes = side_by_side(
+        spark,
+        partial(_built_once, target, reports.without_copies(inputs.export)),
+        partial(_changes_after_quarantine, inputs, store),
+    )
+    actions = stage(merge.judge_changes(changes, before))
+    target.upsert(merge.accepted(changes, actions), ["id"])
+
+    outcome = reports.conform(target.read()).join(actions, "id", "left")
     return outcome.fillna({"action": "untouched"}).select(
         "id", "action", "status", *REPORT_KEY, "modified", F.col(fields.TONS_RECYCLED).alias("tons_recycled")
     )
 
 
 def _accepted_changes(inputs: Inputs) -> DataFrame:
-    records = with_export_columns(feed.page_records(inputs.pages), inputs.export.schema)
-    return stage(merge.accepted(merge.judge_changes(records, inputs.export)))
+    changes = stage(merge.latest_changes(with_export_columns(feed.page_records(inputs.pages), inputs.export.schema)))
+    return stage(merge.accepted(changes, merge.judge_changes(changes, inputs.export)))
 
 
 def _current_after(inputs: Inputs, changes: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -91,11 +108,9 @@ def refresh_county_summaries(spark: SparkSession, data_dir: str, output: str | N
     """Recompute the stored county summaries of the years that the feed touches, and show them before and after."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
     table = store.table("county_summaries")
-    if not table.exists():
-        table.replace(counties.summaries(inputs.current))
-    before = table.read()
-
-    changes = _accepted_changes(inputs)
+    before, changes = side_by_side(
+        spark, partial(_built_once, table, counties.summaries(inputs.current)), partial(_accepted_changes, inputs)
+    )
     years = merge.touched_reports(inputs.export, changes).select("year_text").dropna()
     years = _ever_touched(store.table("touched_years"), years)
     table.upsert(counties.summaries(_current_after(inputs, changes, years)), ["year_text"], delete=years)
@@ -122,14 +137,13 @@ def sync_facility_tonnage(spark: SparkSession, data_dir: str, output: str | None
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
     table = store.table("facility_tonnage")
-    if not table.exists():
-        table.replace(merge.facility_tonnage(inputs.dated))
-
-    changes = _accepted_changes(inputs)
+    before, changes = side_by_side(
+        spark, partial(_built_once, table, merge.facility_tonnage(inputs.dated)), partial(_accepted_changes, inputs)
+    )
     touched = reports.dated(merge.touched_reports(inputs.export, changes)).select(*FACILITY_YEAR)
     touched = _ever_touched(store.table("touched_facility_years"), touched)
     fresh = merge.facility_tonnage(reports.dated(_current_after(inputs, changes, touched)))
-    log = stage(merge.tonnage_changes(merge.among(table.read(), touched), fresh))
+    log = stage(merge.tonnage_changes(merge.among(before, touched), fresh))
 
     store.table("facility_tonnage_changes").append(log.withColumn("synced_at", F.current_timestamp()))
     kept = log.where("change != 'delete'").selectExpr(*FACILITY_YEAR, "new_report_id AS report_id", "new_tons AS tons")

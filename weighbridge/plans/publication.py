@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from weighbridge.operators.facilities import DROP_OFF, TONS_DIVERTED, TONS_RECYC
 from weighbridge.operators.registry import GALLONS, SITE_KEY
 from weighbridge.plans.inputs import Inputs
 from weighbridge.season import REPORTING_YEAR, RUN_DATE
+from weighbridge.session import side_by_side
 from weighbridge.sources.files import Journal
 from weighbridge.sources.store import Store
 from weighbridge.sources.workspace import checkpoint
@@ -97,8 +98,11 @@ class Publication:
         """Take the snapshot and record the run. Missing report columns raise before anything is written."""
         run = Run(uuid.uuid4().hex, inputs.data_dir, year, run_date.isoformat(), datetime.now(UTC).isoformat())
         publication = cls(store, run)
-        inputs.current.write.parquet(publication._snapshot_path)
-        store.table("duplicate_reports").replace(reports.duplicated_years(inputs.submitted))
+        side_by_side(
+            store.spark,
+            partial(inputs.current.write.parquet, publication._snapshot_path),
+            partial(store.table("duplicate_reports").replace, reports.duplicated_years(inputs.submitted)),
+        )
         _runs(store).add(asdict(run))
         return publication
 
@@ -115,12 +119,20 @@ class Publication:
         return [name for name, rows in self._rows_loaded().items() if rows is None]
 
     def complete(self, on_loaded: Callable[[str, int], None] | None = None) -> None:
-        """Load the pending tables, telling ``on_loaded`` each one's name and size, and add the run's summary."""
-        inputs = Inputs(self.store.spark, self.run.data_dir)
-        snapshot = self.store.spark.read.parquet(self._snapshot_path)
-        for name in self.pending():
+        """Load the pending tables, telling ``on_loaded`` each one's name and size, and add the run's summary.
+
+        The tables are computed together and go live in order, so readers see a mix of two runs only for a moment.
+        """
+        inputs, pending = Inputs(self.store.spark, self.run.data_dir), self.pending()
+        snapshot = inputs.spark.read.parquet(self._snapshot_path)
+
+        def prepare(name: str) -> Callable[[], int]:
             layer = build_layer(name, inputs, snapshot, self.run.year, date.fromisoformat(self.run.run_date))
-            rows = _load(layer, name, inputs, self.store, self.run.run_id)
+            published = layers.fit_to_fields(layer, inputs.layer_fields, name)
+            return self.store.table(name).prepare_replacement(published, self.run.run_id)
+
+        for name, go_live in zip(pending, side_by_side(inputs.spark, *(partial(prepare, name) for name in pending))):
+            rows = go_live()
             if on_loaded:
                 on_loaded(name, rows)
         self.store.table("run_summaries").append(self._summary(), tag=self.run.run_id)
@@ -141,10 +153,9 @@ def _runs(store: Store) -> Journal:
     return Journal(store.spark, f"{store.folder}/_runs")
 
 
-def _load(layer: DataFrame, name: str, inputs: Inputs, store: Store, tag: str | None = None) -> int:
-    rows = store.table(name).replace(layers.fit_to_fields(layer, inputs.layer_fields, name), tag)
+def _load(layer: DataFrame, name: str, inputs: Inputs, store: Store) -> None:
+    rows = store.table(name).replace(layers.fit_to_fields(layer, inputs.layer_fields, name))
     log.info("Loaded %d rows into %s", rows, name)
-    return rows
 
 
 def run_summary(spark: SparkSession, run_id: str, started_at: datetime, rows_loaded: dict[str, int]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weighbridge.operators import anomalies, quality, reports
 from weighbridge.plans.inputs import Inputs
 from weighbridge.season import REPORTING_YEAR
+from weighbridge.session import side_by_side
 from weighbridge.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -18,8 +19,11 @@ def quarantine_bad_reports(spark: SparkSession, data_dir: str, output: str | Non
     export, store = Inputs(spark, data_dir).export, Store(spark, output)
     checked = quality.with_faults(reports.submitted_reports(export, keep=reports.unused_columns(export)))
     is_clean = F.col("reasons").isNull()
-    store.table("clean_reports").replace(reports.without_copies(checked.where(is_clean).drop("reasons")))
-    quarantined = store.save("quarantined_reports", reports.without_copies(checked.where(~is_clean)))
+    _, quarantined = side_by_side(
+        spark,
+        lambda: store.save("clean_reports", reports.without_copies(checked.where(is_clean).drop("reasons"))),
+        lambda: store.save("quarantined_reports", reports.without_copies(checked.where(~is_clean))),
+    )
     for fault, count in store.save("fault_counts", quality.fault_counts(quarantined)).collect():
         log.info("Quarantined %d reports for %s", count, fault)
     return quarantined.select("id", *reports.REPORT_KEY, "reasons")

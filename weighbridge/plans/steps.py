@@ -138,7 +138,7 @@ def attach_latest_facility_info(spark: SparkSession, data_dir: str) -> DataFrame
 
 def filter_reporting_year(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Show the facility summaries of the year on the map. Their contact details may come from any year."""
-    return reports.of_year(facilities.summaries(Inputs(spark, data_dir).current), year)
+    return reports.of_years(facilities.summaries(Inputs(spark, data_dir).current), year)
 
 
 def normalize_registry_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,8 @@ def finalize_facility_types(
     spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Show the fields of each mapped site that are published as numbers and times, not as text."""
-    sites = registry.with_map_fields(registry.with_reported_tons(_matched_sites(Inputs(spark, data_dir), year)), run_date)
+    matched = _matched_sites(Inputs(spark, data_dir), year)
+    sites = registry.with_map_fields(registry.with_reported_tons(matched), run_date)
     return sites.select(*SITE_KEY, "latitude", "longitude", TONS_DIVERTED, TONS_RECYCLED, GALLONS, "last_updated")
 
 

@@ -52,7 +52,8 @@ _MATERIALS = ", ".join(
     for label, column in zip(labels, (family.total_column, *family.material_columns), strict=True)
 )
 IS_MEANT_FOR_FAMILY = """
-if(family = 'recycled', classification IN ('Recycling', 'Recycling Facility Non-Permitted'), classification = 'Composts')
+CASE family WHEN 'recycled' THEN classification IN ('Recycling', 'Recycling Facility Non-Permitted')
+    ELSE classification = 'Composts' END
 """
 IN_STATE_MSW = "(100 - coalesce(out_of_state__c, 0)) / 100 * coalesce(municipal_solid_waste__c, 0) / 100"
 
@@ -98,7 +99,8 @@ def tons_diverted(current: str) -> str:
 def with_latest_info(rows: str, current: str) -> str:
     """Rows with the newest contact details of each facility that has their short id."""
     return f"""
-    SELECT own.*, info.facility_id AS info_facility_id, facility_name, phone_no_, website, accept_material_dropped_off_by_
+    SELECT own.*, info.facility_id AS info_facility_id, facility_name, phone_no_, website,
+        accept_material_dropped_off_by_
     FROM ({rows}) AS own JOIN ({latest_info(current)}) AS info USING (id_)
     """
 

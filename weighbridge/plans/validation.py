@@ -1,4 +1,7 @@
-"""The validation run: this year's figures beside last year's, for staff to look through before they go public."""
+"""The validation run: this year's figures beside last year's, for staff to look through before they go public.
+
+Every comparison of two years raises ``ValueError`` if one of them has no reports.
+"""
 
 import uuid
 from datetime import UTC, date, datetime
@@ -12,33 +15,40 @@ from weighbridge.plans.publication import run_summary
 from weighbridge.season import REPORTING_YEAR, RUN_DATE, year_under_validation
 from weighbridge.sources import sheets
 from weighbridge.sources.store import Store
+from weighbridge.sources.workspace import checkpoint, stage
 
 
 def _two_years(inputs: Inputs, year: int) -> DataFrame:
-    """The current reports of the years to compare. Raises ``ValueError`` if one of them has none."""
-    changes.require_years(inputs.submitted, year)
-    return reports.current_reports(changes.compared_years(inputs.submitted, year))
+    return reports.of_years(inputs.current, year, year - 1)
+
+
+def _two_checked_years(inputs: Inputs, year: int) -> DataFrame:
+    changes.require_years(reports.of_years(inputs.submitted, year, year - 1), year)
+    return _two_years(inputs, year)
 
 
 def facility_year_over_year(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Compare each active facility's tonnage, recycling rate and percentages with the year before."""
     inputs = Inputs(spark, data_dir)
-    return changes.facility_changes(reports.without_closed_facilities(_two_years(inputs, year), inputs.submitted), year)
+    active = reports.without_closed_facilities(_two_checked_years(inputs, year), inputs.submitted)
+    return changes.facility_changes(active, year)
 
 
 def county_year_over_year(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Compare each county's tonnage and recycling rate with the year before."""
-    return changes.county_changes(counties.summaries(_two_years(Inputs(spark, data_dir), year)), year)
+    summaries = checkpoint(counties.summaries(_two_years(Inputs(spark, data_dir), year)))
+    return changes.county_changes(changes.require_years(summaries, year), year)
 
 
 def state_year_over_year(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Compare the in-state totals and the statewide recycling rate with the year before."""
-    return changes.state_changes(counties.statewide_dashboard(_two_years(Inputs(spark, data_dir), year)), year)
+    totals = checkpoint(counties.statewide_totals(_two_years(Inputs(spark, data_dir), year)))
+    return changes.state_changes(changes.require_years(totals, year), year)
 
 
 def year_over_year(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Compare metrics by facility id alone, so that renamed, reclassified and closed facilities are followed too."""
-    dated = reports.dated(_two_years(Inputs(spark, data_dir), year))
+    dated = reports.dated(_two_checked_years(Inputs(spark, data_dir), year))
     return changes.compare_years(facilities.with_metrics(dated), ["facility_id"], FACILITY_METRICS, year)
 
 
@@ -51,12 +61,12 @@ def year_over_year_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_change_levels(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Stack the facility, county and state comparisons. Closed facilities still count towards the last two."""
     inputs = Inputs(spark, data_dir)
-    current = _two_years(inputs, year)
-    summaries = counties.summaries(current)
+    current = stage(counties.allocation_inputs(_two_years(inputs, year), "facility_name", "classification"))
+    changes.require_years(current, year)
     return changes.stack_levels(
         changes.facility_changes(reports.without_closed_facilities(current, inputs.submitted), year),
-        changes.county_changes(summaries, year),
-        changes.state_changes(counties.statewide_metrics(summaries), year),
+        changes.county_changes(counties.summaries(current), year),
+        changes.state_changes(counties.statewide_totals(current), year),
     )
 
 

@@ -53,7 +53,8 @@ SELECT facility_id AS id, facility_name AS name, classification, data_year, muni
     COLUMNS('^msw_|_county')
 FROM ({measured(ACTIVE_REPORTS)}) AS report
 QUALIFY row_number() OVER (
-    PARTITION BY facility_id, facility_name, classification, data_year ORDER BY modified DESC NULLS FIRST, report.id DESC
+    PARTITION BY facility_id, facility_name, classification, data_year
+    ORDER BY modified DESC NULLS FIRST, report.id DESC
 ) = 1
 """
 _COUNTY_ROWS = f"""

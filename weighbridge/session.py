@@ -1,11 +1,14 @@
-"""The Spark settings that suit these jobs.
+"""The Spark session, and the settings that suit these jobs.
 
-Results do not depend on any of them: every job also runs in a session that somebody else configured, in any time
+Results do not depend on any setting: every job also runs in a session that somebody else configured, in any time
 zone and with ANSI mode on or off.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that only affect speed and can be changed in a running session.
@@ -45,3 +48,10 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that executors do not idle through the last small stages of each."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

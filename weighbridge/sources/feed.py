@@ -40,6 +40,6 @@ def bad_pages(parsed: DataFrame) -> DataFrame:
 
 
 def page_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of a good page: ``page_id``, ``fetched_at``, ``record_no`` from 1, and its JSON, ``record``."""
+    """One row per record of a good page: ``page_id``, ``fetched_at``, ``record_no`` from 1 and the JSON ``record``."""
     records = parsed.select("page_id", "fetched_at", F.posexplode("records").alias("record_no", "record"))
     return records.withColumn("record_no", F.col("record_no") + 1)

@@ -7,8 +7,8 @@ deleted: subfolders that :meth:`Table.folders` no longer lists are left for the
 
 import logging
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,8 +57,12 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         if (count := self.rows_written_by(tag)) is not None:
             return count
+        return self.prepare_replacement(rows, tag)()
+
+    def prepare_replacement(self, rows: DataFrame, tag: str | None = None) -> Callable[[], int]:
+        """Write ``rows`` out of readers' sight, and return the function that makes them the table's content."""
         name, count = self._write(rows)
-        return self._commit({"schema": rows.schema.jsonValue(), "base": [name], "upserts": []}, tag, count)
+        return partial(self._commit, {"schema": rows.schema.jsonValue(), "base": [name], "upserts": []}, tag, count)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows to a table that is never upserted."""

@@ -1,10 +1,13 @@
 """Streaming jobs on the pages of the change feed. A page counts once, however often and however late it comes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.times import utc_date
 from weighbridge.operators import anomalies, ingest
+from weighbridge.session import side_by_side
 from weighbridge.sources import feed
 from weighbridge.sources.store import Store
 from weighbridge.streaming.job import StreamJob
@@ -23,13 +26,16 @@ class PageIngest(_PageJob):
     def apply(self, batch: DataFrame, tag: str) -> None:
         pages = self._staged(batch)
         submitted = self._staged(ingest.submitted_records(feed.page_records(pages)))
-        self.store.table("feed_reports").append(submitted, tag)
-        self.store.table("bad_pages").append(feed.bad_pages(pages), tag)
         arrivals = pages.selectExpr(
             "fetched_at", "1 AS pages", "int(fault IS NOT NULL) AS bad_pages", "array_size(records) AS records"
         ).unionByName(submitted.selectExpr("fetched_at", "1 AS submitted_records"), allowMissingColumns=True)
         daily = self._per_day(arrivals.fillna(0).withColumn("fetch_date", utc_date(F.col("fetched_at"))))
-        self.store.table("ledger").append(daily, tag)
+        side_by_side(
+            self.store.spark,
+            partial(self.store.table("feed_reports").append, submitted, tag),
+            partial(self.store.table("bad_pages").append, feed.bad_pages(pages), tag),
+            partial(self.store.table("ledger").append, daily, tag),
+        )
 
     def result(self) -> DataFrame:
         return self._per_day(self.store.table("ledger").read())

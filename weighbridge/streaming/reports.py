@@ -11,7 +11,8 @@ from weighbridge.streaming.job import StreamJob
 
 # Tons below this are summed as decimals, which leaves room for 10^11 reports per county and year.
 _DECIMAL_LIMIT = 1e12
-_TOTAL_KEY = ("year_text", "data_year", "name", "measure")
+_ORIGIN_KEY = ("year_text", "data_year", "name")
+_TOTAL_KEY = (*_ORIGIN_KEY, "measure")
 
 
 class LatestReports(StreamJob):
@@ -25,15 +26,23 @@ class LatestReports(StreamJob):
         return reports.submitted_reports(stream, keep=reports.unused_columns(stream))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self._current.upsert(self._winners(batch), REPORT_KEY, tag=tag)
+        winners, _ = self._settle(batch)
+        self._current.upsert(winners, REPORT_KEY, tag=tag)
 
     def result(self) -> DataFrame:
         return self._current.read()
 
-    def _winners(self, batch: DataFrame) -> DataFrame:
-        """The reports of a batch that beat both the rest of the batch and what is stored."""
-        candidates = reports.current_reports(batch)
-        return reports.newer_than(candidates, self._current.read()) if self._current.exists() else candidates
+    def _settle(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The reports of a batch that become current, and the stored ones that they replace.
+
+        The stored table is scanned once for the batch's keys. All other work is in proportion to the batch.
+        """
+        candidates = self._staged(reports.current_reports(batch))
+        if not self._current.exists():
+            return candidates, candidates.limit(0)
+        rivals = self._staged(counties.allocation_inputs(reports.with_same_key(self._current.read(), candidates)))
+        winners = reports.newer_than(candidates, rivals)
+        return winners, reports.with_same_key(rivals, winners)
 
 
 class CountySummaries(LatestReports):
@@ -47,12 +56,10 @@ class CountySummaries(LatestReports):
         return counties.allocation_inputs(reports.submitted_reports(stream))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        winners, totals = self._staged(self._winners(batch)), self.store.table("totals")
-        entries = _entries(winners, sign=1)
-        if self._current.exists():
-            replaced = reports.with_same_key(self._current.read(), winners)
-            entries = entries.unionByName(_entries(replaced, sign=-1)).unionByName(totals.read())
-        totals.replace(_add_up(entries), tag)
+        winners, replaced = self._settle(batch)
+        totals = self.store.table("totals")
+        entries = _entries(winners.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
+        totals.replace(_add_up(entries.unionByName(totals.read()) if totals.exists() else entries), tag)
         self.store.table("county_summaries").replace(_summaries(totals.read(), counties.origin_names(batch)), tag)
         # Last, so that a repeat of this batch finds the same winners as long as any of the above is unfinished.
         self._current.upsert(winners, REPORT_KEY, tag=tag)
@@ -61,10 +68,11 @@ class CountySummaries(LatestReports):
         return self.store.table("county_summaries").read()
 
 
-def _entries(current: DataFrame, sign: int) -> DataFrame:
+def _entries(signed_reports: DataFrame) -> DataFrame:
     """What reports add to the totals. Absurd tons that no decimal holds are kept apart, with their number."""
-    tons = counties.origin_tons(current).unpivot(list(_TOTAL_KEY[:-1]), list(MEASURES), "measure", "tons")
-    is_absurd = F.abs("tons") >= _DECIMAL_LIMIT
+    by_origin = counties.origin_tons(signed_reports, "sign")
+    tons = by_origin.unpivot([*_ORIGIN_KEY, "sign"], list(MEASURES), "measure", "tons")
+    sign, is_absurd = F.col("sign"), F.abs("tons") >= _DECIMAL_LIMIT
     return tons.select(
         *_TOTAL_KEY,
         F.when(~is_absurd & (F.col("tons") != 0), sign * F.col("tons")).cast("decimal(38, 15)").alias("exact_tons"),
@@ -80,5 +88,5 @@ def _add_up(entries: DataFrame) -> DataFrame:
 
 def _summaries(totals: DataFrame, origins: list[str]) -> DataFrame:
     tons = F.expr("coalesce(double(exact_tons), 0) + if(absurd_figures > 0, absurd_tons, 0)")
-    by_origin = totals.groupBy(*_TOTAL_KEY[:-1]).pivot("measure", list(MEASURES)).agg(F.sum(tons))
+    by_origin = totals.groupBy(*_ORIGIN_KEY).pivot("measure", list(MEASURES)).agg(F.sum(tons))
     return counties.complete_summaries(by_origin, origins)
