@@ -70,7 +70,7 @@ PUBLISHED_FIELDS = {
         website accept_material_dropped_off_by_ latitude longitude tons_of_material_diverted_from_
         tons_recycled_at_recycle_fac gallons_of_used_oil_collected_f last_updated shape
     """.split(),
-    "counties": ["name", "data_year", *(f"county_wide_{metric}" for metric in REGION_METRICS), "shape"],
+    "counties": ["objectid", "name", "data_year", *(f"county_wide_{metric}" for metric in REGION_METRICS), "shape"],
     "materials_recycled": ["year_", "material", "amount", "percent_", "shape"],
     "materials_composted": ["year_", "material", "amount", "percent_", "shape"],
     "statewide": ["data_year", *(f"statewide_{metric}" for metric in REGION_METRICS), "shape"],

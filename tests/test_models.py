@@ -50,6 +50,7 @@ def test_classification_beats_the_commonest_class_on_held_out_reports(spark, sam
 
 def test_corrected_reports_rank_above_sound_ones_in_held_out_years(spark, sample, output):
     scored = predictions.report_error_risk(spark, sample, output).toPandas()
+    assert list(scored.columns) == ["id", "facility_id", "data_year", "split", "corrected", "risk"]
     test = scored[scored.split == "test"]
     wrong, sound = (test.risk[test.corrected == label].to_numpy() for label in (True, False))
     area = (np.sign(wrong[:, None] - sound).mean() + 1) / 2

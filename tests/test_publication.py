@@ -111,6 +111,13 @@ def test_a_backlog_starts_each_job_once_and_a_second_dispatch_none(spark, data,
     assert rows(store.table("validation_summaries").read(), "table_name") == [("validation_2026-04-01",)]
 
 
+def test_a_failing_validation_does_not_hold_up_the_publication(spark, data, output):
+    messages = [message(1, "2026-04-01", b"validate"), message(2, "2026-04-06", b"facility updates")]
+    with pytest.raises(ValueError, match="2024"):
+        dispatch.dispatch_triggers(spark, data(annual_reports=[report()], trigger_messages=messages), output)
+    assert Publication.reopen(Store(spark, output)).pending() == []
+
+
 def test_unknown_messages_start_nothing(spark, data, output):
     listed = dispatch.dispatch_triggers(spark, data(trigger_messages=[message(1, "2026-03-02", b"ping")]), output)
     assert rows(listed, "command", "job", "started") == [("ping", None, False)]

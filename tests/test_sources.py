@@ -90,7 +90,9 @@ def test_a_table_can_be_replaced_from_itself_and_earlier_reads_stay(table, thing
 def test_a_repeated_write_does_nothing(table, things):
     for tag in ("one", "one", "two", "two"):
         assert table.append(things((tag, 1)), tag) == 1
-    assert rows(table.read()) == [("one", 1), ("two", 1)]
+    table.compact()
+    table.append(things(("two", 1)), "two")
+    assert rows(table.read()) == [("one", 1), ("two", 1)] and len(table.folders()) == 1
 
 
 @pytest.mark.parametrize("pending", [1, 16])

@@ -97,7 +97,7 @@ _CONVERSIONS: dict[tuple[int, int], tuple[Step, ...]] = {
 
 
 def conversion_steps(source: int, target: int) -> tuple[Step, ...]:
-    """The steps that take coordinates from one spatial reference to another."""
+    """The steps that take coordinates from one coordinate system to another."""
     if (source, target) not in _CONVERSIONS:
         raise ValueError(f"Cannot convert from srid {source} to srid {target}")
     return _CONVERSIONS[source, target]

@@ -4,22 +4,24 @@ The model sees only what is known when a report arrives: its own figures and the
 correction itself is used for the label and nothing else.
 """
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge import fields
-from weighbridge.functions.numbers import zero_if_null
+from weighbridge.functions.numbers import clamp, zero_if_null
 from weighbridge.functions.typos import JUMP_FACTOR, fold_change
 from weighbridge.models.common import SEED, TEST, TRAIN, positive_total
 from weighbridge.operators import reports
 from weighbridge.operators.reports import FACILITY_YEAR
 from weighbridge.operators.skew import hash_first, join_back, salts_used, with_salt
 
-MODEL_TYPE = RandomForestClassificationModel
+MODEL_TYPE = RandomForestRegressionModel
 
 _EARLIER_REPORTS = 3
+# However often runaway software refiles a report, its versions together weigh no more than this many in training.
+_USUAL_VERSIONS = 5
 # The curve is traced over risks rounded to this many decimals, which bounds its points at 10,001.
 _CURVE_DECIMALS = 4
 
@@ -31,11 +33,16 @@ def examples(submitted: DataFrame, first_test_year: int) -> DataFrame:
     earlier = {f"earlier_{back}": F.lag("final", back).over(by_year) for back in range(1, _EARLIER_REPORTS + 1)}
     context = (
         dated.groupBy(*hash_first(FACILITY_YEAR))
-        .agg(F.max_by("figures", reports.version()).alias("final"), salts_used())
+        .agg(F.max_by("figures", reports.version()).alias("final"), F.count("*").alias("versions"), salts_used())
         .withColumns(earlier)
     )
     versions = dated.select("id", *FACILITY_YEAR, "salt", "figures", _own_features().alias("own"))
-    history = [F.get("distances", 0), F.array_min("distances"), F.array_max("distances")]
+    nearest_year = F.array_min("distances")
+    features = [
+        *(F.col("own")[name] for name in ("size", "total_mismatch", "compost_yield")),
+        *(F.get("distances", 0), nearest_year, F.array_max("distances")),
+        F.greatest(nearest_year, "own.total_mismatch"),
+    ]
     return (
         join_back(reports.without_copies(versions), context, FACILITY_YEAR)
         .withColumn("distances", F.array(*map(_greatest_fold_change, earlier)))
@@ -44,7 +51,8 @@ def examples(submitted: DataFrame, first_test_year: int) -> DataFrame:
             *FACILITY_YEAR,
             F.when(F.col("data_year") < first_test_year, TRAIN).otherwise(TEST).alias("split"),
             (zero_if_null(_greatest_fold_change("final")) >= JUMP_FACTOR).alias("corrected"),
-            F.concat("own", F.array(*map(zero_if_null, history))).alias("features"),
+            F.least(_USUAL_VERSIONS / F.col("versions"), F.lit(1.0)).alias("weight"),
+            F.array(*map(zero_if_null, features)).alias("features"),
         )
     )
 
@@ -58,24 +66,30 @@ def _greatest_fold_change(other: str) -> Column:
 def _own_features() -> Column:
     """A report's size, and how far apart those of its figures are that should be close."""
     totals = (fold_change(F.col(f.total_column), positive_total(f.material_columns)) for f in fields.FAMILIES)
-    compost_yield = fold_change(F.col(fields.TONS_COMPOSTED), F.col(fields.COMPOSTED.total_column))
-    return F.array(positive_total(fields.HEADLINE_COLUMNS), *map(zero_if_null, [F.greatest(*totals), compost_yield]))
+    return F.struct(
+        positive_total(fields.HEADLINE_COLUMNS).alias("size"),
+        F.greatest(*totals).alias("total_mismatch"),
+        fold_change(F.col(fields.TONS_COMPOSTED), F.col(fields.COMPOSTED.total_column)).alias("compost_yield"),
+    )
+
 
+def fit(train: DataFrame) -> RandomForestRegressionModel:
+    """Fit a small forest. Trees are indifferent to the features' scale, which typos stretch over many magnitudes.
 
-def fit(train: DataFrame) -> RandomForestClassificationModel:
-    """Fit a small forest. Trees are indifferent to the features' scale, which typos stretch over many magnitudes."""
-    forest = RandomForestClassifier(numTrees=20, maxDepth=5, maxBins=128, minInstancesPerNode=3, seed=SEED)
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    label = F.col("corrected").cast("double").alias("label", metadata=two_classes)
-    return forest.fit(train.select(label, array_to_vector("features").alias("features")))
+    It is a regression on 0 and 1. A classifier would merge all leaves that predict "sound", and lose their order.
+    """
+    forest = RandomForestRegressor(
+        weightCol="weight", numTrees=20, maxDepth=4, maxBins=128, minInstancesPerNode=10, seed=SEED
+    )
+    labelled = {"label": F.col("corrected").cast("double"), "features": array_to_vector("features")}
+    return forest.fit(train.withColumns(labelled))
 
 
-def score(model: RandomForestClassificationModel | None, rows: DataFrame) -> DataFrame:
+def score(model: RandomForestRegressionModel | None, rows: DataFrame) -> DataFrame:
     """Add the ``risk``, from 0 to 1. Without a model, no report stands out."""
-    if model is None:
-        return rows.drop("features").withColumn("risk", F.lit(0.0))
-    scored = model.transform(rows.withColumn("features", array_to_vector("features")))
-    return scored.select(*rows.drop("features").columns, vector_to_array("probability")[1].alias("risk"))
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    scored = model.transform(vectors) if model else rows.withColumn("prediction", F.lit(0.0))
+    return scored.withColumn("risk", clamp(F.col("prediction"), 0, 1)).drop("weight", "features", "prediction")
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def submitted_records(records: DataFrame) -> DataFrame:
     """
     named = F.map_filter("fields", lambda name, _: is_share_field(name))
     shares = F.map_filter(F.transform_values(named, lambda _, text: _number(text)), lambda _, share: share.isNotNull())
-    typed = with_export_columns(records, export_schema([])).withColumn("shares", shares)
-    submitted = reports.submitted_reports(typed, keep=[*RECORD_KEY, "fetched_at", "shares"])
+    typed = with_export_columns(records, export_schema([])).withColumn("shares", shares).drop("record", "fields")
+    submitted = reports.submitted_reports(typed, keep=reports.unused_columns(typed))
     return submitted.withColumn("share_total", F.aggregate(F.map_values("shares"), F.lit(0.0), lambda a, b: a + b))
 
 

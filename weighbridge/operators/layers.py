@@ -48,9 +48,13 @@ def with_flat_point(layer: DataFrame) -> DataFrame:
 
 
 def fit_to_fields(layer: DataFrame, layer_fields: DataFrame, layer_name: str) -> DataFrame:
-    """Keep the columns that the published table already has, in its order. Fields that no job fills are left out."""
-    wanted = layer_fields.where((F.col("layer_name") == layer_name) & F.col("field_name").isin(layer.columns))
+    """Keep the columns that the published table already has, in its order. Fields that no job fills are left out.
+
+    So is ``objectid``: in a published table it is the map service's own row number, not the id of an outline.
+    """
+    produced = [column for column in layer.columns if column != "objectid"]
+    wanted = layer_fields.where((F.col("layer_name") == layer_name) & F.col("field_name").isin(produced))
     names = dict.fromkeys(name for _, name in sorted(wanted.select("field_id", "field_name").collect()))
     if not names:
-        raise ValueError(f"The published table {layer_name} has none of the fields {', '.join(layer.columns)}")
+        raise ValueError(f"The published table {layer_name} has none of the fields {', '.join(produced)}")
     return layer.select(*names)

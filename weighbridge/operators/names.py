@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.operators.skew import broadcast_if_small, lookup
-from weighbridge.sources.workspace import stage_counted
+from weighbridge.sources.workspace import stage, stage_counted
 
 MAX_EDITS = 2
 MAX_BLOCK_SIZE = 128
@@ -30,15 +30,16 @@ def similar_names(sought: DataFrame, listed: DataFrame) -> DataFrame:
     pairs = []
     while True:
         probes = _take_out_thirds(probes, middle_shifts=(-1, 0, 1))
-        entries, entry_count = stage_counted(_take_out_thirds(entries, middle_shifts=(0,)))
+        entries = stage(_take_out_thirds(entries, middle_shifts=(0,)))
         crowded, crowded_count = stage_counted(_crowded_blocks(entries))
         crowded = broadcast_if_small(crowded, crowded_count)
         comparable = entries.join(crowded, "block", "left_anti").selectExpr("block", "name AS listed_name")
-        pairs.append(lookup(probes, broadcast_if_small(comparable, entry_count), ["block"], "inner"))
+        # Spark's size estimate overlooks that each sought name has become many probes, and might broadcast them.
+        pairs.append(lookup(probes, comparable.hint("shuffle_merge"), ["block"], "inner"))
         if not crowded_count:
             break
         entries = entries.join(crowded, "block", "left_semi")
-        probes, _ = stage_counted(probes.join(crowded, "block", "left_semi").distinct())
+        probes = stage(probes.join(crowded, "block", "left_semi").distinct())
     distance = F.levenshtein("name", "listed_name", MAX_EDITS).alias("distance")
     compared = reduce(DataFrame.unionByName, pairs).select("name", "listed_name", distance)
     return compared.where(F.col("distance") >= 0).distinct()

@@ -121,7 +121,7 @@ def with_point(located: DataFrame) -> DataFrame:
 
 
 def reproject_points(rows: DataFrame, x: str, y: str, source: int, target: int) -> DataFrame:
-    """Convert two coordinate columns in place. Raises ``ValueError`` for a spatial reference that is not supported."""
+    """Convert two coordinate columns in place. Raises ``ValueError`` for a coordinate system that is not supported."""
     for step in conversion_steps(source, target):
         rows = rows.withColumns(dict(zip((x, y), step(F.col(x), F.col(y)))))
     return rows
@@ -135,21 +135,21 @@ def with_grid_position(located: DataFrame) -> DataFrame:
     return reproject_points(degrees, "easting", "northing", DEGREES_SRID, GRID_SRID)
 
 
-def in_both_references(shapes: DataFrame) -> DataFrame:
+def in_both_systems(shapes: DataFrame) -> DataFrame:
     """Replace each polygon by its forms ``in_degrees`` and ``on_grid``, leaving out those that cannot be converted."""
     shape = F.col("shape")
     forms = {"in_degrees": reproject_polygon(shape, DEGREES_SRID), "on_grid": reproject_polygon(shape, GRID_SRID)}
     return shapes.where(shape.srid.isin(DEGREES_SRID, GRID_SRID)).withColumns(forms).drop("shape")
 
 
-def with_unsupported_reference(shapes: DataFrame) -> DataFrame:
-    """The polygons that :func:`in_both_references` leaves out for their srid."""
+def with_unsupported_srid(shapes: DataFrame) -> DataFrame:
+    """The polygons that :func:`in_both_systems` leaves out for their srid."""
     supported = F.coalesce(F.col("shape.srid").isin(DEGREES_SRID, GRID_SRID), F.lit(False))
     return shapes.where(F.col("shape").isNotNull() & ~supported)
 
 
 def vertex_table(converted: DataFrame) -> DataFrame:
-    """One row per complete point of :func:`in_both_references`, numbered from 1 within its polygon and ring."""
+    """One row per complete point of :func:`in_both_systems`, numbered from 1 within its polygon and ring."""
     keys = [column for column in converted.columns if column not in ("in_degrees", "on_grid")]
     ring_pairs = F.arrays_zip(F.col("in_degrees.rings").alias("degrees"), F.col("on_grid.rings").alias("metres"))
     return (

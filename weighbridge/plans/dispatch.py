@@ -1,8 +1,9 @@
 """The scheduler's entry point, which serves both the publication and the validation."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.operators import triggers
@@ -10,6 +11,7 @@ from weighbridge.plans.inputs import Inputs
 from weighbridge.plans.publication import Publication
 from weighbridge.plans.validation import export_validation_csv
 from weighbridge.season import REPORTING_YEAR
+from weighbridge.session import side_by_side
 from weighbridge.sources.files import Journal
 from weighbridge.sources.store import Store
 
@@ -22,21 +24,25 @@ def dispatch_triggers(
     """Run each job that the scheduler asked for once, for its latest message, and list all messages.
 
     ``started`` marks those latest messages. Finished runs are recorded in ``output``, so a message that is still
-    there, or is delivered again, when the next dispatch comes does not run its job a second time.
+    there, or is delivered again, when the next dispatch comes does not run its job a second time. If one job fails,
+    the other still finishes before the error is raised.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
     requested = triggers.requests(inputs.table("trigger_messages"), year)
     due = triggers.latest_requests(requested).withColumn("publish_time", F.unix_micros("publish_time")).collect()
-    for request in sorted(due, key=lambda request: request.publish_time):
-        served = Journal(spark, f"{store.folder}/_served/{request.job}")
-        position = [request.publish_time, request.message_id]
-        if (last := served.last()) and last["position"] >= position:
-            log.info("Message %d has been served before", request.message_id)
-            continue
-        if request.job == triggers.PUBLISH:
-            Publication.begin(inputs, store, request.report_year, request.run_date).complete()
-        else:
-            export_validation_csv(spark, data_dir, store.folder, request.run_date)
-        served.add({"position": position})
+    side_by_side(spark, *(partial(_serve, request, inputs, store) for request in due))
     started = F.col("message_id").isin([request.message_id for request in due])
     return requested.drop("publish_time").withColumn("started", started)
+
+
+def _serve(request: Row, inputs: Inputs, store: Store) -> None:
+    served = Journal(store.spark, f"{store.folder}/_served/{request.job}")
+    position = [request.publish_time, request.message_id]
+    if (last := served.last()) and last["position"] >= position:
+        log.info("Message %d has been served before", request.message_id)
+        return
+    if request.job == triggers.PUBLISH:
+        Publication.begin(inputs, store, request.report_year, request.run_date).complete()
+    else:
+        export_validation_csv(store.spark, inputs.data_dir, store.folder, request.run_date)
+    served.add({"position": position})

@@ -1,6 +1,7 @@
 """Jobs on the change feed, which keep stored tables current without a full extract.
 
-Each builds its table from the export when ``output`` does not hold it yet, and is safe to run again.
+Each builds its table from the export when ``output`` does not hold it yet, and is safe to run again. The
+stored tables belong to that export and its feed; after a new full extract, start a new ``output``.
 """
 
 from functools import partial

@@ -51,7 +51,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._read(self._state())
+        state = self._state()
+        base = self._scan(state["base"], StructType.fromJson(state["schema"]))
+        flagged = StructType.fromJson(state["schema"]).add("_live", "boolean")
+        upserts = [self._scan([name], flagged) for name in state["upserts"]]
+        return _apply_upserts(base, upserts, state["keys"]) if upserts else base
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> int:
         """Make ``rows`` the whole content of the table."""
@@ -94,9 +98,15 @@ class Table:
         name, count = self._write(change)
         if count:
             state = {**state, "keys": list(keys), "upserts": [*state["upserts"], name]}
+        self._commit(state, tag, count)
         if len(state["upserts"]) > MAX_PENDING_UPSERTS:
-            state = {**state, "base": [self._write(self._read(state))[0]], "upserts": []}
-        return self._commit(state, tag, count)
+            self.compact()
+        return count
+
+    def compact(self) -> None:
+        """Rewrite the table in one piece, as is worthwhile after many appends. The last write's tag stays."""
+        name, _ = self._write(self.read())
+        self._commits.add({**self._state(), "base": [name], "upserts": []})
 
     def _state(self) -> dict:
         if (state := self._commits.last()) is None:
@@ -112,14 +122,8 @@ class Table:
         log.info("Wrote %d rows to %s", count, self.path)
         return count
 
-    def _read(self, state: dict) -> DataFrame:
-        def scan(schema: StructType, names: list[str]) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-        base = scan(StructType.fromJson(state["schema"]), state["base"])
-        flagged = StructType.fromJson(state["schema"]).add("_live", "boolean")
-        upserts = [scan(flagged, [name]) for name in state["upserts"]]
-        return _apply_upserts(base, upserts, state["keys"]) if upserts else base
+    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
 
 def _apply_upserts(base: DataFrame, upserts: list[DataFrame], keys: list[str]) -> DataFrame:

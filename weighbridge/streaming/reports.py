@@ -26,21 +26,21 @@ class LatestReports(StreamJob):
         return reports.submitted_reports(stream, keep=reports.unused_columns(stream))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        winners, _ = self._settle(batch)
+        winners, _ = self._settle(batch, ["id", *REPORT_KEY, "modified"])
         self._current.upsert(winners, REPORT_KEY, tag=tag)
 
     def result(self) -> DataFrame:
         return self._current.read()
 
-    def _settle(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The reports of a batch that become current, and the stored ones that they replace.
+    def _settle(self, batch: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The reports of a batch that become current, and some columns of the stored ones that they replace.
 
         The stored table is scanned once for the batch's keys. All other work is in proportion to the batch.
         """
         candidates = self._staged(reports.current_reports(batch))
         if not self._current.exists():
             return candidates, candidates.limit(0)
-        rivals = self._staged(counties.allocation_inputs(reports.with_same_key(self._current.read(), candidates)))
+        rivals = self._staged(reports.with_same_key(self._current.read().select(*columns), candidates))
         winners = reports.newer_than(candidates, rivals)
         return winners, reports.with_same_key(rivals, winners)
 
@@ -56,7 +56,7 @@ class CountySummaries(LatestReports):
         return counties.allocation_inputs(reports.submitted_reports(stream))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        winners, replaced = self._settle(batch)
+        winners, replaced = self._settle(batch, batch.columns)
         totals = self.store.table("totals")
         entries = _entries(winners.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
         totals.replace(_add_up(entries.unionByName(totals.read()) if totals.exists() else entries), tag)
