@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge import fields
+from weighbridge.functions.arrays import name_at, packed
 from weighbridge.functions.measures import DIVERTED_MEASURES, MEASURES, diverted_tons, msw_measures, recycling_rate
 from weighbridge.functions.numbers import row_total, total, zero_if_null
 from weighbridge.operators import materials
@@ -19,13 +20,21 @@ COUNTY_PREFIX = "county_wide_"
 STATE_PREFIX = "statewide_"
 
 
+def origin_names(reports: DataFrame) -> list[str]:
+    """The display names of all origins that the reports' schema has a column for."""
+    return [fields.origin_name(column) for column in fields.share_columns(reports.columns)]
+
+
 def _by_origin(reports: DataFrame, ids: Sequence[str]) -> DataFrame:
     """One row per report with a year and origin, with that origin's part of each measure."""
-    shares = fields.share_columns(reports.columns)
-    named = reports.where(F.col("year_text").isNotNull()).withColumns(msw_measures())
-    named = named.withColumnsRenamed({column: fields.origin_name(column) for column in shares})
-    long = named.unpivot([*ids, *MEASURES], [fields.origin_name(column) for column in shares], "name", "share")
-    return long.select(*ids, "name", "share", *((F.col("share") / 100 * F.col(m)).alias(m) for m in MEASURES))
+    shares = F.posexplode(packed(fields.share_columns(reports.columns))).alias("pos", "share")
+    measured = reports.where(F.col("year_text").isNotNull()).withColumns(msw_measures())
+    return measured.select(*ids, *MEASURES, shares).select(
+        *ids,
+        name_at(origin_names(reports), F.col("pos")).alias("name"),
+        "share",
+        *((F.col("share") / 100 * F.col(measure)).alias(measure) for measure in MEASURES),
+    )
 
 
 def allocate(reports: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -63,11 +72,6 @@ def complete_summaries(totals: DataFrame, origins: Sequence[str]) -> DataFrame:
     return _with_county_rate(dense)
 
 
-def origin_names(reports: DataFrame) -> list[str]:
-    """The display names of all origins that the reports' schema has a column for."""
-    return [fields.origin_name(column) for column in fields.share_columns(reports.columns)]
-
-
 def summaries(current: DataFrame) -> DataFrame:
     """Tons and recycling rate per year text and origin. The ``Statewide`` subtotal includes out-of-state material."""
     totals = origin_tons(current).groupBy("year_text", "data_year", "name").agg(*(total(m).alias(m) for m in MEASURES))

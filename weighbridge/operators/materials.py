@@ -1,41 +1,47 @@
 """What the recycled and composted tons consist of, and how clean the recycling stream is."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge import fields
 from weighbridge.fields import MaterialFamily
+from weighbridge.functions.arrays import name_at, packed
 from weighbridge.functions.labels import material_label
 from weighbridge.functions.measures import classification_group, counts_as, in_state_msw_fraction
 from weighbridge.functions.numbers import divide, finite, null_if_nan, total, zero_if_null
 
 
+def _label_at(labels: Sequence[str], position: Column) -> Column:
+    return material_label(name_at(map(fields.exported_name, labels), position))
+
+
 def breakdown(reports: DataFrame, keys: Sequence[str], families: Sequence[MaterialFamily], weight: Column) -> DataFrame:
     """Per group, family and material: the weighted tons, ``amount``, and their fraction of the total, ``percent``.
 
     The stated total is a row of its own and is the divisor, even where the materials do not add up to it. The
     reports are summed while they are wide; only the sums are turned into rows.
     """
-    columns = dict.fromkeys(fields.column_for(label) for family in families for label in family.labels)
+    sections, labels = zip(*((family, label) for family in families for label in family.labels))
+
+    def weighted_sums(columns: Iterable[str]) -> Column:
+        return F.array(*(F.expr(f"coalesce(sum(weight * `{column}`), 0D)") for column in columns))
+
     sums = (
         reports.withColumn("weight", weight)
         .groupBy(*keys)
-        .agg(*(F.expr(f"coalesce(sum(weight * `{column}`), 0D) AS `{column}`") for column in columns))
-    )
-    rows = ", ".join(
-        f"named_struct('family', '{family.name}', 'field', '{fields.exported_name(label)}', "
-        f"'amount', `{fields.column_for(label)}`, 'stated', `{family.total_column}`)"
-        for family in families
-        for label in family.labels
+        .agg(
+            weighted_sums(map(fields.column_for, labels)).alias("amount"),
+            weighted_sums(section.total_column for section in sections).alias("stated"),
+        )
     )
-    return sums.selectExpr(*keys, f"inline(array({rows}))").select(
+    return sums.select(*keys, F.posexplode(F.arrays_zip("amount", "stated")).alias("pos", "tons")).select(
         *keys,
-        "family",
-        material_label(F.col("field")).alias("material"),
-        "amount",
-        divide(F.col("amount"), F.col("stated")).alias("percent"),
+        name_at((section.name for section in sections), F.col("pos")).alias("family"),
+        _label_at(labels, F.col("pos")).alias("material"),
+        "tons.amount",
+        divide(F.col("tons.amount"), F.col("tons.stated")).alias("percent"),
     )
 
 
@@ -59,36 +65,26 @@ def by_classification(current: DataFrame) -> DataFrame:
 def by_county(dated: DataFrame) -> DataFrame:
     """Municipal tons of each material per year and county of origin, and the ``facilities`` that contribute.
 
-    Reports are split by county first. The materials stay in columns until they are summed.
+    A report is split only into the counties that it names and the materials that it handles, and those rows are
+    summed in the same task.
     """
-    counties = {column: fields.origin_name(column) for column in fields.county_columns(dated.columns)}
+    counties = fields.county_columns(dated.columns)
+    family, position = F.col("family"), F.col("material")
     families = (F.when(counts_as(F.col("classification"), f.classification), f.name) for f in fields.FAMILIES)
-    columns = [column for f in fields.FAMILIES for column in f.material_columns]
-    sums = (
+    figures = F.coalesce(*(F.when(family == f.name, packed(f.material_columns)) for f in fields.FAMILIES))
+    label = F.coalesce(*(F.when(family == f.name, _label_at(f.materials, position)) for f in fields.FAMILIES))
+    municipal_tons = F.col("share") / 100 * zero_if_null(fields.PERCENT_MSW) / 100 * F.col("tons")
+    return (
         dated.withColumn("family", F.coalesce(*families))
-        .where(F.col("family").isNotNull())
-        .withColumnsRenamed(counties)
-        .unpivot(["data_year", "family", fields.PERCENT_MSW, *columns], list(counties.values()), "county", "share")
+        .withColumn("figures", figures)
+        .where(family.isNotNull())
+        .select("*", F.posexplode(packed(counties)).alias("county", "share"))
         .where(F.col("share") != 0)
-        .withColumn("weight", F.col("share") / 100 * zero_if_null(fields.PERCENT_MSW) / 100)
-        .groupBy("data_year", "county", "family")
-        .agg(
-            *(
-                F.expr(f"named_struct('facilities', count_if(`{c}` != 0), 'amount', sum(weight * `{c}`)) AS `{c}`")
-                for c in columns
-            )
-        )
-    )
-    materials = ", ".join(
-        f"named_struct('section', '{f.name}', 'field', '{fields.exported_name(label)}', "
-        f"'sums', `{fields.column_for(label)}`)"
-        for f in fields.FAMILIES
-        for label in f.materials
-    )
-    return (
-        sums.selectExpr("data_year", "county", "family", f"inline(array({materials}))")
-        .where((F.col("section") == F.col("family")) & (F.col("sums.facilities") > 0))
-        .select("data_year", "county", "family", material_label(F.col("field")).alias("material"), "sums.*")
+        .select("*", F.posexplode("figures").alias("material", "tons"))
+        .where(F.col("tons") != 0)
+        .groupBy("data_year", "county", "family", "material")
+        .agg(F.count("*").alias("facilities"), F.sum(municipal_tons).alias("amount"))
+        .withColumns({"county": name_at(map(fields.origin_name, counties), F.col("county")), "material": label})
     )
 
 

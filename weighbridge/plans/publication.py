@@ -76,6 +76,7 @@ class Run:
 
     run_id: str
     data_dir: str
+    snapshot_folder: str
     year: int
     run_date: str
     started_at: str
@@ -96,15 +97,16 @@ class Publication:
     @classmethod
     def begin(cls, inputs: Inputs, store: Store, year: int, run_date: date) -> "Publication":
         """Take the snapshot and record the run. Missing report columns raise before anything is written."""
-        run = Run(uuid.uuid4().hex, inputs.data_dir, year, run_date.isoformat(), datetime.now(UTC).isoformat())
-        publication = cls(store, run)
+        started_at, snapshot = datetime.now(UTC), store.table("report_snapshot")
         side_by_side(
             store.spark,
-            partial(inputs.current.write.parquet, publication._snapshot_path),
+            partial(snapshot.replace, inputs.current),
             partial(store.table("duplicate_reports").replace, reports.duplicated_years(inputs.submitted)),
         )
+        [folder] = snapshot.folders()
+        run = Run(uuid.uuid4().hex, inputs.data_dir, folder, year, run_date.isoformat(), started_at.isoformat())
         _runs(store).add(asdict(run))
-        return publication
+        return cls(store, run)
 
     @classmethod
     def reopen(cls, store: Store) -> "Publication":
@@ -124,7 +126,7 @@ class Publication:
         The tables are computed together and go live in order, so readers see a mix of two runs only for a moment.
         """
         inputs, pending = Inputs(self.store.spark, self.run.data_dir), self.pending()
-        snapshot = inputs.spark.read.parquet(self._snapshot_path)
+        snapshot = inputs.spark.read.parquet(self.run.snapshot_folder)
 
         def prepare(name: str) -> Callable[[], int]:
             layer = build_layer(name, inputs, snapshot, self.run.year, date.fromisoformat(self.run.run_date))
@@ -137,10 +139,6 @@ class Publication:
                 on_loaded(name, rows)
         self.store.table("run_summaries").append(self._summary(), tag=self.run.run_id)
 
-    @property
-    def _snapshot_path(self) -> str:
-        return f"{self.store.folder}/snapshots/{self.run.run_id}"
-
     def _rows_loaded(self) -> dict[str, int | None]:
         return {name: self.store.table(name).rows_written_by(self.run.run_id) for name in CONTROL_COLUMNS}
 
