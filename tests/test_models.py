@@ -38,6 +38,13 @@ def test_held_out_rates_are_not_learnt_from(spark, data):
     assert predicted.tolist() == approx([10] * 20)
 
 
+def test_filling_a_missing_rate_brings_the_recovery_rate_down(spark, data):
+    rates = {1: 20, 2: 20, 3: None}
+    export = [report(str(n), id=n, recycled=80, out_of_state=0, contamination=rate) for n, rate in rates.items()]
+    adjusted = predictions.adjusted_recovery_rates(spark, data(annual_reports=[*export, report("idle", recycled=None)]))
+    assert rows(adjusted) == [(2025, "as_reported", 240, 200, 120), (2025, "filled", 240, approx(300), approx(80))]
+
+
 def test_classification_beats_the_commonest_class_on_held_out_reports(spark, sample, output):
     scored = predictions.predict_classification(spark, sample, output).toPandas()
     train, test = (scored[scored.split == split] for split in ("train", "test"))

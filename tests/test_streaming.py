@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows, run_sql
 from weighbridge import fields
 from weighbridge.plans.inputs import Inputs
 from weighbridge.plans.summaries_sql import COUNTY_SUMMARIES
-from weighbridge.sources.store import Store
+from weighbridge.sources.store import Store, Table
 from weighbridge.streaming import results_sql
 from weighbridge.streaming.activity import EditSessions, WeeklyFilings
 from weighbridge.streaming.job import read_inbox
@@ -99,6 +99,29 @@ def test_a_correction_takes_back_exactly_what_was_added(deliver):
     assert landfilled(report("A", modified="2020-01-01", landfilled=5, ash=100)) == corrected
 
 
+@pytest.mark.parametrize("unfinished", ["totals", "county_summaries", "current_reports"])
+def test_a_crash_between_a_batchs_writes_counts_nothing_twice(deliver, monkeypatch, unfinished):
+    def commit_or_crash(table: Table, *details) -> int:
+        if table.path.endswith(unfinished):
+            raise InterruptedError("crash")
+        return commit(table, *details)
+
+    commit = Table._commit
+    deliver(CountySummaries, export(report(landfilled=1, ash=100)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(Table, "_commit", commit_or_crash)
+        deliver(CountySummaries, export(report(landfilled=2, elm=100)))
+    summaries = deliver(CountySummaries, export()).result().where("county_wide_msw_landfilled != 0")
+    assert rows(summaries, "name", "county_wide_msw_landfilled") == [("Big Elm County", 2), ("Statewide", 2)]
+
+
+def test_a_county_may_be_added_between_two_starts(deliver):
+    deliver(CountySummaries, export(report(landfilled=8, ash=100)))
+    correction = export(report(landfilled=8, ash=75)).append_column("new_county__c", pa.array([25.0]))
+    landfilled = dict(rows(deliver(CountySummaries, correction).result(), "name", "county_wide_msw_landfilled"))
+    assert (landfilled["Ash County"], landfilled["New County"]) == (6, 2)
+
+
 def test_a_late_report_joins_two_sessions(deliver):
     def sessions(**times: str) -> list[tuple]:
         filed = export(*(report(modified=f"2026-03-01T{time}", id=ord(name)) for name, time in times.items()))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 DEGREES_SRID = 4326
 GRID_SRID = 26912
-EARTH_RADIUS_KM = 6371.0088
 
 # The map service only hosts tables with a geometry, so the dashboard's tables carry this one. It is no real place.
 _PLACEHOLDER_XY = (12_495_000.0, 5_188_000.0)
@@ -65,25 +64,3 @@ def planar_area(shape: Column) -> Column:
     """A well-formed polygon's area in its own units, by the trapezoid rule; holes count negatively."""
     outline = F.flatten(F.transform(shape.rings, edges))
     return F.aggregate(outline, F.lit(0.0), lambda area, e: area + (e.end.x - e.start.x) * (e.end.y + e.start.y)) / 2
-
-
-def unit_vector(longitude: Column, latitude: Column) -> dict[str, Column]:
-    """A place as ``x``, ``y`` and ``z`` on the unit sphere, where neither poles nor the date line are special."""
-    lon, lat = F.radians(longitude), F.radians(latitude)
-    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-
-
-def z_order(longitude: Column, latitude: Column) -> Column:
-    """A place's position on the Z curve, to about 30 cm. Places that are close on the curve mostly are on the map."""
-
-    def spread_bits(degrees: Column) -> Column:
-        return F.conv(F.bin(F.floor((degrees + 180) / 360 * 2**27)), 4, 10).cast("bigint")
-
-    return 2 * spread_bits(latitude) + spread_bits(longitude)
-
-
-def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
-    """The haversine distance between two places given in degrees."""
-    across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
-    haversine = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2) + across
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weighbridge import fields
 from weighbridge.functions.numbers import clamp, zero_if_null
 from weighbridge.models.common import TEST, TRAIN, fractions_of, positive_total, split_by_id
+from weighbridge.operators.materials import recovery_totals, with_recovery_rate, with_recovery_tons
 
 MODEL_TYPE = LinearRegressionModel
 
@@ -63,3 +64,12 @@ def evaluate(scored: DataFrame) -> DataFrame:
             "avg(abs(reported_rate - train_mean)) AS baseline_error",
         )
     )
+
+
+def recovery_rates_with_gaps_filled(dated: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per year, the uncontaminated share of recycling by the rates as they were given and by the filled rates."""
+    given = F.col(fields.CONTAMINATION)
+    rates = F.create_map(F.lit("as_reported"), given, F.lit("filled"), F.coalesce("filled_rate", given))
+    reports = dated.join(scored.select("id", "filled_rate"), "id", "left").withColumn("rates", rates)
+    variants = reports.drop(fields.CONTAMINATION).select("*", F.explode("rates").alias("basis", fields.CONTAMINATION))
+    return with_recovery_rate(with_recovery_tons(variants).groupBy("data_year", "basis").agg(*recovery_totals()))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.functions.arrays import evaluated_once
 from weighbridge.operators.skew import broadcast_if_small, lookup
 from weighbridge.sources.workspace import stage, stage_counted
 
@@ -33,16 +34,23 @@ def similar_names(sought: DataFrame, listed: DataFrame) -> DataFrame:
         entries = stage(_take_out_thirds(entries, middle_shifts=(0,)))
         crowded, crowded_count = stage_counted(_crowded_blocks(entries))
         crowded = broadcast_if_small(crowded, crowded_count)
-        comparable = entries.join(crowded, "block", "left_anti").selectExpr("block", "name AS listed_name")
-        # Spark's size estimate overlooks that each sought name has become many probes, and might broadcast them.
-        pairs.append(lookup(probes, comparable.hint("shuffle_merge"), ["block"], "inner"))
+        pairs.append(_alike_within_blocks(probes, entries.join(crowded, "block", "left_anti")))
         if not crowded_count:
             break
         entries = entries.join(crowded, "block", "left_semi")
         probes = stage(probes.join(crowded, "block", "left_semi").distinct())
-    distance = F.levenshtein("name", "listed_name", MAX_EDITS).alias("distance")
-    compared = reduce(DataFrame.unionByName, pairs).select("name", "listed_name", distance)
-    return compared.where(F.col("distance") >= 0).distinct()
+    distance = evaluated_once(F.levenshtein("name", "listed_name", MAX_EDITS))
+    return reduce(DataFrame.unionByName, pairs).distinct().withColumn("distance", distance).where("distance >= 0")
+
+
+def _alike_within_blocks(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The names in one block whose rests match, which is cheaper to test than the whole names.
+
+    Spark's size estimate overlooks that each sought name has become many probes, so it is told not to broadcast.
+    """
+    listed = entries.selectExpr("block", "name AS listed_name", "rest AS listed_rest").hint("shuffle_merge")
+    pairs = lookup(probes, listed, ["block"], "inner")
+    return pairs.where(F.levenshtein("rest", "listed_rest", MAX_EDITS) >= 0).select("name", "listed_name")
 
 
 def _whole(names: DataFrame) -> DataFrame:

@@ -7,43 +7,21 @@ area, so a crowded town costs no more than an empty desert, and a billion target
 """
 
 from collections.abc import Sequence
-from math import ceil, pi, sin
+from math import ceil, inf
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weighbridge.functions.geometry import EARTH_RADIUS_KM, great_circle_km, unit_vector, z_order
+from weighbridge.functions.sphere import SLACK, bounding_box, chord, great_circle_km, length_of, unit_vector, z_order
 from weighbridge.operators.skew import broadcast_if_small, in_sequence, lookup
 from weighbridge.sources.workspace import stage
 
 PLACE = ("longitude", "latitude")
-# Far more than the rounding error of a distance on the unit sphere; it is 6 micrometres on the ground.
-SLACK = 1e-12
 
 _BITS_PER_LEVEL = 4
 
 
-def chord(distance_km: float) -> float:
-    """The straight distance on the unit sphere between two places that are this far apart on the ground."""
-    return 2 * sin(min(distance_km / EARTH_RADIUS_KM, pi) / 2)
-
-
-def on_unit_sphere(places: DataFrame) -> DataFrame:
-    """Add ``x``, ``y`` and ``z``."""
-    return places.withColumns(unit_vector(F.col("longitude"), F.col("latitude")))
-
-
-def bounding_box() -> list[Column]:
-    """The aggregates ``min_x`` to ``max_z`` of places :func:`on_unit_sphere`."""
-    return [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz"]
-
-
-def length_of(component: str) -> Column:
-    """The length of a vector, given SQL for one component in which ``{axis}`` stands for x, y or z."""
-    return F.sqrt(F.expr(" + ".join(f"pow({component.format(axis=axis)}, 2)" for axis in "xyz")))
-
-
-def nearest(seekers: DataFrame, targets: DataFrame, keys: Sequence[str], within_km: float = float("inf")) -> DataFrame:
+def nearest(seekers: DataFrame, targets: DataFrame, keys: Sequence[str], within_km: float = inf) -> DataFrame:
     """For each distinct place of the seekers, the nearest ``target`` with the same keys and its ``distance_km``.
 
     Both tables have ``keys``, ``longitude`` and ``latitude``; of equally near targets the least ``target`` value wins.
@@ -51,31 +29,18 @@ def nearest(seekers: DataFrame, targets: DataFrame, keys: Sequence[str], within_
     """
     leaves = stage(_numbered(targets, keys))
     places, groups, last = leaves.agg(F.count("*"), F.count_if(F.col("number") == 0), F.max("number")).first()
+    levels = ceil((last or 1).bit_length() / _BITS_PER_LEVEL)
     seeker = Window.partitionBy(*PLACE, *keys)
 
     def open_runs(search: DataFrame, children: DataFrame, level: int) -> DataFrame:
+        most_children = (places >> (level * _BITS_PER_LEVEL)) + groups
         children = children.withColumn("run", F.shiftright("child", _BITS_PER_LEVEL))
-        sized = broadcast_if_small(children, (places >> level * _BITS_PER_LEVEL) + groups)
-        return lookup(search, sized, [*keys, "run"], "inner")
-
-    search = on_unit_sphere(seekers.select(*PLACE, *keys).distinct())
-    carried = search.columns
-    search = search.withColumns({"run": F.lit(0).cast("bigint"), "bound": F.lit(chord(within_km))})
-    for level in range(ceil((last or 1).bit_length() / _BITS_PER_LEVEL) - 1, 0, -1):
-        may_be_nearest = F.col("gap") <= F.col("bound") + SLACK
-        search = (
-            open_runs(search, _boxes(leaves, keys, level), level)
-            .select(
-                *carried,
-                F.col("child").alias("run"),
-                length_of("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)").alias("gap"),
-                F.least("bound", length_of("{axis} - sample_{axis}")).alias("bound"),
-            )
-            .where(may_be_nearest)
-            .withColumn("bound", F.min("bound").over(seeker))
-            .where(may_be_nearest)
-            .drop("gap")
-        )
+        return lookup(search, broadcast_if_small(children, most_children), [*keys, "run"], "inner")
+
+    start = {**unit_vector(*PLACE), "run": F.lit(0).cast("bigint"), "bound": F.lit(chord(within_km))}
+    search = seekers.select(*PLACE, *keys).distinct().withColumns(start)
+    for level in reversed(range(1, levels)):
+        search = _prune(open_runs(search, _boxes(leaves, keys, level), level), seeker).select(*search.columns)
 
     points = leaves.selectExpr(*keys, "number AS child", "target", "longitude AS to_lon", "latitude AS to_lat")
     return (
@@ -88,12 +53,25 @@ def nearest(seekers: DataFrame, targets: DataFrame, keys: Sequence[str], within_
     )
 
 
+def _prune(boxes: DataFrame, seeker: WindowSpec) -> DataFrame:
+    """Lower each seeker's ``bound`` to its nearest sample, and keep the boxes that reach inside it as its next runs."""
+    gap = length_of("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)")
+    bound = F.least("bound", length_of("{axis} - sample_{axis}"))
+    may_hold_nearest = F.col("gap") <= F.col("bound") + SLACK
+    return (
+        boxes.withColumns({"run": F.col("child"), "gap": gap, "bound": bound})
+        .where(may_hold_nearest)
+        .withColumn("bound", F.min("bound").over(seeker))
+        .where(may_hold_nearest)
+    )
+
+
 def _numbered(targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The least target of each distinct place, with the place's ``number`` along the curve, from 0 in each group."""
     places = targets.groupBy(*PLACE, *keys).agg(F.min("target").alias("target"))
     on_curve = places.withColumn("curve", z_order(F.col("longitude"), F.col("latitude")))
     ordered = in_sequence(on_curve, keys, ["curve", *PLACE])
-    return on_unit_sphere(ordered.select(*keys, *PLACE, "target", (F.col("position") - 1).alias("number")))
+    return ordered.selectExpr(*keys, *PLACE, "target", "position - 1 AS number").withColumns(unit_vector(*PLACE))
 
 
 def _boxes(leaves: DataFrame, keys: Sequence[str], level: int) -> DataFrame:

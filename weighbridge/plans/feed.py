@@ -20,19 +20,21 @@ from weighbridge.sources.store import Store, Table
 from weighbridge.sources.workspace import stage
 
 
-def _append_new_pages(table: Table, rows: DataFrame) -> None:
-    """Add the rows of the pages that the table has none from. A page is stored whole or not at all."""
-    if table.exists():
-        rows = rows.join(table.read().select("page_id").distinct(), "page_id", "left_anti")
-    table.append(rows)
+def _not_in(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows of the pages that a table has none from. A page is always stored whole or not at all."""
+    return rows.join(table.read().select("page_id").distinct(), "page_id", "left_anti") if table.exists() else rows
 
 
 def ingest_report_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the submitted reports of the feed's good pages, typed, and set the broken pages aside."""
-    store, pages = Store(spark, output), stage(Inputs(spark, data_dir).pages)
-    stored = store.table("feed_reports")
-    _append_new_pages(stored, ingest.submitted_records(feed.page_records(pages)))
-    _append_new_pages(store.table("bad_pages"), feed.bad_pages(pages))
+    """Store the submitted reports of the feed's new pages, typed, and set the broken pages aside."""
+    store = Store(spark, output)
+    stored, quarantine = store.table("feed_reports"), store.table("bad_pages")
+    pages = stage(feed.parse_pages(_not_in(stored, _not_in(quarantine, Inputs(spark, data_dir).raw_pages))))
+    side_by_side(
+        spark,
+        partial(stored.append, ingest.submitted_records(feed.page_records(pages))),
+        partial(quarantine.append, feed.bad_pages(pages)),
+    )
     return stored.read().select(
         *ingest.RECORD_KEY,
         "id",
@@ -66,8 +68,8 @@ def _changes_after_quarantine(inputs: Inputs, store: Store) -> DataFrame:
     pages = stage(inputs.pages)
     records = with_export_columns(feed.page_records(pages), inputs.export.schema)
     unusable = records.where(~merge.is_usable()).select(*ingest.RECORD_KEY, "record")
-    _append_new_pages(store.table("bad_pages"), feed.bad_pages(pages))
-    _append_new_pages(store.table("bad_records"), unusable)
+    for name, rejected in (("bad_pages", feed.bad_pages(pages)), ("bad_records", unusable)):
+        store.table(name).append(_not_in(store.table(name), rejected))
     return stage(merge.latest_changes(records))
 
 

@@ -62,10 +62,15 @@ class Inputs:
         """The current reports that have a facility id and a four-digit year."""
         return reports.current_reports(reports.dated(self.submitted))
 
+    @cached_property
+    def raw_pages(self) -> DataFrame:
+        """Each page of the change feed once."""
+        return first_per_group(self.table("report_pages"), ["page_id"], ["page_id"])
+
     @cached_property
     def pages(self) -> DataFrame:
-        """Each page of the change feed once, parsed."""
-        return feed.parse_pages(first_per_group(self.table("report_pages"), ["page_id"], ["page_id"]))
+        """The :attr:`raw_pages`, parsed."""
+        return feed.parse_pages(self.raw_pages)
 
     @cached_property
     def facility_sheet(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weighbridge.operators import facilities, layers, linking
+from weighbridge.operators import duplicates, facilities, layers, linking
 from weighbridge.plans.inputs import Inputs
 from weighbridge.season import REPORTING_YEAR, RUN_DATE
 
@@ -14,7 +14,7 @@ def operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_site_clusters(spark: SparkSession, data_dir: str, within_km: float = 0.25) -> DataFrame:
     """Group the registry rows that describe the same physical site, so that the map can show it once."""
-    return linking.site_clusters(Inputs(spark, data_dir).located(), within_km)
+    return duplicates.site_clusters(Inputs(spark, data_dir).located(), within_km)
 
 
 def match_unlisted_facilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ class Table:
     """A stored table with one writer at a time.
 
     Each write returns the number of rows written and may carry a ``tag`` that names the run or batch behind it. A
-    write with the same tag as the last one is a repeat after a restart, and does nothing.
+    write with the same tag as the last one is a repeat after a restart, and does nothing. Columns that a later write
+    brings, such as a new county, are null in the earlier rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -77,7 +78,9 @@ class Table:
         if state["upserts"]:
             raise ValueError(f"{self.path} is maintained by key; use upsert")
         name, count = self._write(rows)
-        return self._commit({**state, "base": [*state["base"], name]} if count else state, tag, count)
+        if count:
+            state["base"].append(name)
+        return self._commit(_with_new_columns(state, rows), tag, count)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None, tag: str | None = None
@@ -97,8 +100,8 @@ class Table:
             change = change.unionByName(delete.select(*keys), allowMissingColumns=True)
         name, count = self._write(change)
         if count:
-            state = {**state, "keys": list(keys), "upserts": [*state["upserts"], name]}
-        self._commit(state, tag, count)
+            state.update(keys=list(keys), upserts=[*state["upserts"], name])
+        self._commit(_with_new_columns(state, rows), tag, count)
         if len(state["upserts"]) > MAX_PENDING_UPSERTS:
             self.compact()
         return count
@@ -126,6 +129,12 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
 
+def _with_new_columns(state: dict, rows: DataFrame) -> dict:
+    known = StructType.fromJson(state["schema"])
+    schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
+    return {**state, "schema": schema.jsonValue()}
+
+
 def _apply_upserts(base: DataFrame, upserts: list[DataFrame], keys: list[str]) -> DataFrame:
     changes = reduce(DataFrame.unionByName, (rows.withColumn("_order", F.lit(n)) for n, rows in enumerate(upserts)))
     same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"changes.{key}")) for key in keys]

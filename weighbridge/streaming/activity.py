@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge import fields
@@ -42,43 +42,48 @@ class WeeklyFilings(StreamJob):
 
 
 class EditSessions(StreamJob):
-    """Finds bursts of refiling: two or more reports of a facility with no gap above :data:`SESSION_GAP`.
+    """Keeps ``edit_sessions``: a facility's runs of reports with no pause above :data:`SESSION_GAP`.
 
     A session window would need a watermark, which drops late rows, and would bring all reports of a runaway filer to
-    one task. Instead the stream keeps ``edit_slots``, a count per facility and half hour. A slot lies within one
-    session, so sessions are runs of slots, and a late report that bridges two of them needs no special care.
+    one task. Instead a batch is first counted per facility and half hour, which always lies within one session. Those
+    pieces are then merged with the stored sessions of the same facilities, so a late report can join two of them.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            _filings(stream, "facility_id")
-            .where(F.col("facility_id").isNotNull())
-            .groupBy(F.floor(F.unix_micros("modified") / _GAP_MICROS).alias("slot"), "facility_id")
-            .agg(
-                F.min("modified").alias("first_modified"),
-                F.max(F.struct("modified", "id")).alias("last"),
-                F.count("*").alias("reports"),
-            )
-        )
+        return _filings(stream, "facility_id").where(F.col("facility_id").isNotNull())
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self.store.table("edit_slots").upsert(self._staged(batch), ["slot", "facility_id"], tag=tag)
+        sessions = self.store.table("edit_sessions")
+        singles = batch.selectExpr(
+            "facility_id", "modified AS session_start", "modified AS session_end", "1 AS reports", "id AS last_id"
+        )
+        pieces = self._staged(_combine(singles, F.floor(F.unix_micros("session_start") / _GAP_MICROS)))
+        if sessions.exists():
+            pieces = pieces.unionByName(sessions.read().join(pieces, "facility_id", "left_semi"))
+        sessions.upsert(_merge_close(pieces), ["facility_id"], tag=tag)
 
     def result(self) -> DataFrame:
-        in_time = Window.partitionBy("facility_id").orderBy("slot")
-        pause = F.unix_micros("first_modified") - F.unix_micros(F.lag("last.modified").over(in_time))
-        return (
-            self.store.table("edit_slots")
-            .read()
-            .withColumn("is_new", pause > _GAP_MICROS)
-            .withColumn("session", F.count_if("is_new").over(in_time))
-            .groupBy("facility_id", "session")
-            .agg(
-                F.min("first_modified").alias("session_start"),
-                F.max("last.modified").alias("session_end"),
-                F.sum("reports").alias("reports"),
-                F.max_by("last.id", "slot").alias("last_id"),
-            )
-            .where(F.col("reports") > 1)
-            .drop("session")
+        """The bursts: sessions of two or more reports."""
+        return self.store.table("edit_sessions").read().where(F.col("reports") > 1)
+
+
+def _combine(pieces: DataFrame, belongs_to: Column) -> DataFrame:
+    return (
+        pieces.withColumn("whole", belongs_to)
+        .groupBy("whole", "facility_id")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("reports").alias("reports"),
+            F.max_by("last_id", F.struct("session_end", "last_id")).alias("last_id"),
         )
+        .drop("whole")
+    )
+
+
+def _merge_close(pieces: DataFrame) -> DataFrame:
+    """Join the pieces that overlap or nearly touch. A facility has at most two per half hour of the calendar."""
+    in_time = Window.partitionBy("facility_id").orderBy("session_start", "last_id")
+    latest_before = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = F.unix_micros("session_start") - F.unix_micros(latest_before) > _GAP_MICROS
+    return _combine(pieces.withColumn("is_new", is_new), F.count_if("is_new").over(in_time))

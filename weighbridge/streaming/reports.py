@@ -1,11 +1,14 @@
 """Streaming jobs that follow which report is the current one, as rows of the export arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.measures import MEASURES
 from weighbridge.operators import counties, reports
 from weighbridge.operators.reports import REPORT_KEY
+from weighbridge.session import side_by_side
 from weighbridge.sources.store import Store
 from weighbridge.streaming.job import StreamJob
 
@@ -40,7 +43,8 @@ class LatestReports(StreamJob):
         candidates = self._staged(reports.current_reports(batch))
         if not self._current.exists():
             return candidates, candidates.limit(0)
-        rivals = self._staged(reports.with_same_key(self._current.read().select(*columns), candidates))
+        stored = self._current.read().unionByName(candidates.limit(0), allowMissingColumns=True)
+        rivals = self._staged(reports.with_same_key(stored.select(*columns), candidates))
         winners = reports.newer_than(candidates, rivals)
         return winners, reports.with_same_key(rivals, winners)
 
@@ -60,9 +64,13 @@ class CountySummaries(LatestReports):
         totals = self.store.table("totals")
         entries = _entries(winners.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
         totals.replace(_add_up(entries.unionByName(totals.read()) if totals.exists() else entries), tag)
-        self.store.table("county_summaries").replace(_summaries(totals.read(), counties.origin_names(batch)), tag)
-        # Last, so that a repeat of this batch finds the same winners as long as any of the above is unfinished.
-        self._current.upsert(winners, REPORT_KEY, tag=tag)
+        summaries = _summaries(totals.read(), counties.origin_names(batch))
+        # Only now that the totals have the batch may the reports change: a repeat would find no winners.
+        side_by_side(
+            self.store.spark,
+            partial(self._current.upsert, winners, REPORT_KEY, tag=tag),
+            partial(self.store.table("county_summaries").replace, summaries, tag),
+        )
 
     def result(self) -> DataFrame:
         return self.store.table("county_summaries").read()
