@@ -9,7 +9,7 @@ from tests.comparison import run_sql
 from weighbridge import fields
 from weighbridge.operators import sketches
 from weighbridge.plans import estimates
-from weighbridge.plans.inputs_sql import DATED_REPORTS, IS_DATED, SUBMITTED_REPORTS
+from weighbridge.plans.inputs_sql import CONFORMED_RECORDS, DATED_REPORTS, IS_DATED, SUBMITTED_REPORTS
 from weighbridge.plans.summaries_sql import by_origin
 
 
@@ -61,3 +61,12 @@ def test_frequent_ids_are_found_among_more_ids_than_counters(spark):
     found = rows(sketches.frequent_facilities(frame(spark, "facility_id string", zip(ids)), 0.001))
     assert {name for name, _, _ in found} == {name for name, count in counts.items() if count >= 200}
     assert all(abs(estimate - counts[name]) <= 100 and total == 200_000 for name, estimate, total in found)
+
+
+def test_frequent_filers_are_counted_over_records_of_any_status(spark, data_dir):
+    ids = run_sql(f"SELECT facility_id FROM ({CONFORMED_RECORDS}) WHERE facility_id IS NOT NULL", data_dir)
+    counts, limit = Counter(ids["facility_id"].to_pylist()), 0.001 * ids.num_rows
+    found = rows(estimates.approx_frequent_filers(spark, data_dir))
+    assert {name for name, _, _ in found} >= {name for name, count in counts.items() if count >= limit}
+    for name, estimate, total in found:
+        assert counts[name] >= limit / 2 >= abs(estimate - counts[name]) and total == ids.num_rows

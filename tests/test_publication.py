@@ -72,6 +72,13 @@ def test_a_stopped_run_resumes_from_its_snapshot_without_repeating_loads(spark,
     assert store.table("run_summaries").read().count() == 5
 
 
+def test_the_loads_before_a_failing_one_go_live(spark, data, output):
+    known = [{"field_id": n, "layer_name": name, "field_name": "shape"} for n, name in enumerate(PUBLISHED_FIELDS)]
+    with pytest.raises(ValueError, match="materials_composted"):
+        publication.publish_all(spark, data(layer_fields=known[:3] + known[4:]), output)
+    assert Publication.reopen(Store(spark, output)).pending() == ["materials_composted", "statewide"]
+
+
 def test_there_is_nothing_to_resume_in_a_new_folder(spark, output):
     with pytest.raises(FileNotFoundError):
         publication.resume(spark, output)

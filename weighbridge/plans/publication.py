@@ -17,7 +17,7 @@ from weighbridge.operators.facilities import DROP_OFF, TONS_DIVERTED, TONS_RECYC
 from weighbridge.operators.registry import GALLONS, SITE_KEY
 from weighbridge.plans.inputs import Inputs
 from weighbridge.season import REPORTING_YEAR, RUN_DATE
-from weighbridge.session import side_by_side
+from weighbridge.session import in_background, side_by_side
 from weighbridge.sources.files import Journal
 from weighbridge.sources.store import Store
 from weighbridge.sources.workspace import checkpoint
@@ -123,7 +123,7 @@ class Publication:
     def complete(self, on_loaded: Callable[[str, int], None] | None = None) -> None:
         """Load the pending tables, telling ``on_loaded`` each one's name and size, and add the run's summary.
 
-        The tables are computed together and go live in order, so readers see a mix of two runs only for a moment.
+        The tables are computed together. Each goes live as soon as it and those before it are written.
         """
         inputs, pending = Inputs(self.store.spark, self.run.data_dir), self.pending()
         snapshot = inputs.spark.read.parquet(self.run.snapshot_folder)
@@ -133,10 +133,12 @@ class Publication:
             published = layers.fit_to_fields(layer, inputs.layer_fields, name)
             return self.store.table(name).prepare_replacement(published, self.run.run_id)
 
-        for name, go_live in zip(pending, side_by_side(inputs.spark, *(partial(prepare, name) for name in pending))):
-            rows = go_live()
-            if on_loaded:
-                on_loaded(name, rows)
+        with in_background(inputs.spark, *(partial(prepare, name) for name in pending)) as preparations:
+            for name, preparation in zip(pending, preparations):
+                go_live = preparation.result()
+                rows = go_live()
+                if on_loaded:
+                    on_loaded(name, rows)
         self.store.table("run_summaries").append(self._summary(), tag=self.run.run_id)
 
     def _rows_loaded(self) -> dict[str, int | None]:

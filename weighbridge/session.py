@@ -4,8 +4,9 @@ Results do not depend on any setting: every job also runs in a session that some
 zone and with ANSI mode on or off.
 """
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,8 +51,17 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once, so that executors do not idle through the last small stages of each."""
+@contextmanager
+def in_background(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Start independent Spark actions at once, so that executors do not idle through the last small stages of each.
+
+    Leaving the context waits for all of them.
+    """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of running actions :func:`in_background`. If one fails, the others still finish."""
+    with in_background(spark, *actions) as running:
+        return [action.result() for action in running]
