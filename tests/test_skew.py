@@ -53,6 +53,13 @@ def test_joining_aggregates_back_equals_a_window(skewed):
     assert rows(skew.join_back(salted, per_group, ["key"]), "id", "last") == rows(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(skewed, how):
+    table = frame(skewed.sparkSession, "key string, extra int", [("hot", 1), ("hot", 2), ("cold 3", 3), (None, 4)])
+    joined = skew.salted_lookup(skewed, table, ["key"], "id", how)
+    assert rows(joined) == rows(skewed.join(table, "key", how))
+
+
 def test_a_lookup_in_a_fresh_aggregate_lets_spark_split_the_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "11")

@@ -51,6 +51,12 @@ def test_ragged_outlines_agree_with_testing_every_edge(spark, data, monkeypatch,
     assert_same_rows(sites.assign_county(spark, folder).toArrow(), run_sql(sites_sql.ASSIGN_COUNTY, folder))
 
 
+def test_a_point_without_coordinates_leaves_no_gap_in_an_outline(spark, data):
+    damaged = outline(1, "ASH", [(1, 1), (1, 9), (9, 9), (9, None), (9, 1), (None, 1)], None, [])
+    placed = sites.assign_county(spark, data(county_boundaries=[damaged], facility_sheet=[site(1, at=(5, 5))]))
+    assert rows(placed, "county_name") == [("Ash",)]
+
+
 def test_outlines_may_be_on_the_metric_grid(spark, data):
     west_of_meridian = outline(1, "WEST", box(400e3, 4400e3, 500e3, 4500e3), srid=26912)
     sheet = [site(1, at=(-111.001, 40)), site(2, at=(-110.999, 40))]

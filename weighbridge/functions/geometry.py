@@ -44,6 +44,12 @@ def vertices(shape: Column) -> Column:
     return F.flatten(F.array_compact(shape.rings))
 
 
+def mended(ring: Column) -> Column:
+    """A ring without its incomplete points, closed even if one of its ends was among them."""
+    complete = F.filter(ring, is_complete)
+    return F.concat(complete, F.slice(complete, 1, 1))
+
+
 def edges(ring: Column) -> Column:
     """Each pair of neighbouring points of a ring as ``struct<start, end>``."""
     count = F.greatest(F.array_size(ring) - 1, F.lit(0))

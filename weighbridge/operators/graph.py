@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.kernels import label_components
-from weighbridge.operators.skew import join_back, lookup, salts_used, with_salt
+from weighbridge.operators.skew import join_back, salted_lookup, salts_used, with_salt
 from weighbridge.sources.workspace import stage, stage_counted
 
 # What is left of a graph is finished by one task once it is this small: a few megabytes, done in under a second.
@@ -61,6 +61,7 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = lookup(rows, labels.toDF(column, "_leader"), [column])
+    """Replace the nodes in one of a table's two columns by their leaders, where they have one."""
+    [other] = rows.drop(column).columns
+    joined = salted_lookup(rows, labels.toDF(column, "_leader"), [column], by=other)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

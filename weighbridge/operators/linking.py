@@ -8,7 +8,7 @@ from weighbridge.operators import graph
 from weighbridge.operators.names import similar_names
 from weighbridge.operators.nearest import PLACE, nearest
 from weighbridge.operators.registry import SITE_KEY, is_public
-from weighbridge.operators.skew import lookup
+from weighbridge.operators.skew import salted_lookup
 from weighbridge.sources.workspace import stage
 
 
@@ -27,7 +27,8 @@ def nearest_public_sites(facility_layer: DataFrame) -> DataFrame:
     mapped = facility_layer.dropna(subset=["county_name", "type_filter"])
     sites = stage(mapped.select(*SITE_KEY, "type_filter", *PLACE, is_public().alias("is_public")))
     private, public = sites.where("NOT is_public"), sites.where("is_public").withColumn("target", F.struct(*SITE_KEY))
-    return lookup(private, nearest(private, public, ["type_filter"]), ["type_filter", *PLACE]).selectExpr(
+    found = nearest(private, public, ["type_filter"])
+    return salted_lookup(private, found, [*PLACE, "type_filter"], by="sheet_row").selectExpr(
         *SITE_KEY,
         "type_filter",
         "target.sheet AS nearest_sheet",
@@ -43,9 +44,9 @@ def suggest_registry_rows(info: DataFrame, facility_sheet: DataFrame) -> DataFra
     """
     name = name_key(F.col("facility_name")).alias("name")
     reporting, rows = stage(info.select("facility_id", "id_", name)), facility_sheet.select("sheet_row", "id_", name)
-    unlisted = stage(lookup(reporting.dropna(subset="name"), rows.select("id_").distinct(), ["id_"], "left_anti"))
+    unlisted = stage(_named_without_partner(reporting, rows, "facility_id"))
     unclaimed = stage(
-        lookup(rows.dropna(subset="name"), reporting.select("id_").distinct(), ["id_"], "left_anti")
+        _named_without_partner(rows, reporting, "sheet_row")
         .groupBy("name")
         .agg(F.min("sheet_row").alias("sheet_row"), F.count("*").alias("sites"))
     )
@@ -55,5 +56,9 @@ def suggest_registry_rows(info: DataFrame, facility_sheet: DataFrame) -> DataFra
         .groupBy("name")
         .agg(F.min(F.struct("distance", "sheet_row")).alias("best"), F.sum("sites").alias("candidates"))
     )
-    suggested = lookup(unlisted, best, ["name"], "inner")
+    suggested = salted_lookup(unlisted, best, ["name"], by="facility_id", how="inner")
     return suggested.select("facility_id", "best.sheet_row", "best.distance", "candidates")
+
+
+def _named_without_partner(rows: DataFrame, others: DataFrame, row_id: str) -> DataFrame:
+    return salted_lookup(rows.dropna(subset="name"), others.select("id_").distinct(), ["id_"], row_id, "left_anti")

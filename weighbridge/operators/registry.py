@@ -10,7 +10,7 @@ from weighbridge.functions.numbers import amount, decimal_number
 from weighbridge.functions.text import short_id
 from weighbridge.functions.times import utc_midnight
 from weighbridge.operators.facilities import CONTACT_COLUMNS, DROP_OFF, TONS_DIVERTED, TONS_RECYCLED
-from weighbridge.operators.skew import lookup
+from weighbridge.operators.skew import salted_lookup
 
 FACILITIES_SHEET = "facilities"
 USED_OIL_SHEET = "used_oil"
@@ -71,7 +71,7 @@ def with_reports(sites: DataFrame, summary_per_short_id: DataFrame) -> DataFrame
     Sites without a report stay. Reports without a site are lost; :func:`reconcile` lists them.
     """
     reported = F.struct(TONS_DIVERTED, TONS_RECYCLED, *CONTACT_COLUMNS).alias("reported")
-    return lookup(sites, summary_per_short_id.select("id_", reported), ["id_"])
+    return salted_lookup(sites, summary_per_short_id.select("id_", reported), ["id_"], by="sheet_row")
 
 
 def with_reported_tons(matched: DataFrame) -> DataFrame:

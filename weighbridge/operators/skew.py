@@ -63,13 +63,21 @@ def salts_used() -> Column:
     return F.collect_set("salt").alias("salts")
 
 
-def join_back(salted: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_back(salted: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give rows :func:`with_salt` the aggregates of their group, as a window would, but never in one task per group.
 
     A group's row is copied only for the salts that occur in it, so the many small groups cost nothing extra.
     """
     copies = per_group.withColumn("salt", F.explode("salts")).drop("salts")
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "left") -> DataFrame:
+    """A :func:`lookup` for keys that are known to be hot. It splits them itself, and reads the rows' keys twice."""
+    salted = with_salt(rows, by)
+    wanted = table.join(salted.groupBy(*keys).agg(salts_used()), list(keys))
+    joined = join_back(salted, wanted, keys, how)
+    return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
 
 
 def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

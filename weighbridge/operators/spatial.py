@@ -66,7 +66,7 @@ def _northward_edges(boundaries: DataFrame) -> DataFrame:
     rings = boundaries.withColumn("name", title_case(F.col("name"))).withColumn("ring", F.explode("shape.rings"))
     start, end = F.col("start"), F.col("end")
     south, north = F.when(start.y <= end.y, start).otherwise(end), F.when(start.y <= end.y, end).otherwise(start)
-    edges = rings.select("objectid", "name", F.inline(geometry.edges(F.col("ring"))))
+    edges = rings.select("objectid", "name", F.inline(geometry.edges(geometry.mended(F.col("ring")))))
     return edges.select(
         "objectid", "name", south.x.alias("x1"), south.y.alias("y1"), north.x.alias("x2"), north.y.alias("y2")
     ).where("abs(x1) + abs(y1) + abs(x2) + abs(y2) < double('inf')")

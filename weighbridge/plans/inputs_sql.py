@@ -77,8 +77,11 @@ def within_county(points: str) -> str:
         SELECT x, y, objectid, name
         FROM (SELECT DISTINCT x, y FROM ({points}))
         JOIN (
-            SELECT objectid, name, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b
-            FROM (SELECT objectid, name, unnest(shape.rings) AS ring FROM county_boundaries)
+            SELECT objectid, name, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b
+            FROM (
+                SELECT objectid, name, unnest([[p FOR p IN r IF p.x + p.y IS NOT NULL] FOR r IN shape.rings]) AS ring
+                FROM county_boundaries
+            )
         ) ON y BETWEEN least(a.y, b.y) AND greatest(a.y, b.y)
         GROUP BY ALL
         HAVING count(*) FILTER ((a.y > y) != (b.y > y) AND x < a.x + (y - a.y) / (b.y - a.y) * (b.x - a.x)) % 2 = 1
