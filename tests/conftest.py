@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import builders, messy
+from weighbridge.operators import skew
 from weighbridge.session import build_session
 
 
@@ -26,9 +27,18 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch) -> None:
+    """Runs a test as it is, and again with the joins that tables too large to broadcast get."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+
+
 @pytest.fixture(scope="session")
 def messy_data(tmp_path_factory) -> str:
     return messy.write(tmp_path_factory.mktemp("messy"))

@@ -11,9 +11,7 @@ from weighbridge.operators import graph, names, skew
 from weighbridge.plans import linking, linking_sql
 
 
-@pytest.mark.parametrize("final_edges", [60, graph.MAX_FINAL_EDGES])
-def test_long_chains_stars_and_loners_form_groups(spark, monkeypatch, final_edges):
-    monkeypatch.setattr(graph, "MAX_FINAL_EDGES", final_edges)
+def test_long_chains_stars_and_loners_form_groups(spark, either_join):
     chain = Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((599, n) for n in range(300, 599)), (600, 601), (601, 600), (602, 602)]
     edges = frame(spark, "a bigint, b bigint", links).selectExpr("struct(a AS id) AS a", "struct(b AS id) AS b")

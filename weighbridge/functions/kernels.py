@@ -1,31 +1,15 @@
-"""The two numerical helpers that run in Python workers, each on an input that Spark has cut to a bounded size."""
+"""The numerical helper that runs in Python workers, on an input that Spark has cut to a bounded size."""
 
 import sys
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 
-# Tasks carry these functions with them, so the executors need not have this package installed.
+# Tasks carry this function with them, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(edges: pa.Table) -> pa.Table:
-    """Give each ``node`` of the edges ``(a, b)``, whose ends are structs, one node of its component as ``leader``."""
-    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
-    parts = pa.Table.from_struct_array(ends).to_pandas()
-    codes = parts.groupby(list(parts.columns)).ngroup().to_numpy()
-    nodes = ends.take(np.unique(codes, return_index=True)[1])
-    leader = np.arange(len(nodes))
-    a, b = np.split(codes, 2)
-    while (leader[a] != leader[b]).any():
-        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-    return pa.table({"node": nodes, "leader": nodes.take(leader)})
-
-
 def least_mean_distance(cells: pd.DataFrame, precision: float) -> tuple[float, float, float]:
     """Find the point whose greatest weighted mean distance to several sets of points is least.
 

@@ -1,16 +1,12 @@
-"""Groups of things that are connected by chains of links. Nodes are structs, and edges are pairs ``(a, b)``."""
+"""Groups of things that are connected by chains of links. Edges are pairs ``(a, b)`` of nodes of any sortable type."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.functions.kernels import label_components
-from weighbridge.operators.skew import join_back, salted_lookup, salts_used, with_salt
-from weighbridge.sources.workspace import stage, stage_counted
-
-# What is left of a graph is finished by one task once it is this small: a few megabytes, done in under a second.
-MAX_FINAL_EDGES = 200_000
+from weighbridge.operators.skew import join_back, salts_used, sized_lookup, with_salt
+from weighbridge.sources.workspace import Counted, stage_counted
 
 
 def star_edges(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,26 +23,32 @@ def _in_company(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` the least node that it is connected to, ``first``, and the ``size`` of their group."""
-    return nodes.join(_in_company(stage(_leaders(edges)), ["leader"]), "node", "left").select(
+    return nodes.join(linked_groups(edges), "node", "left").select(
         *nodes.columns, F.coalesce("first", "node").alias("first"), F.coalesce("size", F.lit(1)).alias("size")
     )
 
 
-def _leaders(edges: DataFrame) -> DataFrame:
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """Like :func:`connected_groups`, for only those nodes that are linked to another."""
+    return _in_company(leaders(edges).rows, ["leader"]).select("node", "first", "size")
+
+
+def leaders(edges: DataFrame) -> Counted:
     """Give each ``node`` that has an edge a ``leader`` which it shares with exactly the nodes that it is connected to.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Each pass merges every node into the neighbour with the least hash. That shrinks a graph of any shape by a constant
-    factor, so long chains take few passes and all passes together cost a small multiple of the first.
+    Each pass merges every node into a nearby one with a small hash, until no edge is left. That shrinks a graph of any
+    shape by a constant factor, so long chains take few passes and all passes cost a small multiple of the first.
     """
-    edges, count = stage_counted(_without_repeats(edges))
-    passes: list[DataFrame] = []
-    while count > MAX_FINAL_EDGES:
-        passes.append(stage(_merge_into_neighbours(edges, seed=len(passes))))
-        edges, count = stage_counted(_without_repeats(_follow(_follow(edges, "a", passes[-1]), "b", passes[-1])))
-    labels = edges.groupBy().applyInArrow(label_components, edges.toDF("node", "leader").schema)
+    left = stage_counted(_without_repeats(edges))
+    passes: list[Counted] = []
+    while left.count:
+        merges = _merge_into_neighbours(left.rows, seed=len(passes))
+        passes.append(merges)
+        left = stage_counted(_without_repeats(_follow(_follow(left.rows, "a", merges), "b", merges)))
+    labels = passes.pop() if passes else Counted(left.rows.toDF("node", "leader"), 0)
     for merges in reversed(passes):
-        labels = _follow(merges, "leader", stage(labels))
+        labels = stage_counted(_follow(merges.rows, "leader", labels))
     return labels
 
 
@@ -54,14 +56,20 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    draws = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end")) for end in ("a", "b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["end"].alias("leader"))
+def _merge_into_neighbours(edges: DataFrame, seed: int) -> Counted:
+    """Each node picks the neighbour with the least hash, and joins it or its pick. Any star merges in one pass."""
+
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    picks = stage_counted(ends.groupBy("node").agg(F.min(drawn("neighbour"))["node"].alias("pick")))
+    onward = sized_lookup(picks.rows, picks.renamed("pick", "onward"), ["pick"], by="node")
+    return stage_counted(onward.select("node", F.least(drawn("pick"), drawn("onward"))["node"].alias("leader")))
 
 
-def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, labels: Counted) -> DataFrame:
     """Replace the nodes in one of a table's two columns by their leaders, where they have one."""
     [other] = rows.drop(column).columns
-    joined = salted_lookup(rows, labels.toDF(column, "_leader"), [column], by=other)
+    joined = sized_lookup(rows, labels.renamed(column, "_leader"), [column], by=other)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighbridge.sources.workspace import checkpoint, stage_counted
+from weighbridge.sources.workspace import Counted, checkpoint, stage_counted
 
 # The rows of the tables that are broadcast are at most about 200 bytes, which makes this 100 MB.
 MAX_BROADCAST_ROWS = 500_000
@@ -80,6 +80,14 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: st
     return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
 
 
+def sized_lookup(rows: DataFrame, table: Counted, keys: Sequence[str], by: str, how: str = "left") -> DataFrame:
+    """A lookup for hot keys in a table of narrow, counted rows: broadcast if they are few, and salted otherwise."""
+    if table.count > MAX_BROADCAST_ROWS:
+        return salted_lookup(rows, table.rows, keys, by, how)
+    joined = rows.join(F.broadcast(table.rows), list(keys), how)
+    return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
+
+
 def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Put each group in ascending order without bringing it to one task.
 

@@ -6,6 +6,7 @@ retention rule.
 
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,19 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+class Counted(NamedTuple):
+    """Stored rows and their number, by which a join can tell whether they are few enough to broadcast."""
+
+    rows: DataFrame
+    count: int
+
+    def renamed(self, *columns: str) -> "Counted":
+        """The same rows under other column names."""
+        return Counted(self.rows.toDF(*columns), self.count)
+
+
+def stage_counted(rows: DataFrame) -> Counted:
     """Like :func:`stage`, with the number of rows."""
     path = new_folder(rows.sparkSession, "stage")
     count = write_counted(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+    return Counted(rows.sparkSession.read.schema(rows.schema).parquet(path), count)
