@@ -1,5 +1,8 @@
 """Small corpora for the tests. All of their text is made up."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -43,3 +46,17 @@ def tuples(table: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a table in ascending order, nulls first."""
     found = map(tuple, table.select(*columns or ["*"]).collect())
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def corpus_folder(folder: Path, **tables: DataFrame) -> str:
+    """Write some tables where a job will look for them."""
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def plan(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()

@@ -1,5 +1,6 @@
-"""Ways to build a column: from an expression that is worked out only once, or from a Python function of one value."""
+"""Building blocks for columns: array expressions that Spark lacks, and Python functions of one value."""
 
+import json
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -18,6 +19,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """Nested lists and dictionaries as one literal."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item of an array combined with all before it, such as running sums, in n log n steps."""
+
+    def widen(so_far: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(so_far, lambda own, at: F.when(at >= reach, combine(so_far[at - reach], own)).otherwise(own))
+
+    return let(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen))
+
+
 def text_or_empty(text: Column | str) -> Column:
     """A text column with nulls read as empty texts."""
     return F.coalesce(text, F.lit(""))
