@@ -1,11 +1,54 @@
 """Each operator applied, with production settings, to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.llm import token_counts
 from weighbridge.llm.bpe import ByteBpe
-from weighbridge.llm.tables import read_table
+from weighbridge.llm.columns import text_or_empty
+from weighbridge.llm.decontamination import find_leaks
+from weighbridge.llm.licenses import scan_licenses
+from weighbridge.llm.near_duplicates import near_duplicate_groups
+from weighbridge.llm.neighbours import nearest_neighbours
+from weighbridge.llm.pii import PiiModel
+from weighbridge.llm.pii_candidates import GENERATORS, KINDS
+from weighbridge.llm.pii_examples import made_up_examples
+from weighbridge.llm.quality import QualityModel
+from weighbridge.llm.sharding import assign_shards
+from weighbridge.llm.tables import held_out, read_table, training_labels
+from weighbridge.llm.toxicity import ToxicityModel
+from weighbridge.sources.workspace import stage
+
+TOXIC_FROM, GOOD_FROM = 0.7, 0.5
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(docs, model.score("text"), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn rules of quality from the labels that are not held out, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    model = QualityModel.fit(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(docs, model.score("text"), GOOD_FROM)
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that hold at least half of a benchmark item, with the item and the passages."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose word pairs are at least 80% alike, and mark the one of each group to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +66,68 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences that it names by a key phrase (``base``) or by a notice.
+
+    ``score`` is 1 for a key phrase, otherwise the greatest containment of a matching template, and otherwise 0.
+    """
+    return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "bigint(array_min(phrases.word)) AS first_word",
+        "bigint(array_max(phrases.word)) AS last_word",
+        "array_join(array_sort(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(array_sort(array_union(phrases.label, matches.label)), ',') AS labels",
+        "greatest(double(size(phrases) > 0), array_max(matches.containment)) AS score",
+    )
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents of each encoded length, and the tokens that a context limit of that length would keep."""
     histogram = token_counts.length_histogram(read_table(spark, data_dir, "documents"), ByteBpe.from_file())
     return token_counts.suffix_sums(histogram).withColumn(
         "quantile", F.expr("(total_docs - docs_at_least + n_docs) / total_docs")
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the 20 nearest to every twentieth."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of the finds that are certain (``base``)."""
+    found = PiiModel.fit(made_up_examples(spark)).find(read_table(spark, data_dir, "documents"))
+    kinds = [generator.kind for generator in GENERATORS if generator.certain]
+    return found.withColumn("base", F.expr("filter(spans, span -> span.certain)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in kinds),
+        F.sha2(_listed("base"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def _listed(spans: str) -> Column:
+    """Spans as ``kind:start:end``, by kind and then start, joined by commas."""
+
+    def keyed(span: Column) -> Column:
+        return F.struct(
+            F.array_position(F.lit(list(KINDS)), span["kind"]).alias("kind"),
+            span["start"].alias("start"),
+            F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"]).alias("entry"),
+        )
+
+    return F.array_join(F.sort_array(F.transform(spans, keyed))["entry"], ",")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Deal the documents to shards of equal row counts that can be pruned by language, source and size."""
+    utf8 = text_or_empty("text").cast("binary")
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", "source", (F.length(utf8).cast("bigint") + 8).alias("size"), F.crc32(utf8).alias("text_crc32")
+    )
+    return assign_shards(stage(docs), ["lang", "source", "size"], shards).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
+    )
