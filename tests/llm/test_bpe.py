@@ -1,15 +1,16 @@
 import struct
 from hashlib import sha256
-from random import Random
 
+import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, tuples, with_clashes
-from weighbridge.llm import jobs
-from weighbridge.llm.bpe import ByteBpe, RankQueue, merge_bytes
+from weighbridge.llm import bpe, jobs
+from weighbridge.llm.bpe import ByteBpe
+from weighbridge.llm.merges import MergeTable, RankQueue
 from weighbridge.llm.tables import read_table
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -27,36 +28,43 @@ ODD_TEXTS = [
 
 
 def merged_naively(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
+    parts = [bytes([byte]) for byte in piece]
     while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]
 
 
-def test_the_queue_hands_out_least_rank_then_leftmost():
-    random = Random(1)
-    entries = [(random.choice([0, 63, 64, 4095, 4096, 299_999]), random.randrange(50)) for _ in range(200)]
-    queue = RankQueue(300_000)
-    for entry in entries:
-        queue.push(*entry)
-    assert list(iter(queue.pop, None)) == sorted(entries)
+def merged(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+    return [np.frombuffer(packed, "<u4").tolist() for packed in MergeTable(ranks).merge(pieces)]
+
+
+def test_the_queue_hands_out_buckets_by_rank():
+    ranks = np.random.default_rng(1).choice([0, 63, 64, 4095, 4096, 262_144, 299_999], 200)
+    queue, found = RankQueue(300_000), []
+    for half in np.split(np.arange(200), 2):
+        queue.push(ranks[half], half)
+    while queue:
+        rank, positions = queue.pop()
+        found += [(rank, position) for position in sorted(positions)]
+    assert found == sorted(zip(ranks, range(200)))
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1, max_size=40))
-def test_merging_is_right_for_ranks_in_any_order(tokens, piece):
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=40), max_size=6))
+@example(["aba", "ab"], ["ababab", "bababa"])
+def test_merging_is_right_for_ranks_in_any_order(tokens, texts):
     ranks = BYTES | {token.encode(): 256 + 70 * place for place, token in enumerate(tokens)}
-    queue = RankQueue(max(ranks.values()) + 1)
-    assert merge_bytes(piece.encode(), ranks, queue) == merged_naively(piece.encode(), ranks)
+    pieces = [text.encode() for text in texts]
+    assert merged(pieces, ranks) == [merged_naively(piece, ranks) for piece in pieces]
 
 
 def test_a_huge_pre_token_is_merged_whole():
-    ranks = BYTES | {b"aa": 256, b"aaaa": 257}
-    assert merge_bytes(b"a" * 200_003, ranks, RankQueue(258)) == [257] * 50_000 + [256, ord("a")]
+    assert merged([b"a" * 2_000_003], BYTES | {b"aa": 256, b"aaaa": 257}) == [[257] * 500_000 + [256, ord("a")]]
 
 
-def test_odd_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, tokenizer, expected_ids):
+def test_odd_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, tokenizer, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "_CHARACTERS_AT_ONCE", 4000)
     rows = [(None, "no id"), *enumerate(ODD_TEXTS), (99, "twice"), (99, "twice")]
     encoded = with_clashes(documents(spark, rows)).withColumn("ids", tokenizer.encode("text"))
     assert tuples(encoded.select("doc_id", "ids", tokenizer.decode("ids"), tokenizer.count("text"))) == [

@@ -1,18 +1,15 @@
 """Byte-level BPE encoding and decoding as column functions, by a vocabulary in tiktoken's rank format.
 
-Merges are driven by a rank queue, so a pre-token of a million bytes takes about a million steps and not their square.
-The functions work row by row, without a shuffle, and read no column but the one given: repeated rows give repeated
-results, and an empty table stays empty. A null text is the empty text, which has no tokens. The strings of special
-tokens are ordinary text.
+The functions need no shuffle and read no column but the one given: repeated rows give repeated results, and an empty
+table stays empty. Texts and pre-tokens of any length are encoded whole. A null text is the empty text, which has no
+tokens. The strings of special tokens are ordinary text.
 """
 
 import base64
 import os
-import struct
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
-from heapq import heappop, heappush
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -20,104 +17,22 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weighbridge.llm.columns import map_texts, map_values
+from weighbridge.llm.columns import map_text_batches, map_values
+from weighbridge.llm.merges import MergeTable
 
 # The published pattern that cuts a text into pre-tokens for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-# Each task remembers the ids of this many short pre-tokens, in about 80 MB.
-_CACHED_PIECES = 300_000
-_LONGEST_CACHED_PIECE = 48
-_NO_MERGE = -1
-
-
-class RankQueue:
-    """Positions waiting to be merged, handed out by least rank and then leftmost.
-
-    Each rank has a bucket of positions. Three levels of 64-bit words say which buckets hold any: a bit of ``_low``
-    stands for a bucket, one of ``_middle`` for a word of ``_low``, and one of ``_top`` for a word of ``_middle``.
-    ``_top`` grows beyond one word if there are more than 64 ** 3 ranks.
-    """
-
-    def __init__(self, ranks: int):
-        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
-        self._low = [0] * (ranks // 64 + 1)
-        self._middle = [0] * (ranks // 64**2 + 1)
-        self._top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to a rank's bucket."""
-        heappush(self._buckets[rank], position)
-        self._low[rank >> 6] |= 1 << (rank & 63)
-        self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self._top |= 1 << (rank >> 12)
-
-    def pop(self) -> tuple[int, int] | None:
-        """Remove and return the least rank and its leftmost position, or ``None`` if the queue is empty."""
-        if not (word := self._top):
-            return None
-        middle = (word & -word).bit_length() - 1
-        word = self._middle[middle]
-        low = (middle << 6) + (word & -word).bit_length() - 1
-        word = self._low[low]
-        rank = (low << 6) + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self._low[low] = word = word & (word - 1)
-            if not word:
-                self._middle[middle] &= self._middle[middle] - 1
-                if not self._middle[middle]:
-                    self._top &= self._top - 1
-        return rank, position
-
-
-def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The token ids of one pre-token. The queue is empty before and after.
-
-    The parts form a doubly linked list over their first bytes' positions. ``pending`` holds the rank of merging each
-    part with the next, and a queue entry that no longer agrees with it is stale.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    pending = [_NO_MERGE] * size
-
-    def offer(start: int, end: int) -> None:
-        pending[start] = rank = ranks.get(piece[start:end], _NO_MERGE) if end <= size else _NO_MERGE
-        if rank != _NO_MERGE:
-            queue.push(rank, start)
-
-    for start in range(size - 1):
-        offer(start, start + 2)
-    for rank, start in iter(queue.pop, None):
-        if pending[start] == rank:
-            absorbed = following[start]
-            pending[absorbed] = _NO_MERGE
-            following[start] = end = following[absorbed]
-            preceding[end] = start
-            offer(start, following[end])
-            if start:
-                offer(preceding[start], end)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-@dataclass(frozen=True)
+# A task merges each distinct pre-token once for so many characters of text, which bounds its memory.
+_CHARACTERS_AT_ONCE = 8_000_000
+
+
 class ByteBpe:
     """A tokenizer: the rank of each token's bytes, which is also its id, and the pattern that finds pre-tokens."""
 
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    def __post_init__(self):
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.ranks, self.pattern = ranks, pattern
+        self._merges = MergeTable(ranks)
 
     @classmethod
     def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
@@ -127,11 +42,11 @@ class ByteBpe:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, text: Column | str) -> Column:
-        """The token ids of a whole text, as ``array<int>``."""
-        return self._map_ids(text, lambda: np.int32, "array<int>")
+        """The token ids of a text, as ``array<int>``."""
+        return self._map_ids(text, lambda: np.asarray, "array<int>")
 
     def count(self, text: Column | str) -> Column:
-        """The number of tokens of a whole text."""
+        """The number of tokens of a text."""
         return self._map_ids(text, lambda: len, "bigint")
 
     def decode(self, ids: Column | str) -> Column:
@@ -148,33 +63,33 @@ class ByteBpe:
         return self._map_ids(text, start, "struct<packed_ids: binary, decoded: binary>")
 
     def _map_ids(self, text: Column | str, start: Callable[[], Callable], result_type: str) -> Column:
-        def start_both() -> Callable:
-            encode, finish = self._start_encoding(), start()
-            return lambda whole: finish(encode(whole))
-
-        return map_texts(text, start_both, result_type)
-
-    def _start_encoding(self) -> Callable[[str], np.ndarray]:
-        split, queue = regex.compile(self.pattern).findall, RankQueue(max(self.ranks.values()) + 1)
-
-        def packed(piece: str) -> bytes:
-            ids = merge_bytes(piece.encode(), self.ranks, queue)
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        cached = lru_cache(_CACHED_PIECES)(packed)
-
-        def encode(text: str) -> np.ndarray:
-            pieces = [cached(piece) if len(piece) <= _LONGEST_CACHED_PIECE else packed(piece) for piece in split(text)]
-            return np.frombuffer(b"".join(pieces), "<u4")
-
-        return encode
+        return map_text_batches(text, lambda texts: map(start(), self._encode_all(texts)), result_type)
+
+    def _encode_all(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
+        splitter = regex.compile(self.pattern)
+        while True:
+            numbers, numbered_texts, characters = defaultdict(count().__next__), [], 0
+            for text in texts:
+                pieces = splitter.findall(text, concurrent=False)
+                numbered_texts.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
+                if (characters := characters + len(text)) >= _CHARACTERS_AT_ONCE:
+                    break
+            if not numbered_texts:
+                return
+            packed = np.array(self._packed_ids([piece.encode() for piece in numbers]), object)
+            yield from (np.frombuffer(b"".join(packed[pieces].tolist()), "<i4") for pieces in numbered_texts)
+
+    def _packed_ids(self, pieces: Sequence[bytes]) -> list[bytes]:
+        whole = list(map(self.ranks.get, pieces))
+        merged = iter(self._merges.merge([piece for piece, rank in zip(pieces, whole) if rank is None]))
+        return [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
 
     def _start_decoding(self) -> Callable[[Sequence[int]], bytes | None]:
         tokens = {rank: token for token, rank in self.ranks.items()}
 
         def decode(ids: Sequence[int]) -> bytes | None:
             try:
-                return b"".join([tokens[token_id] for token_id in ids])
+                return b"".join(map(tokens.__getitem__, ids))
             except KeyError:
                 return None
 

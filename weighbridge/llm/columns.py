@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -39,22 +40,19 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def map_values(values: Column, start: Callable[[], Callable[[Any], Any]], result_type: str) -> Column:
-    """Apply a function to each value of a binary or array column without nulls. Each task gets it from ``start``."""
+def map_batches(values: Column, function: Callable[[Iterator], Iterator], result_type: str) -> Column:
+    """Run a function that yields one result per value over each batch of a binary or array column without nulls."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = None
         for batch in batches:
-            function = function or start()
+            sizes = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
             results, pending = [], 0
-            for scalar in batch:
-                value = scalar.as_py()
-                results.append(function(value))
-                pending += len(value)
-                if pending >= _FLUSH_AFTER:
+            for result, size in zip(function(value.as_py() for value in batch), sizes.to_pylist(), strict=True):
+                results.append(result)
+                if (pending := pending + size) >= _FLUSH_AFTER:
                     yield pa.array(results, arrow_type)
                     results, pending = [], 0
             if results:
@@ -63,11 +61,17 @@ def map_values(values: Column, start: Callable[[], Callable[[Any], Any]], result
     return apply(values)
 
 
-def map_texts(text: Column | str, start: Callable[[], Callable[[str], Any]], result_type: str) -> Column:
-    """:func:`map_values` over texts. Null is the empty text, and bytes that are not UTF-8 become U+FFFD."""
+def map_text_batches(text: Column | str, function: Callable[[Iterator[str]], Iterator], result_type: str) -> Column:
+    """:func:`map_batches` over texts. Null is the empty text, and bytes that are not UTF-8 become U+FFFD."""
+    utf8 = text_or_empty(text).cast("binary")
+    return map_batches(utf8, lambda batch: function(value.decode(errors="replace") for value in batch), result_type)
+
+
+def map_values(values: Column, start: Callable[[], Callable[[Any], Any]], result_type: str) -> Column:
+    """:func:`map_batches` for a function of one value, which ``start`` sets up for each batch."""
+    return map_batches(values, lambda batch: map(start(), batch), result_type)
 
-    def start_decoding() -> Callable[[bytes], Any]:
-        function = start()
-        return lambda utf8: function(utf8.decode(errors="replace"))
 
-    return map_values(text_or_empty(text).cast("binary"), start_decoding, result_type)
+def map_texts(text: Column | str, start: Callable[[], Callable[[str], Any]], result_type: str) -> Column:
+    """:func:`map_text_batches` for a function of one text, which ``start`` sets up for each batch."""
+    return map_text_batches(text, lambda batch: map(start(), batch), result_type)
