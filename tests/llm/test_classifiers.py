@@ -12,15 +12,16 @@ from tests.llm.corpus import documents, plan, prose, tuples, with_clashes
 from weighbridge.llm import jobs, toxicity
 from weighbridge.llm.learning import Split, boost, labelled_sample
 from weighbridge.llm.quality import STATISTICS, Condition, QualityModel, lasso_logistic, text_statistics
+from weighbridge.llm.tables import read_table, training_labels
 from weighbridge.llm.toxicity import Ftrl, ToxicityModel, hashed_features
 from weighbridge.llm.words import letters_and_digits
 
 
-def insulting(seed: int, words: int = 60) -> str:
+def insulting(seed: int, words: int = 80) -> str:
     return f"{prose(seed, words)} Zarkwit {prose(-seed, 5)} glorbface"
 
 
-def shouting(seed: int, words: int = 60) -> str:
+def shouting(seed: int, words: int = 80) -> str:
     return prose(seed, words).upper().replace(" ", "!! ")
 
 
@@ -73,6 +74,14 @@ def test_held_out_labels_have_no_effect(spark, data_root, tmp_path, job):
     assert all(is_held_out == (crc32(str(doc_id).encode()) % 3 == 1) for doc_id, is_held_out, *_ in scores)
 
 
+def test_a_good_text_far_longer_than_any_example_is_still_good(spark, sample):
+    docs = read_table(spark, sample, "documents")
+    model = QualityModel.fit(docs, training_labels(spark, sample, "quality"))
+    good = docs.join(read_table(spark, sample, "labels"), "doc_id").where("quality = 1 AND lang = 'en'")
+    book = "\n".join(text for (text,) in tuples(good.select("text").distinct()))
+    assert len(book) > 400_000 and documents(spark, [book]).select(model.score("text")).first()[0] > 0.9
+
+
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = with_clashes(documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "e"), (6, "f")]))
     labels = labels_of(spark, [(1, 0), (1, 1), (2, None), (3, 7), (4, 0), (None, 1), (6, 1), (99, 1)])

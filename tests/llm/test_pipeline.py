@@ -15,7 +15,7 @@ def test_each_stage_takes_effect_on_planted_and_odd_rows(spark, sample, expected
     a, b, c, d, *rest = [text for (text,) in tuples(plain, "text") if not any(one in text for one in items)][::3]
     # The address is made up for the test.
     rows = [(None, d), (1, a), (1, a), (2, a + " more"), (3, f"{b} {item}"), (4, f"{c} jo@example.org")]
-    rows += [(5, a.upper().replace(" ", "!! ")), (6, "\n".join(rest))]
+    rows += [(5, a.replace(" ", "### ")), (6, "\n".join(rest))]
     docs = with_clashes(documents(spark, rows)).withColumn("n_chars", F.lit(None).cast("bigint"))
 
     survivors, columns = [], docs.columns

@@ -40,6 +40,8 @@ _CHARACTER_CLASSES = {
     "commas": r"[,;:]",
     "exclamations": r"[!?]",
 }
+# Words are counted as distinct within stretches of this many, or every long text would look repetitive.
+_STRETCH_WORDS = 256
 _LASSO_SWEEPS = 60
 
 
@@ -59,7 +61,8 @@ def text_statistics(text: Column | str) -> Column:
             F.lit(1).alias("one"),
             F.length(text).alias("characters"),
             *(F.size(part[name]).alias(name) for name in ("words", "lines")),
-            *(F.size(F.array_distinct(part[name])).alias(f"distinct_{name}") for name in ("words", "lines")),
+            _distinct_per_stretch(part["words"]).alias("distinct_words"),
+            F.size(F.array_distinct(part["lines"])).alias("distinct_lines"),
             *(
                 (F.length(rest) - F.length(F.regexp_replace(rest, f"{pattern}+", blank))).alias(name)
                 for name, pattern in _CHARACTER_CLASSES.items()
@@ -72,6 +75,11 @@ def text_statistics(text: Column | str) -> Column:
     return let(let(parts, counts), ratios)
 
 
+def _distinct_per_stretch(words: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.size(words) + 1, F.lit(_STRETCH_WORDS))
+    return F.aggregate(starts, F.lit(0), lambda n, at: n + F.size(F.array_distinct(F.slice(words, at, _STRETCH_WORDS))))
+
+
 class Condition(NamedTuple):
     """That the statistic at a position is above a threshold, or is not."""
 
