@@ -24,7 +24,9 @@ _HASH_BITS = 21
 _FIRST_PAIR = 1 << _HASH_BITS
 _BIAS = 2 << _HASH_BITS
 # A word also counts by its first letters, so that its other inflections are recognised.
-_STEMS = (4, 5)
+_STEMS = (4, 5, 6, 7)
+# A word or stem is a feature a second time if a text repeats it, and uses it at least once in so many words.
+_DWELLS_ON = 250
 # Bigrams, and skip-grams that leave out one or two words.
 _PAIR_DISTANCES = (1, 2, 3)
 _PAIR_VALUE = 0.25
@@ -36,7 +38,8 @@ def hashed_features(text: str, alphabet: np.ndarray) -> np.ndarray:
     """The distinct features of a whole text, the bias among them."""
     words = Words(text, alphabet)
     hashes, shift = words.hashes(), 64 - _HASH_BITS
-    singles = np.concatenate([hashes, *(scramble(words.hashes(stem)) for stem in _STEMS)])
+    used, counts = np.unique(np.concatenate([hashes, *map(words.stems, _STEMS)]), return_counts=True)
+    singles = np.concatenate([used, scramble(used[counts >= max(2, len(hashes) / _DWELLS_ON)])])
     pairs = np.concatenate([hashes[:-gap] * np.uint64(2 * gap + 1) + hashes[gap:] for gap in _PAIR_DISTANCES])
     found = np.concatenate([singles >> shift, (pairs >> shift) + _FIRST_PAIR, np.uint64([_BIAS])]).astype(np.int32)
     found.sort()

@@ -52,10 +52,14 @@ class Words:
         self._sums = np.zeros(len(letters) + 1, np.uint64)
         np.cumsum(scramble((place << _CODE_POINT_BITS | letters).view(np.uint64)), out=self._sums[1:])
 
-    def hashes(self, stem: int | None = None) -> np.ndarray:
-        """One hash per word: of all of it, or of its first ``stem`` characters."""
-        lengths = self._lengths if stem is None else np.minimum(self._lengths, stem)
-        return scramble(self._sums[self._first + lengths] - self._sums[self._first])
+    def hashes(self) -> np.ndarray:
+        """One hash per word."""
+        return scramble(self._sums[self._first + self._lengths] - self._sums[self._first])
+
+    def stems(self, length: int) -> np.ndarray:
+        """A hash of the first ``length`` characters of each word that has so many. None equals that of a word."""
+        first = self._first[self._lengths >= length]
+        return scramble(self._sums[first + length] - self._sums[first] + np.uint64(length))
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
