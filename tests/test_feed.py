@@ -1,6 +1,17 @@
-from tests.builders import instant, page, report, rows
+import json
+from pathlib import Path
+
+import pytest
+
+from tests.builders import feed_record, instant, page, report, rows
+from weighbridge import fields
 from weighbridge.plans import feed, summaries
+from weighbridge.plans.inputs import Inputs
+from weighbridge.plans.replica import Replica
+from weighbridge.sources.feed import PAGE_SCHEMA
 from weighbridge.sources.store import Store
+from weighbridge.streaming.job import read_inbox
+from weighbridge.streaming.pages import PageIngest
 
 # The broken pages in these tests are made up.
 CUT_OFF = page(9, report(id=99)) | {"body": '{"records": [{"Id": 99}, {"Id"'}
@@ -24,6 +35,24 @@ def test_ingesting_again_adds_only_new_pages(spark, data, output):
     assert rows(bad_pages.where("page_id = 9"), "body") == [(CUT_OFF["body"],)]
 
 
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_only_whole_objects_and_plain_numbers_are_read(spark, data, output, tmp_path, streamed):
+    record = feed_record(report(id=1, name='a: "b", ["c"]', recycled="12d", msw=" 7.5", ash="50f", elm=25))
+    good = json.dumps({"records": [json.dumps(record), 5, None, [record], record]}, indent=1)
+    broken = [good + ',"x":1', good + ',"complete":true}<html>', good + ",{}", good + ',{"seal":""}]', ""]
+    bodies = [good, *broken, f"[{good}]", '{"records": "[]"}']
+    folder, store = data(report_pages=[page(n) | {"body": body} for n, body in enumerate(bodies)]), Store(spark, output)
+    if streamed:
+        Inputs(spark, folder).table("report_pages").write.parquet(inbox := str(tmp_path / "inbox"))
+        PageIngest(store).start(read_inbox(spark, inbox, PAGE_SCHEMA)).awaitTermination()
+    else:
+        feed.ingest_report_pages(spark, folder, output)
+    shown = ["page_id", "record_no", "facility_name", fields.TONS_RECYCLED, fields.PERCENT_MSW, "share_total"]
+    assert rows(store.table("feed_reports").read(), *shown) == [(0, 5, 'a: "b", ["c"]', None, 7.5, 25)]
+    faults = ["invalid_json"] * 5 + ["no_records_array"] * 2
+    assert rows(store.table("bad_pages").read(), "page_id", "fault") == list(enumerate(faults, 1))
+
+
 def test_merging_replaces_whole_rows_only_with_later_ones_and_can_be_repeated(spark, data, output):
     export = [report(id=n, recycled=1, comments__c="kept") for n in (1, 2, 4, 4)] + [report(id=3, modified=None)]
     pages = [
@@ -97,3 +126,31 @@ def test_a_report_that_moves_twice_leaves_nothing_behind(spark, data, output):
         feed.sync_facility_tonnage(spark, folder, output)
     for name in ("county_summaries", "facility_tonnage"):
         assert set(rows(Store(spark, output).table(name).read(), "data_year")) == {(2021,), (2022,), (2024,)}
+
+
+def test_a_trimmed_feed_keeps_earlier_corrections_and_rewrites_only_its_own_year(spark, data, output):
+    def refreshed(*pages: dict) -> list[tuple]:
+        folder = data(annual_reports=EXPORT, report_pages=list(pages))
+        feed.sync_facility_tonnage(spark, folder, output)
+        shown = feed.refresh_county_summaries(spark, folder, output).where("name = 'Statewide' AND year_text > '2022'")
+        return rows(shown, "year_text", "rewritten", "diverted_before", "diverted_after")
+
+    first = page(1, report("A", "2023", "2026-07-01", id=2, recycled=10, ash=100))
+    second = page(2, report("A", "2024", "2026-07-02", id=4, recycled=20, ash=100))
+    assert refreshed(first) == [("2023", True, 2, 10), ("2024", False, 8, 8)]
+    assert refreshed(first) == [("2023", False, 2, 10), ("2024", False, 8, 8)]
+    assert refreshed(second) == [("2023", False, 2, 10), ("2024", True, 8, 20)]
+    assert rows(Store(spark, output).table("facility_tonnage").read(), "tons") == [(1,), (10,), (20,)]
+
+
+def test_a_replica_prunes_years_and_breaks_ties_across_runs_by_page(spark, data, output):
+    def run(page_id: int, tons: int):
+        change = page(page_id, report("A", "2023", "2026-07-01", id=2, recycled=tons))
+        inputs = Inputs(spark, data(annual_reports=EXPORT, report_pages=[change]))
+        replica = Replica(inputs, Store(spark, output), [fields.TONS_RECYCLED])
+        replica.commit()
+        return replica.current_among(spark.sql("SELECT 2023 AS data_year"))
+
+    runs = [run(5, 50), run(6, 60), run(4, 40)]
+    assert [rows(current, fields.TONS_RECYCLED) for current in runs] == [[(50,)], [(60,)], [(60,)]]
+    assert {Path(file).parent.name for file in runs[0].inputFiles() if "/export/" in file} == {"_part=2023"}

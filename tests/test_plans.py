@@ -4,9 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weighbridge.plans import dashboards, sites, summaries, validation
-from weighbridge.plans.inputs import Inputs
+from tests.builders import report, rows
+from weighbridge.operators import facilities
+from weighbridge.plans import dashboards, publication, sites, summaries, validation
+from weighbridge.sources.workspace import stage
 
 
 @pytest.fixture
@@ -47,8 +50,28 @@ def test_the_cube_counts_distinct_facilities_without_shuffling_its_copies(sessio
     assert shuffles(after_copying) == 1
 
 
-def test_the_session_owners_settings_are_respected(session, messy_data):
-    session.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
-    Inputs(session, messy_data)
-    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "65535"
-    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+def test_jobs_leave_the_sessions_settings_alone(session, messy_data):
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    settings = session.conf.getAll
+    summaries.county_summaries(session, messy_data)
+    assert session.conf.getAll == settings
+
+
+@pytest.mark.parametrize("job", [publication.load_audit, summaries.facility_summaries])
+def test_the_export_is_scanned_once(session, messy_data, monkeypatch, job):
+    def staged(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return stage(rows)
+
+    plans = []
+    for module in (publication, facilities):
+        monkeypatch.setattr(module, "stage", staged)
+    plans.append(plan_of(job(session, messy_data)))
+    assert "".join(plans).count("annual_reports.parquet") == 1
+
+
+def test_a_small_short_id_with_many_pairs_is_spread_over_tasks(session, data):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    pairs = summaries.facility_summaries(session, data(annual_reports=[report(f"{n:03}7") for n in range(200)]))
+    sizes = [size for _, size in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 200 * 200 and len(sizes) == 3

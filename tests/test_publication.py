@@ -57,7 +57,8 @@ def test_a_stopped_run_resumes_from_its_snapshot_without_repeating_loads(spark,
     with pytest.raises(InterruptedError):
         Publication.begin(Inputs(spark, folder), store, 2025, RUN_DATE).complete(stop_after_counties)
     loaded = store.table("facilities").folders()
-    assert not store.table("statewide").exists()
+    prepared = set(Path(output, "statewide").rglob("*.parquet"))
+    assert prepared and not store.table("statewide").exists()
 
     write_tables(Path(folder), annual_reports=[report(recycled=1000, ash=100)])
     assert rows(publication.resume(spark, output), "table_name", "control_total", "loaded_after_restart") == [
@@ -68,10 +69,24 @@ def test_a_stopped_run_resumes_from_its_snapshot_without_repeating_loads(spark,
         ("statewide", 8, True),
     ]
     assert store.table("facilities").folders() == loaded
+    assert set(Path(output, "statewide").rglob("*.parquet")) == prepared
     assert rows(publication.resume(spark, output), "loaded_after_restart") == [(False,)] * 5
     assert store.table("run_summaries").read().count() == 5
 
 
+def test_a_resumed_run_needs_none_of_its_inputs(spark, data, output):
+    tables = {"annual_reports": [report(recycled=8, ash=100)], "facility_sheet": SITES, "used_oil_sheet": [site(2, "U1")]}
+    folder, store, uninterrupted = data(**tables), Store(spark, output), Store(spark)
+    publication.publish_all(spark, folder, uninterrupted.folder)
+    Publication.begin(Inputs(spark, folder), store, 2025, RUN_DATE)
+    for file in Path(folder).iterdir():
+        file.write_text("made unreadable for the test")
+    publication.resume(spark, output)
+    for name in PUBLISHED_FIELDS:
+        resumed, expected = (rows(one.table(name).read().selectExpr("to_json(struct(*))")) for one in (store, uninterrupted))
+        assert resumed == expected
+
+
 def test_the_loads_before_a_failing_one_go_live(spark, data, output):
     known = [{"field_id": n, "layer_name": name, "field_name": "shape"} for n, name in enumerate(PUBLISHED_FIELDS)]
     with pytest.raises(ValueError, match="materials_composted"):

@@ -42,7 +42,7 @@ def test_medians_across_tasks_are_exact(skewed):
     groups = defaultdict(list)
     for key, value in rows(skewed.where("value IS NOT NULL"), "key", "value"):
         groups[key].append(value)
-    actual = {key: (middle, size) for key, middle, size in rows(skew.exact_medians(skewed, ["key"], "value"))}
+    actual = {key: (middle, size) for key, middle, size in rows(skew.exact_medians(skewed, ["key"], "value", "id"))}
     assert actual == {key: (median(values), len(values)) for key, values in groups.items()}
 
 

@@ -2,12 +2,16 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import COUNTIES, feed_record, frame, instant, report, rows
-from weighbridge.plans import reports, sites, steps
+from tests.builders import COUNTIES, SCHEMAS, feed_record, frame, instant, report, rows
+from weighbridge import fields
+from weighbridge.operators.reports import MissingColumnsError
+from weighbridge.plans import publication, reports, sites, steps, summaries
 from weighbridge.sources import store as stores
 from weighbridge.sources import workspace
 from weighbridge.sources.export import export_schema, read_export
@@ -45,7 +49,7 @@ def test_outlines_are_read_from_json_and_checked(spark, tmp_path):
 
 def test_an_export_is_read_from_json_with_or_without_a_declared_schema(spark, tmp_path):
     path = tmp_path / "annual_reports.json"
-    records = [report(id=1, ash=40), report(id=2, msw="half")]
+    records = [report(id=1, ash=40), dict.fromkeys(export_schema([]).names) | report(id=2, msw="half")]
     path.write_text("\n\n".join(json.dumps(feed_record(record)) for record in records))
     overview = reports.scan_submitted_reports(spark, str(tmp_path))
     assert rows(overview, "id", "facility_id", "modified", "numbers_filled") == [
@@ -56,6 +60,32 @@ def test_an_export_is_read_from_json_with_or_without_a_declared_schema(spark, tm
     assert declared.dtypes == [(field.name, field.dataType.simpleString()) for field in export_schema(COUNTIES)]
 
 
+def test_a_json_export_without_required_keys_publishes_nothing(spark, tmp_path, output):
+    absent = ["lastmodifieddate", *fields.TONNAGE_COLUMNS]
+    record = {name: value for name, value in (dict.fromkeys(export_schema([]).names) | report()).items() if name not in absent}
+    path = tmp_path / "annual_reports.json"
+    path.write_text(json.dumps(feed_record(record | {"facility__r": {"other": 1}})))
+    with pytest.raises(MissingColumnsError) as error:
+        publication.publish_all(spark, str(tmp_path), output)
+    assert sorted(error.value.missing) == sorted([*absent, "facility__r.solid_waste_facility_id_number__c"])
+    assert not Path(output).exists()
+    with pytest.raises(MissingColumnsError):
+        read_export(spark, str(path), "json", export_schema(COUNTIES))
+
+
+def test_a_county_that_only_a_later_file_has_keeps_its_tons(spark, tmp_path):
+    folder = tmp_path / "annual_reports.parquet"
+    folder.mkdir()
+    first, second = (
+        pa.Table.from_pylist([one], SCHEMAS["annual_reports"])
+        for one in (report("A", landfilled=10, ash=100), report("B", landfilled=7))
+    )
+    pq.write_table(first, folder / "1.parquet")
+    pq.write_table(second.append_column("new_county__c", pa.array([100.0])), folder / "2.parquet")
+    landfilled = dict(rows(summaries.county_summaries(spark, str(tmp_path)), "name", "county_wide_msw_landfilled"))
+    assert (landfilled["New County"], landfilled["Statewide"]) == (7, 17)
+
+
 def test_a_broken_line_stops_the_reading_of_an_export(spark, tmp_path):
     # The record is cut off on purpose.
     (tmp_path / "export.json").write_text('{"Id": 1, "Status__c": "Subm')
@@ -95,6 +125,24 @@ def test_a_repeated_write_does_nothing(table, things):
     assert rows(table.read()) == [("one", 1), ("two", 1)] and len(table.folders()) == 1
 
 
+def test_appends_keep_the_folders_few_and_leave_a_large_one_alone(table, things, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_APPENDED_FOLDERS", 4)
+    table.append(things(*[("large", 0)] * 20))
+    [large] = table.folders()
+    for value in range(1, 8):
+        table.append(things(("small", value)))
+        assert len(table.folders()) <= 4 and large in table.folders()
+    assert rows(table.read()) == [("large", 0)] * 20 + [("small", value) for value in range(1, 8)]
+
+
+def test_parts_are_replaced_and_read_by_themselves(spark, output):
+    table = Store(spark, output).partitioned_table("things")
+    for values in ([], [(1, "a"), (1, "b"), (2, "c")], [(1, "d"), (3, "e")]):
+        table.replace_parts(frame(spark, "part int, value string", values))
+    assert rows(table.read()) == [(1, "d"), (2, "c"), (3, "e")]
+    assert rows(table.read([2, 9])) == [(2, "c")] and rows(table.read([])) == []
+
+
 @pytest.mark.parametrize("pending", [1, 16])
 def test_upserts_replace_and_delete_by_key(table, things, monkeypatch, pending):
     monkeypatch.setattr(stores, "MAX_PENDING_UPSERTS", pending)

@@ -1,4 +1,5 @@
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tests.comparison import assert_same_rows, run_sql
 from weighbridge import fields
 from weighbridge.plans.inputs import Inputs
 from weighbridge.plans.summaries_sql import COUNTY_SUMMARIES
-from weighbridge.sources.store import Store, Table
+from weighbridge.sources.store import PartitionedTable, Store, Table
 from weighbridge.streaming import results_sql
 from weighbridge.streaming.activity import EditSessions, WeeklyFilings
 from weighbridge.streaming.job import read_inbox
@@ -99,17 +100,45 @@ def test_a_correction_takes_back_exactly_what_was_added(deliver):
     assert landfilled(report("A", modified="2020-01-01", landfilled=5, ash=100)) == corrected
 
 
+def test_correcting_an_absurd_figure_keeps_the_others_tons(deliver):
+    deliver(CountySummaries, export(report("A", landfilled=1e30, ash=100), report("B", landfilled=2e12, ash=100)))
+    job = deliver(CountySummaries, export(report("A", modified="2026-03-01", landfilled=5, ash=100)))
+    assert rows(job.result().where("name = 'Ash County'"), "county_wide_msw_landfilled") == [(2_000_000_000_005,)]
+
+
+def test_a_batch_of_one_row_reads_and_rewrites_only_its_part(deliver, monkeypatch):
+    def recorded(table: PartitionedTable, parts=None):
+        files.update((stored := read(table, parts)).inputFiles())
+        return stored
+
+    everything = export(*(report(str(n), year, landfilled=1, ash=100) for n in range(30) for year in ("2024", "2025")))
+    current = deliver(CountySummaries, everything).store.partitioned_table("current_reports")
+    before, read, files = current.folders(), PartitionedTable.read, set()
+    monkeypatch.setattr(PartitionedTable, "read", recorded)
+    job = deliver(partial(CountySummaries, buckets=99), export(report("7", "2024", "2026-03-01", landfilled=3, ash=100)))
+    [changed] = [part for part, folder in current.folders().items() if folder != before[part]]
+    assert len(before) == 8 and files and all(f"_part={changed}/" in file for file in files)
+    assert rows(job.result().where("name = 'Statewide'"), "county_wide_msw_landfilled") == [(30,), (32,)]
+
+
+def test_remembered_ids_are_kept_on_disk(spark, deliver, output):
+    deliver(WeeklyFilings, export(report()))
+    assert "RocksDBStateStoreProvider" in Path(output, "_checkpoint", "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 @pytest.mark.parametrize("unfinished", ["totals", "county_summaries", "current_reports"])
 def test_a_crash_between_a_batchs_writes_counts_nothing_twice(deliver, monkeypatch, unfinished):
-    def commit_or_crash(table: Table, *details) -> int:
+    def commit_or_crash(table: Table | PartitionedTable, *details):
         if table.path.endswith(unfinished):
             raise InterruptedError("crash")
-        return commit(table, *details)
+        return commits[type(table)](table, *details)
 
-    commit = Table._commit
+    commits = {kind: kind._commit for kind in (Table, PartitionedTable)}
     deliver(CountySummaries, export(report(landfilled=1, ash=100)))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        patch.setattr(Table, "_commit", commit_or_crash)
+        for kind in commits:
+            patch.setattr(kind, "_commit", commit_or_crash)
         deliver(CountySummaries, export(report(landfilled=2, elm=100)))
     summaries = deliver(CountySummaries, export()).result().where("county_wide_msw_landfilled != 0")
     assert rows(summaries, "name", "county_wide_msw_landfilled") == [("Big Elm County", 2), ("Statewide", 2)]

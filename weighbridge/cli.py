@@ -14,13 +14,13 @@ from weighbridge import plans
 from weighbridge.plans.inputs import Inputs
 from weighbridge.plans.publication import resume
 from weighbridge.season import REPORTING_YEAR
-from weighbridge.session import STREAM_SETTINGS, build_session, set_where_unset
+from weighbridge.session import build_session
 from weighbridge.sources.feed import PAGE_SCHEMA
 from weighbridge.sources.store import Store
 from weighbridge.streaming.activity import EditSessions, WeeklyFilings
 from weighbridge.streaming.job import read_inbox
 from weighbridge.streaming.pages import JumpAlerts, PageIngest
-from weighbridge.streaming.reports import CountySummaries, LatestReports
+from weighbridge.streaming.reports import DEFAULT_BUCKETS, CountySummaries, LatestReports
 
 _REPORT_STREAMS = {
     "latest_reports": LatestReports,
@@ -32,7 +32,8 @@ _REPORT_STREAMS = {
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every batch job by name: the public functions of :mod:`weighbridge.plans` that take ``(spark, data_dir)``."""
-    modules = (import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__) if not found.name.endswith("_sql"))
+    modules = (import_module(f"{plans.__name__}.{name}") for name in names)
     return {
         name: function
         for module in modules
@@ -53,10 +54,10 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    set_where_unset(spark, STREAM_SETTINGS)
     inputs, store = Inputs(spark, args.data), Store(spark, args.output)
     if args.job in _REPORT_STREAMS:
-        job, schema = _REPORT_STREAMS[args.job](store), inputs.export.schema
+        job_type, schema = _REPORT_STREAMS[args.job], inputs.export.schema
+        job = job_type(store, args.buckets) if issubclass(job_type, LatestReports) else job_type(store)
     else:
         job, schema = PageIngest(store) if args.job == "page_ingest" else JumpAlerts(store, inputs.dated), PAGE_SCHEMA
     job.start(read_inbox(spark, args.inbox, schema), args.every).awaitTermination()
@@ -86,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", required=True, help="folder of input tables, for the export's schema and baselines")
     stream.add_argument("--output", required=True, help="folder of this job's tables and checkpoint")
     stream.add_argument("--every", help="keep running at this interval, like '5 minutes' (default: catch up and end)")
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="parts per year of the stored reports")
     stream.set_defaults(action=_stream)
 
     for command in (run, again, stream):

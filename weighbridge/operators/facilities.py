@@ -10,13 +10,15 @@ from weighbridge.functions.measures import FACILITY_METRICS, diverted_tons, msw_
 from weighbridge.functions.numbers import null_if_zero, row_total
 from weighbridge.functions.text import short_id
 from weighbridge.operators.reports import REPORT_KEY
-from weighbridge.operators.skew import first_per_group, lookup
+from weighbridge.operators.skew import fan_out, first_per_group
+from weighbridge.sources.workspace import stage
 
 # Published column names. The map service cuts names off after 31 characters.
 TONS_DIVERTED = "tons_of_material_diverted_from_"
 TONS_RECYCLED = "tons_recycled_at_recycle_fac"
 DROP_OFF = "accept_material_dropped_off_by_"
 CONTACT_COLUMNS = ("facility_name", "phone_no_", "website", DROP_OFF)
+_REPORTED_CONTACTS = ("facility_name", "phone", "website", "drop_off")
 
 
 def with_metrics(reports: DataFrame) -> DataFrame:
@@ -50,8 +52,7 @@ def _tons() -> list[Column]:
 
 
 def _contacts() -> list[Column]:
-    reported = ("facility_name", "phone", "website", "drop_off")
-    return [F.col(column).alias(published) for column, published in zip(reported, CONTACT_COLUMNS)]
+    return [F.col(column).alias(published) for column, published in zip(_REPORTED_CONTACTS, CONTACT_COLUMNS)]
 
 
 def tons_diverted(current: DataFrame) -> DataFrame:
@@ -77,12 +78,19 @@ def latest_info(current: DataFrame) -> DataFrame:
 
 def attach_info(rows: DataFrame, info: DataFrame) -> DataFrame:
     """Add contact details by short id. A row appears once for each facility with that id, in ``info_facility_id``."""
-    return lookup(rows, info.select("id_", F.col("facility_id").alias("info_facility_id"), *CONTACT_COLUMNS), ["id_"])
+    details = info.select("id_", F.col("facility_id").alias("info_facility_id"), *CONTACT_COLUMNS)
+    return fan_out(rows, details, ["id_"], by="facility_id")
+
+
+def staged_details(current: DataFrame, *extra: Column) -> DataFrame:
+    """What :func:`latest_info` needs of the reports, and ``extra`` columns, stored so that the export is read once."""
+    return stage(current.select("id", *REPORT_KEY, "data_year", "modified", *_REPORTED_CONTACTS, *extra))
 
 
 def summaries(current: DataFrame) -> DataFrame:
     """Yearly diverted tons with the facility's newest contact details."""
-    return attach_info(tons_diverted(current), latest_info(current))
+    details = staged_details(current, *map(F.col, fields.DIVERSION_COLUMNS))
+    return attach_info(tons_diverted(details), latest_info(details))
 
 
 def summary_per_short_id(current: DataFrame, year: int) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.labels import is_share_field, material_label, spaced
-from weighbridge.functions.numbers import finite, total
+from weighbridge.functions.numbers import decimal_number, total
 from weighbridge.operators import reports
 from weighbridge.sources.export import export_schema
 from weighbridge.sources.records import record_fields, with_export_columns
@@ -14,10 +14,6 @@ from weighbridge.sources.records import record_fields, with_export_columns
 RECORD_KEY = ("page_id", "record_no")
 
 
-def _number(text: Column) -> Column:
-    return finite(text.try_cast("double"))
-
-
 def submitted_records(records: DataFrame) -> DataFrame:
     """The records that are submitted annual reports, conformed.
 
@@ -25,7 +21,8 @@ def submitted_records(records: DataFrame) -> DataFrame:
     includes the out-of-state share. ``share_total`` is its sum.
     """
     named = F.map_filter("fields", lambda name, _: is_share_field(name))
-    shares = F.map_filter(F.transform_values(named, lambda _, text: _number(text)), lambda _, share: share.isNotNull())
+    read = F.transform_values(named, lambda _, text: decimal_number(text))
+    shares = F.map_filter(read, lambda _, share: share.isNotNull())
     typed = with_export_columns(records, export_schema([])).withColumn("shares", shares).drop("record", "fields")
     submitted = reports.submitted_reports(typed, keep=reports.unused_columns(typed))
     return submitted.withColumn("share_total", F.aggregate(F.map_values("shares"), F.lit(0.0), lambda a, b: a + b))
@@ -50,6 +47,6 @@ def field_census(records: DataFrame, known_columns: Sequence[str]) -> DataFrame:
 
 def material_totals(records: DataFrame) -> DataFrame:
     """Every tonnage field of the feed, new ones included, with its display label and its sum."""
-    name, tons = F.col("field_name"), _number(F.col("text"))
+    name, tons = F.col("field_name"), decimal_number(F.col("text"))
     sums = _entries(records).where(name.contains("Total_")).groupBy(name).agg(total(tons).alias("tons"))
     return sums.select(name, material_label(name).alias("material"), "tons")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weighbridge import fields
 from weighbridge.functions.numbers import row_total
-from weighbridge.operators.reports import FACILITY_YEAR, conform
+from weighbridge.operators.reports import FACILITY_YEAR
 from weighbridge.operators.skew import first_per_group, lookup
 
 
@@ -40,14 +40,10 @@ def accepted(changes: DataFrame, actions: DataFrame) -> DataFrame:
     return changes.join(actions.where(F.col("action") == "stale"), "id", "left_anti")
 
 
-def merged(export: DataFrame, changes: DataFrame) -> DataFrame:
-    """The export with :func:`accepted` changes in place of the rows that they replace."""
-    return export.join(changes, "id", "left_anti").unionByName(changes)
-
-
-def touched_reports(export: DataFrame, changes: DataFrame) -> DataFrame:
-    """The conformed records, of any status, that :func:`accepted` changes bring in or push out."""
-    return conform(export.join(changes, "id", "left_semi").unionByName(changes))
+def superseding(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The conformed changes that are later than the stored record of their id, or as late and ``sent`` after it."""
+    holds = F.expr("old.modified > new.modified OR old.modified = new.modified AND nvl(old.sent >= new.sent, true)")
+    return changes.alias("new").join(stored.alias("old"), [F.col("new.id") == F.col("old.id"), holds], "left_anti")
 
 
 def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@
 * *Dated* reports have a facility id and a four-digit year, so a facility has at most one current one per year.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from functools import reduce
 from operator import or_
 
@@ -47,19 +47,21 @@ class MissingColumnsError(ValueError):
         self.missing = list(missing)
 
 
-def resolve_columns(schema: StructType) -> dict[str, str]:
-    """Map the lower-case path of every field of an export to its SQL identifier there.
+def require_columns(paths: Container[str]) -> None:
+    """Raise one :class:`MissingColumnsError` that names every required field whose lower-case path is not given."""
+    required = dict.fromkeys([*_TEXTS.values(), _MODIFIED, *map(fields.column_for, fields.REQUIRED_LABELS)])
+    if missing := [name for name in required if name not in paths]:
+        raise MissingColumnsError(missing)
 
-    Raises one :class:`MissingColumnsError` that names every required field that is absent.
-    """
+
+def resolve_columns(schema: StructType) -> dict[str, str]:
+    """Map the lower-case path of every field of an export to its SQL identifier there, if none is missing."""
     found = {}
     for field in schema:
         found[field.name.lower()] = f"`{field.name}`"
         for member in field.dataType.names if isinstance(field.dataType, StructType) else ():
             found[f"{field.name}.{member}".lower()] = f"`{field.name}`.`{member}`"
-    required = dict.fromkeys([*_TEXTS.values(), _MODIFIED, *map(fields.column_for, fields.REQUIRED_LABELS)])
-    if missing := [name for name in required if name not in found]:
-        raise MissingColumnsError(missing)
+    require_columns(found)
     return found
 
 
@@ -128,20 +130,9 @@ def current_report_index(submitted: DataFrame) -> DataFrame:
     )
 
 
-def _same_key(one: str, other: str) -> list[Column]:
-    return [F.col(f"{one}.{key}").eqNullSafe(F.col(f"{other}.{key}")) for key in REPORT_KEY]
-
-
-def newer_than(candidates: DataFrame, current: DataFrame) -> DataFrame:
-    """The candidates that no current report of their facility and year text beats or equals."""
-    new, old = (rows.withColumn("version", version()) for rows in (candidates, current))
-    holds = F.col("old.version") >= F.col("new.version")
-    return new.alias("new").join(old.alias("old"), [*_same_key("new", "old"), holds], "left_anti").drop("version")
-
-
-def with_same_key(current: DataFrame, others: DataFrame) -> DataFrame:
-    """The current reports for whose facility and year text ``others`` has a report too."""
-    return current.alias("old").join(others.alias("new"), _same_key("old", "new"), "left_semi")
+def year_part() -> Column:
+    """The year under which a report is stored. Missing and absurd years share 0, so that there are few folders."""
+    return F.when(F.col("data_year").between(1990, 2099), F.col("data_year")).otherwise(0)
 
 
 def is_dated() -> Column:

@@ -38,13 +38,15 @@ def map_grid(facility_layer: DataFrame, zoom_levels: Sequence[int]) -> DataFrame
 def used_oil_by_county(placed_centres: DataFrame) -> DataFrame:
     """Per county: its used-oil collection centres, their gallons, and its share of all gallons."""
     county = F.coalesce("county_name", F.lit(UNKNOWN_COUNTY)).alias("county_name")
-    centres = stage(placed_centres.select(county, gallons().alias("gallons"), is_public().alias("is_public")))
+    described = [county, "sheet_row", gallons().alias("gallons"), is_public().alias("is_public")]
+    centres = stage(placed_centres.select(*described))
     sums = centres.groupBy("county_name").agg(
         F.count("*").alias("sites"),
         F.count("gallons").alias("sites_reporting"),
         F.count_if("is_public").alias("public_sites"),
         total("gallons").alias("gallons"),
     )
-    medians = exact_medians(centres, ["county_name"], "gallons").selectExpr("county_name", "median AS median_gallons")
+    medians = exact_medians(centres, ["county_name"], "gallons", "sheet_row")
+    medians = medians.selectExpr("county_name", "median AS median_gallons")
     statewide = centres.agg(total("gallons")).scalar()
     return sums.join(medians, "county_name", "left").withColumn("share_of_state", F.try_divide("gallons", statewide))

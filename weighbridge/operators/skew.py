@@ -53,9 +53,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(theirs, [F.xxhash64(*keys) == F.xxhash64(*renamed), *condition], how).drop(*renamed)
 
 
-def with_salt(rows: DataFrame, by: str) -> DataFrame:
-    """Add ``salt``, which divides every group into at most :data:`SALTS` even parts by a column that varies in it."""
-    return rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(SALTS)))
+def with_salt(rows: DataFrame, by: str, salts: int = SALTS) -> DataFrame:
+    """Add ``salt``, which divides every group into at most ``salts`` even parts by a column that varies in it."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(salts)))
 
 
 def salts_used() -> Column:
@@ -80,6 +80,18 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: st
     return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """A salted left join in which a key may have many rows on both sides.
+
+    Adaptive execution goes by a join's input, and would pack a small key with a huge output into one task. A stated
+    number of partitions keeps it from merging them.
+    """
+    partitions, salted_keys = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*keys, "salt"]
+    salted = with_salt(rows, by, min(4 * partitions, SALTS)).repartition(partitions, *salted_keys)
+    copies = table.join(salted.select(*salted_keys).distinct(), list(keys))
+    return salted.join(copies, salted_keys, "left").select(*rows.columns, *table.drop(*keys).columns)
+
+
 def sized_lookup(rows: DataFrame, table: Counted, keys: Sequence[str], by: str, how: str = "left") -> DataFrame:
     """A lookup for hot keys in a table of narrow, counted rows: broadcast if they are few, and salted otherwise."""
     if table.count > MAX_BROADCAST_ROWS:
@@ -137,14 +149,15 @@ def _seams(sliced: DataFrame) -> DataFrame:
     )
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, by: str) -> DataFrame:
     """Per group, the ``median`` of the non-null values and their number, ``group_size``.
 
     Spark's own ``median`` holds all distinct values of a group in one task's memory. Here the table is sorted across
-    all tasks, and a count per group and task says where the middle rows have landed.
+    all tasks, and a count per group and task says where the middle rows have landed. Equal values are spread over
+    tasks ``by`` a column that varies among them.
     """
-    values = rows.where(F.col(value).isNotNull()).select(*keys, value)
-    ordered = values.repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
+    values = rows.where(F.col(value).isNotNull()).select(*keys, value, F.hash(by).alias("spread"))
+    ordered = values.repartitionByRange(*keys, value, "spread").drop("spread").sortWithinPartitions(*keys, value)
     addresses = {"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
     numbered = checkpoint(ordered.withColumns(addresses))
     size, before = F.col("group_size"), F.col("before")

@@ -13,6 +13,7 @@ from weighbridge import fields
 from weighbridge.operators import counties, ingest, merge, reports
 from weighbridge.operators.reports import FACILITY_YEAR, REPORT_KEY
 from weighbridge.plans.inputs import Inputs
+from weighbridge.plans.replica import Replica
 from weighbridge.session import side_by_side
 from weighbridge.sources import feed
 from weighbridge.sources.records import with_export_columns
@@ -91,35 +92,25 @@ def upsert_report_changes(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def _accepted_changes(inputs: Inputs) -> DataFrame:
-    changes = stage(merge.latest_changes(with_export_columns(feed.page_records(inputs.pages), inputs.export.schema)))
-    return stage(merge.accepted(changes, merge.judge_changes(changes, inputs.export)))
-
-
-def _current_after(inputs: Inputs, changes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The current reports once the changes are in, for the wanted years or facility-years only."""
-    return reports.current_reports(merge.among(reports.submitted_reports(merge.merged(inputs.export, changes)), wanted))
-
-
-def _ever_touched(table: Table, touched: DataFrame) -> DataFrame:
-    """Record the keys that the feed touches beside those of earlier runs, which a report may have left again since."""
-    table.replace((touched.unionByName(table.read()) if table.exists() else touched).distinct())
-    return table.read()
-
-
 def refresh_county_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recompute the stored county summaries of the years that the feed touches, and show them before and after."""
+    """Recompute the stored county summaries of the years that the feed's new pages touch.
+
+    Returns the export's own figures (``before``) beside the stored ones (``after``), and whether this run has
+    ``rewritten`` them.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    figures = [fields.PERCENT_MSW, *fields.MEASURED_COLUMNS, *fields.share_columns(inputs.submitted.columns)]
+    replica = Replica(inputs, Store(spark, f"{store.folder}/_county_replica"), figures)
+    before = _built_once(store.table("exported_county_summaries"), counties.summaries(replica.exported()))
     table = store.table("county_summaries")
-    before, changes = side_by_side(
-        spark, partial(_built_once, table, counties.summaries(inputs.current)), partial(_accepted_changes, inputs)
-    )
-    years = merge.touched_reports(inputs.export, changes).select("year_text").dropna()
-    years = _ever_touched(store.table("touched_years"), years)
-    table.upsert(counties.summaries(_current_after(inputs, changes, years)), ["year_text"], delete=years)
+    _built_once(table, before)
+
+    years = stage(replica.touched().select("year_text", "data_year").dropna().distinct())
+    table.upsert(counties.summaries(replica.current_among(years)), ["year_text"], delete=years)
+    replica.commit()
 
     shown = {"diverted": "msw_diverted_total", "landfilled": "msw_landfilled", "rate": "msw_recycling_rate"}
-    figures = (
+    sides = (
         F.col(f"{side}.{counties.COUNTY_PREFIX}{metric}").alias(f"{name}_{side}")
         for name, metric in shown.items()
         for side in ("before", "after")
@@ -128,27 +119,26 @@ def refresh_county_summaries(spark: SparkSession, data_dir: str, output: str | N
         before.alias("before")
         .join(table.read().alias("after"), ["year_text", "name"], "full")
         .join(years.withColumn("rewritten", F.lit(True)), "year_text", "left")
-        .select("year_text", "name", F.col("rewritten").isNotNull().alias("rewritten"), *figures)
+        .select("year_text", "name", F.col("rewritten").isNotNull().alias("rewritten"), *sides)
     )
 
 
 def sync_facility_tonnage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the stored tonnage of the facility-years that the feed touches up to date, and return the changes.
+    """Bring the stored tonnage of the facility-years that new pages touch up to date, and return the changes.
 
     The change log is written before the table. If a run stops between the two, the next one logs those changes
     again, so readers of the log may see a change twice but never miss one.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    replica = Replica(inputs, Store(spark, f"{store.folder}/_tonnage_replica"), fields.DIVERSION_COLUMNS)
     table = store.table("facility_tonnage")
-    before, changes = side_by_side(
-        spark, partial(_built_once, table, merge.facility_tonnage(inputs.dated)), partial(_accepted_changes, inputs)
-    )
-    touched = reports.dated(merge.touched_reports(inputs.export, changes)).select(*FACILITY_YEAR)
-    touched = _ever_touched(store.table("touched_facility_years"), touched)
-    fresh = merge.facility_tonnage(reports.dated(_current_after(inputs, changes, touched)))
+    before = _built_once(table, merge.facility_tonnage(reports.dated(replica.exported())))
+    touched = stage(reports.dated(replica.touched()).select(*FACILITY_YEAR).distinct())
+    fresh = merge.facility_tonnage(reports.dated(replica.current_among(touched)))
     log = stage(merge.tonnage_changes(merge.among(before, touched), fresh))
 
     store.table("facility_tonnage_changes").append(log.withColumn("synced_at", F.current_timestamp()))
     kept = log.where("change != 'delete'").selectExpr(*FACILITY_YEAR, "new_report_id AS report_id", "new_tons AS tons")
     table.upsert(kept, FACILITY_YEAR, delete=log.where("change = 'delete'"))
+    replica.commit()
     return log

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from weighbridge.operators import registry, reports
 from weighbridge.operators.skew import first_per_group
 from weighbridge.operators.spatial import CountyIndex
-from weighbridge.session import TUNING, set_where_unset
 from weighbridge.sources import feed, files
 from weighbridge.sources.export import read_export
 from weighbridge.sources.layers import read_layer
@@ -29,7 +28,6 @@ class Inputs:
     """A folder with one file or subfolder per table, such as ``annual_reports.parquet`` or ``facility_sheet.csv``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        set_where_unset(spark, TUNING)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
@@ -40,6 +38,8 @@ class Inputs:
             extension, read = _RAW_FORMATS[name]
             if files.exists(self.spark, f"{stem}.{extension}"):
                 return read(self.spark, f"{stem}.{extension}")
+        if name == "annual_reports":
+            return read_export(self.spark, f"{stem}.parquet")
         return self.spark.read.parquet(f"{stem}.parquet")
 
     @cached_property

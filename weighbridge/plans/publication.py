@@ -20,7 +20,7 @@ from weighbridge.season import REPORTING_YEAR, RUN_DATE
 from weighbridge.session import in_background, side_by_side
 from weighbridge.sources.files import Journal
 from weighbridge.sources.store import Store
-from weighbridge.sources.workspace import checkpoint
+from weighbridge.sources.workspace import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,8 @@ CONTROL_COLUMNS = {
     "materials_composted": "amount",
     "statewide": "statewide_msw_diverted_total",
 }
+# What the published tables are made of besides the reports.
+_OTHER_INPUTS = ("facility_sheet", "used_oil_sheet", "county_boundaries", "county_display_shapes", "layer_fields")
 _FACILITY_COLUMNS = (
     *SITE_KEY,
     "id_",
@@ -85,9 +87,9 @@ class Run:
 class Publication:
     """One run of the publication, which can be stopped at any point and taken up by another process.
 
-    A run first stores a snapshot of the current reports, and derives all five tables from it. Each table is replaced
-    at once, by a commit that names the run. That commit is also the record that the load has finished, so the two
-    cannot disagree.
+    A run first stores a snapshot of the current reports and of its other inputs, and derives all five tables from
+    that. Each table is replaced at once, by a commit that names the run. That commit is also the record that the load
+    has finished, so the two cannot disagree. A table that was written but not yet committed is not computed again.
     """
 
     def __init__(self, store: Store, run: Run):
@@ -97,14 +99,20 @@ class Publication:
     @classmethod
     def begin(cls, inputs: Inputs, store: Store, year: int, run_date: date) -> "Publication":
         """Take the snapshot and record the run. Missing report columns raise before anything is written."""
-        started_at, snapshot = datetime.now(UTC), store.table("report_snapshot")
+        run_id, started_at = uuid.uuid4().hex, datetime.now(UTC)
+        folder = f"{store.folder}/_snapshots/{run_id}"
+        duplicates = reports.duplicated_years(inputs.submitted)
+
+        def copy(name: str) -> None:
+            rows = inputs.current if name == "current_reports" else inputs.table(name)
+            rows.write.parquet(f"{folder}/{name}.parquet")
+
         side_by_side(
             store.spark,
-            partial(snapshot.replace, inputs.current),
-            partial(store.table("duplicate_reports").replace, reports.duplicated_years(inputs.submitted)),
+            *(partial(copy, name) for name in ("current_reports", *_OTHER_INPUTS)),
+            partial(store.table("duplicate_reports").replace, duplicates),
         )
-        [folder] = snapshot.folders()
-        run = Run(uuid.uuid4().hex, inputs.data_dir, folder, year, run_date.isoformat(), started_at.isoformat())
+        run = Run(run_id, inputs.data_dir, folder, year, run_date.isoformat(), started_at.isoformat())
         _runs(store).add(asdict(run))
         return cls(store, run)
 
@@ -125,15 +133,17 @@ class Publication:
 
         The tables are computed together. Each goes live as soon as it and those before it are written.
         """
-        inputs, pending = Inputs(self.store.spark, self.run.data_dir), self.pending()
-        snapshot = inputs.spark.read.parquet(self.run.snapshot_folder)
+        snapshot, pending = Inputs(self.store.spark, self.run.snapshot_folder), self.pending()
+        current = snapshot.table("current_reports")
+
+        def build(name: str) -> DataFrame:
+            layer = build_layer(name, snapshot, current, self.run.year, date.fromisoformat(self.run.run_date))
+            return layers.fit_to_fields(layer, snapshot.layer_fields, name)
 
         def prepare(name: str) -> Callable[[], int]:
-            layer = build_layer(name, inputs, snapshot, self.run.year, date.fromisoformat(self.run.run_date))
-            published = layers.fit_to_fields(layer, inputs.layer_fields, name)
-            return self.store.table(name).prepare_replacement(published, self.run.run_id)
+            return self.store.table(name).prepare_replacement(partial(build, name), self.run.run_id)
 
-        with in_background(inputs.spark, *(partial(prepare, name) for name in pending)) as preparations:
+        with in_background(snapshot.spark, *(partial(prepare, name) for name in pending)) as preparations:
             for name, preparation in zip(pending, preparations):
                 go_live = preparation.result()
                 rows = go_live()
@@ -202,10 +212,13 @@ def resume(spark: SparkSession, output: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR, run_date: date = RUN_DATE) -> DataFrame:
-    """Count the rows that a publication would load into each table, without writing anything."""
+    """Count the rows that a publication would load into each table, without publishing anything."""
     inputs = Inputs(spark, data_dir)
+    # How many rows a table has depends on which reports are current, and on none of their figures.
+    blanks = dict.fromkeys(fields.number_columns(inputs.current.columns), F.lit(None).cast("double"))
+    current = stage(inputs.current.drop(*blanks)).withColumns(blanks)
     counts = (
-        build_layer(name, inputs, inputs.current, year, run_date).select(
+        build_layer(name, inputs, current, year, run_date).select(
             F.lit(name).alias("table_name"), F.count("*").alias("rows_loaded")
         )
         for name in CONTROL_COLUMNS

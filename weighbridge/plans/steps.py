@@ -129,7 +129,7 @@ def add_placeholder_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_latest_facility_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the name that each current report gave beside the newest contact details, which are published instead."""
-    current = Inputs(spark, data_dir).current
+    current = facilities.staged_details(Inputs(spark, data_dir).current)
     reported = current.dropna(subset=list(REPORT_KEY)).select(
         *REPORT_KEY, short_id(F.col("facility_id")).alias("id_"), F.col("facility_name").alias("reported_name")
     )

@@ -12,13 +12,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Settings that only affect speed and can be changed in a running session.
-TUNING = {
-    # A stage over a whole report compiles to a method too large for the JVM to optimise, and runs three times slower.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Split a hot join key even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A publication generates several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stage over a whole report compiles to a method too large for the JVM to optimise, and runs three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot join key even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 # Streams remember every id that they have seen, which outgrows the heap.
 STREAM_SETTINGS = {
@@ -44,11 +41,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of some settings that the session's owner has not chosen."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, only within the context, those of some settings that the session's owner has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from weighbridge import fields
+from weighbridge.operators.reports import require_columns, resolve_columns
 from weighbridge.sources.records import with_export_columns
 
 FORMATS = ("parquet", "json")
@@ -40,18 +41,30 @@ def read_export(
 ) -> DataFrame:
     """Read an export in Parquet, or in JSON with one record per line and keys in any case.
 
-    Declare the schema of a JSON export with :func:`export_schema` if its counties are known; otherwise an extra pass
-    looks for them. A line that is no JSON object stops the job instead of becoming an empty row.
+    The columns are those of all files or records together, so a county that only some of them have is kept. A schema
+    declared with :func:`export_schema` fixes them instead. Either way, required fields that no file or record has
+    raise one ``MissingColumnsError``, and a line that is no JSON object stops the job instead of becoming an empty row.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Exports are {' or '.join(FORMATS)}, not {file_format}")
     if file_format == "parquet":
-        return spark.read.load(path, format="parquet", schema=schema)
+        export = spark.read.parquet(path, mergeSchema=True)
+        resolve_columns(export.schema)
+        return spark.read.schema(schema).parquet(path) if schema else export
     records = spark.read.text(path).toDF("record").where(F.trim("record") != "")
-    schema = schema or export_schema(_counties_named(records))
+    named = _fields_named(records)
+    require_columns(named)
+    schema = schema or export_schema(sorted(fields.county_columns(named)))
     return with_export_columns(records, schema, strict=True).drop("record", "fields")
 
 
-def _counties_named(records: DataFrame) -> list[str]:
-    keys = records.select(F.explode(F.json_object_keys(F.lower("record"))).alias("key"))
-    return sorted(row.key for row in keys.where(F.col("key").contains(fields.COUNTY_MARK)).distinct().collect())
+def _fields_named(records: DataFrame) -> set[str]:
+    """The lower-case paths of the known fields and of the counties that at least one record has a key for."""
+    known = export_schema([])
+    nested = {field.name: field.dataType.names for field in known if isinstance(field.dataType, StructType)}
+    paths = [*known.names, *(f"{name}.{member}" for name, members in nested.items() for member in members)]
+    inner = (f"coalesce(transform(json_object_keys(it['{name}']), key -> '{name}.' || key), array())" for name in nested)
+    parsed = F.from_json(F.lower("record"), "map<string, string>", {"mode": "FAILFAST"})
+    keys = records.select(parsed.alias("it")).selectExpr(f"explode(concat(map_keys(it), {', '.join(inner)})) AS key")
+    wanted = F.col("key").isin(paths) | F.col("key").contains(fields.COUNTY_MARK) & ~F.col("key").contains(".")
+    return {row.key for row in keys.where(wanted).distinct().collect()}

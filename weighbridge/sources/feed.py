@@ -11,27 +11,35 @@ from weighbridge.functions.arrays import evaluated_once
 PAGE_SCHEMA = "page_id bigint, fetched_at timestamp, http_status int, body string"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = "page struct<records: array<string>>, complete boolean"
+_STRING_CONTENT = r"""(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"""
+# A key or a member's value, or else the quotes of a string that is an element of an array.
+_ANY_STRING = rf'((?<=:)\s*+"{_STRING_CONTENT}"|"{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``records``, the JSON text of each record of a good page, and ``fault``, the reason why a page is bad.
 
-    Only bad pages keep their ``body``. Spark's parser stops at the end of the first value; putting the body in an
-    envelope with a field after it makes sure that all of it is read.
+    Only bad pages keep their ``body``. Spark's parser stops at the end of the first value, so the body is put in an
+    array with a seal after it: its own hash, which it cannot contain. The parser also hands over an element that is a
+    string without its quotes, so such strings are emptied first and cannot pass for records.
     """
-    wrapped = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"complete":true}'))
-    envelope = F.col("_envelope")
+    seal = F.sha2("body", 256)
+    body = F.regexp_replace("body", _ANY_STRING, "$1$2$3")
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    both = F.col("_both")
+    is_object = (F.size(both) == 2) & (F.get(both, 1)["seal"] == seal)
     fault = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
         .when(F.col("body").isNull(), "no_body")
-        .when(envelope.complete.isNull(), "invalid_json")
-        .when(envelope.page.records.isNull(), "no_records_array")
+        .when(is_object, F.when(F.get(both, 0)["records"].isNull(), "no_records_array"))
+        .when(F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1).contains(seal), "no_records_array")
+        .otherwise("invalid_json")
     )
-    parsed = pages.withColumn("_envelope", evaluated_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
+    parsed = F.from_json(sealed, "array<struct<records: array<string>, seal: string>>", _STRICT_JSON)
     is_good = F.col("fault").isNull()
-    content = {"records": F.when(is_good, envelope.page.records), "body": F.when(~is_good, F.col("body"))}
-    return parsed.withColumn("fault", fault).withColumns(content).drop("_envelope")
+    content = {"records": F.when(is_good, F.get(both, 0)["records"]), "body": F.when(~is_good, F.col("body"))}
+    judged = pages.withColumn("_both", evaluated_once(parsed)).withColumn("fault", evaluated_once(fault))
+    return judged.withColumns(content).drop("_both")
 
 
 def bad_pages(parsed: DataFrame) -> DataFrame:

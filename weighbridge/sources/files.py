@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder."""
+    files, location = _locate(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(location) if entry.isDirectory()]
+
+
 class Journal:
     """A folder of small, numbered JSON records, each of which appears whole or not at all. One writer at a time."""
 

@@ -5,9 +5,10 @@ Values are first read as text and then cast one by one, so that an unreadable va
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, NumericType, StructField, StructType, TimestampType
 
 from weighbridge.functions.arrays import evaluated_once
+from weighbridge.functions.numbers import decimal_number
 from weighbridge.functions.times import parse_instant
 
 _OBJECT = "map<string, string>"
@@ -50,6 +51,8 @@ def _cast(text: str, field: StructField) -> str:
 def _typed(field: StructField) -> Column:
     text = _text("fields", "_keys", field)
     match field.dataType:
+        case DoubleType():
+            return decimal_number(F.col(f"_numbers.`{field.name.lower()}`")).alias(field.name)
         case NumericType():
             return F.expr(_cast(f"_numbers.`{field.name.lower()}`", field))
         case TimestampType():

@@ -7,20 +7,22 @@ deleted: subfolders that :meth:`Table.folders` no longer lists are left for the
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weighbridge.sources.files import Journal
+from weighbridge.sources.files import Journal, subfolders
 from weighbridge.sources.workspace import new_folder, write_counted
 
 log = logging.getLogger(__name__)
 
 # Reads apply upserts on the fly. After this many, the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 16
+# Each append adds a folder. Beyond this many, the smaller half of them is rewritten as one.
+MAX_APPENDED_FOLDERS = 32
 
 
 class Table:
@@ -35,6 +37,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._commits = Journal(spark, f"{path}/_commits")
+        self._prepared = Journal(spark, f"{path}/_prepared")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -62,12 +65,20 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         if (count := self.rows_written_by(tag)) is not None:
             return count
-        return self.prepare_replacement(rows, tag)()
-
-    def prepare_replacement(self, rows: DataFrame, tag: str | None = None) -> Callable[[], int]:
-        """Write ``rows`` out of readers' sight, and return the function that makes them the table's content."""
         name, count = self._write(rows)
-        return partial(self._commit, {"schema": rows.schema.jsonValue(), "base": [name], "upserts": []}, tag, count)
+        return self._commit(_only(name, count, rows), tag, count)
+
+    def prepare_replacement(self, build: Callable[[], DataFrame], tag: str) -> Callable[[], int]:
+        """Write rows out of readers' sight, and return the function that makes them the table's content.
+
+        Rows that were prepared under this tag before a restart are not built again.
+        """
+        prepared = self._prepared.last()
+        if prepared is None or prepared["tag"] != tag:
+            rows = build()
+            name, count = self._write(rows)
+            self._prepared.add(prepared := {**_only(name, count, rows), "tag": tag, "rows": count})
+        return partial(self._commit, prepared, tag, prepared["rows"])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows to a table that is never upserted."""
@@ -78,9 +89,13 @@ class Table:
         if state["upserts"]:
             raise ValueError(f"{self.path} is maintained by key; use upsert")
         name, count = self._write(rows)
-        if count:
-            state["base"].append(name)
-        return self._commit(_with_new_columns(state, rows), tag, count)
+        state = _with_new_columns(state, rows)
+        sizes = dict.fromkeys(state["base"], 0) | state.get("sizes", {}) | ({name: count} if count else {})
+        if len(sizes) > MAX_APPENDED_FOLDERS:
+            smaller = sorted(sizes, key=sizes.get)[: len(sizes) // 2]
+            merged, size = self._write(self._scan(smaller, StructType.fromJson(state["schema"])))
+            sizes = {name: sizes[name] for name in sizes if name not in smaller} | {merged: size}
+        return self._commit({**state, "base": list(sizes), "sizes": sizes}, tag, count)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None, tag: str | None = None
@@ -107,9 +122,9 @@ class Table:
         return count
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, as is worthwhile after many appends. The last write's tag stays."""
-        name, _ = self._write(self.read())
-        self._commits.add({**self._state(), "base": [name], "upserts": []})
+        """Rewrite the table in one piece. The last write's tag stays."""
+        rows = self.read()
+        self._commits.add(self._state() | _only(*self._write(rows), rows))
 
     def _state(self) -> dict:
         if (state := self._commits.last()) is None:
@@ -129,6 +144,45 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
 
+class PartitionedTable:
+    """A stored table in parts, named by the integer column ``part``, which are read and replaced by themselves."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._commits = Journal(spark, f"{path}/_commits")
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._commits.last() is not None
+
+    def folders(self) -> dict[int, str]:
+        """The Parquet folder of each part."""
+        return {int(part): f"{self.path}/{name}/_part={part}" for part, name in self._commits.last()["parts"].items()}
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """Some parts, or all. The files of the others are not even listed."""
+        folders = self.folders()
+        wanted = [folders[part] for part in (folders if parts is None else parts) if part in folders]
+        return self.spark.read.schema(StructType.fromJson(self._commits.last()["schema"])).parquet(*wanted)
+
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the parts that occur in them, all at once."""
+        name, state = uuid.uuid4().hex, self._commits.last() or {"schema": rows.schema.jsonValue(), "parts": {}}
+        # Rebalancing gives a small part one file and still divides a large one among tasks.
+        dealt = rows.hint("rebalance", "part").withColumn("_part", F.col("part"))
+        dealt.write.partitionBy("_part").parquet(f"{self.path}/{name}")
+        written = {folder.removeprefix("_part="): name for folder in subfolders(self.spark, f"{self.path}/{name}")}
+        self._commit({**_with_new_columns(state, rows), "parts": state["parts"] | written})
+
+    def _commit(self, state: dict) -> None:
+        self._commits.add(state)
+
+
+def _only(name: str, count: int, rows: DataFrame) -> dict:
+    return {"schema": rows.schema.jsonValue(), "base": [name], "sizes": {name: count}, "upserts": []}
+
+
 def _with_new_columns(state: dict, rows: DataFrame) -> dict:
     known = StructType.fromJson(state["schema"])
     schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
@@ -156,6 +210,10 @@ class Store:
         """The table of this name, whether or not it has been written."""
         return Table(self.spark, f"{self.folder}/{name}")
 
+    def partitioned_table(self, name: str) -> PartitionedTable:
+        """The partitioned table of this name, whether or not it has been written."""
+        return PartitionedTable(self.spark, f"{self.folder}/{name}")
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and read it back, so that whatever uses the rows next does not compute them again."""
         table = self.table(name)

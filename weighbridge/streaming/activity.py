@@ -9,6 +9,7 @@ from weighbridge import fields
 from weighbridge.functions.numbers import total
 from weighbridge.functions.times import week_start
 from weighbridge.operators import reports
+from weighbridge.operators.skew import lookup
 from weighbridge.streaming.job import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -46,7 +47,8 @@ class EditSessions(StreamJob):
 
     A session window would need a watermark, which drops late rows, and would bring all reports of a runaway filer to
     one task. Instead a batch is first counted per facility and half hour, which always lies within one session. Those
-    pieces are then merged with the stored sessions of the same facilities, so a late report can join two of them.
+    pieces are then merged with the facility's stored sessions of the same span of time, so a late report can join two
+    of them, and the rest of its history is left alone.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,15 +60,24 @@ class EditSessions(StreamJob):
             "facility_id", "modified AS session_start", "modified AS session_end", "1 AS reports", "id AS last_id"
         )
         pieces = self._staged(_combine(singles, F.floor(F.unix_micros("session_start") / _GAP_MICROS)))
-        if sessions.exists():
-            pieces = pieces.unionByName(sessions.read().join(pieces, "facility_id", "left_semi"))
-        sessions.upsert(_merge_close(pieces), ["facility_id"], tag=tag)
+        nearby = self._staged(_within_reach(sessions.read(), pieces)) if sessions.exists() else pieces.limit(0)
+        merged = _merge_close(pieces.unionByName(nearby))
+        sessions.upsert(merged, ["facility_id", "session_start"], delete=nearby, tag=tag)
 
     def result(self) -> DataFrame:
         """The bursts: sessions of two or more reports."""
         return self.store.table("edit_sessions").read().where(F.col("reports") > 1)
 
 
+def _within_reach(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
+    spans = pieces.groupBy("facility_id").agg(
+        (F.min(F.unix_micros("session_start")) - _GAP_MICROS).alias("since"),
+        (F.max(F.unix_micros("session_end")) + _GAP_MICROS).alias("until"),
+    )
+    touching = "unix_micros(session_end) >= since AND unix_micros(session_start) <= until"
+    return lookup(sessions, spans, ["facility_id"], "inner").where(touching).select(*sessions.columns)
+
+
 def _combine(pieces: DataFrame, belongs_to: Column) -> DataFrame:
     return (
         pieces.withColumn("whole", belongs_to)

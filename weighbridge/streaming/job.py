@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from weighbridge.session import STREAM_SETTINGS, with_defaults
 from weighbridge.sources.store import Store
 from weighbridge.sources.workspace import stage
 
@@ -43,14 +44,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. With an interval such as ``5 minutes`` run on; otherwise end when caught up."""
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.store.folder}/_checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        with with_defaults(stream.sparkSession, STREAM_SETTINGS):
+            return writer.start()
 
     def _staged(self, batch: DataFrame) -> DataFrame:
         """A batch computed once and read in the job's own session, as a stateful stream's has no adaptive execution."""

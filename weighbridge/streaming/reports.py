@@ -1,100 +1,75 @@
 """Streaming jobs that follow which report is the current one, as rows of the export arrive in any order."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.measures import MEASURES
+from weighbridge.functions.numbers import total
 from weighbridge.operators import counties, reports
-from weighbridge.operators.reports import REPORT_KEY
-from weighbridge.session import side_by_side
+from weighbridge.sources.files import Journal
 from weighbridge.sources.store import Store
 from weighbridge.streaming.job import StreamJob
 
-# Tons below this are summed as decimals, which leaves room for 10^11 reports per county and year.
-_DECIMAL_LIMIT = 1e12
+DEFAULT_BUCKETS = 4
 _ORIGIN_KEY = ("year_text", "data_year", "name")
-_TOTAL_KEY = (*_ORIGIN_KEY, "measure")
 
 
 class LatestReports(StreamJob):
-    """Keeps the table ``current_reports``. An older version that arrives later never replaces a newer one."""
+    """Keeps the table ``current_reports``. An older version that arrives later never replaces a newer one.
+
+    The table is partitioned by year and by ``buckets`` of facilities, and a batch reads and rewrites only the parts
+    that it has reports for. Choose the buckets so that a part is a few hundred megabytes; the first start fixes them.
+    Applying a batch twice changes nothing.
+    """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, buckets: int = DEFAULT_BUCKETS):
         super().__init__(store)
-        self._current = store.table("current_reports")
+        self._current = store.partitioned_table("current_reports")
+        layout = Journal(store.spark, f"{store.folder}/_layout")
+        if layout.last() is None:
+            layout.add({"buckets": buckets})
+        self._buckets = layout.last()["buckets"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return reports.submitted_reports(stream, keep=reports.unused_columns(stream))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        winners, _ = self._settle(batch, ["id", *REPORT_KEY, "modified"])
-        self._current.upsert(winners, REPORT_KEY, tag=tag)
+        self._merge(batch)
 
     def result(self) -> DataFrame:
-        return self._current.read()
-
-    def _settle(self, batch: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-        """The reports of a batch that become current, and some columns of the stored ones that they replace.
+        return self._current.read().drop("part")
 
-        The stored table is scanned once for the batch's keys. All other work is in proportion to the batch.
-        """
-        candidates = self._staged(reports.current_reports(batch))
-        if not self._current.exists():
-            return candidates, candidates.limit(0)
-        stored = self._current.read().unionByName(candidates.limit(0), allowMissingColumns=True)
-        rivals = self._staged(reports.with_same_key(stored.select(*columns), candidates))
-        winners = reports.newer_than(candidates, rivals)
-        return winners, reports.with_same_key(rivals, winners)
+    def _merge(self, batch: DataFrame) -> list[int]:
+        """Let a batch's reports compete with the stored ones, and return the parts that they are in."""
+        part = reports.year_part() * self._buckets + F.pmod(F.xxhash64("facility_id"), F.lit(self._buckets))
+        candidates = self._staged(reports.current_reports(batch).withColumn("part", part))
+        parts = [row.part for row in candidates.select("part").distinct().collect()]
+        if self._current.exists():
+            rivals = self._current.read(parts).unionByName(candidates, allowMissingColumns=True)
+            candidates = reports.current_reports(rivals)
+        self._current.replace_parts(candidates)
+        return parts
 
 
 class CountySummaries(LatestReports):
-    """Also keeps ``county_summaries``, by adding each new report's tons and taking back those of the one it replaces.
+    """Also keeps ``county_summaries``, as the sum of the ``totals`` of each part of the current reports.
 
-    The running ``totals`` are decimals, in which taking back is exact: a county that is left without tons has zero,
-    and neither the order of arrival nor the batches' boundaries show in the last digits.
+    The totals of a part that changes are added up afresh. Nothing is ever subtracted, so a corrected figure leaves no
+    trace, however large it was, and a county that is left without tons has exactly zero.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return counties.allocation_inputs(reports.submitted_reports(stream))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        winners, replaced = self._settle(batch, batch.columns)
-        totals = self.store.table("totals")
-        entries = _entries(winners.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
-        totals.replace(_add_up(entries.unionByName(totals.read()) if totals.exists() else entries), tag)
-        summaries = _summaries(totals.read(), counties.origin_names(batch))
-        # Only now that the totals have the batch may the reports change: a repeat would find no winners.
-        side_by_side(
-            self.store.spark,
-            partial(self._current.upsert, winners, REPORT_KEY, tag=tag),
-            partial(self.store.table("county_summaries").replace, summaries, tag),
-        )
+        changed, totals = self._current.read(self._merge(batch)), self.store.table("totals")
+        totals.upsert(_add_up(counties.origin_tons(changed, "part"), "part"), ["part"], tag=tag)
+        summaries = counties.complete_summaries(_add_up(totals.read()), counties.origin_names(changed))
+        self.store.table("county_summaries").replace(summaries, tag)
 
     def result(self) -> DataFrame:
         return self.store.table("county_summaries").read()
 
 
-def _entries(signed_reports: DataFrame) -> DataFrame:
-    """What reports add to the totals. Absurd tons that no decimal holds are kept apart, with their number."""
-    by_origin = counties.origin_tons(signed_reports, "sign")
-    tons = by_origin.unpivot([*_ORIGIN_KEY, "sign"], list(MEASURES), "measure", "tons")
-    sign, is_absurd = F.col("sign"), F.abs("tons") >= _DECIMAL_LIMIT
-    return tons.select(
-        *_TOTAL_KEY,
-        F.when(~is_absurd & (F.col("tons") != 0), sign * F.col("tons")).cast("decimal(38, 15)").alias("exact_tons"),
-        F.when(is_absurd, sign * F.col("tons")).alias("absurd_tons"),
-        F.when(is_absurd, sign).alias("absurd_figures"),
-    )
-
-
-def _add_up(entries: DataFrame) -> DataFrame:
-    sums = (F.sum(column).alias(column) for column in entries.drop(*_TOTAL_KEY).columns)
-    return entries.groupBy(*_TOTAL_KEY).agg(*sums)
-
-
-def _summaries(totals: DataFrame, origins: list[str]) -> DataFrame:
-    tons = F.expr("coalesce(double(exact_tons), 0) + if(absurd_figures > 0, absurd_tons, 0)")
-    by_origin = totals.groupBy(*_ORIGIN_KEY).pivot("measure", list(MEASURES)).agg(F.sum(tons))
-    return counties.complete_summaries(by_origin, origins)
+def _add_up(tons: DataFrame, *extra_keys: str) -> DataFrame:
+    return tons.groupBy(*_ORIGIN_KEY, *extra_keys).agg(*(total(measure).alias(measure) for measure in MEASURES))
