@@ -6,6 +6,7 @@ import pytest
 from pytest import approx
 
 from tests.builders import report, rows
+from weighbridge import fields
 from weighbridge.models import error_risk, material_mix
 from weighbridge.plans import predictions, publication
 from weighbridge.plans.inputs import Inputs
@@ -152,6 +153,7 @@ def test_each_kind_of_evidence_repairs_its_typo(spark, data):
     repairs = predictions.propose_report_repairs(spark, data(annual_reports=export))
     assert rows(repairs, "facility_id", "evidence", "diagnosis", "proposed_tons") == [
         ("garbled", "history", "implausible", 115),
+        ("material typo", "materials", "wrong_scale", 125),
         ("newcomer", "peers", "wrong_scale", 95),
         ("pounds", "history", "wrong_scale", 115),
         ("sign", "history", "wrong_sign", 125),
@@ -159,6 +161,43 @@ def test_each_kind_of_evidence_repairs_its_typo(spark, data):
     ]
 
 
+def test_materials_of_both_families_and_vanished_figures_are_repaired(spark, data):
+    def history(facility: str, usual: dict, last: dict) -> list[dict]:
+        return [*(report(facility, year, **usual) for year in ("2022", "2023", "2024")), report(facility, **last)]
+
+    received, food, drywall = fields.COMPOSTED.total_column, "total_food_received_c__c", "total_drywall_received__c"
+    mix = {"recycled": 100, "paper": 70, "glass": 30}
+    export = [
+        report("compost material", **{received: 500, food: 30_000, drywall: 200}),
+        report("compost total", **{received: 5, food: 300, drywall: 200}),
+        *history("gave up glass", mix, {"recycled": 70, "paper": 70}),
+        *history("lost glass", mix, {"recycled": 105, "paper": 70, "glass": 0}),
+        *history("lost landfill", {"landfilled": 900}, {}),
+        *history("lost total", mix, {"paper": 80, "glass": 30}),
+        *history("tires", {"total_wt_for_combustion_in_tons__c": 4}, {"total_wt_for_combustion_in_tons__c": 50}),
+    ]
+    repairs = predictions.propose_report_repairs(spark, data(annual_reports=export))
+    assert rows(repairs, "facility_id", "column_name", "diagnosis", "proposed_tons") == [
+        ("compost material", food, "wrong_scale", 300),
+        ("compost total", received, "wrong_scale", 500),
+        ("lost glass", "total_glass_materials_recycled__c", "vanished", 35),
+        ("lost landfill", fields.TONS_LANDFILLED, "vanished", 900),
+        ("lost total", fields.TONS_RECYCLED, "vanished", 110),
+        ("tires", "total_wt_for_combustion_in_tons__c", "wrong_scale", 5),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+def test_baseline_rates_are_those_of_the_dashboard(spark, data_root, messy_data, tables):
+    folder = str(data_root / "sf0.01") if tables == "sample" else messy_data
+    dashboard, recovery = publication.statewide_dashboard(spark, folder), "annual_recycling_uncontaminated_rate"
+    reported = predictions.adjusted_recovery_rates(spark, folder).where("basis = 'as_reported'")
+    assert dict(rows(reported, "data_year", recovery)) == approx(dict(rows(dashboard, "data_year", recovery)))
+    published = dict(rows(dashboard, "data_year", "statewide_msw_recycling_rate"))
+    shown = dict(rows(predictions.propose_report_repairs(spark, folder), "data_year", "published_rate"))
+    assert shown and shown == approx({year: published[year] for year in shown})
+
+
 def test_repairs_restore_the_rate_that_planted_typos_spoiled(spark, data):
     random = Random(11)
     true = {(f, y): [random.uniform(90, 110) * f for _ in range(4)] for f in range(1, 40) for y in range(2020, 2026)}

@@ -66,10 +66,14 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
-def recovery_rates_with_gaps_filled(dated: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per year, the uncontaminated share of recycling by the rates as they were given and by the filled rates."""
+def recovery_rates_with_gaps_filled(current: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per year, the uncontaminated share of recycling as it is published, and with predictions for the blank rates.
+
+    A rate that was given stays, whatever it is, and so does a blank in a report without a prediction.
+    """
     given = F.col(fields.CONTAMINATION)
-    rates = F.create_map(F.lit("as_reported"), given, F.lit("filled"), F.coalesce("filled_rate", given))
-    reports = dated.join(scored.select("id", "filled_rate"), "id", "left").withColumn("rates", rates)
+    rates = F.create_map(F.lit("as_reported"), given, F.lit("filled"), F.coalesce(given, "predicted_rate"))
+    counted = current.where(F.col("year_text").isNotNull())
+    reports = counted.join(scored.select("id", "predicted_rate"), "id", "left").withColumn("rates", rates)
     variants = reports.drop(fields.CONTAMINATION).select("*", F.explode("rates").alias("basis", fields.CONTAMINATION))
     return with_recovery_rate(with_recovery_tons(variants).groupBy("data_year", "basis").agg(*recovery_totals()))
