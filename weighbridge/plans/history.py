@@ -1,10 +1,16 @@
 """Looking back: the versions of reports, the identities of facilities, and how each filing season went."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from weighbridge.operators import history
+from weighbridge.operators import counties, history, seasons
 from weighbridge.plans.inputs import Inputs
+from weighbridge.season import REPORTING_YEAR
 from weighbridge.sources.store import Store
+from weighbridge.sources.workspace import stage
+
+log = logging.getLogger(__name__)
 
 
 def report_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,3 +36,24 @@ def statewide_as_of_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def filing_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per year and classification, the facilities that had filed by each check and those that refiled."""
     return history.filing_timeliness(Inputs(spark, data_dir).submitted)
+
+
+def audit_released_years(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = REPORTING_YEAR
+) -> DataFrame:
+    """Trace each county's change since a year's final check to late reports and corrections, and store their ledger."""
+    submitted = Inputs(spark, data_dir).submitted
+    compared = stage(seasons.since_release(submitted, year))
+    Store(spark, output).table("changes_since_release").replace(seasons.release_ledger(compared))
+    return seasons.release_bridge(compared, counties.origin_names(submitted))
+
+
+def estimate_outstanding_tonnage(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = REPORTING_YEAR, years: int = 5
+) -> DataFrame:
+    """Estimate each county's tons still to be filed at the first check of recent years, and store the errors."""
+    submitted = Inputs(spark, data_dir).submitted
+    tons = stage(seasons.outstanding_tonnage(submitted, year - years + 1, year, counties.origin_names(submitted)))
+    for row in Store(spark, output).save("outstanding_tonnage_errors", seasons.estimate_errors(tons)).collect():
+        log.info("Error of the outstanding tons in %s: %s", row.data_year or "all years", row.error)
+    return tons

@@ -5,8 +5,10 @@ from weighbridge.plans.inputs_sql import (
     DATED_REPORTS,
     IS_DATED,
     NUMBER_COLUMNS,
+    SHARE_COLUMNS,
     SUBMITTED_REPORTS,
     added,
+    origin_name,
 )
 from weighbridge.plans.summaries_sql import measured
 
@@ -75,3 +77,35 @@ JOIN (
 ) USING (facility_id, year_text)
 GROUP BY data_year, classification
 """
+
+_BRIDGE = ", ".join(
+    f"coalesce(sum({weight} * share / 100 * {fate}) FILTER ({rows}), 0) AS {fate}_{step}"
+    for fate in ("diverted", "landfilled")
+    for step, weight, rows in (
+        ("released", "1", "id = released_id"),
+        ("late", "1", "released_id IS NULL"),
+        ("corrected", "if(id = now_id, 1, -1)", "released_id != now_id"),
+        ("now", "1", "id = now_id"),
+    )
+)
+AUDIT_RELEASED_YEARS = f"""
+WITH released AS (
+    SELECT facility_id, year_text, first(id ORDER BY modified DESC, id DESC) AS released_id
+    FROM ({SUBMITTED_REPORTS})
+    WHERE timezone('UTC', modified) < make_date(if({IS_DATED}, data_year + 1, NULL), 6, 1)
+    GROUP BY ALL
+),
+versions AS (
+    SELECT DISTINCT id, now_id, released_id, data_year, msw_landfilled AS landfilled, {SHARE_COLUMNS},
+        {added(["msw_recycled", "msw_composted", "msw_digested"])} AS diverted
+    FROM ({measured(SUBMITTED_REPORTS)})
+    JOIN (SELECT facility_id, year_text, id AS now_id FROM ({DATED_REPORTS})) USING (facility_id, year_text)
+    LEFT JOIN released USING (facility_id, year_text)
+    WHERE data_year <= 2025 AND id IN (now_id, released_id)
+)
+SELECT data_year, {origin_name("field")} AS origin, {_BRIDGE},
+    diverted_released / nullif(diverted_released + landfilled_released, 0) * 100 AS rate_released,
+    diverted_now / nullif(diverted_now + landfilled_now, 0) * 100 AS rate_now
+FROM versions UNPIVOT INCLUDE NULLS (share FOR field IN ({SHARE_COLUMNS}))
+GROUP BY data_year, field
+"""
