@@ -21,10 +21,11 @@ CLASHING = (
 def prose(seed: int, words: int = 80) -> str:
     """Invented words with a few common ones among them."""
     random = Random(seed)
-    return " ".join(
-        random.choice(_COMMON) if random.random() < 0.25 else "".join(random.choices(_SYLLABLES, k=random.randint(2, 4)))
-        for _ in range(words)
-    )
+
+    def invented() -> str:
+        return "".join(random.choices(_SYLLABLES, k=random.randint(2, 4)))
+
+    return " ".join(random.choice(_COMMON) if random.random() < 0.25 else invented() for _ in range(words))
 
 
 def documents(spark: SparkSession, rows, id_column: str = "doc_id") -> DataFrame:

@@ -75,7 +75,7 @@ def test_odd_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, tokeniz
 def test_bytes_that_are_not_utf8_are_replaced(spark, tokenizer):
     # Corrupted on purpose for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert broken.select(tokenizer.round_trip("text")["decoded"]).first()[0] == "a�b".encode()
+    assert broken.select(tokenizer.round_trip("text")["decoded"]).first()[0] == "a\ufffdb".encode()
 
 
 def test_unknown_ids_decode_to_null(spark):

@@ -54,7 +54,9 @@ def test_without_examples_or_with_one_label(spark, model):
     assert docs.agg(F.max(negative.score("text"))).first()[0] < 0.5
 
 
-@pytest.mark.parametrize("job, column, accuracy", [(jobs.toxicity_scores, "toxic", 0.97), (jobs.quality_scores, "quality", 0.99)])
+@pytest.mark.parametrize(
+    "job, column, accuracy", [(jobs.toxicity_scores, "toxic", 0.98), (jobs.quality_scores, "quality", 0.99)]
+)
 def test_held_out_accuracy(spark, data_root, job, column, accuracy):
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
     unseen = job(spark, str(data_root / "sf0.1")).where("held_out").join(labels, "doc_id")

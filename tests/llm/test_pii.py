@@ -61,7 +61,7 @@ def test_format_and_context_decide_the_doubtful_spans(spark, model):
         "Pay to DE89 3704 0044 0532 0130 00 soon": "Pay to [IBAN] soon",
         "Amex 3782 822463 10005 expired": "Amex [CARD] expired",
         "It came from 2001:db8:85a3::7334 again": "It came from [IP] again",
-        "😀 ﻿a@b.co﻿ and 10.0.0.1é": "😀 ﻿[EMAIL]﻿ and [IP]é",
+        "😀 \ufeffa@b.co\ufeff and 10.0.0.1é": "😀 \ufeff[EMAIL]\ufeff and [IP]é",
         "both +1 555.10.4.77@example.org at once": "both [PHONE] at once",
     }
     harmless = [
@@ -85,7 +85,8 @@ def test_accuracy_on_examples_that_the_model_has_not_seen(spark, model):
 
 def test_odd_rows_keep_their_columns(spark, model):
     long = ["a" * 300_000 + " @", "1 " * 150_000, "7" * 300_000, "a@" + "b." * 150_000 + "c", "é x@y.z " * 30_000]
-    docs = with_clashes(documents(spark, [(None, "x@y.z"), (1, None), (2, ""), *[(3, "1.2.3.4")] * 2, *enumerate(long, 4)]))
+    rows = [(None, "x@y.z"), (1, None), (2, ""), *[(3, "1.2.3.4")] * 2, *enumerate(long, 4)]
+    docs = with_clashes(documents(spark, rows))
     clean = model.redact(docs)
     assert clean.columns == docs.columns and "Python" not in plan(clean)
     assert [text for _, text in tuples(clean, "doc_id", "text")] == [

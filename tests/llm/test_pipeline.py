@@ -8,14 +8,14 @@ from weighbridge.sources.workspace import stage
 
 
 def test_each_stage_takes_effect_on_planted_and_odd_rows(spark, sample, expected_ids):
-    good = read_table(spark, sample, "documents").join(read_table(spark, sample, "labels").where("quality = 1"), "doc_id")
-    item = read_table(spark, sample, "benchmark").first().text
+    labels = read_table(spark, sample, "labels")
+    good = read_table(spark, sample, "documents").join(labels.where("quality = 1"), "doc_id")
     items = [text for (text,) in tuples(read_table(spark, sample, "benchmark"), "text")]
     plain = good.where("n_chars BETWEEN 2000 AND 4000 AND NOT text RLIKE '[0-9@]'").dropDuplicates(["lang", "source"])
     a, b, c, d, *rest = [text for (text,) in tuples(plain, "text") if not any(one in text for one in items)][::3]
     # The address is made up for the test.
-    rows = [(None, d), (1, a), (1, a), (2, a + " more"), (3, f"{b} {item}"), (4, f"{c} jo@example.org")]
-    rows += [(5, a.replace(" ", "### ")), (6, "\n".join(rest))]
+    rows = [(None, d), (1, a), (1, a), (2, a + " more"), (3, f"{b} {max(items, key=len)}")]
+    rows += [(4, f"{c} jo@example.org"), (5, a.replace(" ", "### ")), (6, "\n".join(rest))]
     docs = with_clashes(documents(spark, rows)).withColumn("n_chars", F.lit(None).cast("bigint"))
 
     survivors, columns = [], docs.columns

@@ -51,7 +51,8 @@ def test_an_empty_table(spark):
 
 
 def test_documents_by_hand(spark, tmp_path):
-    docs = documents(spark, [None, "", "123456789", "é" * 500_000]).withColumns({"lang": F.lit("en"), "source": F.lit("a")})
+    docs = documents(spark, [None, "", "123456789", "é" * 500_000])
+    docs = docs.withColumns({"lang": F.lit("en"), "source": F.lit("a")})
     found = jobs.document_shards(spark, corpus_folder(tmp_path, documents=docs), shards=1)
     assert tuples(found, "doc_id", "size", "law", "shard", "grown_shard") == [
         (doc_id, size, "rows", 0, None) for doc_id, size in enumerate([8, 8, 17, 1_000_008])

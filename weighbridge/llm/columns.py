@@ -32,7 +32,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.pow(2, level).cast("int")
         return F.transform(so_far, lambda own, at: F.when(at >= reach, combine(so_far[at - reach], own)).otherwise(own))
 
-    return let(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen))
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen)
+
+    return let(values, scan)
 
 
 def text_or_empty(text: Column | str) -> Column:

@@ -34,7 +34,7 @@ TEMPLATES = (
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
     ("gfdl", "modify this document under the terms of the GNU Free Documentation License"),
     ("gpl", "This work is licensed under the GNU General Public License"),
-    ("gpl", "free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
     ("lgpl", "under the terms of the GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),

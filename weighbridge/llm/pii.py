@@ -70,9 +70,10 @@ class PiiModel:
             return candidate.withField("features", F.when(~candidate["certain"], features(candidate)))
 
         def judged(span: Column) -> Column:
-            chance = F.when(span["certain"], 1.0).otherwise(sigmoid_column(self.slope * span["margin"] + self.intercept))
-            fields = (span[name].alias(name) for name in ("start", "end", "kind", "certain"))
-            return F.when(span["certain"] | (chance >= thresholds[span["kind"]]), F.struct(*fields, chance.alias("chance")))
+            calibrated = sigmoid_column(self.slope * span["margin"] + self.intercept)
+            chance = F.when(span["certain"], 1.0).otherwise(calibrated)
+            is_selected = span["certain"] | (calibrated >= thresholds[span["kind"]])
+            return F.when(is_selected, span.dropFields("margin").withField("chance", chance))
 
         scored = f"""transform(`{output}`, it -> named_struct(
             'start', it.start, 'end', it.end, 'kind', it.kind, 'certain', it.certain, 'margin', {margin}))"""
@@ -102,8 +103,8 @@ def redacted(text: Column, spans: Column) -> Column:
             return F.decode(F.concat(F.lit(_UTF32_MARK), wide), "UTF-32")
 
         def up_to_mark(span: Column, at: Column) -> Column:
-            mark = F.format_string("[%s]", F.upper(span["kind"]))
-            return F.when(span["start"] >= state["reached"][at], F.concat(piece(state["reached"][at], span["start"]), mark))
+            reached, mark = state["reached"][at], F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(span["start"] >= reached, F.concat(piece(reached, span["start"]), mark))
 
         rest = piece(F.element_at(state["reached"], -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
@@ -123,7 +124,10 @@ def _outermost(spans: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in order.items()))
 
     def needed(ordered: Column) -> Column:
-        return let(_reached(ordered), lambda end: F.filter(ordered, lambda it, at: it["certain"] | (it["end"] > end[at])))
+        def beyond(reached: Column) -> Column:
+            return F.filter(ordered, lambda span, at: span["certain"] | (span["end"] > reached[at]))
+
+        return let(_reached(ordered), beyond)
 
     return let(F.sort_array(F.transform(spans, keyed))["span"], needed)
 

@@ -25,6 +25,7 @@ CUES = {
 KINDS = tuple(CUES)
 _OTHER_CUES = "order|invoice|isbn|version|build|sku|serial|part|ref|tracking|total|price|page|score|time|mac|doi|code"
 _UNITS = "%|km|kg|mb|gb|tons|bytes|people|views|usd|eur|dollars|am|pm"
+_COUNTED = ("[0-9]+", "[A-Za-z]", " ", "-", r"\.", "/", ":", r"\(")
 _CONTEXT = 28
 
 
@@ -32,21 +33,22 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
-def _characters(value: Column, pattern: str) -> Column:
+def _matches(value: Column, pattern: str) -> Column:
     return F.regexp_extract_all(value, F.lit(pattern), 0)
 
 
 def luhn_remainder(value: Column) -> Column:
     """The Luhn checksum of a text's digits, which is 0 for a valid card number."""
-    weighted = F.transform(F.reverse(_characters(value, "[0-9]")), lambda digit, at: (F.ascii(digit) - 48) * (at % 2 + 1))
+    last_first = F.reverse(_matches(value, "[0-9]"))
+    weighted = F.transform(last_first, lambda digit, at: digit.cast("int") * (at % 2 + 1))
     return F.aggregate(weighted, F.lit(0), lambda total, term: (total + term + (term > 9).cast("int")) % 10)
 
 
 def iban_remainder(value: Column) -> Column:
     """The ISO 7064 checksum of a text's capitals and digits, which is 1 for a valid international account number."""
-    rotated = _characters(F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4))), "[0-9A-Z]")
+    rotated = _matches(F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4))), "[0-9A-Z]")
     numbers = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
-    return F.aggregate(numbers, F.lit(0), lambda rest, number: (rest * F.when(number > 9, 100).otherwise(10) + number) % 97)
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
 
 
 def _is_ip(value: Column) -> Column:
@@ -100,7 +102,7 @@ def candidates(text: Column) -> Column:
                 F.when(F.size(values) > 0, F.split(text, generator.pattern)).alias("gaps"),
             )
 
-        return F.when(worthwhile[needs.index(generator.needs)], let(_characters(text, generator.pattern), located))
+        return F.when(worthwhile[needs.index(generator.needs)], let(_matches(text, generator.pattern), located))
 
     searches = let(F.array(*map(text.rlike, needs)), lambda met: F.array(*(search(one, met) for one in GENERATORS)))
     return F.flatten(F.transform(F.filter(searches, lambda found: found["gaps"].isNotNull()), _spans))
@@ -132,7 +134,7 @@ def features(candidate: Column) -> Column:
         *(kind == name for name in KINDS),
         F.length(value),
         F.length(_digits(value)),
-        *(F.regexp_count(value, F.lit(pattern)) for pattern in ("[0-9]+", "[A-Za-z]", " ", "-", r"\.", "/", ":", r"\(")),
+        *(F.regexp_count(value, F.lit(pattern)) for pattern in _COUNTED),
         *(F.length(F.regexp_extract(side, "[0-9]+", 0)) for side in (value, F.reverse(value))),
         value.rlike(r"^\(?0"),
         value.contains("::"),

@@ -17,7 +17,7 @@ _WILDCARDS = {"#": digits, "%": digits[2:], "*": ascii_lowercase, "~": digits +
 # Kind (none for look-alikes), formats, and what may stand before them. "" stands for unrelated words.
 _FAMILIES = (
     ("email", "***** [at] ****** [dot] ***|****.*****(at)*******.***|***## (AT) ***** (DOT) **", "|mail:|write to"),
-    ("ip", "2001:db8:~~~~:~~~::~~~~|fe80::~~~~:~~~~:~~~:~~~~|2001:db8::~|2001:0db8:~~~~:~~~~:~:~~:~~~~:~~~~", "|host|IP"),
+    ("ip", "2001:db8:~~~~:~~~::~~~~|fe80::~~~~:~~~~:~~~:~~~~|2001:db8::~|2001:db8:~~~~:~~:~:~~:~~~~:~~~~", "|host|IP"),
     ("card", "37## ###### ####!|34############!|36##-######-###!", "|card|Amex:|paid with"),
     ("card", "4###########!|4### #### #### ####|5###-####-####-####", "card number|Visa:|Karte"),
     ("phone", "(%##) %##-####|%##-%##-####|%##.%##.####|1-%##-%##-####|0% ## ## ## ##|(0%#) #### ####", "|call|Tel."),
@@ -29,7 +29,7 @@ _FAMILIES = (
     (None, "##|###|####|######|%######|%########|%#########|1############|################|%#:##:##", ""),
     (None, "20##-0%-1#|1#.0%.19##|0%/2#/20##|19##-20##|20##-1#-0% 1#:##|(19##) ##-###|##.######|### - ###", "|on"),
     (None, "% ### ###|%## ### ###|%.###.###|%# ###.##|# # ## # ## #|## ## ## ##|20## 20## 20##", "|total|about"),
-    (None, "###-#######-#######|%#########|%##-###-####|%##-##-####|##############!|####-####", "order|invoice no.|SKU"),
+    (None, "###-#######-#######|%#########|%##-###-####|%##-##-####|##############!|####-####", "order|invoice|SKU"),
     (None, "978-#-###-#####-#|978#########!|#-###-#####-#|#### #### #### #### #### ##", "|ISBN|tracking"),
     (None, "##.#.%###.###|#.#.%###.#|#.##.###", "|version|build"),
     (None, "~~:~~:~~:~~:~~:~~|#:##:##|#:#:#|~~~::~~~", "|MAC|time"),
@@ -60,10 +60,10 @@ def _pick(options: Column, purpose: str) -> Column:
 
 
 def _filled(pattern: Column) -> Column:
-    wildcards = constant({symbol: list(options) for symbol, options in _WILDCARDS.items()}, "map<string, array<string>>")
+    wildcards = constant(_WILDCARDS, "map<string, string>")
 
     def fill(symbol: Column, at: Column) -> Column:
-        options = F.coalesce(F.try_element_at(wildcards, symbol), F.array(symbol))
+        options = F.split(F.coalesce(F.try_element_at(wildcards, symbol), symbol), "")
         return options[F.pmod(F.xxhash64("id", at), F.size(options))]
 
     return F.array_join(F.transform(F.split(pattern, ""), fill), "")
