@@ -48,7 +48,8 @@ def test_each_disagreement_of_registry_and_reports_is_named(spark, data):
 
 def test_new_fields_of_the_feed_are_noticed_and_labelled(spark, data):
     first = page(1, {"total_bfs_received__c": 2})
-    later = page(2, {"total_bfs_received__c": None, "new_county__c": 5, "total_cork_materials_recycled__c": 3}, fetched="2026-08-01")
+    grown = {"total_bfs_received__c": None, "new_county__c": 5, "total_cork_materials_recycled__c": 3}
+    later = page(2, grown, fetched="2026-08-01")
     folder, july, august = data(report_pages=[first, first, later]), instant("2026-07-01"), instant("2026-08-01")
     assert rows(feed.report_field_census(spark, folder)) == [
         ("New_County__c", 1, 1, august, august, False, "New County"),
@@ -100,7 +101,10 @@ def test_shares_that_miss_a_hundred_lose_or_add_tons(spark, data):
         report("D", ash=1),
     ]
     balance = quality.allocation_balance(spark, data(annual_reports=export)).where("measure > 'msw_e'")
-    assert rows(balance) == [(2025, "msw_landfilled", 310, approx(289), 26, 5, 2), (2025, "msw_recycled", 0, 0, 0, 0, 0)]
+    assert rows(balance) == [
+        (2025, "msw_landfilled", 310, approx(289), 26, 5, 2),
+        (2025, "msw_recycled", 0, 0, 0, 0, 0),
+    ]
 
 
 def test_a_profile_compares_with_exactly_the_year_before(spark, data):

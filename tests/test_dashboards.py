@@ -16,12 +16,13 @@ def test_a_summary_is_drawn_once_per_outline_of_exactly_its_name(spark, data):
         outline(2, ASH),
         outline(3, ELM.upper(), box(0, 0, 1, 1)),
     ]
-    layer = publication.county_map_layer(spark, data(annual_reports=[report(recycled=6, ash=50)], county_display_shapes=shapes))
+    folder = data(annual_reports=[report(recycled=6, ash=50)], county_display_shapes=shapes)
+    undrawn = {ELM: 0, OUTSIDE: 0, "Statewide": 3, "Yew County": 0}
     shown = ["name", "objectid", "county_wide_msw_recycled", "vertex_count", "min_lon", "min_lat", "max_lon", "max_lat"]
-    assert rows(layer, *shown) == [
+    assert rows(publication.county_map_layer(spark, folder), *shown) == [
         (ASH, 1, 3, 10, -112, 40, -109, 43),
         (ASH, 2, 3, *[None] * 5),
-        *((name, None, tons, *[None] * 5) for name, tons in ((ELM, 0), (OUTSIDE, 0), ("Statewide", 3), ("Yew County", 0))),
+        *((name, None, tons, *[None] * 5) for name, tons in undrawn.items()),
     ]
 
 
@@ -63,8 +64,11 @@ def test_county_materials_count_only_qualifying_reports(spark, data):
 
 def test_waste_flows_to_the_first_listed_site_or_to_an_unknown_place(spark, data):
     folder = data(
-        annual_reports=[report("SW01", recycled=20, landfilled=40, ash=50, elm=50), report("SW02", recycled=10, ash=100)]
-        + [report("SW03", out_of_state=100)],
+        annual_reports=[
+            report("SW01", recycled=20, landfilled=40, ash=50, elm=50),
+            report("SW02", recycled=10, ash=100),
+            report("SW03", out_of_state=100),
+        ],
         facility_sheet=[site(3, "1"), site(2, "1", at=(-110.5, 40.5))],
         used_oil_sheet=[site(2, "2")],
     )
@@ -108,8 +112,12 @@ def test_trends_pool_tons_and_do_not_bridge_a_missing_year(spark, data):
 
 
 def test_the_cube_tells_a_null_classification_from_a_subtotal(spark, data):
-    export = [report("A", recycled=10, ash=50, elm=50, classification=None), report("A", "2024", landfilled=30, ash=100)]
-    cube = dashboards.diversion_cube(spark, data(annual_reports=[*export, report("B", out_of_state=100)]))
+    export = [
+        report("A", recycled=10, ash=50, elm=50, classification=None),
+        report("A", "2024", landfilled=30, ash=100),
+        report("B", out_of_state=100),
+    ]
+    cube = dashboards.diversion_cube(spark, data(annual_reports=export))
     assert rows(cube.where("rolled_up >= 5")) == [
         (5, None, None, None, 1, 10, 0, 100),
         (5, None, "Recycling", None, 2, 0, 30, 0),
@@ -121,9 +129,10 @@ def test_the_cube_tells_a_null_classification_from_a_subtotal(spark, data):
 
 
 def test_grid_cells_round_down_and_leave_out_sites_without_a_county(spark, data):
+    listed_twice = [site(row, "1", facility_type="Recycling Facility - MRF") for row in (2, 3)]
     folder = data(
         annual_reports=[report("SW01", recycled=7)],
-        facility_sheet=[*(site(row, "1", facility_type="Recycling Facility - MRF") for row in (2, 3)), site(4, at=(9, 9))],
+        facility_sheet=[*listed_twice, site(4, at=(9, 9))],
         used_oil_sheet=[site(2, at=(-111.875, 40.125))],
     )
     assert rows(sites.site_map_grid(spark, folder).where("cells_per_degree < 64")) == [
@@ -136,4 +145,7 @@ def test_grid_cells_round_down_and_leave_out_sites_without_a_county(spark, data)
 def test_used_oil_has_the_median_of_an_even_count(spark, data):
     centres = [site(row, **{GALLONS: cell}) for row, cell in enumerate(["0", " 1,000", "10", "30", "lots"])]
     folder = data(used_oil_sheet=[*centres, site(9, at=(9, 9), **{DROP_OFF: "Yes"})])
-    assert rows(used_oil.used_oil_by_county(spark, folder)) == [("Ash", 5, 4, 0, 1040, 20, 1), ("Unknown", 1, 0, 1, 0, None, 0)]
+    assert rows(used_oil.used_oil_by_county(spark, folder)) == [
+        ("Ash", 5, 4, 0, 1040, 20, 1),
+        ("Unknown", 1, 0, 1, 0, None, 0),
+    ]

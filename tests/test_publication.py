@@ -75,16 +75,16 @@ def test_a_stopped_run_resumes_from_its_snapshot_without_repeating_loads(spark,
 
 
 def test_a_resumed_run_needs_none_of_its_inputs(spark, data, output):
-    tables = {"annual_reports": [report(recycled=8, ash=100)], "facility_sheet": SITES, "used_oil_sheet": [site(2, "U1")]}
-    folder, store, uninterrupted = data(**tables), Store(spark, output), Store(spark)
+    folder = data(annual_reports=[report(recycled=8, ash=100)], facility_sheet=SITES, used_oil_sheet=[site(2, "U1")])
+    store, uninterrupted = Store(spark, output), Store(spark)
     publication.publish_all(spark, folder, uninterrupted.folder)
     Publication.begin(Inputs(spark, folder), store, 2025, RUN_DATE)
     for file in Path(folder).iterdir():
         file.write_text("made unreadable for the test")
     publication.resume(spark, output)
     for name in PUBLISHED_FIELDS:
-        resumed, expected = (rows(one.table(name).read().selectExpr("to_json(struct(*))")) for one in (store, uninterrupted))
-        assert resumed == expected
+        resumed, expected = (one.table(name).read().selectExpr("to_json(struct(*))") for one in (store, uninterrupted))
+        assert rows(resumed) == rows(expected)
 
 
 def test_the_loads_before_a_failing_one_go_live(spark, data, output):

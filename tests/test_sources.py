@@ -62,7 +62,8 @@ def test_an_export_is_read_from_json_with_or_without_a_declared_schema(spark, tm
 
 def test_a_json_export_without_required_keys_publishes_nothing(spark, tmp_path, output):
     absent = ["lastmodifieddate", *fields.TONNAGE_COLUMNS]
-    record = {name: value for name, value in (dict.fromkeys(export_schema([]).names) | report()).items() if name not in absent}
+    whole = dict.fromkeys(export_schema([]).names) | report()
+    record = {name: value for name, value in whole.items() if name not in absent}
     path = tmp_path / "annual_reports.json"
     path.write_text(json.dumps(feed_record(record | {"facility__r": {"other": 1}})))
     with pytest.raises(MissingColumnsError) as error:

@@ -115,7 +115,8 @@ def test_a_batch_of_one_row_reads_and_rewrites_only_its_part(deliver, monkeypatc
     current = deliver(CountySummaries, everything).store.partitioned_table("current_reports")
     before, read, files = current.folders(), PartitionedTable.read, set()
     monkeypatch.setattr(PartitionedTable, "read", recorded)
-    job = deliver(partial(CountySummaries, buckets=99), export(report("7", "2024", "2026-03-01", landfilled=3, ash=100)))
+    correction = export(report("7", "2024", "2026-03-01", landfilled=3, ash=100))
+    job = deliver(partial(CountySummaries, buckets=99), correction)
     [changed] = [part for part, folder in current.folders().items() if folder != before[part]]
     assert len(before) == 8 and files and all(f"_part={changed}/" in file for file in files)
     assert rows(job.result().where("name = 'Statewide'"), "county_wide_msw_landfilled") == [(30,), (32,)]

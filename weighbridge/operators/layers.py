@@ -11,11 +11,16 @@ from weighbridge.functions.projection import reproject_polygon
 from weighbridge.operators import counties, facilities, materials, registry, spatial
 
 
-def facility_layer(placed_sites: DataFrame, current: DataFrame, year: int, run_date: date) -> DataFrame:
-    """A point per site that has been given its county, with the year's tonnage and the newest contact details."""
-    matched = registry.with_reports(placed_sites, facilities.summary_per_short_id(current, year))
+def facility_layer(
+    located_sites: DataFrame, county_index: spatial.CountyIndex, current: DataFrame, year: int, run_date: date
+) -> DataFrame:
+    """A point per site, with its county, the year's tonnage and the newest contact details.
+
+    Counties are looked up last, because the join with the reports reads the sites twice.
+    """
+    matched = registry.with_reports(located_sites, facilities.summary_per_short_id(current, year))
     updated = registry.overlay_contacts(registry.with_reported_tons(matched)).drop("reported")
-    return spatial.with_point(registry.with_map_fields(updated, run_date))
+    return spatial.with_point(registry.with_map_fields(county_index.assign(updated), run_date))
 
 
 def county_layer(county_summaries: DataFrame, display_shapes: DataFrame) -> DataFrame:

@@ -43,13 +43,18 @@ def _latest_before(instant: Column) -> Column:
 def _by_origin(rows: DataFrame, parts: Mapping[str, Column], years: DataFrame, origins: Sequence[str]) -> DataFrame:
     """For each of the years and every origin, ``<fate>_<part>``: the tons of the reports that a part's column holds."""
     tagged = (F.struct(F.lit(part).alias("part"), report.alias("report")) for part, report in parts.items())
-    shares = rows.select("data_year", F.inline(F.array(*tagged))).selectExpr("*", "posexplode(report.shares) AS (pos, share)")
     sums = {
         f"{fate}_{part}": F.sum(F.when(F.col("part") == part, F.col("share") / 100 * F.col(f"report.{fate}")))
         for fate in FATES
         for part in parts
     }
-    used = shares.where("share != 0").groupBy("data_year", "pos").agg(*(tons.alias(name) for name, tons in sums.items()))
+    used = (
+        rows.select("data_year", F.inline(F.array(*tagged)))
+        .selectExpr("*", "posexplode(report.shares) AS (pos, share)")
+        .where("share != 0")
+        .groupBy("data_year", "pos")
+        .agg(*(tons.alias(name) for name, tons in sums.items()))
+    )
     grid = years.select("data_year").distinct().select("*", F.posexplode(F.lit(list(origins))).alias("pos", "origin"))
     filled = (zero_if_null(name).alias(name) for name in sums)
     return grid.join(used, ["data_year", "pos"], "left").select("data_year", "origin", *filled)
@@ -118,11 +123,11 @@ def outstanding_tonnage(submitted: DataFrame, first_year: int, last_year: int, o
     seasons = awaited.groupBy("data_year", "habit").agg(F.count_if("came").alias("came"), F.count("*").alias("cases"))
     # At most eight habits for each four-digit year.
     chances = F.broadcast(seasons.select("data_year", "habit", ((came + 1) / (cases + 2)).alias("chance")))
-    expected = awaited.join(chances, ["data_year", "habit"]).select(
-        "data_year", F.struct(*((F.col("chance") * F.col(fate)).alias(fate) for fate in FATES), "shares").alias("estimate")
-    )
+    estimate = F.struct(*((F.col("chance") * F.col(fate)).alias(fate) for fate in FATES), "shares")
+    expected = awaited.join(chances, ["data_year", "habit"]).select("data_year", estimate.alias("estimate"))
     late = filings.where("is_late").select("data_year", F.col("report").dropFields("version").alias("actual"))
-    both, parts = late.unionByName(expected, allowMissingColumns=True), {name: F.col(name) for name in ("actual", "estimate")}
+    both = late.unionByName(expected, allowMissingColumns=True)
+    parts = {name: F.col(name) for name in ("actual", "estimate")}
     return _by_origin(both, parts, filings.where(F.col("data_year") >= first_year), origins).select(
         "data_year",
         "origin",
@@ -132,7 +137,7 @@ def outstanding_tonnage(submitted: DataFrame, first_year: int, last_year: int, o
 
 
 def _awaited(filings: DataFrame, submitted: DataFrame) -> DataFrame:
-    """Per season, the recent filers that had not filed at the check: usual tons, ``habit``, and if a report ``came``."""
+    """Per season, the recent filers still awaited at the check: usual tons, ``habit``, and if a report ``came``."""
     recent = (
         filings.selectExpr("facility_id", "data_year", "is_late", "posexplode(known) AS (gap, report)")
         .where("report IS NOT NULL")

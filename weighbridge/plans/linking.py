@@ -26,4 +26,5 @@ def match_unlisted_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_drop_off_site(spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR) -> DataFrame:
     """Point from each mapped site that takes no public drop-off to the nearest of its type that does."""
     inputs = Inputs(spark, data_dir)
-    return linking.nearest_public_sites(layers.facility_layer(inputs.placed(), inputs.current, year, RUN_DATE))
+    layer = layers.facility_layer(inputs.located(), inputs.county_index, inputs.current, year, RUN_DATE)
+    return linking.nearest_public_sites(layer)

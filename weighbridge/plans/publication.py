@@ -60,7 +60,7 @@ def build_layer(name: str, inputs: Inputs, current: DataFrame, year: int, run_da
     """The rows of one published table, with all the columns that its job produces."""
     match name:
         case "facilities":
-            return layers.facility_layer(inputs.placed(), current, year, run_date)
+            return layers.facility_layer(inputs.located(), inputs.county_index, current, year, run_date)
         case "counties":
             return layers.county_layer(counties.summaries(current), inputs.table("county_display_shapes"))
         case "materials_recycled":

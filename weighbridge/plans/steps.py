@@ -212,5 +212,5 @@ def project_to_target_schema(
 ) -> DataFrame:
     """Show the facility map as it would be stored: only the fields that the published table has, in its order."""
     inputs = Inputs(spark, data_dir)
-    layer = layers.facility_layer(inputs.placed(), inputs.current, year, run_date)
+    layer = layers.facility_layer(inputs.located(), inputs.county_index, inputs.current, year, run_date)
     return layers.with_flat_point(layers.fit_to_fields(layer, inputs.layer_fields, "facilities"))

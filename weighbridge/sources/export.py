@@ -63,7 +63,7 @@ def _fields_named(records: DataFrame) -> set[str]:
     known = export_schema([])
     nested = {field.name: field.dataType.names for field in known if isinstance(field.dataType, StructType)}
     paths = [*known.names, *(f"{name}.{member}" for name, members in nested.items() for member in members)]
-    inner = (f"coalesce(transform(json_object_keys(it['{name}']), key -> '{name}.' || key), array())" for name in nested)
+    inner = (f"nvl(transform(json_object_keys(it['{name}']), key -> '{name}.' || key), array())" for name in nested)
     parsed = F.from_json(F.lower("record"), "map<string, string>", {"mode": "FAILFAST"})
     keys = records.select(parsed.alias("it")).selectExpr(f"explode(concat(map_keys(it), {', '.join(inner)})) AS key")
     wanted = F.col("key").isin(paths) | F.col("key").contains(fields.COUNTY_MARK) & ~F.col("key").contains(".")
