@@ -1,7 +1,8 @@
-"""Positions and running totals along one order of a whole table, with no task holding more than a slice of it."""
+"""Running totals along one order of a whole table, and samples of it, with no task holding more than a slice."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,26 +10,48 @@ from weighbridge.sources.workspace import stage
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
-    """Add, for each named amount, its sum over all earlier rows, ``<name>_before``, and over all, ``<name>_total``.
+    """Add, for each named integer, its sum over all earlier rows, ``<name>_before``, and over all, ``<name>_total``.
 
-    The table is range-partitioned into slices of even size, which are stored so that they cannot change between
-    readings. Sums run inside a slice and start from the totals of the slices before it: one row per shuffle partition,
-    which is broadcast. Rows that tie are put in some order; end ``order`` with a column that tells a hot tie apart.
+    One range shuffle cuts the table into slices of even size, which are summed and stored. Each slice's sums then
+    start from the totals of those before it: one row per shuffle partition, which is broadcast. Rows that tie are put
+    in some order; end ``order`` with a column that tells a hot tie apart.
     """
-    sliced = stage(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = {f"{name}_before": _sum_before_in_partition(amount) for name, amount in amounts.items()}
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = stage(ordered.withColumns(within).withColumn("_slice", F.spark_partition_id()))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_slice")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
             "_slice",
-            *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"{name}_before") for name in amounts),
+            F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts)).alias("_offsets"),
             *(F.sum(name).over(Window.partitionBy()).alias(f"{name}_total") for name in amounts),
         )
     )
-    within = {
-        f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(amount).over(earlier_rows))
-        for name, amount in amounts.items()
-    }
-    return sliced.join(F.broadcast(offsets), "_slice").withColumns(within).drop("_slice")
+    overall = {f"{name}_before": F.col(f"{name}_before") + F.col("_offsets")[name] for name in amounts}
+    return sliced.join(F.broadcast(offsets), "_slice").withColumns(overall).drop("_slice", "_offsets")
+
+
+def _sum_before_in_partition(amount: Column) -> Column:
+    """What a window would give, without the second shuffle that it would take to find the partitions again."""
+
+    @F.arrow_udf("bigint")
+    def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        so_far = 0
+        for batch in batches:
+            values = batch.fill_null(0).to_numpy()
+            yield pa.array(so_far + values.cumsum() - values)
+            so_far += values.sum()
+
+    return sums.asNondeterministic()(amount.cast("bigint"))
+
+
+def thinned(rows: DataFrame, by: str, at_least: int) -> DataFrame:
+    """All rows, or if they are many, about twice ``at_least`` of them, chosen by the hash of a column."""
+    return rows.where(F.pmod(F.xxhash64(F.lit("thin"), by), F.lit(max(rows.count(), 1))) < 2 * at_least + 100)
+
+
+def bounded_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """``size`` rows, or all, chosen by the hash of a unique column. Thinning keeps each task from offering so many."""
+    return thinned(rows, by, size).orderBy(F.xxhash64(by)).limit(size)

@@ -53,9 +53,8 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one Parquet folder per shard to a new path, rows in slot order. Many tasks share a large shard."""
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    """Write one Parquet folder per shard to a new path, without another shuffle. Each file's rows are in slot order."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
