@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.llm.ordering import bounded_sample
 from weighbridge.operators.skew import broadcast_if_small, first_per_group
+from weighbridge.sources.workspace import stage
 
 _LEAF_PENALTY = 1.0
 _MIN_GAIN = 0.5
@@ -20,7 +22,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, value: Column, max_examp
     """
     usable = labels.where(F.col("label").cast("double").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     known = usable.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
-    chosen = broadcast_if_small(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), max_examples)
+    chosen = broadcast_if_small(bounded_sample(stage(known), "doc_id", max_examples), max_examples)
     examples = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", value.alias("value"))
     return first_per_group(examples, ["doc_id"], [F.xxhash64("value")])
 

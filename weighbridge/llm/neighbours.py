@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.llm.hilbert import hilbert_index
-from weighbridge.llm.ordering import running_totals
+from weighbridge.llm.ordering import bounded_sample, running_totals
 from weighbridge.operators.skew import broadcast_if_small, first_per_group, lookup, top_per_group
 from weighbridge.sources.workspace import stage, stage_counted
 
@@ -90,8 +90,7 @@ def nearest_neighbours(
         return _ranked(rows.selectExpr("id AS query_id", "id AS vec_id", "0D AS score").limit(0), k)
     rows = rows.where(F.size("embedding") == shape.dimensions)
     sample, probes = (
-        rows.where(F.col("is_query") == side).orderBy(F.xxhash64("id")).limit(sample_size).toArrow()
-        for side in (False, True)
+        bounded_sample(rows.where(F.col("is_query") == side), "id", sample_size).toArrow() for side in (False, True)
     )
     places = stage(_places(rows, Curves.fit(_matrix(sample), shape.square**0.5, curves), shape.rows))
     window = max(k + 1, _window_for(_exact(rows.where("NOT is_query"), probes, k), places, target_recall))
@@ -111,7 +110,9 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, max_qu
 
     All vectors must have one length.
     """
-    probes = _usable(queries, is_query=True).orderBy(F.hash("id")).limit(max_queries).toArrow()
+    # Drawn independently of the queries that the window was measured on.
+    drawn = _usable(queries, is_query=True).withColumn("draw", F.bitwise_not("id"))
+    probes = bounded_sample(drawn, "draw", max_queries).toArrow()
     return _exact(_usable(vectors, is_query=False), probes, k)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.arrays import evaluated_once
 from weighbridge.llm.columns import constant, let, running, text_or_empty
 from weighbridge.llm.learning import Split, boost, sigmoid, sigmoid_column
+from weighbridge.llm.ordering import thinned
 from weighbridge.llm.pii_candidates import KINDS, candidates, features
 
 _NEVER = 2.0
@@ -37,7 +38,8 @@ class PiiModel:
         the trees. The others calibrate them, and set each threshold as low as ``min_precision`` allows, but not under
         one half. A kind without examples is only ever redacted where it is certain.
         """
-        found = annotated.select("text", "spans", F.explode(candidates(F.col("text"))).alias("it"))
+        texts = thinned(annotated, "text", max_candidates)
+        found = texts.select("text", "spans", F.explode(candidates(F.col("text"))).alias("it"))
         labelled = found.select(
             F.xxhash64("text").alias("draw"),
             "it.kind",
@@ -61,7 +63,8 @@ class PiiModel:
 
         Offsets are code points, ends exclusive, and spans are sorted by start, then longest first. Certain spans are
         all kept; another is left out if it lies within one before it. Null and empty texts have no spans. Each row
-        is treated by itself, whatever its id, and all columns are kept but one that is named like ``output``.
+        is treated by itself, also if it is repeated or its id is null, so an empty table stays empty. All columns are
+        kept but one that is named like ``output``.
         """
         thresholds = constant(self.thresholds, "map<string, double>")
         margin = f"aggregate(array(0D, {', '.join(map(_as_sql, self.trees or [0.0]))}), 0D, (sum, leaf) -> sum + leaf)"

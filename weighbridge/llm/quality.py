@@ -159,7 +159,10 @@ class QualityModel:
         return cls(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a whole text, however long, is good. A null text scores like the empty one."""
+        """The chance that a whole text, however long, is good. A null text scores like the empty one.
+
+        No other column is read, so rows with equal texts tie whatever their ids, and an empty table stays empty.
+        """
 
         def margin(statistics: Column) -> Column:
             terms = (F.when(_fires(rule, statistics), weight).otherwise(0.0) for rule, weight in self.rules.items())

@@ -123,7 +123,10 @@ class ToxicityModel:
         return cls(mean["feature"].to_numpy().astype(np.int32), mean["weight"].to_numpy().astype(np.float32))
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a whole text, however long, is toxic. Null and empty texts are scored by the bias alone."""
+        """The chance that a whole text, however long, is toxic. Null and empty texts are scored by the bias alone.
+
+        No other column is read, so rows with equal texts tie whatever their ids, and an empty table stays empty.
+        """
 
         def start() -> Callable[[str], float]:
             alphabet, weights = letters_and_digits(), np.zeros(_BIAS + 1, np.float32)
