@@ -3,6 +3,7 @@
 1. The corpus is read once. A Bloom filter of the benchmark's seeds, its runs of ``min_match`` words, cuts each text
    down to the words that could lie in a tile. Most texts have none and go no further.
 2. Seeds of texts and items are joined. Their number bounds a pair's coverage, which rules out nearly all pairs.
+   Wording that many items have in common stays out of this join wherever it is too short to make a leak by itself.
 3. Greedy string tiling (Wise, "String similarity via greedy string tiling and running Karp-Rabin matching", 1993)
    gives the exact coverage of the others.
 
@@ -59,12 +60,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     items = stage(_items(benchmark, min_match))
-    item_seeds = items.select("item", F.size("words").alias("item_words"), F.explode("seeds").alias("seed"))
-    index = stage_counted(item_seeds.groupBy("seed", "item", "item_words").agg(F.count("*").alias("places")))
-    excerpts = stage(_excerpts(docs, _seed_filter(index), min_match))
+    places = items.select("item", F.size("words").alias("item_words"), F.posexplode("seeds").alias("at", "seed"))
+    uses = stage_counted(places.groupBy("seed").agg(F.count("*").alias("uses")))
+    index = stage_counted(_telling_seeds(sized_lookup(places, uses, ["seed"], "item"), min_match, min_coverage))
+    excerpts = stage(_excerpts(docs, _seed_filter(uses), min_match))
 
     shared = sized_lookup(excerpts.select("doc", F.explode("seeds").alias("seed")), index, ["seed"], "doc", "inner")
-    most_covered = shared.groupBy("doc", "item", "item_words").agg((F.sum("places") * min_match).alias("bound"))
+    bound = (F.max("common_words") + F.sum("places") * min_match).alias("bound")
+    most_covered = shared.groupBy("doc", "item", "item_words").agg(bound)
     pairs = stage(most_covered.where(F.col("bound") / F.col("item_words") >= min_coverage))
 
     both = salted_lookup(pairs, items.selectExpr("item", "words AS pattern"), ["item"], "doc").join(excerpts, "doc")
@@ -104,11 +107,31 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     return distinct.select(_identity("item_id").alias("item"), parsed).select("item", "parsed.*")
 
 
-def _seed_filter(index: Counted) -> np.ndarray:
+def _telling_seeds(places: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds of each item of which a leak must share at least one, with their number of ``places`` in it.
+
+    Left out are the item's most used seeds, as long as the ``common_words`` that they span are too few for a leak.
+    """
+    around = f"slice(seeds, greatest(word - {min_match} + 1, 1), least(word, {min_match}))"
+    most_uses_of_each_word = F.expr(f"transform(sequence(1, item_words), word -> array_max({around}.uses))")
+    fewest_for_a_leak = F.greatest(F.floor(F.col("item_words") * min_coverage), F.lit(1)).cast("int")
+    return (
+        places.groupBy("item", "item_words")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "seed", "uses"))).alias("seeds"))
+        .withColumn("word_uses", evaluated_once(F.sort_array(most_uses_of_each_word, asc=False)))
+        .withColumn("limit", F.element_at("word_uses", fewest_for_a_leak))
+        .withColumn("common_words", F.array_position("word_uses", F.col("limit")) - 1)
+        .selectExpr("item", "item_words", "common_words", "inline(filter(seeds, seed -> seed.uses <= limit))")
+        .groupBy("seed", "item", "item_words", "common_words")
+        .agg(F.count("*").alias("places"))
+    )
+
+
+def _seed_filter(seeds: Counted) -> np.ndarray:
     """A blocked Bloom filter of all seeds. Spark sets the bits, so no more than the filter itself is collected."""
-    size = int(np.clip(1 << index.count.bit_length(), *_FILTER_BLOCKS))
+    size = int(np.clip(1 << seeds.count.bit_length(), *_FILTER_BLOCKS))
     mask = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    used = index.rows.groupBy(F.col("seed").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(mask))).toArrow()
+    used = seeds.rows.groupBy(F.col("seed").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(mask))).toArrow()
     blocks = np.zeros(size, np.int64)
     blocks[used[0].to_numpy()] = used[1].to_numpy()
     return blocks.view(np.uint64)
