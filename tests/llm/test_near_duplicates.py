@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, tuples, with_clashes
 from weighbridge.llm import jobs, lsh_forest
-from weighbridge.llm.near_duplicates import drop_near_duplicates, intersection_sizes, near_duplicate_groups
+from weighbridge.llm.near_duplicates import Members, drop_near_duplicates, near_duplicate_groups
 from weighbridge.llm.tables import read_table
 
 
@@ -39,7 +39,7 @@ def test_a_crowd_of_copies_cut_into_blocks_loses_no_link(spark, either_join):
     rows = list(enumerate(Random(0).sample([*crowd, *offshoots, *boilerplate, edited(boilerplate[0], 9, 7)], 251)))
     expected = by_all_pairs(rows, 2)
     assert 50 < sum(kept for *_, kept in expected) < 150
-    assert tuples(near_duplicate_groups(documents(spark, rows), shingle_words=2, block_docs=16)) == expected
+    assert tuples(near_duplicate_groups(documents(spark, rows), shingle_words=2, block_docs=4)) == expected
 
 
 def test_the_threshold_is_inclusive_and_chains_connect(spark):
@@ -94,9 +94,13 @@ def test_neighbours_meet_across_partitions(spark):
     assert set(tuples(lsh_forest.propose(signatures, 0.8), "a", "b")) == {(0, 0), (1, 0), (2, 0)}
 
 
-def test_intersection_sizes_over_many_columns():
-    sets = [np.arange(first, last, dtype=np.uint64) for first, last in [(0, 9000), (10, 9500), (9400, 9600), (0, 0)]]
-    assert intersection_sizes(sets)[np.triu_indices(4, 1)].tolist() == [8990, 0, 0, 100, 0, 0]
+@pytest.mark.parametrize("pivot", [(0, 0), (0, 9000), (5000, 20_000)])
+def test_differences_from_any_pivot_give_the_same_links(pivot):
+    sets = [np.arange(*span) for span in [(0, 9000), (1000, 10_000), (2001, 11_001), (0, 0), (0, 0)]]
+    differences = [np.setxor1d(shingles, np.arange(*pivot)) for shingles in sets]
+    members = Members(np.arange(5), np.array([len(shingles) for shingles in sets]), differences, 80)
+    members.link(range(5), np.arange(5))
+    assert members.labels.tolist() == [0, 0, 2, 3, 4]
 
 
 def test_the_sample_corpus_against_all_pairs(spark, sample):

@@ -107,7 +107,7 @@ def _connect_neighbours(rows: pa.RecordBatch, most_bits: float) -> dict[str, np.
     pairs = np.concatenate(pairs, axis=1)
     linked, padded = np.unique(pairs), np.pad(with_next, 1).astype(np.int32)
     prefix = np.maximum(padded[linked], padded[linked + 1])
-    return {"a": ids[linked], "b": least_connected(ids, *pairs)[linked], "prefix": prefix}
+    return {"a": ids[linked], "b": _least_connected(ids, *pairs)[linked], "prefix": prefix}
 
 
 def region_depths(with_next: np.ndarray) -> np.ndarray:
@@ -116,7 +116,7 @@ def region_depths(with_next: np.ndarray) -> np.ndarray:
     return np.maximum(sliding_window_view(crowds, NEIGHBOURS + 1).max(axis=1), MIN_DEPTH)
 
 
-def least_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _least_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of some ids, the least one that it is connected to by pairs of positions. This thins a task's output."""
     root = np.arange(len(ids))
     while (root[a] != root[b]).any():

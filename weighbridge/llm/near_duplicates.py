@@ -4,12 +4,13 @@
 2. An LSH forest connects the others into families of plausible matches.
 3. Links are confirmed on the full sets, inside each family. Only texts that have a family are shuffled.
 
-A family that is too large for one task is cut into blocks, each of which also gets the family's most typical member.
-Whatever links up with that member is settled. Only the strays that remain are compared with all other blocks, so no
-link within a family is lost, and a large group of close copies costs time in proportion to its size.
+Each set is first compared with that of its family's most typical member, the pivot, in blocks of bounded size.
+Whatever links up with the pivot is settled, so a group of close copies costs time in proportion to its size. Only the
+strays that remain are looked up among the other members, which loses no link. For that, a set is represented by its
+differences from the pivot: two sets differ exactly where their differences do, and those are few and seldom shared.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.llm import lsh_forest
-from weighbridge.llm.lsh_forest import least_connected, shingle_set
+from weighbridge.llm.lsh_forest import shingle_set
 from weighbridge.llm.words import non_blanks
 from weighbridge.operators import graph
 from weighbridge.operators.skew import broadcast_if_small, first_per_group, sized_lookup
 from weighbridge.sources.workspace import stage, stage_counted
 
-# A block holds about ``block_docs`` documents, and a longer one counts once for each so many of its shingles.
-_SHINGLES_PER_PLACE = 256
-_COLUMNS_AT_ONCE = 2048
+# A block has ``block_docs`` places of so many shingles each. Even a small set takes a quarter of a place.
+_SHINGLES_PER_PLACE, _LEAST_PLACE = 256, 0.25
 
 
 def near_duplicate_groups(
@@ -51,8 +51,9 @@ def near_duplicate_groups(
     copied = stage_counted(sets.where("copies > 1").selectExpr("digest", "id AS b"))
     copies = sized_lookup(signed.selectExpr("id AS a", "digest"), copied, ["digest"], "a", "inner").select("a", "b")
 
-    members = _families(sets, lsh_forest.propose(sets, min_percent / 100), block_docs)
-    links = _confirmed_links(texts, members, shingle_words, min_percent)
+    blocks = _blocks(texts, sets, lsh_forest.propose(sets, min_percent / 100), block_docs)
+    within = stage(_links_within(blocks, shingle_words, min_percent))
+    links = within.select("a", "b").union(_links_of_strays(within, min_percent, block_docs))
     groups = stage_counted(graph.linked_groups(copies.union(links)).selectExpr("node AS id", "first"))
     return signed.join(broadcast_if_small(*groups), "id", "left").selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(first, id) AS component_id", "coalesce(first = id, true) AS kept"
@@ -76,92 +77,130 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     return single.union(longest.select("row.*"))
 
 
-def _families(sets: DataFrame, proposals: DataFrame, block_docs: int) -> DataFrame:
-    """Each proposed ``id``'s ``family``, the ``share`` of a block that it takes, and how ``typical`` of it it is."""
-    share = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)) / block_docs
-    return (
+def _blocks(texts: DataFrame, sets: DataFrame, proposals: DataFrame, block_docs: int) -> DataFrame:
+    """The proposed texts by ``family`` and ``block``, which is null if one is enough. The pivot is in every block."""
+    members, count = stage_counted(
         graph.leaders(proposals)
         .rows.toDF("id", "family")
         .join(proposals.groupBy(F.col("a").alias("id")).agg(F.sum("prefix").alias("typical")), "id")
-        .join(sets.groupBy("id").agg(F.least(F.sum(share), F.lit(0.5)).alias("share")), "id")
+        .join(sets.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")), "id")
     )
-
-
-def _confirmed_links(texts: DataFrame, members: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Edges that connect exactly what the links within each family connect."""
-    members, count = stage_counted(members)
-    theirs = texts.where("text IS NOT NULL").join(broadcast_if_small(members.drop("typical"), count), "id")
-    theirs = stage(theirs.distinct())
     large = stage_counted(
         members.groupBy("family")
-        .agg(F.ceil(F.sum("share")).alias("blocks"), F.max(F.struct("typical", "id"))["id"].alias("pivot"))
-        .where("blocks > 1")
-    )
-    own_blocks = F.when(F.col("id") == F.col("pivot"), _below("blocks")).otherwise(F.array(_dealt("blocks")))
-    blocks = sized_lookup(theirs, large, ["family"], "id").withColumn("block", F.explode(own_blocks))
-    links = stage(_compare(blocks, ["family", "block"], shingle_words, min_percent))
-    if not large.count:
-        return links.select("a", "b")
-
-    settled = links.groupBy(F.col("a").alias("id")).agg(F.bool_or("with_pivot").alias("settled"))
-    split = sized_lookup(members.join(settled, "id"), large, ["family"], "id", "inner")
-    unsettled = stage_counted(
-        split.groupBy("family", "pivot")
         .agg(
-            F.ceil(F.sum(F.when(~F.col("settled"), F.col("share")))).alias("stray_blocks"),
-            F.ceil(F.sum(F.when(F.col("settled"), F.col("share")))).alias("settled_blocks"),
+            _blocks_for(F.col("n_shingles"), block_docs).alias("blocks"),
+            F.max(F.struct("typical", "id"))["id"].alias("pivot"),
         )
-        .where("stray_blocks > 0")
-    )
-    strays, is_settled = F.col("stray_blocks"), F.col("settled")
-    meetings = (
-        sized_lookup(theirs, unsettled, ["family"], "id", "inner")
-        .join(settled, "id")
-        .withColumn("own", F.when(is_settled, strays + _dealt("settled_blocks")).otherwise(_dealt("stray_blocks")))
-        .withColumn("partners", F.when(is_settled, strays).otherwise(strays + F.col("settled_blocks")))
-        .withColumn("partner", F.explode(_below("partners")))
-        .withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
+        .where("blocks > 1")
     )
-    return links.union(_compare(meetings, ["family", "low", "high"], shingle_words, min_percent)).select("a", "b")
+    placed = broadcast_if_small(sized_lookup(members, large, ["family"], "id"), count)
+    own_blocks = F.when(F.col("id") == F.col("pivot"), _below("blocks")).otherwise(F.array(_dealt("id", "blocks")))
+    return texts.where("text IS NOT NULL").join(placed, "id").distinct().withColumn("block", F.explode(own_blocks))
+
 
+def _blocks_for(shingles: Column, block_docs: int) -> Column:
+    """An aggregate: how many blocks the sets of these sizes fill. Null sizes do not count."""
+    share = F.least(F.greatest(shingles / _SHINGLES_PER_PLACE, F.lit(_LEAST_PLACE)) / block_docs, F.lit(0.5))
+    return F.ceil(F.sum(F.when(shingles.isNotNull(), share)))
 
-def _dealt(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("id"), blocks)
+
+def _dealt(id_column: str, blocks: str) -> Column:
+    return F.pmod(F.xxhash64(id_column), blocks)
 
 
 def _below(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _compare(rows: DataFrame, cell: Sequence[str], shingle_words: int, min_percent: int) -> DataFrame:
-    """Tie each ``id`` to the least that it is connected to within its cell, and say if the ``pivot`` is among them."""
+def _links_within(blocks: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Tie each id ``a`` to the least, ``b``, that it is connected to within its block.
+
+    In a family of several blocks, each set also hands on its ``differences`` from the pivot, once.
+    """
     alphabet = non_blanks()
 
-    def compare(group: pa.Table) -> pa.Table:
-        texts = (utf8.as_py().decode(errors="replace") for utf8 in group["text"])
-        sets, ids = [shingle_set(text, shingle_words, alphabet) for text in texts], group["id"].to_numpy()
-        sizes, common = np.array([len(shingles) for shingles in sets]), intersection_sizes(sets)
-        similar = (common > 0) & ((100 + min_percent) * common >= min_percent * (sizes[:, None] + sizes))
-        least = least_connected(ids, *np.nonzero(np.triu(similar, 1)))
-        with_pivot = (least[:, None] == least[ids == group["pivot"][0].as_py()]).any(axis=1)
-        return pa.table({"a": ids, "b": least, "with_pivot": with_pivot})
-
-    cells = rows.select(*cell, "id", "pivot", F.col("text").cast("binary")).groupBy(*cell)
-    return cells.applyInArrow(compare, "a bigint, b bigint, with_pivot boolean")
-
-
-def intersection_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """How many values each two different sets of a cell share, as a product of their incidence matrix with itself."""
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    owners = np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order]
-    as_before = np.concatenate([[False], np.diff(values[order]) == 0, [False]])[: len(values) + 1]
-    shared = as_before[:-1] | as_before[1:]
-    owners, columns = owners[shared], np.cumsum(~as_before[:-1][shared]) - 1
-    common, total = np.zeros((len(sets), len(sets))), columns[-1] + 1 if len(columns) else 0
-    for first in range(0, total, _COLUMNS_AT_ONCE):
-        part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
-        incidence = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, total - first)), np.float32)
-        incidence[owners[part], columns[part] - first] = 1
-        common += incidence @ incidence.T
-    return common
+    def confirm(block: pa.Table) -> pa.Table:
+        texts = (utf8.as_py().decode(errors="replace") for utf8 in block["text"])
+        sets = [shingle_set(text, shingle_words, alphabet) for text in texts]
+        ids, typical, number = block["id"].to_numpy(), block["typical"].to_numpy(), block["block"][0].as_py()
+        pivot = max(range(len(ids)), key=lambda row: (typical[row], ids[row], sets[row].tobytes()))
+        differences = [np.setxor1d(shingles, sets[pivot], assume_unique=True) for shingles in sets]
+        members = Members(ids, np.array([len(shingles) for shingles in sets]), differences, min_percent)
+        everyone = np.arange(len(ids))
+        members.link([pivot], everyone)
+        members.link(np.flatnonzero(members.labels != members.labels[pivot]), everyone)
+        is_handed_on = (number is not None) & ((ids != ids[pivot]) | (number == 0))
+        handed_on = [own.view(np.int64) if wanted else None for own, wanted in zip(differences, is_handed_on)]
+        return pa.table(
+            {
+                "family": block["family"],
+                "a": ids,
+                "b": members.labels,
+                "size": members.sizes,
+                "settled": members.labels == members.labels[pivot],
+                "differences": pa.array(handed_on, pa.list_(pa.int64())),
+            }
+        )
+
+    schema = "family bigint, a bigint, b bigint, size bigint, settled boolean, differences array<bigint>"
+    narrow = blocks.select("family", "block", "id", "typical", F.col("text").cast("binary"))
+    return narrow.groupBy("family", "block").applyInArrow(confirm, schema)
+
+
+def _links_of_strays(within: DataFrame, min_percent: int, block_docs: int) -> DataFrame:
+    """The links that cross blocks. Strays are dealt to blocks of their own, each of which meets all of its family's."""
+    members, is_settled, size = within.where("differences IS NOT NULL"), F.col("settled"), F.size("differences")
+    unsettled = stage_counted(
+        members.groupBy("family")
+        .agg(
+            _blocks_for(F.when(~is_settled, size), block_docs).alias("stray_blocks"),
+            _blocks_for(F.when(is_settled, size), block_docs).alias("settled_blocks"),
+        )
+        .where("stray_blocks > 0")
+    )
+    strays = F.col("stray_blocks")
+    own = F.when(is_settled, strays + _dealt("a", "settled_blocks")).otherwise(_dealt("a", "stray_blocks"))
+    meetings = (
+        sized_lookup(members, unsettled, ["family"], "a", "inner")
+        .withColumns({"own": own, "partners": F.when(is_settled, strays).otherwise(strays + F.col("settled_blocks"))})
+        .withColumn("partner", F.explode(_below("partners")))
+        .withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
+        .select("family", "low", "high", "own", "b", "size", "differences")
+    )
+
+    def meet(pair: pa.Table) -> pa.Table:
+        labels, own_block = pair["b"].to_numpy(), pair["own"].to_numpy()
+        members = Members(labels, pair["size"].to_numpy(), pair["differences"].to_numpy(), min_percent)
+        members.link(*(np.flatnonzero(own_block == pair[side][0].as_py()) for side in ("low", "high")))
+        return pa.table({"a": labels, "b": members.labels}).filter(labels != members.labels)
+
+    return meetings.groupBy("family", "low", "high").applyInArrow(meet, "a bigint, b bigint")
+
+
+class Members:
+    """The sets of one task, each as its size and its differences from a common pivot. Linked ones share a label."""
+
+    def __init__(self, labels: np.ndarray, sizes: np.ndarray, differences: Sequence[np.ndarray], min_percent: int):
+        self.labels, self.sizes = labels.copy(), sizes
+        self._differences, self._min_percent = differences, min_percent
+        self._counts = np.array([len(own) for own in differences])
+
+    def link(self, probes: Sequence[int], others: np.ndarray) -> None:
+        """Merge the label of each probing row with those of the other rows that are similar enough to it."""
+        for probe, shared in zip(probes, self._shared(probes, others)):
+            in_only_one = self._counts[probe] + self._counts[others] - 2 * shared
+            in_both = (self.sizes[probe] + self.sizes[others] - in_only_one) // 2
+            is_linked = (in_both > 0) & (100 * in_both >= self._min_percent * (in_both + in_only_one))
+            met = np.append(self.labels[others[is_linked]], self.labels[probe])
+            if met.min() < met.max():
+                self.labels[np.isin(self.labels, met)] = met.min()
+
+    def _shared(self, probes: Sequence[int], others: np.ndarray) -> Iterator[np.ndarray]:
+        """For each probe, how many differences each of the others shares with it, from an inverted index."""
+        values = np.concatenate([self._differences[row] for row in others])
+        order = np.argsort(values)
+        values, owners = values[order], np.repeat(np.arange(len(others)), self._counts[others])[order]
+        for probe in probes:
+            first, end = (values.searchsorted(self._differences[probe], side) for side in ("left", "right"))
+            postings = np.repeat(end - np.cumsum(end - first), end - first) + np.arange((end - first).sum())
+            yield np.bincount(owners[postings], minlength=len(others))
