@@ -24,7 +24,7 @@ from weighbridge.llm.merges import MergeTable
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # A task merges each distinct pre-token once for so many characters of text, which bounds its memory.
-_CHARACTERS_AT_ONCE = 8_000_000
+_CHARACTERS_AT_ONCE = 4_000_000
 
 
 class ByteBpe:

@@ -12,6 +12,7 @@ import numpy as np
 _NO_MERGE = np.iinfo(np.int32).max
 # What a position holds in place of a token id: between two pre-tokens, and once it is merged into the part before it.
 _BOUNDARY, _ABSORBED = -1, -2
+_ENQUEUED_AT_ONCE = 1 << 17
 
 
 class RankQueue:
@@ -71,6 +72,7 @@ class MergeTable:
         )
         pairs, results = zip(*merges, (np.iinfo(np.int64).max, _NO_MERGE))
         self._pairs, self._results = np.array(pairs), np.array(results, np.int32)
+        self.byte_pair_ranks = self.rank_of(self.byte_tokens[:, None], self.byte_tokens)
 
     def rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """The rank of merging each left token with its right one."""
@@ -94,12 +96,14 @@ class _Parts:
     def __init__(self, table: MergeTable, pieces: Sequence[bytes]):
         self.table, self.queue = table, RankQueue(table.size)
         self.boundaries = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
-        self.token = table.byte_tokens[np.frombuffer(b" ".join([b"", *pieces, b""]), np.uint8)]
+        content = np.frombuffer(b" ".join([b"", *pieces, b""]), np.uint8)
+        self.token, self.pending = table.byte_tokens[content], table.byte_pair_ranks[content, np.roll(content, -1)]
         self.token[self.boundaries] = _BOUNDARY
-        positions = np.arange(len(self.token), dtype=np.int32)
+        self.pending[self.boundaries] = self.pending[self.boundaries - 1] = _NO_MERGE
+        positions = np.arange(len(content), dtype=np.int32)
         self.following, self.preceding = positions + 1, positions - 1
-        self.pending = table.rank_of(self.token, np.roll(self.token, -1))
-        self._enqueue(positions)
+        for first in range(0, len(positions), _ENQUEUED_AT_ONCE):
+            self._enqueue(positions[first : first + _ENQUEUED_AT_ONCE])
 
     def merge(self, rank: int, entries: np.ndarray) -> None:
         """Merge at those of a bucket's entries that are not stale."""
