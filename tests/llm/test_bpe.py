@@ -1,8 +1,11 @@
 import struct
+import sys
 from hashlib import sha256
 
 import numpy as np
 import pytest
+import regex
+import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ ODD_TEXTS = [
     " ",
     "I'll say it's  twice\n\n\t over    x\x1c\x85 ",
     "<|endoftext|> naïve 漢字 👩‍🔬 ١٢٣ é \x00",
+    "\ua7ce's \U000323b0'll \U00011de0'd",
     "a" * 5001,
     " " * 3000 + "x",
     prose(1, 3000).replace(" ", ""),
@@ -72,6 +76,14 @@ def test_odd_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, tokeniz
     ]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_tiktoken(kind):
+    everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    matching = tiktoken.Encoding("own", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    expected = bytes(matching.encode_ordinary(everything)).decode()
+    assert not set(bpe.pre_tokens(everything, regex.compile(kind))) ^ set(expected)
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark, tokenizer):
     # Corrupted on purpose for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))

@@ -7,6 +7,7 @@ tokens. The strings of special tokens are ordinary text.
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count
@@ -25,6 +26,32 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # A task merges each distinct pre-token once for so many characters of text, which bounds its memory.
 _CHARACTERS_AT_ONCE = 4_000_000
+# Letters and numbers that the regex package knows but that are still unassigned in tiktoken's older Unicode tables:
+# those of the basic plane, and those above it.
+_RECENT_BASIC = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+)
+_RECENT_HIGHER = (
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+_RECENT = re.compile(f"[{_RECENT_BASIC}{_RECENT_HIGHER}]")
+_PERHAPS_RECENT = re.compile(rf"[{_RECENT_BASIC}\U00010000-\U0010FFFF]")
+_NEVER_ASSIGNED = "\uffff"
+
+
+def pre_tokens(text: str, splitter: "regex.Pattern") -> list[str]:
+    """The matches of a split pattern as tiktoken finds them, to which the most recent letters are not yet letters."""
+    if not _PERHAPS_RECENT.search(text):
+        return splitter.findall(text, concurrent=False)
+    matches = splitter.finditer(_RECENT.sub(_NEVER_ASSIGNED, text), concurrent=False)
+    return [text[match.start() : match.end()] for match in matches]
 
 
 class ByteBpe:
@@ -70,7 +97,7 @@ class ByteBpe:
         while True:
             numbers, numbered_texts, characters = defaultdict(count().__next__), [], 0
             for text in texts:
-                pieces = splitter.findall(text, concurrent=False)
+                pieces = pre_tokens(text, splitter)
                 numbered_texts.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
                 if (characters := characters + len(text)) >= _CHARACTERS_AT_ONCE:
                     break
