@@ -163,3 +163,25 @@ def test_a_late_report_joins_two_sessions(deliver):
         (instant("2026-03-01T09:30"), 2, ord("d")),
     ]
     assert sessions(z="09:00") == [(start, 5, ord("d"))]
+
+
+def test_a_session_spans_two_periods_and_a_batch_touches_only_its_own(deliver, monkeypatch):
+    def filed(*times: str) -> pa.Table:
+        return export(*(report(modified=time) for time in times))
+
+    def recorded(table: PartitionedTable, parts=None):
+        files.update((stored := read(table, parts)).inputFiles())
+        return stored
+
+    # A period begins on 12 February 2026.
+    job = deliver(EditSessions, filed("2025-01-01T08:00", "2026-02-11T23:00", "2026-02-11T23:30", "2026-02-12T00:30"))
+    assert rows(job.result(), "session_end", "reports") == [(instant("2026-02-11T23:30"), 2)]
+    sessions = job.store.partitioned_table("edit_sessions")
+    before, read, files = sessions.folders(), PartitionedTable.read, set()
+    monkeypatch.setattr(PartitionedTable, "read", recorded)
+    job = deliver(EditSessions, filed("2026-02-12T00:00"))
+    [changed] = [part for part, folder in sessions.folders().items() if folder != before[part]]
+    assert len(before) == 3 and files and all(f"_part={changed}/" in file for file in files)
+    assert rows(job.result(), "session_start", "session_end", "reports") == [
+        (instant("2026-02-11T23:00"), instant("2026-02-12T00:30"), 4)
+    ]

@@ -166,14 +166,19 @@ class PartitionedTable:
         wanted = [folders[part] for part in (folders if parts is None else parts) if part in folders]
         return self.spark.read.schema(StructType.fromJson(self._commits.last()["schema"])).parquet(*wanted)
 
-    def replace_parts(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the parts that occur in them, all at once."""
+    def replace_parts(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Make ``rows`` the whole content of the parts that occur in them, all at once.
+
+        A write with the same ``tag`` as the last one is a repeat after a restart, and does nothing.
+        """
         name, state = uuid.uuid4().hex, self._commits.last() or {"schema": rows.schema.jsonValue(), "parts": {}}
+        if tag and state.get("tag") == tag:
+            return
         # Rebalancing gives a small part one file and still divides a large one among tasks.
         dealt = rows.hint("rebalance", "part").withColumn("_part", F.col("part"))
         dealt.write.partitionBy("_part").parquet(f"{self.path}/{name}")
         written = {folder.removeprefix("_part="): name for folder in subfolders(self.spark, f"{self.path}/{name}")}
-        self._commit({**_with_new_columns(state, rows), "parts": state["parts"] | written})
+        self._commit({**_with_new_columns(state, rows), "parts": state["parts"] | written, "tag": tag})
 
     def _commit(self, state: dict) -> None:
         self._commits.add(state)

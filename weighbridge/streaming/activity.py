@@ -9,11 +9,11 @@ from weighbridge import fields
 from weighbridge.functions.numbers import total
 from weighbridge.functions.times import week_start
 from weighbridge.operators import reports
-from weighbridge.operators.skew import lookup
 from weighbridge.streaming.job import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
 _GAP_MICROS = SESSION_GAP // timedelta(microseconds=1)
+_PERIOD_MICROS = timedelta(weeks=4) // timedelta(microseconds=1)
 
 
 def _filings(stream: DataFrame, *columns: str) -> DataFrame:
@@ -47,41 +47,42 @@ class EditSessions(StreamJob):
 
     A session window would need a watermark, which drops late rows, and would bring all reports of a runaway filer to
     one task. Instead a batch is first counted per facility and half hour, which always lies within one session. Those
-    pieces are then merged with the facility's stored sessions of the same span of time, so a late report can join two
-    of them, and the rest of its history is left alone.
+    pieces are then merged with the stored sessions, so a late report can join two of them.
+
+    The table is partitioned into periods of four weeks, and a batch reads and rewrites only those that it has reports
+    for. A session that runs over the end of a period is stored in pieces, which :meth:`result` joins.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _filings(stream, "facility_id").where(F.col("facility_id").isNotNull())
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        sessions = self.store.table("edit_sessions")
+        sessions, start = self.store.partitioned_table("edit_sessions"), F.unix_micros("session_start")
         singles = batch.selectExpr(
             "facility_id", "modified AS session_start", "modified AS session_end", "1 AS reports", "id AS last_id"
-        )
-        pieces = self._staged(_combine(singles, F.floor(F.unix_micros("session_start") / _GAP_MICROS)))
-        nearby = self._staged(_within_reach(sessions.read(), pieces)) if sessions.exists() else pieces.limit(0)
-        merged = _merge_close(pieces.unionByName(nearby))
-        sessions.upsert(merged, ["facility_id", "session_start"], delete=nearby, tag=tag)
+        ).withColumn("part", _period(start))
+        pieces = self._staged(_combine(singles, F.floor(start / _GAP_MICROS), "facility_id", "part"))
+        if sessions.exists():
+            pieces = pieces.unionByName(sessions.read(row.part for row in pieces.select("part").distinct().collect()))
+        sessions.replace_parts(_merge_close(pieces, "facility_id", "part"), tag)
 
     def result(self) -> DataFrame:
         """The bursts: sessions of two or more reports."""
-        return self.store.table("edit_sessions").read().where(F.col("reports") > 1)
+        stored = self.store.partitioned_table("edit_sessions").read().drop("part")
+        since, until = F.unix_micros("session_start") - _GAP_MICROS, F.unix_micros("session_end") + _GAP_MICROS
+        is_whole = _period(since) == _period(until)
+        sessions = stored.where(is_whole).unionByName(_merge_close(stored.where(~is_whole), "facility_id"))
+        return sessions.where(F.col("reports") > 1)
 
 
-def _within_reach(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
-    spans = pieces.groupBy("facility_id").agg(
-        (F.min(F.unix_micros("session_start")) - _GAP_MICROS).alias("since"),
-        (F.max(F.unix_micros("session_end")) + _GAP_MICROS).alias("until"),
-    )
-    touching = "unix_micros(session_end) >= since AND unix_micros(session_start) <= until"
-    return lookup(sessions, spans, ["facility_id"], "inner").where(touching).select(*sessions.columns)
+def _period(micros: Column) -> Column:
+    return F.floor(micros / _PERIOD_MICROS)
 
 
-def _combine(pieces: DataFrame, belongs_to: Column) -> DataFrame:
+def _combine(pieces: DataFrame, belongs_to: Column, *keys: str) -> DataFrame:
     return (
         pieces.withColumn("whole", belongs_to)
-        .groupBy("whole", "facility_id")
+        .groupBy("whole", *keys)
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
@@ -92,9 +93,9 @@ def _combine(pieces: DataFrame, belongs_to: Column) -> DataFrame:
     )
 
 
-def _merge_close(pieces: DataFrame) -> DataFrame:
+def _merge_close(pieces: DataFrame, *keys: str) -> DataFrame:
     """Join the pieces that overlap or nearly touch. A facility has at most two per half hour of the calendar."""
-    in_time = Window.partitionBy("facility_id").orderBy("session_start", "last_id")
+    in_time = Window.partitionBy(*keys).orderBy("session_start", "last_id")
     latest_before = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     is_new = F.unix_micros("session_start") - F.unix_micros(latest_before) > _GAP_MICROS
-    return _combine(pieces.withColumn("is_new", is_new), F.count_if("is_new").over(in_time))
+    return _combine(pieces.withColumn("is_new", is_new), F.count_if("is_new").over(in_time), *keys)
