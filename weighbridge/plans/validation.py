@@ -62,11 +62,11 @@ def union_change_levels(spark: SparkSession, data_dir: str, year: int = REPORTIN
     """Stack the facility, county and state comparisons. Closed facilities still count towards the last two."""
     inputs = Inputs(spark, data_dir)
     current = stage(counties.allocation_inputs(_two_years(inputs, year), "facility_name", "classification"))
-    changes.require_years(current, year)
+    summaries = changes.require_years(checkpoint(counties.summaries(current)), year)
     return changes.stack_levels(
         changes.facility_changes(reports.without_closed_facilities(current, inputs.submitted), year),
-        changes.county_changes(counties.summaries(current), year),
-        changes.state_changes(counties.statewide_totals(current), year),
+        changes.county_changes(summaries, year),
+        changes.state_changes(counties.statewide_metrics(summaries), year),
     )
 
 
