@@ -8,6 +8,8 @@ from tests.llm.corpus import documents, prose, tuples, with_clashes
 from weighbridge.llm import jobs, lsh_forest
 from weighbridge.llm.near_duplicates import Members, drop_near_duplicates, near_duplicate_groups
 from weighbridge.llm.tables import read_table
+from weighbridge.operators import graph
+from weighbridge.session import with_defaults
 
 
 def by_all_pairs(rows: list[tuple[int, str | None]], size: int) -> list[tuple]:
@@ -42,6 +44,18 @@ def test_a_crowd_of_copies_cut_into_blocks_loses_no_link(spark, either_join):
     assert tuples(near_duplicate_groups(documents(spark, rows), shingle_words=2, block_docs=4)) == expected
 
 
+def test_two_revisions_are_linked_however_many_copies_each_has(spark):
+    rows, expected = [], []
+    for seed in range(6):
+        # The pages and their stamps are made up for the test. The two revisions are about 82% alike.
+        page = prose(seed, 4000)
+        copies = [f"{revision} stamp{number}" for revision in (page, edited(page, 82, seed)) for number in range(40)]
+        rows += enumerate(copies, len(rows))
+        expected += by_all_pairs(rows[-80:], 5)
+    assert sum(kept for *_, kept in expected) == 6
+    assert tuples(near_duplicate_groups(documents(spark, rows))) == expected
+
+
 def test_the_threshold_is_inclusive_and_chains_connect(spark):
     def run(first: int, last: int) -> str:
         return " ".join(f"w{n}" for n in range(first, last))
@@ -94,6 +108,19 @@ def test_neighbours_meet_across_partitions(spark):
     assert set(tuples(lsh_forest.propose(signatures, 0.8), "a", "b")) == {(0, 0), (1, 0), (2, 0)}
 
 
+@pytest.mark.parametrize("batch_rows, distinct_keys", [(10_000, 1), (50, 200)])
+def test_crowds_meet_past_an_unlike_crowd_between_them(spark, batch_rows, distinct_keys):
+    rows = [
+        (200 * crowd + copy, [bytes([0] * 4 + [crowd] * 12 + [copy % distinct_keys])], bytes([255 * (crowd == 1)] * 48))
+        for crowd in range(3)
+        for copy in range(200)
+    ]
+    signatures = spark.createDataFrame(rows, "id bigint, keys array<binary>, sketch binary")
+    with with_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        families = tuples(graph.linked_groups(lsh_forest.propose(signatures, 0.8)), "node", "first")
+    assert [first for _, first in families] == [0] * 200 + [200] * 200 + [0] * 200
+
+
 @pytest.mark.parametrize("pivot", [(0, 0), (0, 9000), (5000, 20_000)])
 def test_differences_from_any_pivot_give_the_same_links(pivot):
     sets = [np.arange(*span) for span in [(0, 9000), (1000, 10_000), (2001, 11_001), (0, 0), (0, 0)]]

@@ -3,7 +3,9 @@
 A tree of the forest (Bawa, Condie and Ganesan, "LSH forest: self-tuning indexes for similarity search", 2005) is the
 order of all documents by a key of 16 MinHash digits. Similar documents share long prefixes and so lie close together.
 Each is compared with its neighbours down to a depth that suits its region: shallow where documents are few, and deep
-where boilerplate or copies crowd them. The orders are range-partitioned, so a crowd is split like any other rows.
+where boilerplate crowds them. Near copies would fill each other's neighbourhoods and hide whatever lies beyond, so a
+run of rows that are already connected is thinned to three, and the search is repeated until no run is longer.
+The orders are range-partitioned, so a crowd is split like any other rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -64,21 +66,20 @@ def propose(signatures: DataFrame, similarity: float) -> DataFrame:
     """Edges ``(a, b)`` that connect all neighbours whose sketches allow the similarity: about one per ``id`` and tree.
 
     ``prefix`` is the longest prefix that ``a`` shares in that tree. Neighbours on either side of a cut between
-    partitions meet in a second pass over the partitions' first and last rows.
+    partitions meet in a second pass over the first and last rows that thinning leaves of each partition.
     """
     most_bits = _HASHES * (1 - similarity + _SKETCH_SLACK) / 2
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
+        head, tail = [], None
         for batch in batches:
             rows = batch if tail is None else pa.concat_batches([tail, batch])
-            if tail is None or len(tail) < NEIGHBOURS:
-                head = rows[:NEIGHBOURS]
-            tail = rows[-NEIGHBOURS:]
-            edges = pa.table(_connect_neighbours(rows, most_bits))
+            edges, tail = _connect_neighbours(rows, most_bits, carried=len(rows) - len(batch))
+            if head or len(tail) >= 2 * NEIGHBOURS:
+                head, tail = head or [pa.table(tail[:NEIGHBOURS])], tail[-NEIGHBOURS:]
             yield from pa.concat_tables([edges, pa.table(rows[:0])], promote_options="default").to_batches()
         if tail is not None:
-            ends = [edges[:0], pa.table(head), pa.table(tail)]
+            ends = [edges[:0], *head, pa.table(tail)]
             yield from pa.concat_tables(ends, promote_options="default").to_batches()
 
     def scan_in_order(entries: DataFrame) -> DataFrame:
@@ -90,24 +91,58 @@ def propose(signatures: DataFrame, similarity: float) -> DataFrame:
     return inside.unionByName(stage(scan_in_order(rims))).where("a IS NOT NULL").select("a", "b", "prefix")
 
 
-def _connect_neighbours(rows: pa.RecordBatch, most_bits: float) -> dict[str, np.ndarray]:
-    """Compare each row of a sorted stretch with its neighbours, and tie those that pass to the least id among them."""
+def _connect_neighbours(rows: pa.RecordBatch, most_bits: float, carried: int) -> tuple[pa.Table, pa.RecordBatch]:
+    """Edges that tie the connected rows of a sorted stretch to their least id, and the rows that thinning leaves.
+
+    The first ``carried`` rows come from the stretch before, so their prefixes are not counted again.
+    """
     keys, sketches, ids = _as_matrix(rows["key"]), _as_matrix(rows["sketch"]), rows["id"].to_numpy()
-    # Digits shared with the next row. A key starts with its tree's number, so this is -1 between trees.
-    with_next = np.logical_and.accumulate(keys[1:] == keys[:-1], axis=1).sum(axis=1) - 1
+    left, root, is_linked = np.arange(len(ids)), np.arange(len(ids)), np.zeros(len(ids), bool)
+    while True:
+        pairs = left[_alike_neighbours(keys[left], sketches[left], most_bits)]
+        is_linked[pairs] = True
+        root = _merged(root, *pairs)
+        stays = _stand_for_runs(root[left], keys[left], sketches[left])
+        if stays.all():
+            break
+        left = left[stays]
+    linked, padded, least = np.flatnonzero(is_linked), np.pad(_shared_with_next(keys), 1).astype(np.int32), ids.copy()
+    np.minimum.at(least, root, ids)
+    prefix = np.maximum(padded[linked], padded[linked + 1]) * (linked >= carried)
+    return pa.table({"a": ids[linked], "b": least[root[linked]], "prefix": prefix}), rows.take(left)
+
+
+def _alike_neighbours(keys: np.ndarray, sketches: np.ndarray, most_bits: float) -> np.ndarray:
+    """The pairs of positions whose sketches pass. Adjacent rows need share only :data:`MIN_DEPTH` digits anywhere."""
+    with_next = _shared_with_next(keys)
     depth = region_depths(with_next)
-    first, shared, pairs = np.arange(len(ids) - 1), with_next, []
+    first, shared, pairs = np.arange(len(with_next)), with_next, []
     for distance in range(1, NEIGHBOURS + 1):
-        candidates = first[shared >= np.minimum(depth[first], depth[first + distance])]
+        needed = MIN_DEPTH if distance == 1 else np.minimum(depth[first], depth[first + distance])
+        candidates = first[shared >= needed]
         differing = np.bitwise_count(sketches[candidates] ^ sketches[candidates + distance]).sum(axis=1)
         pairs.append(candidates[differing <= most_bits] + np.array([[0], [distance]]))
         going_on = (shared >= MIN_DEPTH) & (first + distance < len(with_next))
         first = first[going_on]
         shared = np.minimum(shared[going_on], with_next[first + distance])
-    pairs = np.concatenate(pairs, axis=1)
-    linked, padded = np.unique(pairs), np.pad(with_next, 1).astype(np.int32)
-    prefix = np.maximum(padded[linked], padded[linked + 1])
-    return {"a": ids[linked], "b": _least_connected(ids, *pairs)[linked], "prefix": prefix}
+    return np.concatenate(pairs, axis=1)
+
+
+def _shared_with_next(keys: np.ndarray) -> np.ndarray:
+    """Digits shared with the next row. A key starts with its tree's number, so this is -1 between trees."""
+    return np.logical_and.accumulate(keys[1:] == keys[:-1], axis=1).sum(axis=1) - 1
+
+
+def _stand_for_runs(root: np.ndarray, keys: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Which rows stand for each run of connected neighbours: its two ends, and the one nearest its majority sketch."""
+    is_cut = (root[1:] != root[:-1]) | (_shared_with_next(keys) < MIN_DEPTH)
+    bounds, stays = np.flatnonzero(np.pad(is_cut, 1, constant_values=True)), np.ones(len(root), bool)
+    for run in np.flatnonzero(np.diff(bounds) > 3):
+        start, end = bounds[run : run + 2]
+        majority = np.packbits(2 * np.unpackbits(sketches[start:end], axis=1).sum(axis=0) > end - start)
+        inner = np.arange(start + 1, end - 1)
+        stays[inner] = inner == inner[np.bitwise_count(sketches[inner] ^ majority).sum(axis=1).argmin()]
+    return stays
 
 
 def region_depths(with_next: np.ndarray) -> np.ndarray:
@@ -116,16 +151,14 @@ def region_depths(with_next: np.ndarray) -> np.ndarray:
     return np.maximum(sliding_window_view(crowds, NEIGHBOURS + 1).max(axis=1), MIN_DEPTH)
 
 
-def _least_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of some ids, the least one that it is connected to by pairs of positions. This thins a task's output."""
-    root = np.arange(len(ids))
+def _merged(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each position, the least one that it is connected to, by its ``root`` so far or by pairs of positions."""
+    root = root.copy()
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    least = ids.copy()
-    np.minimum.at(least, root, ids)
-    return least[root]
+    return root
 
 
 def _as_matrix(values: pa.Array) -> np.ndarray:
