@@ -1,4 +1,4 @@
-"""From raw documents to token ids for training: filter, de-duplicate, decontaminate, redact and encode.
+"""From raw documents to token ids for training: filter, de-duplicate, decontaminate, redact, encode and decode.
 
 Every stage takes the documents that the one before it kept, and all but the last return the same columns, extra ones
 included. No stage looks at less than the whole text, and an empty table passes through all of them.
@@ -44,9 +44,17 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in place of the text and of columns so named. A null text has no tokens."""
-    encoded = docs.withColumn("token_ids", ByteBpe.from_file().encode("text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
+    """Put ``token_ids``, ``n_tokens`` and ``decoded_sha256`` in place of the text and of columns so named.
+
+    The digest is of the bytes that the ids decode to, so that they can be verified. A null text has no tokens.
+    """
+    trip, both = ByteBpe.from_file().encode_and_decode("text"), F.col("text")
+    results = {
+        "token_ids": both["ids"],
+        "n_tokens": F.size(both["ids"]).cast("bigint"),
+        "decoded_sha256": F.sha2(both["decoded"], 256),
+    }
+    return docs.withColumn("text", trip).withColumns(results).drop("text")
 
 
 STAGES = [

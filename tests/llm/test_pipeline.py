@@ -1,8 +1,10 @@
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, tuples, with_clashes
+from tests.llm.corpus import documents, plan, prose, tuples, with_clashes
 from weighbridge.llm.tables import read_table
 from weighbridge.sources.workspace import stage
 
@@ -36,9 +38,18 @@ def test_stages_take_null_texts_and_empty_tables(spark, data_root, name, step):
     assert step(spark, documents(spark, []), folder).isEmpty()
 
 
+def test_the_last_stage_decodes_its_ids_in_the_same_pass(spark, sample, expected_ids):
+    texts = [None, "", "It's 10 °C in 東京 🙂\n", prose(1, 5000)]
+    result = corpus_pipeline.tokenize(spark, documents(spark, texts), sample)
+    assert plan(result).count("ArrowEvalPython") == 1
+    assert tuples(result, "doc_id", "token_ids", "decoded_sha256") == [
+        (doc_id, expected_ids(text), sha256((text or "").encode()).hexdigest()) for doc_id, text in enumerate(texts)
+    ]
+
+
 def test_the_whole_run_leaves_distinct_texts_without_addresses(spark, data_root, tokenizer):
     result = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
     texts = [text for (text,) in tuples(result.select(tokenizer.decode("token_ids").cast("string")))]
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens", "decoded_sha256"]
     assert 120 < len(texts) == len(set(texts)) < 180
     assert any("[EMAIL]" in text for text in texts) and not any("example.com" in text for text in texts)

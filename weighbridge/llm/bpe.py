@@ -89,6 +89,15 @@ class ByteBpe:
 
         return self._map_ids(text, start, "struct<packed_ids: binary, decoded: binary>")
 
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """Like :meth:`round_trip`, with the ``ids`` as ``array<int>`` beside the ``decoded`` bytes."""
+
+        def start() -> Callable[[np.ndarray], tuple]:
+            decode = self._start_decoding()
+            return lambda ids: (ids, decode(ids.tolist()))
+
+        return self._map_ids(text, start, "struct<ids: array<int>, decoded: binary>")
+
     def _map_ids(self, text: Column | str, start: Callable[[], Callable], result_type: str) -> Column:
         return map_text_batches(text, lambda texts: map(start(), self._encode_all(texts)), result_type)
 
