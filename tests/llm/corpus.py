@@ -14,7 +14,8 @@ _COMMON = "the of and to in is".split()
 # Names that the operators use for their own results and intermediate values.
 CLASHING = (
     "id label score kept component_id n_shingles spans words row key size shard slot rank ids n_tokens node salt "
-    "place item_id coverage seed labels _slice curve_index odd.name"
+    "place item_id coverage seed labels _slice curve_index odd.name digest keep_id _page vector weight copies phrase "
+    "count draw"
 ).split()
 
 

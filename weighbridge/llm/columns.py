@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 import pyarrow as pa
@@ -43,6 +44,12 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A to Z in lower case. ``lower`` is much faster, but would change other letters if there were any."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def map_batches(values: Column, function: Callable[[Iterator], Iterator], result_type: str) -> Column:
     """Run a function that yields one result per value over each batch of a binary or array column without nulls."""
     spark_type = DataType.fromDDL(result_type)

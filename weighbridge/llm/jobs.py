@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from weighbridge.llm import token_counts
 from weighbridge.llm.bpe import ByteBpe
-from weighbridge.llm.columns import text_or_empty
+from weighbridge.llm.collocations import mine_collocations
+from weighbridge.llm.columns import constant, text_or_empty
 from weighbridge.llm.decontamination import find_leaks
+from weighbridge.llm.exact_duplicates import exact_duplicate_groups
 from weighbridge.llm.licenses import scan_licenses
 from weighbridge.llm.near_duplicates import near_duplicate_groups
 from weighbridge.llm.neighbours import nearest_neighbours
@@ -17,6 +19,7 @@ from weighbridge.llm.quality import QualityModel
 from weighbridge.llm.sharding import assign_shards
 from weighbridge.llm.tables import held_out, read_table, training_labels
 from weighbridge.llm.toxicity import ToxicityModel
+from weighbridge.llm.whitening import on_grid, whiten
 from weighbridge.sources.workspace import stage
 
 TOXIC_FROM, GOOD_FROM = 0.7, 0.5
@@ -131,3 +134,36 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     return assign_shards(stage(docs), ["lang", "source", "size"], shards).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
     )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose texts are equal but for the case of A to Z, and mark the last of each group to keep."""
+    return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snap all embeddings to a grid of 1/64 and whiten them to 16 components, with one row per vector and component.
+
+    Each of the ``n`` distinct vectors counts once in the fit. ``deviation`` is null if it has more than 63 bits.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    rows, model, error = whiten(embeddings.withColumn("embedding", on_grid("embedding", 64, 1_000_000)), components=16)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.mean.weight).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        constant(model.explained, "array<double>")[F.col("at")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two to four words.
+
+    ``a`` is a phrase's count, ``l`` and ``r`` those of its two parts, and ``n`` the language's number of words.
+    """
+    counts = ("count AS a", "first_count AS l", "rest_count AS r", "lang_words AS n")
+    found = mine_collocations(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
