@@ -1,11 +1,15 @@
 """The toxicity and quality models. All texts, the insults too, are made up for the tests."""
 
+import re
+from collections import Counter, defaultdict
+from math import copysign, exp, log, sqrt
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, plan, prose, tuples, with_clashes
@@ -13,7 +17,7 @@ from weighbridge.llm import jobs, toxicity
 from weighbridge.llm.learning import Split, boost, labelled_sample
 from weighbridge.llm.quality import STATISTICS, Condition, QualityModel, lasso_logistic, text_statistics
 from weighbridge.llm.tables import read_table, training_labels
-from weighbridge.llm.toxicity import Ftrl, ToxicityModel, hashed_features
+from weighbridge.llm.toxicity import Ftrl, ToxicityModel, feature_values, hashed_features
 from weighbridge.llm.words import letters_and_digits
 
 
@@ -97,16 +101,74 @@ def test_skip_grams_tell_word_order_apart_with_few_weights():
         return hashed_features(f"{prose(seed, 9)} {first} {prose(-seed, 2)} {last}", alphabet)
 
     alphabet, labels = letters_and_digits(), np.arange(300) % 2
-    weights = Ftrl().fit([sentence(seed, toxic) for seed, toxic in enumerate(labels)], labels)
+    examples = [(sentence(seed, toxic), toxic) for seed, toxic in enumerate(labels)]
+    weights = Ftrl().fit(examples * 40, feature_values(examples))
     assert weights[sentence(999, True)].sum() > 1 > -1 > weights[sentence(999, False)].sum()
     assert np.count_nonzero(weights) < 50
 
 
-def test_models_of_many_shards_are_averaged(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "_SHARD_BYTES", 40_000)
-    model = fit_to(spark, ToxicityModel, insulting, prose)
-    scored = documents(spark, [insulting(901), prose(902)]).select("doc_id", model.score("text") >= 0.7)
-    assert tuples(scored) == [(0, True), (1, False)]
+def learnt_naively(examples: dict[int, tuple[list[int], int]], order: list[int], ftrl: Ftrl) -> dict[int, float]:
+    """FTRL-proximal as its paper states it, one coordinate at a time."""
+    seen = Counter((feature, label) for features, label in examples.values() for feature in features)
+    share = (sum(label for _, label in examples.values()) + 1) / (len(examples) + 2)
+    z, n = defaultdict(float), defaultdict(float)
+
+    def value(i: int) -> float:
+        odds = (seen[i, 1] + 4 * share) / (seen[i, 0] + 4 * (1 - share)) * (1 - share) / share
+        return 4 if i == toxicity._BIAS else abs(log(odds)) * (0.25 if i >= toxicity._FIRST_PAIR else 1)
+
+    def weight(i: int) -> float:
+        shrunk = z[i] - copysign(ftrl.l1, z[i]) if abs(z[i]) > ftrl.l1 else 0
+        return -shrunk / ((ftrl.beta + sqrt(n[i])) / ftrl.alpha + ftrl.l2)
+
+    for features, label in map(examples.get, order):
+        chance = 1 / (1 + exp(-sum(weight(i) * value(i) for i in features)))
+        for i in features:
+            gradient = (chance - label) * value(i)
+            z[i] += gradient - (sqrt(n[i] + gradient**2) - sqrt(n[i])) / ftrl.alpha * weight(i)
+            n[i] += gradient**2
+    return {i: weight(i) * value(i) for i in z if weight(i)}
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_the_weights_equal_a_scalar_learner_at_any_partitioning(spark, partitions):
+    texts, alphabet = [insulting(n, 20) if n % 4 == 0 else prose(n, 20) for n in range(80)], letters_and_digits()
+    examples = {n: (hashed_features(text, alphabet).tolist(), int(n % 4 == 0)) for n, text in enumerate(texts)}
+    steps = spark.range(80).selectExpr("explode(sequence(1, 3)) AS pass", "id")
+    order = [n for *_, n in tuples(steps.selectExpr("pass", "xxhash64(pass, id)", "id"))]
+    labels, ftrl = labels_of(spark, ((n, label) for n, (_, label) in examples.items())), Ftrl(l1=0.5, min_steps=200)
+    model = ToxicityModel.fit(documents(spark, texts).repartition(partitions), labels, learner=ftrl)
+    expected = learnt_naively(examples, order, ftrl)
+    assert len(expected) > 20 and dict(zip(model.features, model.weights)) == pytest.approx(expected, rel=1e-5)
+
+
+def statistics_naively(text: str) -> list[float]:
+    def found(pattern: str) -> int:
+        return len(regex.findall(pattern, text))
+
+    words, lines = re.findall(r"\S+", text, re.ASCII), [line for line in text.split("\n") if line]
+    n_words, n_lines, n_characters = (max(len(items), 1) for items in (words, lines, text))
+    return [
+        len(words),
+        len(text) / n_words,
+        len(words) / n_lines,
+        sum(len(set(words[at : at + 256])) for at in range(0, len(words), 256)) / n_words,
+        len(set(lines)) / n_lines,
+        *(found(pattern) / n_characters for pattern in (r"\p{Lu}", r"\p{N}")),
+        *(found(pattern) / n_words for pattern in (r"""[^\p{L}\p{M}\p{N} \t-\r.,;:!?'"()-]""", "[.]", "[,;:]", "[!?]")),
+    ]
+
+
+def test_quality_scores_equal_plain_statistics_and_rules(spark, sample):
+    def scored_naively(text: str) -> float:
+        values = statistics_naively(text)
+        met = (weight for rule, weight in model.rules.items() if all((values[i] > at) == up for i, up, at in rule))
+        return 1 / (1 + exp(-model.intercept - sum(met)))
+
+    docs = read_table(spark, sample, "documents")
+    model = QualityModel.fit(docs, training_labels(spark, sample, "quality"))
+    expected = {doc_id: scored_naively(text) for doc_id, text in tuples(docs, "doc_id", "text")}
+    assert model.rules and dict(tuples(jobs.quality_scores(spark, sample), "doc_id", "score")) == pytest.approx(expected)
 
 
 def test_text_statistics_by_hand(spark):

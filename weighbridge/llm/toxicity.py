@@ -1,12 +1,15 @@
 """A toxicity classifier: logistic regression over hashed word n-grams and skip-grams, fitted by FTRL-proximal.
 
 FTRL-proximal (McMahan et al., "Ad click prediction: a view from the trenches", 2013) gives each feature its own
-learning rate, so rare insults are learnt quickly, and its L1 penalty leaves nearly all weights at exactly zero. The
-examples are dealt to shards of bounded size, tasks fit one model per shard, and Spark averages their sparse weights.
+learning rate, so rare insults are learnt quickly, and its L1 penalty leaves nearly all weights at exactly zero. All
+tasks hash the bounded sample of examples, which is then streamed through one learner in an order that the ids fix. So
+the model depends on the examples alone, and not on how they are partitioned.
 """
 
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from weighbridge.llm.columns import map_texts
 from weighbridge.llm.learning import labelled_sample, sigmoid
 from weighbridge.llm.words import Words, letters_and_digits, scramble
-from weighbridge.sources.workspace import stage
+from weighbridge.sources.workspace import stage_counted
 
 # Single words and word pairs are hashed to 2 ** 21 features each, which bounds the size of any model.
 _HASH_BITS = 21
@@ -30,8 +33,9 @@ _DWELLS_ON = 250
 # Bigrams, and skip-grams that leave out one or two words.
 _PAIR_DISTANCES = (1, 2, 3)
 _PAIR_VALUE = 0.25
-_SHARD_BYTES = 12_000_000
-_MIN_EXAMPLE_BYTES = 200
+
+# The distinct features of a text, and its label.
+Example = tuple[np.ndarray, int]
 
 
 def hashed_features(text: str, alphabet: np.ndarray) -> np.ndarray:
@@ -46,9 +50,25 @@ def hashed_features(text: str, alphabet: np.ndarray) -> np.ndarray:
     return found[np.diff(found, prepend=-1) > 0]
 
 
+def feature_values(examples: Iterable[Example]) -> np.ndarray:
+    """The value of each feature where it is present: the size of its smoothed log-odds ratio between the labels.
+
+    Words that both kinds of text use are worth about nothing, so they neither drown one insult in a long text nor add
+    up to a false alarm (after Wang and Manning, "Baselines and bigrams", 2012).
+    """
+    clean, toxic = counts = np.zeros((2, _BIAS + 1), np.int32)
+    for present, label in examples:
+        counts[label][present] += 1
+    share = (toxic[_BIAS] + 1) / (clean[_BIAS] + toxic[_BIAS] + 2)
+    values = np.abs(np.log((toxic / share + 4) / (clean / (1 - share) + 4)))
+    values[_FIRST_PAIR:] *= _PAIR_VALUE
+    values[_BIAS] = 4
+    return values
+
+
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner's settings, named as in the paper. It passes over a shard until it has made ``min_steps``."""
+    """The learner's settings, named as in the paper. It passes over all examples until it has made ``min_steps``."""
 
     alpha: float = 1.0
     beta: float = 1.0
@@ -56,41 +76,23 @@ class Ftrl:
     l2: float = 0.1
     min_steps: int = 12_000
 
-    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """The weight of every feature, for examples that are arrays of distinct features."""
-        scale = _relevance(examples, labels)
-        z, root_n = np.zeros_like(scale), np.zeros_like(scale)
-        random = np.random.default_rng(0)
-        for _ in range(ceil(self.min_steps / len(examples))):
-            for example in random.permutation(len(examples)):
-                present = examples[example].astype(np.intp)
-                values, old_z, old_root = scale[present], z[present], root_n[present]
-                weights = self._weights(old_z, old_root)
-                gradient = float(sigmoid(weights @ values) - labels[example]) * values
-                root_n[present] = new_root = np.sqrt(old_root**2 + gradient**2)
-                z[present] = old_z + gradient - (new_root - old_root) / self.alpha * weights
-        return self._weights(z, root_n) * scale
+    def fit(self, examples: Iterable[Example], values: np.ndarray) -> np.ndarray:
+        """What each feature adds to the log-odds, after one step per example. No example is kept in memory."""
+        z, root_n = np.zeros_like(values), np.zeros_like(values)
+        for present, label in examples:
+            own, old_z, old_root = values[present], z[present], root_n[present]
+            weights = self._weights(old_z, old_root)
+            gradient = (sigmoid(weights @ own) - label) * own
+            root_n[present] = new_root = np.sqrt(old_root**2 + gradient**2)
+            z[present] = old_z + gradient - (new_root - old_root) / self.alpha * weights
+        used, final = np.abs(z) > self.l1, np.zeros(len(values))
+        final[used] = self._weights(z[used], root_n[used]) * values[used]
+        return final
 
     def _weights(self, z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + root_n) / self.alpha + self.l2)
 
 
-def _relevance(examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The value of each feature where it is present: the size of its smoothed log-odds ratio between the labels.
-
-    Words that both kinds of text use are worth about nothing, so they neither drown one insult in a long text nor add
-    up to a false alarm (after Wang and Manning, "Baselines and bigrams", 2012).
-    """
-    share = np.float32((labels.sum() + 1) / (len(labels) + 2))
-    counts = [np.full(_BIAS + 1, 4 * prior, np.float32) for prior in (1 - share, share)]
-    for present, label in zip(examples, labels):
-        counts[label][present] += 1
-    scale = np.abs(np.log(counts[1] / counts[0] * ((1 - share) / share)))
-    scale[_FIRST_PAIR:] *= _PAIR_VALUE
-    scale[_BIAS] = 4
-    return scale
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The features with a weight other than zero, and those weights."""
@@ -107,30 +109,54 @@ class ToxicityModel:
         Null and repeated ids and labels are treated as :func:`labelled_sample` says, and other columns are ignored.
         A model that had no example scores every text 0.5.
         """
-        sample = stage(labelled_sample(docs, labels, F.col("text").cast("binary"), max_examples))
-        size = sample.agg(F.sum(F.greatest(F.length("value"), F.lit(_MIN_EXAMPLE_BYTES)))).first()[0] or 1
+        sample = labelled_sample(docs, labels, F.col("text"), max_examples)
+        hashed, count = stage_counted(sample.select("doc_id", "label", _packed_features("value").alias("packed")))
 
-        def fit_shard(shard: pa.Table) -> pa.Table:
-            shard, alphabet = shard.sort_by("doc_id"), letters_and_digits()
-            texts = ((utf8.as_py() or b"").decode(errors="replace") for utf8 in shard["value"])
-            weights = learner.fit([hashed_features(text, alphabet) for text in texts], shard["label"].to_numpy())
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(batch["packed"], batch["label"]))
+            stream = ((_unpacked(packed.as_py()), label.as_py()) for packed, label in rows)
+            weights = learner.fit(stream, feature_values(islice(stream, count)))
             used = np.flatnonzero(weights)
-            return pa.table({"feature": used, "vote": weights[used].astype(float) * len(shard)})
+            yield pa.record_batch({"feature": used, "weight": weights[used]})
 
-        shards = sample.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(ceil(size / _SHARD_BYTES))))
-        votes = shards.groupBy("shard").applyInArrow(fit_shard, "feature bigint, vote double")
-        mean = votes.groupBy("feature").agg((F.sum("vote") / max(sample.count(), 1)).alias("weight")).toArrow()
-        return cls(mean["feature"].to_numpy().astype(np.int32), mean["weight"].to_numpy().astype(np.float32))
+        # Pass 0 only finds the features' values.
+        passes = F.sequence(F.lit(0), F.lit(ceil(learner.min_steps / max(count, 1))))
+        steps = hashed.coalesce(1).withColumn("pass", F.explode(passes))
+        in_order = steps.sortWithinPartitions("pass", F.xxhash64("pass", "doc_id"), "doc_id")
+        learnt = in_order.select("packed", "label").mapInArrow(learn, "feature bigint, weight double").toArrow()
+        return cls(learnt["feature"].to_numpy().astype(np.int32), learnt["weight"].to_numpy().astype(np.float32))
 
     def score(self, text: Column | str) -> Column:
         """The chance that a whole text, however long, is toxic. Null and empty texts are scored by the bias alone.
 
         No other column is read, so rows with equal texts tie whatever their ids, and an empty table stays empty.
         """
+        # Tasks get these two arrays and not the model, whose class they may be unable to import.
+        features, weights = self.features, self.weights
 
         def start() -> Callable[[str], float]:
-            alphabet, weights = letters_and_digits(), np.zeros(_BIAS + 1, np.float32)
-            weights[self.features] = self.weights
-            return lambda whole: float(sigmoid(weights.take(hashed_features(whole, alphabet)).sum(dtype=float)))
+            alphabet, dense = letters_and_digits(), np.zeros(_BIAS + 1, np.float32)
+            dense[features] = weights
+            return lambda whole: float(sigmoid(dense.take(hashed_features(whole, alphabet)).sum(dtype=float)))
 
         return map_texts(text, start, "double")
+
+
+def _packed_features(text: str) -> Column:
+    """The gaps between a text's sorted features, byte plane by byte plane, which compress to under two bytes each."""
+
+    def start() -> Callable[[str], bytes]:
+        alphabet = letters_and_digits()
+
+        def pack(whole: str) -> bytes:
+            gaps = np.diff(hashed_features(whole, alphabet), prepend=0).astype("<u4")
+            return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
+
+        return pack
+
+    return map_texts(text, start, "binary")
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    return np.cumsum(planes.T.copy().view("<u4"), dtype=np.intp)
