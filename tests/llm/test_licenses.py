@@ -1,11 +1,14 @@
 import re
+from functools import cache
+from itertools import pairwise
 from random import Random
 
 import pytest
 
 from tests.llm.corpus import corpus_folder, documents, prose, tuples, with_clashes
 from weighbridge.llm import jobs
-from weighbridge.llm.licenses import KEY_PHRASES, TEMPLATES, WORD, scan_licenses
+from weighbridge.llm.license_notices import KEY_PHRASES, TEMPLATES
+from weighbridge.llm.licenses import WORD, scan_licenses
 from weighbridge.llm.tables import read_table
 
 
@@ -13,20 +16,29 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(WORD, (text or "").encode().lower().decode())
 
 
-def scanned_naively(text: str | None, templates=TEMPLATES, min_percent: int = 90) -> tuple:
-    words, matches = words_of(text), set()
+@cache
+def pairs_of(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(words_of(text)))
+
+
+def scanned_naively(text: str | None, templates=TEMPLATES, min_percent: int = 80) -> tuple:
+    words, best = words_of(text), {}
     places = [
         (label, at)
         for phrase, label in KEY_PHRASES.items()
         for at in range(len(words))
         if words[at : at + len(phrase.split())] == phrase.split()
     ]
+    pairs = list(pairwise(words))
+    distinct = set(pairs)
     for label, wording in templates:
-        wanted = set(words_of(wording))
-        for at in range(0, max(len(words) - 32, 1), 32):
-            if 100 * (common := len(wanted.intersection(words[at : at + 64]))) >= min_percent * len(wanted):
-                matches.add((label, at, common / len(wanted)))
-    return len(words), sorted(places), sorted(matches)
+        wanted, span = set(pairs_of(wording)), len(pairs_of(wording)) * 5 // 4
+        name = set(pairs_of(wording.partition("{")[2].partition("}")[0]))
+        for at in (at for at, pair in enumerate(pairs) if pair in wanted) if wanted & distinct else ():
+            common = wanted.intersection(pairs[at : at + span])
+            if 100 * len(common) >= min_percent * len(wanted) and name <= common:
+                best[at] = max(best.get(at, ()), (len(common), len(common) / len(wanted), label))
+    return len(words), sorted(places), sorted((label, at, share) for at, (_, share, label) in best.items())
 
 
 @pytest.mark.parametrize("min_percent", [50, 75, 100])
@@ -36,8 +48,8 @@ def test_the_filters_lose_no_block(spark, min_percent):
     def drawn(count: int) -> str:
         return " ".join(f"w{int(random.paretovariate(0.5)) % 60}" for _ in range(count))
 
-    templates = [(f"t{number}", drawn(random.randint(3, 30))) for number in range(12)]
-    texts = [drawn(random.randint(0, 200)) for _ in range(150)]
+    templates = [(f"t{number}", f"{drawn(random.randint(2, 3 * number))} {{{drawn(2)}}}") for number in range(1, 13)]
+    texts = [*(drawn(random.randint(0, 200)) for _ in range(150)), " ".join(text for _, text in templates * 9)]
     expected = [(doc_id, *scanned_naively(text, templates, min_percent)) for doc_id, text in enumerate(texts)]
     assert any(matches for *_, matches in expected)
     assert tuples(scan_licenses(documents(spark, texts), templates, min_percent=min_percent)) == expected
@@ -61,12 +73,45 @@ def test_labels_by_hand(spark, tmp_path):
     ]
     assert tuples(jobs.license_labels(spark, corpus_folder(tmp_path, documents=documents(spark, texts)))) == [
         (0, 12, 3, 2, 10, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1.0),
-        (1, 10, 0, None, None, "", "unlicense", 10 / 11),
+        (1, 10, 0, None, None, "", "unlicense", 8 / 10),
         (2, 8, 0, None, None, "", "", 0.0),
         (3, 0, 0, None, None, "", "", 0.0),
     ]
 
 
+def test_stray_words_make_no_licence_and_variants_are_told_apart(spark, tmp_path):
+    gnu = "is free software; you can redistribute it and/or\n * modify it under the terms of the GNU"
+    labels = {
+        "Licensed under the Apache License, Version 2.0. Wir arbeiten mit Daten.": "apache",
+        "Licensed under CC BY 4.0 by Acme SA": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 License": "cc-by-nd",
+        "SPDX-License-Identifier: Apache-2.0": "apache",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "Released under the GNU General Public License. Written at MIT.": "gpl",
+        "See https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa",
+        "Creative Commons Attribution Non-Commercial No Derivative Works": "cc-by-nc-nd",
+        f"This library {gnu} Lesser General Public License as published by the Free Software Foundation": "gpl,lgpl",
+        f"This {gnu.removesuffix('GNU')} Acme Licence as published by the Free Software Foundation": "",
+        "Distributed under the terms of the new MIT Licence": "mit",
+        "The MIT campus is under the license of the city": "",
+    }
+    found = jobs.license_labels(spark, corpus_folder(tmp_path, documents=documents(spark, labels)))
+    assert dict(zip(labels, (label for _, label in tuples(found, "doc_id", "labels")))) == labels
+
+
+def test_every_added_label_of_a_large_sample_has_its_notice_in_the_text(spark, data_root):
+    notices = {"apache": "the Apache License", "cc-by-nc": "CC BY-NC", "mit": "the MIT License"}
+    folder = str(data_root / "sf0.1")
+    found = jobs.license_labels(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    for text, base, labels in tuples(found, "text", "base_labels", "labels"):
+        added = set(labels.split(",")) - {"", *base.split(",")}
+        assert added == {label for label, notice in notices.items() if set(pairs_of(notice)) <= named_pairs(text)}, text
+
+
+def named_pairs(text: str) -> set[tuple[str, str]]:
+    return set(pairwise(words_of(text))) if re.search("license|by-nc", text.lower()) else set()
+
+
 def test_the_sample_corpus_against_all_blocks(spark, sample):
     docs = read_table(spark, sample, "documents")
     expected = [(doc_id, *scanned_naively(text)) for doc_id, text in tuples(docs, "doc_id", "text")]

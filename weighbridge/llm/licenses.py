@@ -1,104 +1,107 @@
 """Finding licence notices in texts, with DataFrame functions only.
 
-A notice is recognised by a key phrase, or by a block of text that contains nearly all words of one of its templates,
-in any order and whatever the line breaks. Blocks meet templates in an exact set-similarity join (after Xiao et al.,
-"Efficient similarity joins for near duplicate detection", 2008): words are ordered by their frequency in the whole
-corpus, only a template's rarest words are indexed, and length and positional filters thin the pairs to be verified.
+A notice is recognised by a key phrase, or by a block of text that contains nearly all tokens of one of its templates.
+Tokens are pairs of adjacent words, and a block is little longer than its template, so stray words nearby cannot
+complete a notice. Blocks meet templates in an exact set-similarity join (after Xiao et al., "Efficient similarity joins
+for near duplicate detection", 2008): tokens are ordered by their frequency in the whole corpus, only a template's
+rarest are indexed, and length and positional filters thin the pairs to be verified.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.arrays import evaluated_once
-from weighbridge.llm.columns import constant, text_or_empty
+from weighbridge.llm.columns import ascii_lower, constant, text_or_empty
+from weighbridge.llm.license_notices import KEY_PHRASES, TEMPLATES
 from weighbridge.sources.workspace import stage
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Phrases that name a licence wherever their words stand together, and their labels.
-KEY_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Labels, and the customary wording of each licence's notice.
-TEMPLATES = (
-    ("agpl", "under the terms of the GNU Affero General Public License"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "licensed under a Creative Commons Attribution License"),
-    ("cc-by-nc", "Licensed under CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-sa", "Licensed under CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("gfdl", "modify this document under the terms of the GNU Free Documentation License"),
-    ("gpl", "This work is licensed under the GNU General Public License"),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Licensed under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-)
-# Blocks overlap by at least this many words, so that a notice with words put in still lies whole in one of them.
-_MIN_OVERLAP = 32
+# A block has room for one more word per so many tokens of its template.
+_TOKENS_PER_SPARE_WORD = 4
+# Blocks are made for so many starts at a time, which bounds the memory that a text full of notices takes.
+_STARTS_AT_ONCE = 256
 
 
 class _Template(NamedTuple):
+    """A notice's tokens, those of its ``name``, how many a block ``needs``, and the ``span`` of words it may take."""
+
     label: str
-    words: frozenset[str]
-    needed: int
+    tokens: frozenset[str]
+    name: frozenset[str]
+    needs: int
+    span: int
+
+    @classmethod
+    def parse(cls, label: str, wording: str, min_percent: int) -> "_Template":
+        tokens = _tokens_of(wording)
+        if not tokens:
+            raise ValueError(f"A template needs at least two words, unlike {wording!r}")
+        name = frozenset(token for marked in re.findall(r"\{(.*?)\}", wording) for token in _tokens_of(marked))
+        needs = -(-len(set(tokens)) * min_percent // 100)
+        return cls(label, frozenset(tokens), name, needs, len(tokens) + len(tokens) // _TOKENS_PER_SPARE_WORD)
 
 
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     phrases: Mapping[str, str] = KEY_PHRASES,
-    min_percent: int = 90,
+    min_percent: int = 80,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``phrases`` (label, first word) and ``matches`` with templates.
 
-    A match (label, first word of the block, containment) is a block that has at least ``min_percent`` of a template's
-    distinct words. Blocks cover the whole text, however long: each is 64 words, or twice the longest template, and
-    overlaps the next by half. Words count from 0, and both arrays are sorted. Null and empty texts have no words and
-    no finds. Null ids and repeated rows are kept as they are, other columns are ignored, and no rows give no rows.
+    A template's blocks start wherever the whole text has one of its word pairs, and are a quarter longer than it. A
+    match (label, first word, containment) is a block with ``min_percent`` of the template's distinct pairs, and with
+    all those in braces. One changed word costs two pairs. Where several templates match at one word, the one with the
+    most pairs counts, so that ``CC BY-NC-SA`` is not also ``CC BY-NC``; then the greater containment and label.
+
+    Words count from 0, and both arrays are sorted. Null and empty texts have no words and no finds. Null ids and
+    repeated rows are kept as they are, other columns are ignored, and no rows give no rows.
     """
-    wordings = [(label, words) for label, wording in templates if (words := _words_of(wording))]
-    if not wordings or not phrases or not 0 < min_percent <= 100:
+    if not templates or not phrases or not 0 < min_percent <= 100:
         raise ValueError("A scan needs a template, a phrase, and a min_percent above 0 and at most 100")
-    wanted = [_Template(label, frozenset(words), -(-len(set(words)) * min_percent // 100)) for label, words in wordings]
-    vocabulary = sorted(frozenset().union(*(template.words for template in wanted)))
-    stride = max(_MIN_OVERLAP, *(len(words) for _, words in wordings))
+    wanted = [_Template.parse(label, wording, min_percent) for label, wording in templates]
+    vocabulary = sorted(frozenset().union(*(template.tokens for template in wanted)))
 
-    lowered = F.translate(text_or_empty("text"), ascii_uppercase, ascii_lowercase)
+    words = F.regexp_extract_all(ascii_lower(text_or_empty("text")), F.lit(WORD), 0)
     texts = stage(
-        docs.select("doc_id", evaluated_once(F.regexp_extract_all(lowered, F.lit(WORD), 0)).alias("words")).select(
+        docs.select("doc_id", evaluated_once(words).alias("words")).select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size("words").cast("bigint").alias("n_words"),
             F.array_sort(F.concat(*(_places(phrase, label) for phrase, label in phrases.items()))).alias("phrases"),
-            _half_blocks(vocabulary, stride).alias("halves"),
+            _hits(vocabulary).alias("hits"),
         )
     )
-    frequency = dict(texts.select(F.explode(F.flatten("halves")).alias("word")).groupBy("word").count().collect())
-    rarest_first = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
-    blocks = texts.selectExpr(
-        "row",
-        """posexplode(transform(slice(halves, 1, greatest(size(halves) - 1, 1)),
-            (half, i) -> array_union(half, coalesce(get(halves, i + 1), half)))) AS (block, words)""",
+    frequency = dict(texts.select(F.explode("hits.token").alias("token")).groupBy("token").count().collect())
+    rarest_first = sorted(vocabulary, key=lambda token: frequency.get(token, 0))
+    matches = (
+        _containing(texts, wanted, rarest_first)
+        .groupBy("row", "word")
+        .agg(F.max(F.struct("common", "containment", "label")).alias("best"))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("best.label", "word", "best.containment")).alias("matches"))
     )
-    match = F.struct("label", (F.col("block") * stride).alias("word"), "containment")
-    matches = _containing(blocks, wanted, rarest_first).groupBy("row").agg(F.collect_set(match).alias("matches"))
     return texts.join(matches, "row", "left").select(
         "doc_id", "n_words", "phrases", F.array_sort(F.coalesce("matches", F.array())).alias("matches")
     )
 
 
 def _words_of(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    return re.findall(WORD, text.encode().lower().decode())
+
+
+def _tokens_of(text: str) -> list[str]:
+    return list(map(" ".join, pairwise(_words_of(text))))
+
+
+def _listed(tokens: Iterable[str]) -> str:
+    """Words or tokens as a list in SQL. They cannot hold a quote or a backslash."""
+    return "(" + ", ".join(f"'{token}'" for token in sorted(set(tokens))) + ")"
 
 
 def _places(phrase: str, label: str) -> Column:
@@ -112,44 +115,72 @@ def _places(phrase: str, label: str) -> Column:
     return F.when(F.array_contains(words, max(wanted, key=len)), places).otherwise(F.array())
 
 
-def _half_blocks(vocabulary: Sequence[str], stride: int) -> Column:
-    """For each ``stride`` words, those that some template has. No other word can add to a containment."""
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(stride))
-    return F.transform(
-        starts, lambda at: F.array_distinct(F.filter(F.slice(words, at, stride), lambda word: word.isin(*vocabulary)))
+def _hits(vocabulary: Sequence[str]) -> Column:
+    """Each ``token`` of ``words`` that some template has, and where it is ``at``. No other can add to a containment."""
+    token, firsts = "get(words, at) || ' ' || get(words, at + 1)", _listed(pair.split(" ")[0] for pair in vocabulary)
+    is_known = f"get(words, at) IN {firsts} AND {token} IN {_listed(vocabulary)}"
+    return F.expr(f"transform(filter(sequence(0, size(words)), at -> {is_known}), at -> struct(at, {token} AS token))")
+
+
+def _blocks(texts: DataFrame, templates: Sequence[_Template], rarest_first: Sequence[str]) -> DataFrame:
+    """A block per hit and per ``span`` of the templates that have its token, with its tokens' sorted ``ranks``.
+
+    ``fewest`` is the least number of tokens that one of those templates needs.
+    """
+
+    def shapes_for(token: str) -> list[dict]:
+        owners = sorted((template for template in templates if token in template.tokens), key=lambda one: -one.needs)
+        return list({one.span: {"span": one.span, "fewest": one.needs} for one in owners}.values())
+
+    order, hits = constant(rarest_first, "array<string>"), F.col("hits")
+    shapes = constant(list(map(shapes_for, rarest_first)), "array<array<struct<span: int, fewest: int>>>")
+
+    def ranked(hit: Column) -> Column:
+        return F.struct(hit["at"].alias("at"), (F.array_position(order, hit["token"]) - 1).cast("int").alias("rank"))
+
+    def starting_at(first: Column, number: Column) -> Column:
+        def block(shape: Column) -> Column:
+            inside = F.filter(F.slice(hits, number + 1, shape["span"]), lambda h: h["at"] < first["at"] + shape["span"])
+            ranks = F.sort_array(F.array_distinct(inside["rank"]))
+            return shape.withField("word", first["at"]).withField("opening", first["rank"]).withField("ranks", ranks)
+
+        return F.transform(shapes[first["rank"]], block)
+
+    reach = _STARTS_AT_ONCE + max(template.span for template in templates)
+    stretches = f"transform(sequence(1, size(hits), {_STARTS_AT_ONCE}), first -> slice(hits, first, {reach}))"
+    return (
+        texts.selectExpr("row", f"explode({stretches}) AS hits")
+        .select("row", evaluated_once(F.transform(hits, ranked)).alias("hits"))
+        .select("row", F.inline(F.flatten(F.transform(F.slice(hits, 1, _STARTS_AT_ONCE), starting_at))))
     )
 
 
-def _containing(blocks: DataFrame, templates: Sequence[_Template], rarest_first: Sequence[str]) -> DataFrame:
-    """All pairs of a block and a template of which it has enough words, with the template's ``label``.
+def _containing(texts: DataFrame, templates: Sequence[_Template], rarest_first: Sequence[str]) -> DataFrame:
+    """All pairs of a block and a template that it matches, with the number of tokens that they have in ``common``.
 
-    The index is as small as the list of templates, so it is broadcast and frequent words cannot skew the join.
+    The index is as small as the list of templates, so it is broadcast and frequent tokens cannot skew the join.
     """
-    rank = {word: place for place, word in enumerate(rarest_first, 1)}
-    entries = []
-    for template in templates:
-        ranks = sorted(rank[word] for word in template.words)
-        entries += [
-            {"rank": own, "left": len(ranks) - at, "needed": template.needed, "label": template.label, "wanted": ranks}
-            for at, own in enumerate(ranks[: len(ranks) - template.needed + 1])
-        ]
-    entry_type = "struct<rank: bigint, left: int, needed: int, label: string, wanted: array<bigint>>"
-    index = blocks.sparkSession.range(0, 1, 1, 1).select(F.inline(constant(entries, f"array<{entry_type}>")))
-    indexed_words = {rarest_first[entry["rank"] - 1] for entry in entries}
-    fewest = min(template.needed for template in templates)
-
-    order = constant(rarest_first, "array<string>")
-    probes = (
-        blocks.where((F.size("words") >= fewest) & F.exists("words", lambda word: word.isin(*indexed_words)))
-        .withColumn("ranks", F.array_sort(F.transform("words", lambda word: F.array_position(order, word))))
-        .selectExpr("row", "block", "ranks", f"posexplode(slice(ranks, 1, size(ranks) - {fewest} + 1)) AS (at, rank)")
+    rank = {token: place for place, token in enumerate(rarest_first)}
+    listed = [
+        one._asdict() | {"tokens": sorted(map(rank.get, one.tokens)), "name": sorted(map(rank.get, one.name))}
+        for one in templates
+    ]
+    listed_type = "array<struct<label: string, tokens: array<int>, name: array<int>, needs: int, span: int>>"
+    index = (
+        texts.sparkSession.range(0, 1, 1, 1)
+        .select(F.inline(constant(listed, listed_type)))
+        .selectExpr("*", "posexplode(slice(tokens, 1, size(tokens) - needs + 1)) AS (indexed_at, rank)")
     )
-    long_enough, enough_left = "size(ranks) >= needed", "least(size(ranks) - at, left) >= needed"
+    prefixes = (own for one in listed for own in one["tokens"][: len(one["tokens"]) - one["needs"] + 1])
+    hopeful = texts.where(f"exists(hits, hit -> hit.token IN {_listed(rarest_first[own] for own in prefixes)})")
+    long_enough, enough_left = "size(ranks) >= needs", "least(size(ranks) - at, size(tokens) - indexed_at) >= needs"
     return (
-        probes.join(F.broadcast(index), "rank")
+        _blocks(hopeful, templates, rarest_first)
+        .where("size(ranks) >= fewest")
+        .selectExpr("*", "posexplode(slice(ranks, 1, size(ranks) - fewest + 1)) AS (at, rank)")
+        .join(F.broadcast(index), ["rank", "span"])
         .where(f"{long_enough} AND {enough_left}")
-        .withColumn("common", F.size(F.array_intersect("ranks", "wanted")))
-        .where("common >= needed")
-        .selectExpr("row", "block", "label", "common / size(wanted) AS containment")
+        .withColumn("common", F.size(F.array_intersect("ranks", "tokens")))
+        .where("common >= needs AND array_contains(tokens, opening) AND size(array_except(name, ranks)) = 0")
+        .selectExpr("row", "word", "label", "common", "common / size(tokens) AS containment")
     )
