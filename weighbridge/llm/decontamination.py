@@ -1,17 +1,21 @@
 """Finding the documents that hold most of a benchmark item, even with its passages reordered or spread out.
 
 1. The corpus is read once. A Bloom filter of the benchmark's seeds, its runs of ``min_match`` words, cuts each text
-   down to the words that could lie in a tile. Most texts have none and go no further.
+   down to the places that could lie in a tile. Most texts have none and go no further.
 2. Seeds of texts and items are joined. Their number bounds a pair's coverage, which rules out nearly all pairs.
    Wording that many items have in common stays out of this join wherever it is too short to make a leak by itself.
-3. Greedy string tiling (Wise, "String similarity via greedy string tiling and running Karp-Rabin matching", 1993)
-   gives the exact coverage of the others.
+3. A second join gives each remaining pair the places of its own item's seeds, and nothing else of the text. So a page
+   that holds a whole benchmark is spread over the cluster, and costs what its items would on separate pages.
+4. Greedy string tiling (Wise, "String similarity via greedy string tiling and running Karp-Rabin matching", 1993)
+   gives each pair's exact coverage.
 
-Neither of the first two steps can lose a pair, and a benchmark of any size works: only the filter is always broadcast.
+None of the first three steps can lose a pair or change a tile, and a benchmark of any size works: only the filter is
+always broadcast.
 """
 
-from collections import defaultdict, deque
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,15 +30,19 @@ from weighbridge.sources.workspace import Counted, stage, stage_counted
 # The filter has a 64-bit block per seed, within these limits of 512 kB and 32 MB. A seed sets four bits of one block.
 _FILTER_BLOCKS = (1 << 16, 1 << 22)
 _FILTER_SHIFTS = (40, 46, 52, 58)
+# A seed that one text has more often than this is part of a refrain, such as the heading of every question.
+_REFRAIN_FROM = 8
+# A seed's place in a text: its first word, its hash, and its span in code points.
+_PLACE = ("at", "seed", "start", "end")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
     """The pairs of a document and a benchmark item (``item_id``, ``text``) whose tiles cover enough of the item.
 
     Words are runs of letters and digits, regardless of case. A tile is a run of at least ``min_match`` words that
-    both texts have, and no word is in two tiles. Returns ``doc_id``, ``item_id``, ``item_words``, ``covered_words``,
-    their ratio ``coverage``, and the ``tiles``: first word in the item, number of words, and the document's span in
-    code points.
+    both texts have, and no word is in two tiles. Of equally long runs, the first in the item is tiled first, at its
+    first free place in the document. Returns ``doc_id``, ``item_id``, ``item_words``, ``covered_words``, their ratio
+    ``coverage``, and the ``tiles``: first word in the item, number of words, and the document's span in code points.
 
     Texts of any length are searched whole. Null and empty texts, and those shorter than a tile, match nothing. Null
     ids are reported as they are, repeated rows count once, other columns are ignored, and an empty table has no leaks.
@@ -57,38 +65,45 @@ def _identity(id_column: str) -> Column:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    tiles = map_values(
+        F.array("words", *(f"places.{field}" for field in _PLACE)),
+        lambda: partial(_tiles_of_pair, min_match=min_match),
+        "array<struct<item_start: int, words: int, start: bigint, end: bigint>>",
+    )
+    return (
+        candidate_pairs(docs, benchmark, min_match, min_coverage)
+        .select("doc", "item", F.size("words").alias("item_words"), evaluated_once(tiles).alias("tiles"))
+        .withColumn("covered_words", F.expr("aggregate(tiles, 0, (total, tile) -> total + tile.words)"))
+        .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
+        .where(F.col("coverage") >= min_coverage)
+    )
+
+
+def candidate_pairs(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """What has to be tiled: each ``doc`` and ``item`` that may be a leak, the item's ``words`` and their ``places``."""
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     items = stage(_items(benchmark, min_match))
-    places = items.select("item", F.size("words").alias("item_words"), F.posexplode("seeds").alias("at", "seed"))
-    uses = stage_counted(places.groupBy("seed").agg(F.count("*").alias("uses")))
-    index = stage_counted(_telling_seeds(sized_lookup(places, uses, ["seed"], "item"), min_match, min_coverage))
-    excerpts = stage(_excerpts(docs, _seed_filter(uses), min_match))
+    seeds = items.select("item", F.size("words").alias("item_words"), F.posexplode("seeds").alias("at", "seed"))
+    uses = stage_counted(seeds.groupBy("seed").agg(F.count("*").alias("uses")))
+    index = stage_counted(_telling_seeds(sized_lookup(seeds, uses, ["seed"], "item"), min_match, min_coverage))
+    longest_item = items.agg(F.max(F.size("words"))).first()[0] or 1
+    excerpts = stage(_excerpts(docs, _seed_filter(uses), min_match, longest_item))
 
-    shared = sized_lookup(excerpts.select("doc", F.explode("seeds").alias("seed")), index, ["seed"], "doc", "inner")
+    held = excerpts.select("doc", F.explode(F.array_distinct("key")).alias("seed"))
     bound = (F.max("common_words") + F.sum("places") * min_match).alias("bound")
-    most_covered = shared.groupBy("doc", "item", "item_words").agg(bound)
-    pairs = stage(most_covered.where(F.col("bound") / F.col("item_words") >= min_coverage))
-
-    both = salted_lookup(pairs, items.selectExpr("item", "words AS pattern"), ["item"], "doc").join(excerpts, "doc")
-    found = map_values(
-        F.array("pattern", "words"),
-        lambda: lambda pair: list(greedy_tiles(*(np.int64(side).view(np.uint64) for side in pair), min_match)),
-        "array<struct<item_start: int, at: int, words: int>>",
-    )
+    most_covered = sized_lookup(held, index, ["seed"], "doc", "inner").groupBy("doc", "item", "item_words").agg(bound)
+    pairs, count = stage_counted(most_covered.where(F.col("bound") / F.col("item_words") >= min_coverage))
+
+    asking = stage(salted_lookup(pairs, items, ["item"], "doc"))
+    suspects = excerpts.join(broadcast_if_small(pairs.select("doc").distinct(), count), "doc")
     return (
-        both.withColumn("found", evaluated_once(found))
-        .selectExpr(
-            "doc",
-            "item",
-            "item_words",
-            "aggregate(found, 0, (total, tile) -> total + tile.words) AS covered_words",
-            """transform(array_sort(found), tile -> named_struct(
-                'item_start', tile.item_start, 'words', tile.words,
-                'start', starts[tile.at], 'end', ends[tile.at + tile.words - 1])) AS tiles""",
-        )
-        .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
-        .where(F.col("coverage") >= min_coverage)
+        asking.select("doc", "item", "item_words", F.explode(F.array_distinct("seeds")).alias("key"))
+        .join(suspects.select("doc", F.inline(F.arrays_zip("key", "copy", *_PLACE))).hint("merge"), ["doc", "key"])
+        .where("copy < item_words")
+        .groupBy("doc", "item")
+        .agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+        .join(asking.select("doc", "item", "words"), ["doc", "item"])
     )
 
 
@@ -137,34 +152,70 @@ def _seed_filter(seeds: Counted) -> np.ndarray:
     return blocks.view(np.uint64)
 
 
-def _excerpts(docs: DataFrame, blocks: np.ndarray, min_match: int) -> DataFrame:
-    """Per document with a seed that passes the filter: those ``seeds``, and their ``words`` with 0 for each gap."""
+def _excerpts(docs: DataFrame, blocks: np.ndarray, min_match: int, longest_item: int) -> DataFrame:
+    """Per document with a seed that passes the filter, its :func:`_filed_places` as one array per field."""
 
     def start() -> Callable[[str], tuple | None]:
         alphabet = letters_and_digits()
 
         def excerpt(text: str) -> tuple | None:
             words = Words(text, alphabet)
-            hashes = words.hashes()
-            seeds = run_hashes(hashes, min_match)
+            seeds = run_hashes(words.hashes(), min_match)
             block, passes = blocks.take((seeds & (len(blocks) - 1)).view(np.int64)), np.uint64(1)
             for shift in _FILTER_SHIFTS:
                 passes = passes & (block >> (seeds >> shift & 63))
             if not passes.any():
                 return None
-            covered = np.convolve(passes, np.ones(min_match)) > 0
-            kept = covered | np.roll(covered, 1)
-            signed = np.unique(seeds[passes > 0]).view(np.int64), (hashes * covered)[kept].view(np.int64)
-            return *signed, words.starts[kept], words.ends[kept]
+            seeds = seeds.view(np.int64)
+            key, copy, at = np.hstack([np.broadcast_arrays(*run) for run in _filed_places(seeds, passes, longest_item)])
+            return key, copy, at, seeds[at], words.starts[at], words.ends[at + min_match - 1]
 
         return excerpt
 
-    fields = ", ".join(f"{name}: array<bigint>" for name in ("seeds", "words", "starts", "ends"))
+    fields = ", ".join(f"{name}: array<bigint>" for name in ("key", "copy", *_PLACE))
     excerpt = evaluated_once(map_texts("text", start, f"struct<{fields}>")).alias("excerpt")
     found = docs.select(_identity("doc_id").alias("doc"), excerpt).where("excerpt IS NOT NULL")
     return found.select("doc", "excerpt.*").dropDuplicates(["doc"])
 
 
+def _filed_places(seeds: np.ndarray, passes: np.ndarray, longest_item: int) -> Iterator[tuple]:
+    """A text's passing places as ``(key, copy, at)``. An item needs those whose key it has, up to a copy per word.
+
+    A place is filed under its own seed. Handing every item all places of a refrain would be quadratic, so equal runs
+    of refrain seeds are numbered. A tile inside such a run takes the first free copy, and earlier tiles block at most
+    one copy per word. A tile that leaves the run has the seed next to it, under which the run is filed as well.
+    """
+    at = np.flatnonzero(passes)
+    _, kind, counts = np.unique(seeds[at], return_inverse=True, return_counts=True)
+    rare, refrain, copies = at[counts[kind] <= _REFRAIN_FROM], at[counts[kind] > _REFRAIN_FROM], Counter()
+    yield seeds[rare], 0, rare
+    for run in filter(len, np.split(refrain, np.flatnonzero(np.diff(refrain) > 1) + 1)):
+        wording = seeds[run].tobytes()
+        if copies[wording] < longest_item:
+            yield seeds[run], copies[wording], run
+        copies[wording] += 1
+        for neighbour in (run[0] - 1, run[-1] + 1):
+            if 0 <= neighbour < len(seeds) and passes[neighbour]:
+                yield seeds[neighbour], 0, run[np.abs(run - neighbour) < longest_item]
+
+
+def _tiles_of_pair(arrays: Sequence[Sequence[int]], min_match: int) -> list[tuple[int, int, int, int]]:
+    """Tile an item's words with a text that is rebuilt from places: a shared seed stands for the item's own words."""
+    pattern, *places = map(np.int64, arrays)
+    pattern = pattern.view(np.uint64)
+    own, first = np.unique(run_hashes(pattern, min_match).view(np.int64), return_index=True)
+    at, seeds, starts, ends = np.compress(np.isin(places[1], own), places, axis=1)
+    # The word after each seed stays 0 unless another seed covers it, and so keeps the stretches apart.
+    kept, steps = np.unique(at[:, None] + np.arange(min_match + 1)), np.arange(min_match)
+    text, spans, at = np.zeros(len(kept), np.uint64), np.zeros((2, len(kept)), np.int64), kept.searchsorted(at)
+    text[at[:, None] + steps] = pattern[first[own.searchsorted(seeds)][:, None] + steps]
+    spans[:, at] = starts, ends
+    return sorted(
+        (start, length, spans[0, place], spans[1, place + length - min_match])
+        for start, place, length in greedy_tiles(pattern, text, min_match)
+    )
+
+
 def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> Iterator[tuple[int, int, int]]:
     """Tile two arrays of word hashes: ``(start in pattern, start in text, length)``, always a longest unmarked match.
 
