@@ -5,7 +5,7 @@ al., "High throughput short read alignment via bi-directional BWT", 2009). The w
 Burrows-Wheeler transform inside an interval holds the words that extend it. All phrases of a length grow at once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +23,6 @@ class Phrases(NamedTuple):
     counts: np.ndarray
     rows: np.ndarray
 
-    def where(self, wanted: np.ndarray) -> "Phrases":
-        """Those that a boolean array selects."""
-        return Phrases(*(values.compress(wanted, axis=-1) for values in self))
-
 
 class FmIndex:
     """The index of a text that holds a :data:`BREAK` at its start or end, for phrases of up to ``max_words``."""
@@ -62,13 +58,11 @@ class FmIndex:
         in_order = 1 if side == LEFT else -1
         return Phrases(np.vstack(spelling[::in_order]), counts, np.vstack(intervals[::in_order]))
 
-    def phrases(self, is_wanted: Callable[[Phrases], np.ndarray] | None = None) -> Iterator[Phrases]:
-        """The phrases of each length, grown from their middle. One that is not wanted is not extended either."""
+    def phrases(self) -> Iterator[Phrases]:
+        """All phrases of each length from one word up, grown from their middle to the left and to the right in turn."""
         phrases = self.empty_phrase()
         for length in range(self._max_words):
             phrases = self.extend(phrases, RIGHT if length % 2 else LEFT)
-            if is_wanted:
-                phrases = phrases.where(is_wanted(phrases))
             yield phrases
 
 

@@ -1,24 +1,25 @@
-"""Exact counts of all frequent phrases of a corpus, from an FM-index per shard.
+"""The counts of all frequent phrases of a corpus, from an FM-index per shard.
 
-Texts are dealt to shards of bounded size. A phrase may be frequent although no shard has it twice, yet nearly all
-phrases are rare, and spelling them all out would shuffle the corpus many times over. So the shards count twice:
+Texts are dealt to shards of bounded size. A phrase may be frequent although no shard has it twice, so no shard can
+leave any out, and spelling them all would shuffle the corpus many times over. Instead:
 
-1. Each lists all its phrases and sends four bytes for each: a hashed cell and the count. The sum of a cell over all
-   shards is at least that of any phrase in it, and each shard is told which of its cells are full enough.
-2. Each walks its index again, extends only the phrases in those cells, and spells them out. Spark sums these exactly.
+1. Each shard lists all its phrases, and sends a fingerprint and the count of each. These are summed across shards.
+2. The first shard that has a frequent phrase walks its index again, and spells it out.
 
-Nothing that grows with the corpus is broadcast, and even the commonest phrase costs one entry per shard.
+A phrase goes to a bucket by one hash, and is known there by another of 64 bits. Buckets are of bounded size, so the
+chance that it is mistaken for another stays near one in ten million million, however large the corpus. Nothing that
+grows with the corpus is broadcast, and even the commonest phrase costs one entry per shard.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +36,10 @@ _BREAKS = ".,;:!?\n\v\f\r"
 _NORMALISED = bytes.maketrans(
     f"{ascii_uppercase}\t{_BREAKS}".encode(), f"{ascii_lowercase} {'.' * len(_BREAKS)}".encode()
 )
-# An entry is a cell's number within its bucket, followed by a count that stops at its greatest value.
-_CELL_BITS, _COUNT_BITS = 23, 8
-_FULL_COUNT = (1 << _COUNT_BITS) - 1
 _SHARD_KEY = ("lang", "shard")
-_ENTRIES = "lang string, shard bigint, bucket bigint, entries array<int>"
+_TALLIES = "lang string, shard bigint, bucket bigint, fingerprints array<bigint>, counts array<int>"
+_TOTALS = "lang string, shard bigint, fingerprint bigint, count bigint"
+_SPELT = "lang string, phrase binary, count bigint, n_words int"
 
 
 def frequent_phrases(
@@ -54,21 +54,18 @@ def frequent_phrases(
     """
     if min(max_words, min_count, shard_bytes) < 1:
         raise ValueError("max_words, min_count and shard_bytes must be positive")
-    shards, count, size = _dealt(docs, shard_bytes)
-    census = _Census(max_words, min_count, buckets=count, cells=min(size, 1 << _CELL_BITS))
-    tallies = shards.groupBy(*_SHARD_KEY).applyInArrow(lambda texts: census.tally(texts), _ENTRIES)
-    wanted = tallies.groupBy("bucket").applyInArrow(lambda bucket: census.full_cells(bucket), _ENTRIES)
+    shards, count = _dealt(docs, shard_bytes)
+    census = _Census(max_words, min_count, buckets=count)
+    tallies = shards.groupBy(*_SHARD_KEY).applyInArrow(lambda texts: census.tally(texts), _TALLIES)
+    totals = tallies.groupBy("bucket").applyInArrow(lambda bucket: census.add_up(bucket), _TOTALS)
     # A projection of its own keeps Spark from confusing the two uses of the shards.
-    together = shards.toDF(*shards.columns).groupBy(*_SHARD_KEY).cogroup(wanted.groupBy(*_SHARD_KEY))
-    spelt = together.applyInArrow(lambda texts, own: census.spell(texts, own), "lang string, phrase binary, n bigint")
-    totals = spelt.groupBy("lang", "phrase").agg(F.sum("n").alias("count")).where(F.col("count") >= min_count)
-    return totals.selectExpr(
-        "lang", "string(phrase) AS phrase", "count", "regexp_count(string(phrase), '[^ ]+') AS n_words"
-    )
+    together = shards.toDF(*shards.columns).groupBy(*_SHARD_KEY).cogroup(totals.groupBy(*_SHARD_KEY))
+    spelt = together.applyInArrow(lambda texts, wanted: census.spell(texts, wanted), _SPELT)
+    return spelt.withColumn("phrase", F.col("phrase").cast("string"))
 
 
-def _dealt(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int]:
-    """The texts with their ``shard`` within their language; how many full shards they make; and the size of one."""
+def _dealt(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with their ``shard`` within their language, and how many full shards they make."""
     texts = docs.where(F.col("text") != "").select(
         F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         F.xxhash64("doc_id", "text").alias("draw"),
@@ -79,11 +76,11 @@ def _dealt(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int]:
     size = min(shard_bytes, ceil(total / docs.sparkSession.sparkContext.defaultParallelism))
     needed = Counted(languages.rows.select("lang", F.ceil(F.col("bytes") / size).alias("shards")), languages.count)
     shards = sized_lookup(texts, needed, ["lang"], "draw").selectExpr("lang", "pmod(draw, shards) AS shard", "text")
-    return shards, ceil(total / size), size
+    return shards, ceil(total / size)
 
 
 class _Shard:
-    """The texts of one task as word ids, with their ``vocabulary``, their number of ``words`` and their ``index``."""
+    """The texts of one task as an index over word ids, with the ``vocabulary`` that the ids stand for."""
 
     def __init__(self, texts: pa.Table, max_words: int):
         # The text starts with a break, which therefore gets the first id.
@@ -91,68 +88,69 @@ class _Shard:
         tokens = pc.split_pattern(pa.array([joined], pa.large_binary()), b" ").flatten()
         encoded = tokens.filter(pc.greater(pc.binary_length(tokens), 0)).dictionary_encode()
         ids = encoded.indices.to_numpy()
-        self.vocabulary, self.words = encoded.dictionary.cast(pa.binary()), np.count_nonzero(ids != BREAK)
-        self.index = FmIndex(ids, max_words)
-        seed = crc32(texts["lang"].cast(pa.binary())[0].as_py())
-        own = np.fromiter((crc32(word, seed) for word in self.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
-        self._hashes = [scramble(own + np.uint64((place + 1) << 32)) for place in range(max_words)]
+        self.vocabulary, self._language = encoded.dictionary.cast(pa.binary()), texts["lang"][:1].cast(pa.binary())
+        self._index, self._words = FmIndex(ids, max_words), np.count_nonzero(ids != BREAK)
+
+    def phrases(self) -> Iterator[Phrases]:
+        """The phrases of each length, from the empty one, which counts the words."""
+        yield self._index.empty_phrase()._replace(counts=np.int32([self._words]))
+        yield from self._index.phrases()
+
+    def hashing(self, purpose: str) -> Callable[[Phrases], np.ndarray]:
+        """A hash of phrases that is the same in all shards of a language, and independent of other purposes'."""
+        words, language = (
+            hash_array(values.to_numpy(zero_copy_only=False), hash_key=purpose.ljust(16), categorize=False)
+            for values in (self.vocabulary, self._language)
+        )
 
-    def hashed(self, phrases: Phrases, cells: int) -> np.ndarray:
-        """Each phrase's cell, which is the same in all shards of a language."""
-        return (sum(hashes[ids] for hashes, ids in zip(self._hashes, phrases.words)) % np.uint64(cells)).view(np.int64)
+        def hashed(phrases: Phrases) -> np.ndarray:
+            places = (scramble(words + np.uint64(place))[ids] for place, ids in enumerate(phrases.words))
+            return sum(places, language).view(np.int64)
 
-    def spelt(self, phrases: Phrases) -> pa.Array:
-        """Each phrase in UTF-8."""
-        return pc.binary_join_element_wise(*map(self.vocabulary.take, phrases.words), b" ")
+        return hashed
 
 
 @dataclass(frozen=True)
 class _Census:
-    """What the tasks do. The cells are divided into ``buckets`` of so many ``cells``, and a task sums one bucket."""
+    """What the tasks do. There are as many ``buckets`` as full shards, so a bucket is about as large as a shard."""
 
     max_words: int
     min_count: int
     buckets: int
-    cells: int
 
     def tally(self, texts: pa.Table) -> pa.Table:
-        """An entry for every phrase of a shard, in one row per bucket."""
-        shard = _Shard(texts, self.max_words)
-        entries = np.concatenate(list(self._entries(shard)))
-        entries.sort()
-        buckets = (entries >> (_CELL_BITS + _COUNT_BITS)).astype(np.int32)
-        starts = np.flatnonzero(np.diff(buckets, prepend=np.int32(-1)))
-        entries &= (1 << (_CELL_BITS + _COUNT_BITS)) - 1
-        lists = pa.ListArray.from_arrays(np.append(starts, len(entries)), entries.astype(np.int32))
-        key = texts.select(_SHARD_KEY).take(np.zeros_like(starts))
-        return key.append_column("bucket", pa.array(buckets[starts], pa.int64())).append_column("entries", lists)
-
-    def full_cells(self, bucket: pa.Table) -> pa.Table:
-        """The rows of one bucket, with only the entries whose cell reaches ``min_count`` over all shards."""
-        lists = bucket["entries"].combine_chunks()
-        entries = lists.flatten().to_numpy()
-        cells, counts = entries >> _COUNT_BITS, entries & _FULL_COUNT
-        is_full = (np.bincount(cells, np.where(counts == _FULL_COUNT, np.inf, counts)) >= self.min_count)[cells]
-        offsets = np.searchsorted(np.flatnonzero(is_full), np.append(0, np.cumsum(lists.value_lengths())))
-        kept = pa.ListArray.from_arrays(offsets, entries[is_full])
-        return bucket.drop_columns("entries").append_column("entries", kept).filter(np.diff(offsets) > 0)
+        """The fingerprint and count of every phrase of a shard, in one row per bucket."""
+        shard, narrow = _Shard(texts, self.max_words), np.min_scalar_type(self.buckets)
+        bucket, fingerprint = shard.hashing("bucket"), shard.hashing("fingerprint")
+        found = (((bucket(one) % self.buckets).astype(narrow), fingerprint(one), one.counts) for one in shard.phrases())
+        buckets, *entries = map(np.concatenate, zip(*found))
+        order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
+        used = np.flatnonzero(sizes)
+        lists = (pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes[used])), values[order]) for values in entries)
+        key = texts.select(_SHARD_KEY).take(np.zeros_like(used))
+        return pa.table([*key.columns, used, *lists], [*_SHARD_KEY, "bucket", "fingerprints", "counts"])
+
+    def add_up(self, bucket: pa.Table) -> pa.Table:
+        """A bucket's frequent fingerprints with their counts in all shards, each for the first shard that has it."""
+        bucket = bucket.sort_by("shard")
+        entries = {name: pc.list_flatten(bucket[name]) for name in ("fingerprints", "counts")}
+        rows = np.repeat(np.arange(len(bucket), dtype=np.int32), pc.list_value_length(bucket["counts"]))
+        grouped = pa.table({**entries, "row": rows}).group_by("fingerprints", use_threads=False)
+        sums = grouped.aggregate([("counts", "sum"), ("row", "min")])
+        sums = sums.filter(pc.greater_equal(sums["counts_sum"], self.min_count))
+        key = bucket.select(_SHARD_KEY).take(sums["row_min"])
+        return key.append_column("fingerprint", sums["fingerprints"]).append_column("count", sums["counts_sum"])
 
     def spell(self, texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        """A shard's phrases in the wanted cells with their counts, and the empty phrase with its number of words."""
-        shard, lists = _Shard(texts, self.max_words), wanted["entries"].combine_chunks()
-        buckets = np.repeat(wanted["bucket"].to_numpy(), lists.value_lengths())
-        full = pa.array(buckets * self.cells + (lists.flatten().to_numpy() >> _COUNT_BITS))
-
-        def is_wanted(phrases: Phrases) -> np.ndarray:
-            return pc.is_in(shard.hashed(phrases, self.buckets * self.cells), full).to_numpy(zero_copy_only=False)
-
-        found = [pa.table({"phrase": [b""], "n": [shard.words]})]
-        for phrases in shard.index.phrases(is_wanted):
-            found.append(pa.table({"phrase": shard.spelt(phrases), "n": phrases.counts.astype(np.int64)}))
-        counts = pa.concat_tables(found)
-        return counts.add_column(0, "lang", pa.repeat(texts["lang"][0], len(counts)))
-
-    def _entries(self, shard: _Shard) -> Iterator[np.ndarray]:
-        for phrases in shard.index.phrases():
-            bucket, cell = np.divmod(shard.hashed(phrases, self.buckets * self.cells), self.cells)
-            yield (bucket << _CELL_BITS | cell) << _COUNT_BITS | np.minimum(phrases.counts, _FULL_COUNT)
+        """The words behind some of a shard's fingerprints. A shard that is asked for none is not indexed again."""
+        spellings, lengths = np.empty(len(wanted), object), np.zeros(len(wanted), np.int32)
+        if len(wanted):
+            shard = _Shard(texts, self.max_words)
+            fingerprint = shard.hashing("fingerprint")
+            for phrases in shard.phrases():
+                rows = pc.index_in(fingerprint(phrases), wanted["fingerprint"]).fill_null(-1).to_numpy()
+                words = [shard.vocabulary.take(ids) for ids in phrases.words[:, rows >= 0]]
+                spellings[rows[rows >= 0]] = pc.binary_join_element_wise(*words, b" ").to_numpy(False) if words else b""
+                lengths[rows[rows >= 0]] = len(words)
+        columns = [wanted["lang"], pa.array(spellings, pa.binary()), wanted["count"], lengths]
+        return pa.table(columns, ["lang", "phrase", "count", "n_words"])
