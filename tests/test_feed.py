@@ -8,8 +8,8 @@ from weighbridge import fields
 from weighbridge.plans import feed, summaries
 from weighbridge.plans.inputs import Inputs
 from weighbridge.plans.replica import Replica
-from weighbridge.sources.feed import PAGE_SCHEMA
-from weighbridge.sources.store import Store
+from weighbridge.sources.feed import PAGE_SCHEMA, parse_pages
+from weighbridge.sources.store import Store, Table
 from weighbridge.streaming.job import read_inbox
 from weighbridge.streaming.pages import PageIngest
 
@@ -62,7 +62,8 @@ def test_merging_replaces_whole_rows_only_with_later_ones_and_can_be_repeated(sp
         CUT_OFF,
     ]
     folder, store = data(annual_reports=export, report_pages=pages), Store(spark, output)
-    assert rows(feed.upsert_report_changes(spark, folder, output), "id", "action", "tons_recycled") == [
+    outcome = feed.upsert_report_changes(spark, folder, output)
+    assert rows(outcome, "id", "action", "tons_recycled") == [
         (1, "updated", None),
         (2, "stale", 1),
         (3, "updated", 2),
@@ -70,7 +71,7 @@ def test_merging_replaces_whole_rows_only_with_later_ones_and_can_be_repeated(sp
         (5, "inserted", None),
     ]
     folders = store.table("report_records").folders()
-    assert set(rows(feed.upsert_report_changes(spark, folder, output), "action")) == {("stale",), ("untouched",)}
+    assert rows(feed.upsert_report_changes(spark, folder, output)) == rows(outcome)
     assert store.table("report_records").folders() == folders
     merged = store.table("report_records").read().where("id <= 2")
     assert rows(merged, "id", "lastmodifieddate", "comments__c") == [
@@ -102,8 +103,9 @@ def test_a_refresh_rewrites_only_the_affected_years_and_equals_a_recomputation(s
     ]
     table = Store(spark, output).table("county_summaries")
     recomputed = summaries.county_summaries(spark, data(annual_reports=[EXPORT[0], MOVED, EXPORT[2]]))
-    assert rows(table.read()) == rows(recomputed)
-    assert spark.read.parquet(table.folders()[-1]).where("year_text = '2022'").isEmpty()
+    assert rows(table.read().drop("part")) == rows(recomputed)
+    writes = {year: Path(folder).parent for year, folder in table.folders().items()}
+    assert writes.keys() == {2022, 2024, 2025} and writes[2022] != writes[2024] == writes[2025]
 
 
 def test_a_second_sync_finds_no_change(spark, data, output):
@@ -147,10 +149,83 @@ def test_a_replica_prunes_years_and_breaks_ties_across_runs_by_page(spark, data,
     def run(page_id: int, tons: int):
         change = page(page_id, report("A", "2023", "2026-07-01", id=2, recycled=tons))
         inputs = Inputs(spark, data(annual_reports=EXPORT, report_pages=[change]))
-        replica = Replica(inputs, Store(spark, output), [fields.TONS_RECYCLED])
+        replica = Replica(inputs, Store(spark, output), [fields.TONS_RECYCLED], buckets=1)
         replica.commit()
         return replica.current_among(spark.sql("SELECT 2023 AS data_year"))
 
     runs = [run(5, 50), run(6, 60), run(4, 40)]
     assert [rows(current, fields.TONS_RECYCLED) for current in runs] == [[(50,)], [(60,)], [(60,)]]
-    assert {Path(file).parent.name for file in runs[0].inputFiles() if "/export/" in file} == {"_part=2023"}
+    assert {Path(file).parent.name for file in runs[0].inputFiles() if "/records/" in file} == {"_part=2023"}
+
+
+def test_a_later_merge_parses_only_new_pages_and_rewrites_only_their_parts(spark, data, output, monkeypatch):
+    def recorded(pages):
+        parsed.extend(rows(pages, "page_id"))
+        return parse_pages(pages)
+
+    inserted = [report("A", "2021", "2026-07-01", id=9, recycled=tons) for tons in (1, 2)]
+    first, table, parsed = page(1, inserted[0], WITHDRAWN, EXPORT[0]), Store(spark, output).table("report_records"), []
+    feed.upsert_report_changes(spark, data(annual_reports=EXPORT, report_pages=[first]), output, buckets=1)
+    before = table.folders()
+    monkeypatch.setattr("weighbridge.sources.feed.parse_pages", recorded)
+    folder = data(annual_reports=EXPORT, report_pages=[first, page(2, MOVED, inserted[1])])
+    assert rows(feed.upsert_report_changes(spark, folder, output), "id", "action", "year_text", "tons_recycled") == [
+        (1, "stale", "2022", 1),
+        (2, "updated", "2025", 2),
+        (3, "untouched", "2024", 4),
+        (4, "updated", "2024", None),
+        (9, "inserted", "2021", 2),
+    ]
+    assert parsed == [(2,)] and 2023 not in table.folders()
+    assert [year for year, written in sorted(table.folders().items()) if written == before.get(year)] == [2022, 2024]
+
+
+@pytest.mark.parametrize("unfinished, year", [("report_records", "2023"), ("merged_pages", "2025")])
+def test_a_stopped_merge_leaves_a_whole_table_and_is_finished_later(spark, data, output, monkeypatch, unfinished, year):
+    def commit_or_crash(table: Table, state: dict) -> int:
+        if table.path.endswith(unfinished) and store.table("stale_changes").exists():
+            raise InterruptedError("crash")
+        return commit(table, state)
+
+    folder = data(annual_reports=EXPORT[:2], report_pages=[page(1, MOVED), page(2, EXPORT[0]), CUT_OFF])
+    store, commit = Store(spark, output), Table._commit
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_commit", commit_or_crash)
+        feed.upsert_report_changes(spark, folder, output)
+    assert rows(store.table("report_records").read(), "id", "calendar_year__c") == [(1, "2022"), (2, year)]
+    assert rows(feed.upsert_report_changes(spark, folder, output), "id", "action") == [(1, "stale"), (2, "updated")]
+    assert [rows(store.table(name).read(), "page_id") for name in ("stale_changes", "bad_pages")] == [[(2,)], [(9,)]]
+
+
+def test_new_fields_are_adopted_once_and_filled_by_winning_changes_only(spark, data, output):
+    foam, kelp, odd = "total_foam_recycled__c", "total_kelp_received__c", "total_a.`b`_recycled"
+    later = {"modified": "2026-07-01", "msw": 50, "out_of_state": 20}
+    export = [report("A", id=1, comments__c="kept"), report("B", id=2), report("E", "2024", id=5)]
+    changes = [
+        report("A", id=1, **{kelp: 9, foam: 9, "remarks__c": 1}),
+        report("B", id=2, tons=[40, 8, None, 10], ash=55, new_county__c=25, **later, **{foam: 10, odd: 5}),
+        report("C", id=3, classification="Composts", landfilled=7, new_county__c=0, **later, **{foam: 3}),
+        report("D", id=4, landfilled=7, new_county__c="50", **later),
+        report("F", id=None, ghost_county__c=1),
+    ]
+    folder, store = data(annual_reports=export, report_pages=[page(1, *changes)]), Store(spark, output)
+    regained = rows(feed.adopt_new_report_fields(spark, folder, output))
+    assert regained[1::2] == [
+        ("new_county__c", "county", "2025", 2, 6, 2.5),
+        (odd, "recycled", "2025", 1, 2, None),
+        (foam, "recycled", "2025", 2, 4, None),
+        (kelp, "composted", "2025", 0, 0, None),
+    ]
+    assert [row[2:] for row in regained[::2]] == [("2024", 0, 0, 0), *[("2024", 0, 0, None)] * 3]
+    table, summaries = store.table("report_records"), store.table("widened_county_summaries").read()
+    assert rows(table.read().where("id <= 2"), "id", "comments__c", foam) == [(1, "kept", None), (2, None, 10)]
+    landfilled = dict(rows(summaries.where("year_text = '2025'"), "name", "county_wide_msw_landfilled"))
+    assert (landfilled["New County"], landfilled["Statewide"]) == (2.5, pytest.approx(10 + 2 * 7 * 0.2))
+
+    columns, folders = table.read().columns, table.folders()
+    assert rows(feed.adopt_new_report_fields(spark, folder, output)) == regained
+    assert (table.read().columns, table.folders()) == (columns, folders)
+
+
+def test_a_feed_without_new_fields_adopts_none(spark, data):
+    assert feed.adopt_new_report_fields(spark, data(annual_reports=EXPORT)).isEmpty()

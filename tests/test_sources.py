@@ -120,48 +120,41 @@ def test_a_table_can_be_replaced_from_itself_and_earlier_reads_stay(table, thing
 
 def test_a_repeated_write_does_nothing(table, things):
     for tag in ("one", "one", "two", "two"):
-        assert table.append(things((tag, 1)), tag) == 1
-    table.compact()
-    table.append(things(("two", 1)), "two")
+        table.append(things((tag, 1)), tag)
     assert rows(table.read()) == [("one", 1), ("two", 1)] and len(table.folders()) == 1
+    assert [table.replace(things(*[("a", 1)] * count), "three") for count in (1, 2)] == [1, 1]
 
 
-def test_appends_keep_the_folders_few_and_leave_a_large_one_alone(table, things, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_APPENDED_FOLDERS", 4)
-    table.append(things(*[("large", 0)] * 20))
-    [large] = table.folders()
-    for value in range(1, 8):
+def test_appends_keep_the_folders_few_and_leave_a_large_one_alone(spark, table, things, monkeypatch):
+    monkeypatch.setattr(stores, "FULL_PART_BYTES", 50_000)
+    table.append(spark.range(2000).selectExpr("sha2(string(id), 256) AS key", "0 AS value"))
+    large = table.folders()[0]
+    for value in range(1, 4):
         table.append(things(("small", value)))
-        assert len(table.folders()) <= 4 and large in table.folders()
-    assert rows(table.read()) == [("large", 0)] * 20 + [("small", value) for value in range(1, 8)]
+        assert len(table.folders()) == 2 and table.folders()[0] == large
+    assert rows(table.read().groupBy("value").count()) == [(0, 2000), (1, 1), (2, 1), (3, 1)]
 
 
-def test_parts_are_replaced_and_read_by_themselves(spark, output):
-    table = Store(spark, output).partitioned_table("things")
+def test_parts_are_replaced_and_read_by_themselves(spark, table):
     for values in ([], [(1, "a"), (1, "b"), (2, "c")], [(1, "d"), (3, "e")]):
         table.replace_parts(frame(spark, "part int, value string", values))
     assert rows(table.read()) == [(1, "d"), (2, "c"), (3, "e")]
     assert rows(table.read([2, 9])) == [(2, "c")] and rows(table.read([])) == []
 
 
-@pytest.mark.parametrize("pending", [1, 16])
-def test_upserts_replace_and_delete_by_key(table, things, monkeypatch, pending):
-    monkeypatch.setattr(stores, "MAX_PENDING_UPSERTS", pending)
-    table.upsert(things(("a", 1), ("b", 1), ("b", 2), ("c", 1), (None, 1)), ["key"])
-    table.upsert(things(("b", 3), (None, 3)), ["key"], delete=things(("c", 0), ("a", 0)))
-    table.upsert(things(("c", 4), ("b", 4), ("b", 5)), ["key"])
-    table.upsert(things(), ["key"])
-    assert rows(table.read()) == [(None, 3), ("b", 4), ("b", 5), ("c", 4)]
-    assert len(table.folders()) == (1 if pending == 1 else 3)
+def test_upserts_replace_and_delete_by_key_and_rewrite_only_their_parts(spark, table, things):
+    def parted(*values):
+        return things(*values).withColumn("part", F.zeroifnull(F.length("key")))
 
-
-def test_a_table_keeps_to_one_way_of_being_maintained(table, things):
-    table.replace(things(("a", 1)))
-    table.upsert(things(("a", 2)), ["key"])
-    with pytest.raises(ValueError, match="upsert"):
-        table.append(things(("b", 1)))
-    with pytest.raises(ValueError, match="maintained by"):
-        table.upsert(things(("b", 1)), ["value"])
+    table.upsert(parted(("aa", 1), ("b", 1), ("b", 2), ("c", 1), ("d", 1), ("far", 1), (None, 1)), ["key"])
+    untouched = table.folders()[3]
+    table.upsert(parted(("b", 3), (None, 3)), ["key"], delete=parted(("c", 0), ("aa", 0)))
+    table.upsert(parted(("c", 4), ("b", 4), ("b", 5)), ["key"])
+    folders = table.folders()
+    table.upsert(parted(), ["key"])
+    assert table.folders() == folders and folders.keys() == {0, 1, 3} and folders[3] == untouched
+    expected = [(None, 3), ("b", 4), ("b", 5), ("c", 4), ("d", 1), ("far", 1)]
+    assert rows(table.read(), "key", "value") == rows(spark.read.parquet(*folders.values()), "key", "value") == expected
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:

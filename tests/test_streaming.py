@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows, run_sql
 from weighbridge import fields
 from weighbridge.plans.inputs import Inputs
 from weighbridge.plans.summaries_sql import COUNTY_SUMMARIES
-from weighbridge.sources.store import PartitionedTable, Store, Table
+from weighbridge.sources.store import Store, Table
 from weighbridge.streaming import results_sql
 from weighbridge.streaming.activity import EditSessions, WeeklyFilings
 from weighbridge.streaming.job import read_inbox
@@ -107,17 +107,18 @@ def test_correcting_an_absurd_figure_keeps_the_others_tons(deliver):
 
 
 def test_a_batch_of_one_row_reads_and_rewrites_only_its_part(deliver, monkeypatch):
-    def recorded(table: PartitionedTable, parts=None):
+    def recorded(table: Table, parts=None):
         files.update((stored := read(table, parts)).inputFiles())
         return stored
 
     everything = export(*(report(str(n), year, landfilled=1, ash=100) for n in range(30) for year in ("2024", "2025")))
-    current = deliver(CountySummaries, everything).store.partitioned_table("current_reports")
-    before, read, files = current.folders(), PartitionedTable.read, set()
-    monkeypatch.setattr(PartitionedTable, "read", recorded)
+    current = deliver(CountySummaries, everything).store.table("current_reports")
+    before, read, files = current.folders(), Table.read, set()
+    monkeypatch.setattr(Table, "read", recorded)
     correction = export(report("7", "2024", "2026-03-01", landfilled=3, ash=100))
     job = deliver(partial(CountySummaries, buckets=99), correction)
     [changed] = [part for part, folder in current.folders().items() if folder != before[part]]
+    files = {file for file in files if "/current_reports/" in file}
     assert len(before) == 8 and files and all(f"_part={changed}/" in file for file in files)
     assert rows(job.result().where("name = 'Statewide'"), "county_wide_msw_landfilled") == [(30,), (32,)]
 
@@ -130,16 +131,15 @@ def test_remembered_ids_are_kept_on_disk(spark, deliver, output):
 
 @pytest.mark.parametrize("unfinished", ["totals", "county_summaries", "current_reports"])
 def test_a_crash_between_a_batchs_writes_counts_nothing_twice(deliver, monkeypatch, unfinished):
-    def commit_or_crash(table: Table | PartitionedTable, *details):
+    def commit_or_crash(table: Table, *details):
         if table.path.endswith(unfinished):
             raise InterruptedError("crash")
-        return commits[type(table)](table, *details)
+        return commit(table, *details)
 
-    commits = {kind: kind._commit for kind in (Table, PartitionedTable)}
+    commit = Table._commit
     deliver(CountySummaries, export(report(landfilled=1, ash=100)))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        for kind in commits:
-            patch.setattr(kind, "_commit", commit_or_crash)
+        patch.setattr(Table, "_commit", commit_or_crash)
         deliver(CountySummaries, export(report(landfilled=2, elm=100)))
     summaries = deliver(CountySummaries, export()).result().where("county_wide_msw_landfilled != 0")
     assert rows(summaries, "name", "county_wide_msw_landfilled") == [("Big Elm County", 2), ("Statewide", 2)]
@@ -169,16 +169,16 @@ def test_a_session_spans_two_periods_and_a_batch_touches_only_its_own(deliver, m
     def filed(*times: str) -> pa.Table:
         return export(*(report(modified=time) for time in times))
 
-    def recorded(table: PartitionedTable, parts=None):
+    def recorded(table: Table, parts=None):
         files.update((stored := read(table, parts)).inputFiles())
         return stored
 
     # A period begins on 12 February 2026.
     job = deliver(EditSessions, filed("2025-01-01T08:00", "2026-02-11T23:00", "2026-02-11T23:30", "2026-02-12T00:30"))
     assert rows(job.result(), "session_end", "reports") == [(instant("2026-02-11T23:30"), 2)]
-    sessions = job.store.partitioned_table("edit_sessions")
-    before, read, files = sessions.folders(), PartitionedTable.read, set()
-    monkeypatch.setattr(PartitionedTable, "read", recorded)
+    sessions = job.store.table("edit_sessions")
+    before, read, files = sessions.folders(), Table.read, set()
+    monkeypatch.setattr(Table, "read", recorded)
     job = deliver(EditSessions, filed("2026-02-12T00:00"))
     [changed] = [part for part, folder in sessions.folders().items() if folder != before[part]]
     assert len(before) == 3 and files and all(f"_part={changed}/" in file for file in files)

@@ -16,11 +16,11 @@ from weighbridge.plans.publication import resume
 from weighbridge.season import REPORTING_YEAR
 from weighbridge.session import build_session
 from weighbridge.sources.feed import PAGE_SCHEMA
-from weighbridge.sources.store import Store
+from weighbridge.sources.store import DEFAULT_BUCKETS, Store
 from weighbridge.streaming.activity import EditSessions, WeeklyFilings
 from weighbridge.streaming.job import read_inbox
 from weighbridge.streaming.pages import JumpAlerts, PageIngest
-from weighbridge.streaming.reports import DEFAULT_BUCKETS, CountySummaries, LatestReports
+from weighbridge.streaming.reports import CountySummaries, LatestReports
 
 _REPORT_STREAMS = {
     "latest_reports": LatestReports,
@@ -44,7 +44,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = jobs()[args.job]
-    offered = {"output": args.output, "year": args.year, "run_date": args.run_date}
+    offered = {"output": args.output, "year": args.year, "run_date": args.run_date, "buckets": args.buckets}
     taken = inspect.signature(job).parameters
     return job(spark, args.data, **{name: value for name, value in offered.items() if name in taken})
 
@@ -87,9 +87,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", required=True, help="folder of input tables, for the export's schema and baselines")
     stream.add_argument("--output", required=True, help="folder of this job's tables and checkpoint")
     stream.add_argument("--every", help="keep running at this interval, like '5 minutes' (default: catch up and end)")
-    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="parts per year of the stored reports")
     stream.set_defaults(action=_stream)
 
+    for command in (run, stream):
+        command.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="parts per year of stored reports")
     for command in (run, again, stream):
         command.add_argument("--result", help="write the whole result as Parquet to this new folder, not a preview")
     return parser

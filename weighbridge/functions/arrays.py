@@ -7,9 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(column: str) -> str:
+    """Any column name as an SQL identifier."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def packed(columns: Iterable[str]) -> Column:
     """Several columns of one row as an array."""
-    return F.expr(f"array({', '.join(f'`{column}`' for column in columns)})")
+    return F.expr(f"array({', '.join(map(quoted, columns))})")
 
 
 def name_at(names: Iterable[str], position: Column) -> Column:

@@ -21,29 +21,40 @@ def latest_changes(typed_records: DataFrame) -> DataFrame:
     return latest.drop("page_id", "record_no", "fetched_at", "record", "fields")
 
 
-def judge_changes(changes: DataFrame, export: DataFrame) -> DataFrame:
-    """The ``action`` for the ``id`` of each of the :func:`latest_changes`: ``inserted``, ``updated`` or ``stale``.
+def unchanged(export: DataFrame) -> DataFrame:
+    """An export's records with the two columns that say which change made a row, ``sent`` and ``action``: none did."""
+    nothing = F.lit(None)
+    return export.withColumns(
+        {"sent": nothing.cast("struct<page_id: bigint, record_no: int>"), "action": nothing.cast("string")}
+    )
+
+
+def judge_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to the :func:`latest_changes` their ``action``, and the ``old_part`` of the stored record of their id.
 
-    Two columns of the export are read for this, and narrowed to the changed ids before they are aggregated.
+    A change is ``stale`` if it loses. Otherwise it is ``updated`` if the export had its id, and ``inserted`` if not.
+    One that is stored already is left out. Five columns of the stored records are read for this.
     """
-    stored = export.join(changes, "id", "left_semi").groupBy("id").agg(F.struct(F.max("lastmodifieddate").alias("at")))
+    old = stored.select("id", "lastmodifieddate", "sent", "action", "part").join(changes, "id", "left_semi")
     action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("lastmodifieddate") <= F.col("stored.at"), "stale")
+        F.when(_holds_against_change("lastmodifieddate"), "stale")
+        .when(F.expr("old.part IS NULL OR old.action = 'inserted'"), "inserted")
         .otherwise("updated")
     )
-    return changes.join(stored.toDF("id", "stored"), "id", "left").select("id", action.alias("action"))
+    paired = changes.alias("new").join(old.alias("old"), F.col("new.id") == F.col("old.id"), "left")
+    fresh = paired.where("NOT old.sent <=> new.sent")
+    return fresh.select("new.*", action.alias("action"), F.col("old.part").alias("old_part"))
 
 
-def accepted(changes: DataFrame, actions: DataFrame) -> DataFrame:
-    """The changes that win."""
-    return changes.join(actions.where(F.col("action") == "stale"), "id", "left_anti")
+def superseding(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The conformed changes that win against the stored record of their id."""
+    loses = [F.col("new.id") == F.col("old.id"), _holds_against_change("modified")]
+    return changes.alias("new").join(stored.alias("old"), loses, "left_anti")
 
 
-def superseding(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The conformed changes that are later than the stored record of their id, or as late and ``sent`` after it."""
-    holds = F.expr("old.modified > new.modified OR old.modified = new.modified AND nvl(old.sent >= new.sent, true)")
-    return changes.alias("new").join(stored.alias("old"), [F.col("new.id") == F.col("old.id"), holds], "left_anti")
+def _holds_against_change(time: str) -> Column:
+    """Whether the ``old`` record is later than the ``new``, or as late and from the export or not ``sent`` earlier."""
+    return F.expr(f"old.{time} > new.{time} OR old.{time} = new.{time} AND nvl(old.sent >= new.sent, true)")
 
 
 def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:

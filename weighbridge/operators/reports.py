@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from weighbridge import fields
+from weighbridge.functions.arrays import quoted
 from weighbridge.functions.measures import counts_as
 from weighbridge.functions.text import is_calendar_year, parse_year
 from weighbridge.functions.times import utc_instant
@@ -58,7 +59,7 @@ def resolve_columns(schema: StructType) -> dict[str, str]:
     """Map the lower-case path of every field of an export to its SQL identifier there, if none is missing."""
     found = {}
     for field in schema:
-        found[field.name.lower()] = f"`{field.name}`"
+        found[field.name.lower()] = quoted(field.name)
         for member in field.dataType.names if isinstance(field.dataType, StructType) else ():
             found[f"{field.name}.{member}".lower()] = f"`{field.name}`.`{member}`"
     require_columns(found)
@@ -86,8 +87,8 @@ def conform(export: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         f"{found.get('id', 'xxhash64(*)')} AS id",
         *(f"string({found[path]}) AS {name}" for name, path in _TEXTS.items()),
         f"{found[_MODIFIED]} AS modified",
-        *(f"CASE WHEN abs({value}) < double('inf') THEN {value} END AS `{name}`" for name, value in numbers.items()),
-        *(f"`{name}`" for name in keep),
+        *(f"IF(abs({value}) < double('inf'), {value}, NULL) AS {quoted(name)}" for name, value in numbers.items()),
+        *map(quoted, keep),
     )
     derived = {"data_year": parse_year(F.col("year_text"))}
     if not isinstance(types[_MODIFIED], TimestampType):
@@ -135,6 +136,17 @@ def year_part() -> Column:
     return F.when(F.col("data_year").between(1990, 2099), F.col("data_year")).otherwise(0)
 
 
+def storage_part(buckets: int) -> Column:
+    """The part that a report is stored in: one of ``buckets`` of facilities within its :func:`year_part`."""
+    return year_part() * buckets + F.pmod(F.xxhash64("facility_id"), F.lit(buckets))
+
+
+def with_storage_part(export: DataFrame, buckets: int) -> DataFrame:
+    """Add the :func:`storage_part` to records that still have the export's columns."""
+    key = {"facility_id": F.col(_TEXTS["facility_id"]), "data_year": parse_year(F.col(_TEXTS["year_text"]))}
+    return export.withColumns(key).withColumn("part", storage_part(buckets)).drop(*key)
+
+
 def is_dated() -> Column:
     """Whether a report has a facility id and a year of four digits."""
     return F.col("facility_id").isNotNull() & is_calendar_year(F.col("year_text"))

@@ -1,7 +1,9 @@
 """Jobs on the change feed, which keep stored tables current without a full extract.
 
-Each builds its table from the export when ``output`` does not hold it yet, and is safe to run again. The
-stored tables belong to that export and its feed; after a new full extract, start a new ``output``.
+Each builds its table from the export when ``output`` does not hold it yet, and is safe to run again. A later run parses
+only pages that it has not seen, and rewrites only the parts that they touch. Reports are stored in ``buckets`` parts
+per year, which the first run fixes. The stored tables belong to that export and its feed; after a new full extract,
+start a new ``output``.
 """
 
 from functools import partial
@@ -10,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge import fields
-from weighbridge.operators import counties, ingest, merge, reports
+from weighbridge.operators import counties, ingest, merge, new_fields, reports
 from weighbridge.operators.reports import FACILITY_YEAR, REPORT_KEY
 from weighbridge.plans.inputs import Inputs
-from weighbridge.plans.replica import Replica
+from weighbridge.plans.replica import NewPages, Replica
 from weighbridge.session import side_by_side
 from weighbridge.sources import feed
-from weighbridge.sources.records import with_export_columns
-from weighbridge.sources.store import Store, Table
+from weighbridge.sources.store import DEFAULT_BUCKETS, Store, Table
 from weighbridge.sources.workspace import stage
 
 
@@ -65,34 +66,72 @@ def _built_once(table: Table, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _changes_after_quarantine(inputs: Inputs, store: Store) -> DataFrame:
-    pages = stage(inputs.pages)
-    records = with_export_columns(feed.page_records(pages), inputs.export.schema)
-    unusable = records.where(~merge.is_usable()).select(*ingest.RECORD_KEY, "record")
-    for name, rejected in (("bad_pages", feed.bad_pages(pages)), ("bad_records", unusable)):
-        store.table(name).append(_not_in(store.table(name), rejected))
-    return stage(merge.latest_changes(records))
-
-
-def upsert_report_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the feed into the stored copy of the export, and say what happened to each record."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output)
-    target = store.table("report_records")
-    before, changes = side_by_side(
-        spark,
-        partial(_built_once, target, reports.without_copies(inputs.export)),
-        partial(_changes_after_quarantine, inputs, store),
+def _merge_new_pages(inputs: Inputs, store: Store, buckets: int) -> Table:
+    """Bring ``report_records`` up to date, and set aside the bad pages, the bad records and the changes that lose."""
+    target, buckets = store.table("report_records"), store.buckets(buckets)
+    exported = reports.with_storage_part(merge.unchanged(reports.without_copies(inputs.export)), buckets)
+    before, pages = side_by_side(
+        inputs.spark, partial(_built_once, target, exported), partial(NewPages, inputs, store.table("merged_pages"))
     )
-    actions = stage(merge.judge_changes(changes, before))
-    target.upsert(merge.accepted(changes, actions), ["id"])
-
-    outcome = reports.conform(target.read()).join(actions, "id", "left")
-    return outcome.fillna({"action": "untouched"}).select(
-        "id", "action", "status", *REPORT_KEY, "modified", F.col(fields.TONS_RECYCLED).alias("tons_recycled")
+    changes = stage(reports.with_storage_part(merge.latest_changes(pages.records), buckets))
+    judged = stage(merge.judge_changes(changes, before))
+    set_aside = {
+        store.table("bad_pages"): feed.bad_pages(pages.parsed),
+        store.table("bad_records"): pages.records.where(~merge.is_usable()).select(*ingest.RECORD_KEY, "record"),
+        store.table("stale_changes"): judged.where("action = 'stale'").select("sent.*", "id"),
+    }
+    side_by_side(inputs.spark, *(partial(table.append, _not_in(table, rows)) for table, rows in set_aside.items()))
+    winners = judged.where("action != 'stale'")
+    moved = winners.where("old_part != part").selectExpr("id", "old_part AS part")
+    target.upsert(winners.drop("old_part"), ["id"], delete=moved)
+    pages.commit()
+    return target
+
+
+def upsert_report_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Merge the feed into the stored copy of the export, and say what has happened to each record since the export."""
+    store = Store(spark, output)
+    merged = reports.conform(_merge_new_pages(Inputs(spark, data_dir), store, buckets).read(), keep=["action"])
+    losers = store.table("stale_changes").read().selectExpr("id", "'stale' AS lost").distinct()
+    return merged.join(losers, "id", "left").selectExpr(
+        "id",
+        "coalesce(action, lost, 'untouched') AS action",
+        "status",
+        *REPORT_KEY,
+        "modified",
+        f"{fields.TONS_RECYCLED} AS tons_recycled",
     )
 
 
-def refresh_county_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def adopt_new_report_fields(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Give the stored reports a column for each new county and material, and show the tons that were being dropped.
+
+    The feed is merged first, as by :func:`upsert_report_changes`, whose ``output`` this job may share. Each row is then
+    filled from the change that made it, so keep a page in the feed until this job has seen it as well. The table
+    ``widened_county_summaries`` has the county summaries with the new counties in.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output)
+    target = _merge_new_pages(inputs, store, buckets)
+    pages = NewPages(inputs, store.table("adopted_pages"))
+    figures = stage(new_fields.unknown_figures(pages.records.where(merge.is_usable()), inputs.export.columns))
+    target.upsert(stage(new_fields.backfilled(target.read(), figures)), ["id"])
+    pages.commit()
+
+    widened = target.read()
+    adopted = new_fields.kinds(column for column in widened.columns if column not in inputs.export.columns)
+    materials = [column for column, kind in adopted.items() if kind != new_fields.COUNTY]
+    current = reports.current_reports(reports.submitted_reports(widened, keep=materials))
+    store.table("widened_county_summaries").replace(counties.summaries(current))
+    return new_fields.regained_tonnage(current, list(adopted))
+
+
+def refresh_county_summaries(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Recompute the stored county summaries of the years that the feed's new pages touch.
 
     Returns the export's own figures (``before``) beside the stored ones (``after``), and whether this run has
@@ -100,13 +139,14 @@ def refresh_county_summaries(spark: SparkSession, data_dir: str, output: str | N
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
     figures = [fields.PERCENT_MSW, *fields.MEASURED_COLUMNS, *fields.share_columns(inputs.submitted.columns)]
-    replica = Replica(inputs, Store(spark, f"{store.folder}/_county_replica"), figures)
-    before = _built_once(store.table("exported_county_summaries"), counties.summaries(replica.exported()))
-    table = store.table("county_summaries")
-    _built_once(table, before)
+    replica = Replica(inputs, Store(spark, f"{store.folder}/_county_replica"), figures, buckets)
+    before = _built_once(store.table("exported_county_summaries"), counties.summaries(replica.current_before()))
+    table, by_year = store.table("county_summaries"), {"part": reports.year_part()}
+    _built_once(table, before.withColumns(by_year))
 
     years = stage(replica.touched().select("year_text", "data_year").dropna().distinct())
-    table.upsert(counties.summaries(replica.current_among(years)), ["year_text"], delete=years)
+    fresh = stage(counties.summaries(replica.current_among(years)).withColumns(by_year))
+    table.upsert(fresh, ["year_text"], delete=years.withColumns(by_year))
     replica.commit()
 
     shown = {"diverted": "msw_diverted_total", "landfilled": "msw_landfilled", "rate": "msw_recycling_rate"}
@@ -123,22 +163,24 @@ def refresh_county_summaries(spark: SparkSession, data_dir: str, output: str | N
     )
 
 
-def sync_facility_tonnage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sync_facility_tonnage(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Bring the stored tonnage of the facility-years that new pages touch up to date, and return the changes.
 
     The change log is written before the table. If a run stops between the two, the next one logs those changes
     again, so readers of the log may see a change twice but never miss one.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
-    replica = Replica(inputs, Store(spark, f"{store.folder}/_tonnage_replica"), fields.DIVERSION_COLUMNS)
+    replica = Replica(inputs, Store(spark, f"{store.folder}/_tonnage_replica"), fields.DIVERSION_COLUMNS, buckets)
     table = store.table("facility_tonnage")
-    before = _built_once(table, merge.facility_tonnage(reports.dated(replica.exported())))
+    before = _built_once(table, replica.placed(merge.facility_tonnage(reports.dated(replica.current_before()))))
     touched = stage(reports.dated(replica.touched()).select(*FACILITY_YEAR).distinct())
     fresh = merge.facility_tonnage(reports.dated(replica.current_among(touched)))
     log = stage(merge.tonnage_changes(merge.among(before, touched), fresh))
 
     store.table("facility_tonnage_changes").append(log.withColumn("synced_at", F.current_timestamp()))
     kept = log.where("change != 'delete'").selectExpr(*FACILITY_YEAR, "new_report_id AS report_id", "new_tons AS tons")
-    table.upsert(kept, FACILITY_YEAR, delete=log.where("change = 'delete'"))
+    table.upsert(replica.placed(kept), FACILITY_YEAR, delete=replica.placed(log.where("change = 'delete'")))
     replica.commit()
     return log

@@ -10,7 +10,13 @@ from weighbridge.plans.inputs_sql import (
     conformed,
     current,
 )
-from weighbridge.plans.summaries_sql import COUNTY_SUMMARIES, county_summaries
+from weighbridge.plans.summaries_sql import (
+    COUNTY_SUMMARIES,
+    IN_STATE_MSW,
+    IS_MEANT_FOR_FAMILY,
+    county_summaries,
+    measured,
+)
 
 MODIFIED = "try_strptime(record ->> 'LastModifiedDate', '%Y-%m-%dT%H:%M:%S.%g%z')"
 
@@ -100,6 +106,36 @@ SELECT id, coalesce(action, 'untouched') AS action, status, facility_id, year_te
 FROM ({conformed("merged")}) LEFT JOIN judged USING (id)
 """
 
+ADOPT_NEW_REPORT_FIELDS = f"""
+WITH {_MERGE},
+new_fields AS (
+    SELECT DISTINCT field_name,
+        CASE WHEN contains(field_name, '_county') THEN 'county'
+            WHEN contains(field_name, 'total_') AND contains(field_name, '_recycled') THEN 'recycled'
+            WHEN contains(field_name, 'total_') AND contains(field_name, '_recei') THEN 'composted' END AS kind
+    FROM (
+        SELECT lower(unnest(json_keys(record))) AS field_name FROM ({FEED_RECORDS})
+        WHERE (record ->> 'Id') IS NOT NULL AND {MODIFIED} IS NOT NULL
+    )
+    WHERE kind IS NOT NULL AND field_name NOT IN (SELECT column_name FROM (DESCRIBE annual_reports))
+),
+figures AS (
+    SELECT id, lower(name) AS field_name, try_cast(record ->> name AS DOUBLE) AS figure
+    FROM (SELECT id, record, unnest(json_keys(record)) AS name FROM judged WHERE action != 'stale')
+    WHERE json_type(record -> name) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(figure)
+)
+SELECT field_name, family AS kind, year_text, count(figure) AS reports_filled,
+    coalesce(sum(
+        CASE WHEN family = 'county' THEN figure / 100 * {added(["msw_recycled", "msw_composted", "msw_digested"])}
+            WHEN {IS_MEANT_FOR_FAMILY} THEN figure * {IN_STATE_MSW} END
+    ), 0) AS tons,
+    if(family = 'county', coalesce(sum(figure / 100 * msw_landfilled), 0), NULL) AS landfilled_tons
+FROM ({measured(current("merged"))})
+JOIN (SELECT field_name, kind AS family FROM new_fields) ON year_text IS NOT NULL
+LEFT JOIN figures USING (id, field_name)
+GROUP BY field_name, family, year_text
+"""
+
 REFRESH_COUNTY_SUMMARIES = f"""
 WITH {_MERGE},
 touched AS (

@@ -62,10 +62,15 @@ class Inputs:
         """The current reports that have a facility id and a four-digit year."""
         return reports.current_reports(reports.dated(self.submitted))
 
+    @cached_property
+    def feed(self) -> DataFrame:
+        """The pages of the change feed that had arrived when it was first read."""
+        return self.table("report_pages")
+
     @cached_property
     def raw_pages(self) -> DataFrame:
         """Each page of the change feed once."""
-        return first_per_group(self.table("report_pages"), ["page_id"], ["page_id"])
+        return first_per_group(self.feed, ["page_id"], ["page_id"])
 
     @cached_property
     def pages(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A stored copy of the reports that follows the change feed, for jobs that recompute only what a change affects."""
+"""Following the change feed from run to run, for jobs that recompute only what a change affects."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,42 +7,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.operators import merge, reports
+from weighbridge.operators.ingest import RECORD_KEY
 from weighbridge.operators.reports import REPORT_KEY
 from weighbridge.operators.skew import first_per_group
 from weighbridge.plans.inputs import Inputs
 from weighbridge.session import side_by_side
 from weighbridge.sources import feed
 from weighbridge.sources.records import with_export_columns
-from weighbridge.sources.store import Store
+from weighbridge.sources.store import DEFAULT_BUCKETS, Store, Table
 from weighbridge.sources.workspace import stage
 
-_IDENTITY = ("id", *REPORT_KEY, "data_year", "modified")
+_IDENTITY = ("id", *REPORT_KEY, "data_year", "modified", "part")
+
+
+class NewPages:
+    """The pages of the feed that are not in a job's table of those it has ``seen``, ``parsed``, and their ``records``.
+
+    Records are typed like the export, and ``sent`` is their page and their place in it. A job stores its results and
+    then calls :meth:`commit`; if it stops before that, its next run gets the same pages again.
+    """
+
+    def __init__(self, inputs: Inputs, seen: Table):
+        self._seen = seen
+        pages = inputs.feed.join(seen.read(), "page_id", "left_anti") if seen.exists() else inputs.feed
+        self.parsed = stage(feed.parse_pages(first_per_group(pages, ["page_id"], ["page_id"])))
+        typed = with_export_columns(feed.page_records(self.parsed), inputs.export.schema)
+        self.records = typed.withColumn("sent", F.struct(*RECORD_KEY))
+
+    def commit(self) -> None:
+        """Never offer these pages again."""
+        self._seen.append(self.parsed.select("page_id"))
 
 
 class Replica:
-    """One run's view of the reports: the export, the changes that earlier runs accepted, and those on new pages.
+    """One run's view of the reports: a stored copy with the changes of earlier runs, and the changes on new pages.
 
-    The first run stores the wanted ``figures`` of the export by year. Later runs read neither the export nor a page
-    that they have seen, so the feed may be trimmed. A job stores its own results and then calls :meth:`commit`; if it
-    stops before that, the next run does the same work again.
+    The first run stores the wanted ``figures`` of the export. Later runs read neither the export nor a page that they
+    have seen, so the feed may be trimmed. A job stores its own results and then calls :meth:`commit`; if it stops
+    before that, the next run does the same work again.
     """
 
-    def __init__(self, inputs: Inputs, store: Store, figures: Sequence[str]):
-        self._columns = [*_IDENTITY, "status", "record_type", *figures]
-        self._export = store.partitioned_table("export")
-        self._accepted, self._seen = store.table("accepted_changes"), store.table("seen_pages")
-        _, (self._pages, changes) = side_by_side(
-            inputs.spark, partial(self._copy_export, inputs), partial(self._new_changes, inputs)
+    def __init__(self, inputs: Inputs, store: Store, figures: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+        self._buckets, self._table = store.buckets(buckets), store.table("records")
+        self._columns = [*_IDENTITY, "sent", "status", "record_type", *figures]
+        _, self._pages = side_by_side(
+            inputs.spark, partial(self._copy_export, inputs), partial(NewPages, inputs, store.table("seen_pages"))
         )
-        self._earlier = self._accepted.read() if self._accepted.exists() else changes.limit(0)
-        stored = self._overlaid(self._export.read(), self._earlier).select(*_IDENTITY, "sent")
-        rivals = stage(stored.join(changes, "id", "left_semi").distinct())
+        self._stored, changes = self._table.read(), stage(self._narrowed(merge.latest_changes(self._pages.records)))
+        rivals = stage(self._stored.select(*_IDENTITY, "sent").join(changes, "id", "left_semi").distinct())
         self._winners = stage(merge.superseding(changes, rivals))
         self._replaced = rivals.join(self._winners, "id", "left_semi")
 
-    def exported(self) -> DataFrame:
-        """The current reports of the export alone."""
-        return reports.current_reports(self._export.read().where(reports.is_submitted()))
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``part`` that holds the reports of each row's facility and year."""
+        return rows.withColumn("part", reports.storage_part(self._buckets))
+
+    def current_before(self) -> DataFrame:
+        """The current reports without this run's changes. Until the first commit they are those of the export."""
+        return reports.current_reports(self._stored.where(reports.is_submitted()))
 
     def touched(self) -> DataFrame:
         """The identity of each record, of any status, that this run's changes bring in or push out."""
@@ -50,30 +72,19 @@ class Replica:
 
     def current_among(self, wanted: DataFrame) -> DataFrame:
         """The current reports with all changes in, for keys that include ``data_year``. Other years are not read."""
-        years = [year for (year,) in wanted.select(reports.year_part()).distinct().collect()]
-        records = self._overlaid(self._overlaid(self._export.read(years), self._earlier), self._winners)
+        years = {year for (year,) in wanted.select(reports.year_part()).distinct().collect()}
+        stored = self._table.read(part for part in self._table.folders() if part // self._buckets in years)
+        records = stored.join(self._winners.select("id"), "id", "left_anti").unionByName(self._winners)
         return reports.current_reports(merge.among(records.where(reports.is_submitted()), wanted))
 
     def commit(self) -> None:
-        """Record this run's changes, and then its pages."""
-        self._accepted.upsert(self._winners, ["id"])
-        self._seen.append(self._pages.select("page_id"))
+        """Rewrite the parts that this run's changes touch, and then record its pages."""
+        self._table.upsert(self._winners, ["id"], delete=self._replaced)
+        self._pages.commit()
 
     def _copy_export(self, inputs: Inputs) -> None:
-        if not self._export.exists():
-            records = reports.conform(inputs.export).select(*self._columns)
-            self._export.replace_parts(records.withColumn("part", reports.year_part()))
-
-    def _new_changes(self, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-        """The pages that no run has seen, and the latest change of each record on them."""
-        pages = inputs.table("report_pages")
-        if self._seen.exists():
-            pages = pages.join(self._seen.read(), "page_id", "left_anti")
-        pages = stage(feed.parse_pages(first_per_group(pages, ["page_id"], ["page_id"])))
-        records = with_export_columns(feed.page_records(pages), inputs.export.schema)
-        latest = merge.latest_changes(records.withColumn("sent", F.struct("page_id", "record_no")))
-        return pages, stage(reports.conform(latest, keep=["sent"]).select(*self._columns, "sent"))
-
-    @staticmethod
-    def _overlaid(records: DataFrame, changes: DataFrame) -> DataFrame:
-        return records.join(changes.select("id"), "id", "left_anti").unionByName(changes, allowMissingColumns=True)
+        if not self._table.exists():
+            self._table.replace(self._narrowed(merge.unchanged(inputs.export)))
+
+    def _narrowed(self, records: DataFrame) -> DataFrame:
+        return self.placed(reports.conform(records, keep=["sent"])).select(*self._columns)

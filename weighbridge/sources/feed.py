@@ -3,7 +3,7 @@
 All functions here work row by row and therefore apply to batches and streams alike.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.arrays import evaluated_once
@@ -42,6 +42,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return judged.withColumns(content).drop("_both")
 
 
+def without_texts(record: Column | str) -> Column:
+    """A record's JSON with every string but the keys emptied. Once parsed, ``"12"`` could not be told from ``12``."""
+    return F.regexp_replace(record, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")', "$1$2$3")
+
+
 def bad_pages(parsed: DataFrame) -> DataFrame:
     """The pages that give no records, whole, with their fault."""
     return parsed.where(F.col("fault").isNotNull()).drop("records")

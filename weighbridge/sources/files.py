@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders in a folder."""
     files, location = _locate(spark, path)

@@ -1,43 +1,44 @@
 """Output tables in Parquet whose changes become visible all at once.
 
-Overwriting a folder in place leaves half a table when a job stops, and cannot be done by a job that is reading it.
-So every write goes to a new subfolder, and a small record that lists the live subfolders commits it. Nothing is
-deleted: subfolders that :meth:`Table.folders` no longer lists are left for the storage's retention rule.
+Overwriting a folder in place leaves half a table when a job stops, and cannot be done by a job that is reading it. So
+a table is a set of parts, Spark writes the new version of each part that changes to a new folder, and one small record
+that lists all parts' folders commits them together. Nothing is deleted: folders that :meth:`Table.folders` no longer
+lists are left for the storage's retention rule.
 """
 
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weighbridge.sources.files import Journal, subfolders
+from weighbridge.operators.skew import broadcast_if_small
+from weighbridge.sources.files import Journal, size, subfolders
 from weighbridge.sources.workspace import new_folder, write_counted
 
 log = logging.getLogger(__name__)
 
-# Reads apply upserts on the fly. After this many, the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 16
-# Each append adds a folder. Beyond this many, the smaller half of them is rewritten as one.
-MAX_APPENDED_FOLDERS = 32
+# Stored reports have so many parts per year, unless a job is told otherwise.
+DEFAULT_BUCKETS = 4
+# Appended rows go to a new part once the last one has this size.
+FULL_PART_BYTES = 64 << 20
 
 
 class Table:
-    """A stored table with one writer at a time.
+    """A stored table with one writer at a time. An integer column ``part``, if its rows have one, divides it.
 
-    Each write returns the number of rows written and may carry a ``tag`` that names the run or batch behind it. A
-    write with the same tag as the last one is a repeat after a restart, and does nothing. Columns that a later write
-    brings, such as a new county, are null in the earlier rows.
+    A write may carry a ``tag`` that names the run or batch behind it. A write with the same tag as the last one is a
+    repeat after a restart, and does nothing. Columns that a later write brings, such as a new county, are null in the
+    earlier rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._commits = Journal(spark, f"{path}/_commits")
-        self._prepared = Journal(spark, f"{path}/_prepared")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -48,160 +49,92 @@ class Table:
         state = self._commits.last() if tag else None
         return state["rows"] if state and state["tag"] == tag else None
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that the table consists of at present."""
-        state = self._state()
-        return [f"{self.path}/{name}" for name in state["base"] + state["upserts"]]
+    def folders(self) -> dict[int, str]:
+        """The Parquet folder of each part. Together they are the table, for any reader of Parquet."""
+        return {int(part): f"{self.path}/{name}/_part={part}" for part, name in self._state()["parts"].items()}
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        state = self._state()
-        base = self._scan(state["base"], StructType.fromJson(state["schema"]))
-        flagged = StructType.fromJson(state["schema"]).add("_live", "boolean")
-        upserts = [self._scan([name], flagged) for name in state["upserts"]]
-        return _apply_upserts(base, upserts, state["keys"]) if upserts else base
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """Some parts, or all, as they are now. Later writes do not change the returned DataFrame."""
+        folders = self.folders()
+        wanted = [folders[part] for part in (folders if parts is None else parts) if part in folders]
+        return self.spark.read.schema(StructType.fromJson(self._state()["schema"])).parquet(*wanted)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Make ``rows`` the whole content of the table."""
-        if (count := self.rows_written_by(tag)) is not None:
-            return count
-        name, count = self._write(rows)
-        return self._commit(_only(name, count, rows), tag, count)
+        """Make ``rows`` the whole content of the table, and return their number."""
+        count = self.rows_written_by(tag)
+        return self._commit(self._write(rows, tag)) if count is None else count
 
     def prepare_replacement(self, build: Callable[[], DataFrame], tag: str) -> Callable[[], int]:
         """Write rows out of readers' sight, and return the function that makes them the table's content.
 
         Rows that were prepared under this tag before a restart are not built again.
         """
-        prepared = self._prepared.last()
-        if prepared is None or prepared["tag"] != tag:
-            rows = build()
-            name, count = self._write(rows)
-            self._prepared.add(prepared := {**_only(name, count, rows), "tag": tag, "rows": count})
-        return partial(self._commit, prepared, tag, prepared["rows"])
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Add rows to a table that is never upserted."""
-        if (count := self.rows_written_by(tag)) is not None:
-            return count
-        if (state := self._commits.last()) is None:
-            return self.replace(rows, tag)
-        if state["upserts"]:
-            raise ValueError(f"{self.path} is maintained by key; use upsert")
-        name, count = self._write(rows)
-        state = _with_new_columns(state, rows)
-        sizes = dict.fromkeys(state["base"], 0) | state.get("sizes", {}) | ({name: count} if count else {})
-        if len(sizes) > MAX_APPENDED_FOLDERS:
-            smaller = sorted(sizes, key=sizes.get)[: len(sizes) // 2]
-            merged, size = self._write(self._scan(smaller, StructType.fromJson(state["schema"])))
-            sizes = {name: sizes[name] for name in sizes if name not in smaller} | {merged: size}
-        return self._commit({**state, "base": list(sizes), "sizes": sizes}, tag, count)
+        drafts = Journal(self.spark, f"{self.path}/_prepared")
+        if (prepared := drafts.last()) is None or prepared["tag"] != tag:
+            drafts.add(prepared := self._write(build(), tag))
+        return partial(self._commit, prepared)
+
+    def replace_parts(self, rows: DataFrame, tag: str | None = None, emptied: Iterable[int] = ()) -> None:
+        """Make ``rows`` the whole content of the parts that occur in them and of the ``emptied`` ones."""
+        if self.rows_written_by(tag) is None:
+            self._commit(self._beside_other_parts(self._write(rows, tag), emptied))
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None, tag: str | None = None
-    ) -> int:
+    ) -> None:
         """Drop the stored rows of every key in ``rows`` or ``delete``, and add ``rows``. Null keys equal each other.
 
-        Only the change is written, however large the table is.
+        Only the parts that these two name are read and rewritten. To move a key, delete it from its old part.
         """
-        if (count := self.rows_written_by(tag)) is not None:
-            return count
-        if (state := self._commits.last()) is None:
-            return self.replace(rows, tag)
-        if state["upserts"] and state["keys"] != list(keys):
-            raise ValueError(f"{self.path} is maintained by {state['keys']}, not by {list(keys)}")
-        change = rows.withColumn("_live", F.lit(True))
-        if delete is not None:
-            change = change.unionByName(delete.select(*keys), allowMissingColumns=True)
-        name, count = self._write(change)
-        if count:
-            state.update(keys=list(keys), upserts=[*state["upserts"], name])
-        self._commit(_with_new_columns(state, rows), tag, count)
-        if len(state["upserts"]) > MAX_PENDING_UPSERTS:
-            self.compact()
-        return count
-
-    def compact(self) -> None:
-        """Rewrite the table in one piece. The last write's tag stays."""
-        rows = self.read()
-        self._commits.add(self._state() | _only(*self._write(rows), rows))
+        gone = rows.select("part", *keys)
+        gone = gone if delete is None else gone.union(delete.select("part", *keys))
+        touched = dict(gone.groupBy("part").count().collect())
+        if self.exists():
+            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"gone.{key}")) for key in keys]
+            gone = broadcast_if_small(gone, sum(touched.values())).alias("gone")
+            staying = self.read(touched).alias("stored").join(gone, same_key, "left_anti")
+            rows = staying.unionByName(rows, allowMissingColumns=True)
+        self.replace_parts(rows, tag, emptied=touched)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add rows that have no ``part`` of their own to the last one, or if that is full to the next."""
+        if self.rows_written_by(tag) is None:
+            part = 0
+            if self.exists():
+                last, folder = max(self.folders().items())
+                part = last + (size(self.spark, folder) >= FULL_PART_BYTES)
+                rows = self.read([part]).unionByName(rows, allowMissingColumns=True)
+            self._commit(self._beside_other_parts(self._write(rows, tag, part)))
 
     def _state(self) -> dict:
         if (state := self._commits.last()) is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return state
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, tag: str | None, default_part: int = 0) -> dict:
+        """Write rows to a new folder, and return the commit record of a table that has just them."""
         name = uuid.uuid4().hex
-        return name, write_counted(rows, f"{self.path}/{name}")
-
-    def _commit(self, state: dict, tag: str | None, count: int) -> int:
-        self._commits.add({**state, "tag": tag, "rows": count})
-        log.info("Wrote %d rows to %s", count, self.path)
-        return count
-
-    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-
-class PartitionedTable:
-    """A stored table in parts, named by the integer column ``part``, which are read and replaced by themselves."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._commits = Journal(spark, f"{path}/_commits")
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self._commits.last() is not None
-
-    def folders(self) -> dict[int, str]:
-        """The Parquet folder of each part."""
-        return {int(part): f"{self.path}/{name}/_part={part}" for part, name in self._commits.last()["parts"].items()}
-
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """Some parts, or all. The files of the others are not even listed."""
-        folders = self.folders()
-        wanted = [folders[part] for part in (folders if parts is None else parts) if part in folders]
-        return self.spark.read.schema(StructType.fromJson(self._commits.last()["schema"])).parquet(*wanted)
-
-    def replace_parts(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make ``rows`` the whole content of the parts that occur in them, all at once.
+        if "part" in rows.columns:
+            # Rebalancing gives a small part one file and still divides a large one among tasks.
+            dealt = rows.hint("rebalance", "part").withColumn("_part", F.col("part"))
+            count = write_counted(dealt, f"{self.path}/{name}", partitionBy="_part")
+        else:
+            count = write_counted(rows, f"{self.path}/{name}/_part={default_part}")
+        parts = {folder.removeprefix("_part="): name for folder in subfolders(self.spark, f"{self.path}/{name}")}
+        return {"schema": rows.schema.jsonValue(), "parts": parts, "tag": tag, "rows": count}
+
+    def _beside_other_parts(self, written: dict, emptied: Iterable[int] = ()) -> dict:
+        if (state := self._commits.last()) is None:
+            return written
+        old, new = (StructType.fromJson(record["schema"]) for record in (state, written))
+        schema, dropped = StructType([*old, *(field for field in new if field.name not in old.names)]), set(emptied)
+        others = {part: name for part, name in state["parts"].items() if int(part) not in dropped}
+        return {**written, "schema": schema.jsonValue(), "parts": others | written["parts"]}
 
-        A write with the same ``tag`` as the last one is a repeat after a restart, and does nothing.
-        """
-        name, state = uuid.uuid4().hex, self._commits.last() or {"schema": rows.schema.jsonValue(), "parts": {}}
-        if tag and state.get("tag") == tag:
-            return
-        # Rebalancing gives a small part one file and still divides a large one among tasks.
-        dealt = rows.hint("rebalance", "part").withColumn("_part", F.col("part"))
-        dealt.write.partitionBy("_part").parquet(f"{self.path}/{name}")
-        written = {folder.removeprefix("_part="): name for folder in subfolders(self.spark, f"{self.path}/{name}")}
-        self._commit({**_with_new_columns(state, rows), "parts": state["parts"] | written, "tag": tag})
-
-    def _commit(self, state: dict) -> None:
+    def _commit(self, state: dict) -> int:
         self._commits.add(state)
-
-
-def _only(name: str, count: int, rows: DataFrame) -> dict:
-    return {"schema": rows.schema.jsonValue(), "base": [name], "sizes": {name: count}, "upserts": []}
-
-
-def _with_new_columns(state: dict, rows: DataFrame) -> dict:
-    known = StructType.fromJson(state["schema"])
-    schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
-    return {**state, "schema": schema.jsonValue()}
-
-
-def _apply_upserts(base: DataFrame, upserts: list[DataFrame], keys: list[str]) -> DataFrame:
-    changes = reduce(DataFrame.unionByName, (rows.withColumn("_order", F.lit(n)) for n, rows in enumerate(upserts)))
-    same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"changes.{key}")) for key in keys]
-    untouched = base.alias("base").join(changes.alias("changes"), same_key, "left_anti")
-    if len(upserts) > 1:
-        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_order")))
-        changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-    return untouched.unionByName(changes.where("_live").drop("_live", "_order", "_age"))
+        log.info("Wrote %d rows to %s", state["rows"], self.path)
+        return state["rows"]
 
 
 class Store:
@@ -215,9 +148,12 @@ class Store:
         """The table of this name, whether or not it has been written."""
         return Table(self.spark, f"{self.folder}/{name}")
 
-    def partitioned_table(self, name: str) -> PartitionedTable:
-        """The partitioned table of this name, whether or not it has been written."""
-        return PartitionedTable(self.spark, f"{self.folder}/{name}")
+    def buckets(self, wanted: int) -> int:
+        """How many parts per year this folder's reports have. The first caller decides, for good."""
+        layout = Journal(self.spark, f"{self.folder}/_layout")
+        if layout.last() is None:
+            layout.add({"buckets": wanted})
+        return layout.last()["buckets"]
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and read it back, so that whatever uses the rows next does not compute them again."""

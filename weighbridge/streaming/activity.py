@@ -36,10 +36,11 @@ class WeeklyFilings(StreamJob):
         )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self.store.table("weekly_filings").upsert(self._staged(batch), ["week_start", "classification"], tag=tag)
+        by_year = self._staged(batch.withColumn("part", F.year("week_start")))
+        self.store.table("weekly_filings").upsert(by_year, ["week_start", "classification"], tag=tag)
 
     def result(self) -> DataFrame:
-        return self.store.table("weekly_filings").read()
+        return self.store.table("weekly_filings").read().drop("part")
 
 
 class EditSessions(StreamJob):
@@ -57,7 +58,7 @@ class EditSessions(StreamJob):
         return _filings(stream, "facility_id").where(F.col("facility_id").isNotNull())
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        sessions, start = self.store.partitioned_table("edit_sessions"), F.unix_micros("session_start")
+        sessions, start = self.store.table("edit_sessions"), F.unix_micros("session_start")
         singles = batch.selectExpr(
             "facility_id", "modified AS session_start", "modified AS session_end", "1 AS reports", "id AS last_id"
         ).withColumn("part", _period(start))
@@ -68,7 +69,7 @@ class EditSessions(StreamJob):
 
     def result(self) -> DataFrame:
         """The bursts: sessions of two or more reports."""
-        stored = self.store.partitioned_table("edit_sessions").read().drop("part")
+        stored = self.store.table("edit_sessions").read().drop("part")
         since, until = F.unix_micros("session_start") - _GAP_MICROS, F.unix_micros("session_end") + _GAP_MICROS
         is_whole = _period(since) == _period(until)
         sessions = stored.where(is_whole).unionByName(_merge_close(stored.where(~is_whole), "facility_id"))

@@ -1,16 +1,13 @@
 """Streaming jobs that follow which report is the current one, as rows of the export arrive in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weighbridge.functions.measures import MEASURES
 from weighbridge.functions.numbers import total
 from weighbridge.operators import counties, reports
-from weighbridge.sources.files import Journal
-from weighbridge.sources.store import Store
+from weighbridge.sources.store import DEFAULT_BUCKETS, Store
 from weighbridge.streaming.job import StreamJob
 
-DEFAULT_BUCKETS = 4
 _ORIGIN_KEY = ("year_text", "data_year", "name")
 
 
@@ -24,11 +21,7 @@ class LatestReports(StreamJob):
 
     def __init__(self, store: Store, buckets: int = DEFAULT_BUCKETS):
         super().__init__(store)
-        self._current = store.partitioned_table("current_reports")
-        layout = Journal(store.spark, f"{store.folder}/_layout")
-        if layout.last() is None:
-            layout.add({"buckets": buckets})
-        self._buckets = layout.last()["buckets"]
+        self._current, self._buckets = store.table("current_reports"), store.buckets(buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return reports.submitted_reports(stream, keep=reports.unused_columns(stream))
@@ -41,7 +34,7 @@ class LatestReports(StreamJob):
 
     def _merge(self, batch: DataFrame) -> list[int]:
         """Let a batch's reports compete with the stored ones, and return the parts that they are in."""
-        part = reports.year_part() * self._buckets + F.pmod(F.xxhash64("facility_id"), F.lit(self._buckets))
+        part = reports.storage_part(self._buckets)
         candidates = self._staged(reports.current_reports(batch).withColumn("part", part))
         parts = [row.part for row in candidates.select("part").distinct().collect()]
         if self._current.exists():
@@ -63,7 +56,7 @@ class CountySummaries(LatestReports):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         changed, totals = self._current.read(self._merge(batch)), self.store.table("totals")
-        totals.upsert(_add_up(counties.origin_tons(changed, "part"), "part"), ["part"], tag=tag)
+        totals.replace_parts(_add_up(counties.origin_tons(changed, "part"), "part"), tag)
         summaries = counties.complete_summaries(_add_up(totals.read()), counties.origin_names(changed))
         self.store.table("county_summaries").replace(summaries, tag)
 
