@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import tuples, with_clashes
 from weighbridge.llm import jobs, neighbours
-from weighbridge.llm.neighbours import exact_neighbours, nearest_neighbours, recall
+from weighbridge.llm.neighbours import Search, exact_neighbours, nearest_neighbours, recall
 from weighbridge.llm.tables import read_table
 
 
@@ -59,6 +59,17 @@ def test_clustered_vectors_of_unequal_length_in_any_blocks(spark, monkeypatch):
     assert tuples(nearest_neighbours(vectors, queries, k=10, sample_size=150)) == tuples(found)
 
 
+def test_clustered_vectors_have_few_of_their_pairs_scored(spark):
+    random = np.random.default_rng(3)
+    matrix = random.normal(size=(200, 32))[random.integers(200, size=8000)] + 0.1 * random.normal(size=(8000, 32))
+    vectors = table(spark, enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    queries = vectors.where("vec_id % 20 = 0")
+    search = Search.plan(vectors, queries, sample_size=200)
+    pairs, share, copies = search.cost()
+    assert recall(search.neighbours(), exact_neighbours(vectors, queries)) >= 0.9
+    assert share < 0.2 and copies <= search.curves and pairs <= 1.1 * 400 * search.curves * (2 * search.window + 1)
+
+
 def test_recall_and_scores_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
     matrix = np.array([vector for _, vector in tuples(read_table(spark, folder, "embeddings"), "vec_id", "embedding")])

@@ -5,11 +5,13 @@ Each curve orders all vectors, and the queries among them, by a Hilbert key of i
 candidates are the vectors in a window around its place on each curve; they are merged and ranked by exact score.
 
 The window is measured, not guessed: it is the narrowest that holds ``target_recall`` of the true neighbours of a sample
-of the queries. It is short for clustered vectors, and spans much of the table for vectors without structure.
+of the queries. It is short for clustered vectors, and spans much of the table for vectors without structure. More
+curves allow a narrower window but move every vector once more, so the same sample decides how many are used.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,12 @@ _GRID_DEVIATIONS, _MAX_SHIFT = 8, 0.5
 # A task scores one batch of queries against one block of vectors, which has at most 32 MB of them.
 _BATCH_QUERIES, _MIN_BLOCK_ROWS, _MAX_BLOCK_NUMBERS = 2048, 1024, 1 << 22
 _SCORES_AT_ONCE = 1 << 20
+# Queries are scored together while they lie within this part of a window of each other.
+_RUN_SPAN = 1 / 8
+# Bringing a vector to a task takes about as long as scoring so many pairs.
+_PAIRS_PER_MOVE = 300
+_MIN_CURVES = 2
+_CELL = ("curve", "block", "batch")
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -62,6 +70,91 @@ def _lifted(in_ball: np.ndarray) -> np.ndarray:
     return np.column_stack([in_ball, np.sqrt(np.maximum(1 - (in_ball**2).sum(axis=1), 0))])
 
 
+class Cost(NamedTuple):
+    """The ``pairs`` that a search scores, their ``share`` of all pairs, and the ``copies`` that it moves per vector."""
+
+    pairs: int
+    share: float
+    copies: float
+
+
+@dataclass(frozen=True)
+class Search:
+    """A search for ``k`` neighbours within ``window`` places either way on so many ``curves``, ready to be run.
+
+    ``cells`` deals the ``rows``, which are so many ``vectors`` and ``queries``, to tasks.
+    """
+
+    rows: DataFrame
+    cells: DataFrame
+    vectors: int
+    queries: int
+    k: int
+    curves: int
+    window: int
+
+    @classmethod
+    def plan(
+        cls,
+        vectors: DataFrame,
+        queries: DataFrame,
+        k: int = 20,
+        curves: int = 8,
+        target_recall: float = 0.97,
+        sample_size: int = 512,
+    ) -> "Search | None":
+        """Index all vectors for :func:`nearest_neighbours`. Without a usable vector or query there is no search."""
+        rows = stage(_usable(vectors, is_query=False).unionByName(_usable(queries, is_query=True)))
+        square = F.expr("max(aggregate(embedding, 0D, (s, x) -> s + pow(x, 2))) FILTER (WHERE NOT is_query) AS square")
+        shape = (
+            rows.groupBy(F.size("embedding").alias("dimensions"))
+            .agg(F.expr("count_if(NOT is_query) AS vectors"), F.expr("count_if(is_query) AS queries"), square)
+            .orderBy(F.desc("vectors"), "dimensions")
+            .first()
+        )
+        if not (shape and shape.vectors and shape.queries):
+            return None
+        rows = rows.where(F.size("embedding") == shape.dimensions)
+        sample, probes = (
+            bounded_sample(rows.where(F.col("is_query") == side), "id", sample_size).toArrow() for side in (False, True)
+        )
+        places = stage(_places(rows, Curves.fit(_matrix(sample), shape.square**0.5, curves), shape.vectors))
+        needed = _windows_for(_exact(rows.where("NOT is_query"), probes, k), places, curves, target_recall)
+        windows = {used: max(k + 1, window) for used, window in enumerate(needed, 1)}
+
+        def effort(used: int) -> float:
+            covered = 1 - max(1 - windows[used] / shape.vectors, 0) ** 2
+            return used * (shape.queries * covered + _PAIRS_PER_MOVE)
+
+        used = min(range(min(_MIN_CURVES, curves), curves + 1), key=effort)
+        block_rows = max(_MIN_BLOCK_ROWS, min(windows[used], _MAX_BLOCK_NUMBERS // shape.dimensions))
+        cells = _cells(places.where(F.col("curve") < used), windows[used], block_rows, shape.vectors)
+        return cls(rows, cells, shape.vectors, shape.queries, k, used, windows[used])
+
+    def neighbours(self) -> DataFrame:
+        """Score each query's windows, and merge what the curves have found."""
+        k, window = self.k, self.window
+
+        def search(cell: pa.Table) -> pa.Table:
+            return _best(*_sides(cell), k, window)
+
+        found = self.cells.join(self.rows, ["is_query", "id"]).groupBy(*_CELL).applyInArrow(search, _FOUND)
+        return _ranked(found.repartition("query_id").distinct(), k)
+
+    def cost(self) -> Cost:
+        """Count exactly what :meth:`neighbours` would do, from the positions alone."""
+        window = self.window
+
+        def count(cell: pa.Table) -> pa.Table:
+            queries, vectors = _sides(cell)
+            pairs = sum((run.stop - run.start) * (met.stop - met.start) for run, met in _runs(queries, vectors, window))
+            return pa.table({"pairs": [pairs], "moved": [len(vectors)]})
+
+        cells = self.cells.groupBy(*_CELL).applyInArrow(count, "pairs bigint, moved bigint")
+        pairs, moved = cells.agg(F.sum("pairs"), F.sum("moved")).first()
+        return Cost(pairs, pairs / (self.vectors * self.queries), moved / self.vectors)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -72,37 +165,15 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` best vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. All vectors are indexed. The curves are
-    fitted to, and the window is measured on, at most ``sample_size`` rows. A query never finds its own id, and ties go
-    to the smaller id. Rows take no part if their id is null, or their vector is null, zero, not of the usual length,
-    or has a null or non-finite component. A repeated id counts once, with its least vector. If either table is empty,
-    so is the result.
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. All vectors are indexed, and searched on
+    two or more of the ``curves``. These are fitted to, and the window is measured on, at most ``sample_size`` rows. A
+    query never finds its own id, and ties go to the smaller id. Rows take no part if their id is null, or their vector
+    is null, zero, not of the usual length, or has a null or non-finite component. A repeated id counts once, with its
+    least vector. If either table is empty, so is the result.
     """
-    rows = stage(_usable(vectors, is_query=False).unionByName(_usable(queries, is_query=True)))
-    shape = (
-        rows.where("NOT is_query")
-        .groupBy(F.size("embedding").alias("dimensions"))
-        .agg(F.count("*").alias("rows"), F.expr("max(aggregate(embedding, 0D, (s, x) -> s + pow(x, 2))) AS square"))
-        .orderBy(F.desc("rows"), "dimensions")
-        .first()
-    )
-    if shape is None:
-        return _ranked(rows.selectExpr("id AS query_id", "id AS vec_id", "0D AS score").limit(0), k)
-    rows = rows.where(F.size("embedding") == shape.dimensions)
-    sample, probes = (
-        bounded_sample(rows.where(F.col("is_query") == side), "id", sample_size).toArrow() for side in (False, True)
-    )
-    places = stage(_places(rows, Curves.fit(_matrix(sample), shape.square**0.5, curves), shape.rows))
-    window = max(k + 1, _window_for(_exact(rows.where("NOT is_query"), probes, k), places, target_recall))
-    block_rows = max(_MIN_BLOCK_ROWS, min(window, _MAX_BLOCK_NUMBERS // shape.dimensions))
-
-    def search(cell: pa.Table) -> pa.Table:
-        asking = cell["is_query"].to_numpy()
-        return _best(cell.filter(asking), cell.filter(~asking), k, window)
-
-    cells = _cells(places, window, block_rows, shape.rows).join(rows, ["is_query", "id"])
-    found = cells.groupBy("curve", "block", "batch").applyInArrow(search, _FOUND)
-    return _ranked(found.repartition("query_id").distinct(), k)
+    if search := Search.plan(vectors, queries, k, curves, target_recall, sample_size):
+        return search.neighbours()
+    return _ranked(vectors.sparkSession.range(0).selectExpr("id AS query_id", "id AS vec_id", "0D AS score"), k)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, max_queries: int = 1024) -> DataFrame:
@@ -131,7 +202,7 @@ def _usable(table: DataFrame, is_query: bool) -> DataFrame:
 
 
 def _places(rows: DataFrame, curves: Curves, vector_count: int) -> DataFrame:
-    """Per row and ``curve``: its ``position``, which is the number of vectors before it, and a query's ``batch``."""
+    """Per row and ``curve``: its ``position``, which is the number of vectors before it, and a query's ``turn``."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,26 +218,29 @@ def _places(rows: DataFrame, curves: Curves, vector_count: int) -> DataFrame:
         "is_query",
         "id",
         f"vectors_before - curve * {vector_count} AS position",
-        f"queries_before div {_BATCH_QUERIES} AS batch",
+        "queries_before AS turn",
     )
 
 
-def _window_for(exact: DataFrame, places: DataFrame, target_recall: float) -> int:
-    """How far to look either way so that this share of some true neighbours is met on at least one curve."""
+def _windows_for(exact: DataFrame, places: DataFrame, curves: int, target_recall: float) -> list[int]:
+    """How far to look either way on the first 1, 2, ... curves, to meet this share of some true neighbours on any."""
     pairs = broadcast_if_small(*stage_counted(exact.select("query_id", "vec_id")))
     asked = places.where("is_query").selectExpr("id AS query_id", "curve", "position AS start").join(pairs, "query_id")
     met = places.where("NOT is_query").selectExpr("id AS vec_id", "curve", "position").join(pairs, "vec_id")
     distances = asked.join(met, ["query_id", "vec_id", "curve"]).groupBy("query_id", "vec_id")
-    needed = distances.agg(F.expr("min(abs(position - start)) + 1 AS reach"))
-    return int(needed.agg(F.ceil(F.percentile("reach", target_recall))).first()[0] or 0)
+    reach = (F.expr(f"min(abs(position - start) + 1) FILTER (WHERE curve <= {last})") for last in range(curves))
+    needed = distances.agg(F.array(*reach).alias("reach"))
+    windows = needed.agg(*(F.ceil(F.percentile(F.col("reach")[last], target_recall)) for last in range(curves)))
+    return [window or 0 for window in windows.first()]
 
 
 def _cells(places: DataFrame, window: int, block_rows: int, vector_count: int) -> DataFrame:
     """Each query in the blocks that its window touches, and each block once for every batch that has queries in it."""
     first, last = f"greatest(position - {window}, 0)", f"least(position + {window}, {vector_count - 1})"
     touched = F.expr(f"sequence({first} div {block_rows}, {last} div {block_rows})")
-    asking = places.where("is_query").withColumn("block", F.explode(touched))
-    stored = places.where("NOT is_query").withColumn("block", F.expr(f"position div {block_rows}")).drop("batch")
+    batch = F.expr(f"turn div {max(_BATCH_QUERIES, block_rows // 4)}")
+    asking = places.where("is_query").withColumn("block", F.explode(touched)).withColumn("batch", batch)
+    stored = places.where("NOT is_query").withColumn("block", F.expr(f"position div {block_rows}"))
     wanted = asking.select("curve", "block", "batch").distinct()
     return asking.unionByName(lookup(stored, wanted, ["curve", "block"], "inner"))
 
@@ -188,26 +262,48 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1)
 
 
+def _sides(cell: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """A cell's queries and its vectors, each in the order of the curve."""
+    ordered = cell.sort_by([("is_query", "descending"), ("position", "ascending")])
+    asking = np.count_nonzero(cell["is_query"])
+    return ordered[:asking], ordered[asking:]
+
+
+def _runs(queries: pa.Table, vectors: pa.Table, window: int | None) -> Iterator[tuple[slice, slice]]:
+    """Runs of neighbouring queries, each with the vectors that their windows reach. Without a window that is all."""
+    at, places = (side["position"].to_numpy() if window else np.zeros(len(side), int) for side in (queries, vectors))
+    window, first = window or 0, 0
+    starts, ends = places.searchsorted(at - window), places.searchsorted(at + window, "right")
+    beyond = at.searchsorted(at + window * _RUN_SPAN, "right")
+    while first < len(at):
+        fitting = _SCORES_AT_ONCE // max(ends[beyond[first] - 1] - starts[first], 1)
+        end = min(beyond[first], first + max(fitting, 1))
+        if starts[first] < ends[end - 1]:
+            yield slice(first, end), slice(starts[first], ends[end - 1])
+        first = end
+
+
 def _best(queries: pa.Table, vectors: pa.Table, k: int, window: int | None = None) -> pa.Table:
     """Each query's ``k`` best of some vectors, or of those within a window of its position.
 
-    A matrix product finds the contenders. Their scores are then summed component by component, so that a pair scores
-    the same to the last bit wherever it meets, and equal vectors tie.
+    A matrix product finds the contenders. Their scores are then summed pair by pair, so that a pair scores the same to
+    the last bit wherever it meets, and equal vectors tie.
     """
-    stored, ids, found = _matrix(vectors), vectors["id"].to_numpy(), []
-    rounding = 4 * stored.shape[1] * np.finfo(float).eps * np.abs(stored).max(axis=0)
-    step, last = max(1, _SCORES_AT_ONCE // len(ids)), min(k, len(ids))
-    for first in range(0, len(queries), step):
-        part = queries.slice(first, step)
-        asked, query_ids = _matrix(part), part["id"].to_numpy()
-        allowed = query_ids[:, None] != ids
-        if window is not None:
-            allowed &= np.abs(vectors["position"].to_numpy() - part["position"].to_numpy()[:, None]) <= window
-        rough = np.where(allowed, asked @ stored.T, -np.inf)
-        bar = np.partition(rough, -last, axis=1)[:, -last] - np.abs(asked) @ rounding
-        query, vector = np.nonzero(allowed & (rough >= bar[:, None]))
-        score = sum(asked[query, axis] * stored[vector, axis] for axis in range(stored.shape[1]))
+    if not len(queries):
+        return _FOUND_SCHEMA.empty_table()
+    asked, stored, query_ids, ids = _matrix(queries), _matrix(vectors), np.array(queries["id"]), np.array(vectors["id"])
+    rounding, found = 4 * stored.shape[1] * np.finfo(float).eps * np.abs(asked) @ np.abs(stored).max(axis=0), []
+    at, places = (side["position"].to_numpy() if window else None for side in (queries, vectors))
+    for run, met in _runs(queries, vectors, window):
+        allowed, last = query_ids[run, None] != ids[met], min(k, met.stop - met.start)
+        if window:
+            allowed &= (places[met] >= at[run, None] - window) & (places[met] <= at[run, None] + window)
+        rough = np.where(allowed, asked[run] @ stored[met].T, -np.inf)
+        bar = np.partition(rough, -last, axis=1)[:, -last] - rounding[run]
+        query, vector = pairs = np.nonzero(allowed & (rough >= bar[:, None])) + np.array([[run.start], [met.start]])
+        pieces = np.array_split(pairs, len(query) * stored.shape[1] // _SCORES_AT_ONCE + 1, axis=1)
+        score = np.concatenate([(asked[some] * stored[theirs]).sum(axis=1) for some, theirs in pieces])
         order = np.lexsort((ids[vector], -score, query))
         top = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         found.append(pa.record_batch([query_ids[query[top]], ids[vector[top]], score[top]], _FOUND_SCHEMA))
-    return pa.Table.from_batches(found, _FOUND_SCHEMA)
+    return pa.Table.from_batches(found, _FOUND_SCHEMA).combine_chunks()
