@@ -168,7 +168,8 @@ def test_quality_scores_equal_plain_statistics_and_rules(spark, sample):
     docs = read_table(spark, sample, "documents")
     model = QualityModel.fit(docs, training_labels(spark, sample, "quality"))
     expected = {doc_id: scored_naively(text) for doc_id, text in tuples(docs, "doc_id", "text")}
-    assert model.rules and dict(tuples(jobs.quality_scores(spark, sample), "doc_id", "score")) == pytest.approx(expected)
+    found = tuples(jobs.quality_scores(spark, sample), "doc_id", "score")
+    assert model.rules and dict(found) == pytest.approx(expected)
 
 
 def test_text_statistics_by_hand(spark):

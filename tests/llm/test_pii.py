@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from math import exp
 from random import Random
 
 import pytest
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import corpus_folder, documents, plan, prose, tuples, with_clashes
 from weighbridge.llm import jobs
+from weighbridge.llm.learning import Split
 from weighbridge.llm.pii import PiiModel
-from weighbridge.llm.pii_examples import made_up_examples
+from weighbridge.llm.pii_candidates import KINDS, candidates, features
+from weighbridge.llm.pii_examples import plant, planted_examples
 from weighbridge.llm.tables import read_table
+from weighbridge.sources.workspace import stage
 
 
 def digits(value: str) -> list[int]:
@@ -31,8 +35,8 @@ CERTAIN = {
 
 
 @pytest.fixture(scope="module")
-def model(spark) -> PiiModel:
-    return PiiModel.fit(made_up_examples(spark))
+def model(spark, sample) -> PiiModel:
+    return PiiModel.fit(planted_examples(read_table(spark, sample, "documents")))
 
 
 def test_certain_spans_equal_plain_matching(spark, sample, tmp_path):
@@ -56,6 +60,8 @@ def test_format_and_context_decide_the_doubtful_spans(spark, model):
     redactions = {
         "Write to jo.doe [at] example [dot] org today": "Write to [EMAIL] today",
         "Please call 5550104477 after noon": "Please call [PHONE] after noon",
+        "My number is 07911 123456": "My number is [PHONE]",
+        "Meine Nummer ist 030/5550104, danke": "Meine Nummer ist [PHONE], danke",
         "Our office: (555) 010-4477.": "Our office: [PHONE].",
         "My SSN is 987-65-4321, sadly": "My SSN is [SSN], sadly",
         "Pay to DE89 3704 0044 0532 0130 00 soon": "Pay to [IBAN] soon",
@@ -66,6 +72,8 @@ def test_format_and_context_decide_the_doubtful_spans(spark, model):
     }
     harmless = [
         "Your order 5550104477 has shipped",
+        "I will tell you 1 000 000 times",
+        "The television drew 4821937461 viewers",
         "It opened on 2021-03-14 at 12:30:45",
         "ISBN 978-3-16-148410-0, pages 12-34",
         "Some 1 250 000 people lived there in 1990-2005",
@@ -76,11 +84,32 @@ def test_format_and_context_decide_the_doubtful_spans(spark, model):
     assert [text for _, text in found] == [*redactions.values(), *harmless]
 
 
-def test_accuracy_on_examples_that_the_model_has_not_seen(spark, model):
-    unseen = made_up_examples(spark, 8000).join(made_up_examples(spark), "text", "left_anti")
-    judged = model.find(unseen, "found").selectExpr("size(spans) AS personal", "spans.start = found.start AS right")
-    shares = tuples(judged.groupBy("personal").agg(F.avg(F.col("right").cast("int"))))
-    assert len(shares) == 2 and all(share >= 0.95 for _, share in shares), shares
+def test_precision_and_recall_in_held_out_documents(spark, data_root):
+    measured = tuples(jobs.personal_data_accuracy(spark, str(data_root / "sf0.1")))
+    assert {kind for kind, *_ in measured} == set(KINDS)
+    assert all(spans > 100 and min(shares) >= 0.95 for _, spans, *shares in measured), measured
+
+
+def test_the_compiled_trees_equal_plain_evaluation(spark, sample, model):
+    def leaf(tree: Split | float, values: list[float]) -> float:
+        if not isinstance(tree, Split):
+            return tree
+        return leaf(tree.low if values[tree.feature] <= tree.threshold else tree.high, values)
+
+    def selected(proposals: list) -> list[tuple]:
+        spans, reached = [], 0
+        for span, values in sorted(proposals, key=lambda p: (p[0].start, -p[0].end, not p[0].certain, p[0].kind)):
+            chance = 1 / (1 + exp(-model.slope * sum(leaf(tree, values) for tree in model.trees) - model.intercept))
+            if span.certain or (chance >= model.thresholds[span.kind] and span.end > reached):
+                spans.append((span.start, span.end, span.kind, span.certain, pytest.approx(span.certain * 1 or chance)))
+                reached = max(reached, span.end)
+        return spans
+
+    texts = stage(plant(read_table(spark, sample, "documents").withColumn("doc_id", -F.col("doc_id"))))
+    proposed = F.transform(candidates(F.col("text")), lambda span: F.struct(span, features(span)))
+    results = model.find(texts).select("spans", proposed).collect()
+    assert sum(not span.certain for spans, _ in results for span in spans) > 300
+    assert [list(map(tuple, spans)) for spans, _ in results] == [selected(proposals) for _, proposals in results]
 
 
 def test_odd_rows_keep_their_columns(spark, model):
@@ -98,5 +127,5 @@ def test_odd_rows_keep_their_columns(spark, model):
 
 
 def test_without_examples_only_certain_spans_go(spark):
-    model = PiiModel.fit(made_up_examples(spark, 0))
+    model = PiiModel.fit(plant(documents(spark, [])))
     assert model.redact(documents(spark, ["call 555-010-4477 or x@y.z"])).first().text == "call 555-010-4477 or [EMAIL]"

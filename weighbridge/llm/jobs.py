@@ -14,7 +14,7 @@ from weighbridge.llm.near_duplicates import near_duplicate_groups
 from weighbridge.llm.neighbours import nearest_neighbours
 from weighbridge.llm.pii import PiiModel
 from weighbridge.llm.pii_candidates import GENERATORS, KINDS
-from weighbridge.llm.pii_examples import made_up_examples
+from weighbridge.llm.pii_examples import plant, planted_examples
 from weighbridge.llm.quality import QualityModel
 from weighbridge.llm.sharding import assign_shards
 from weighbridge.llm.tables import held_out, read_table, training_labels
@@ -102,7 +102,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document, with counts and a digest of the finds that are certain (``base``)."""
-    found = PiiModel.fit(made_up_examples(spark)).find(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    found = _pii_model(docs).find(docs)
     kinds = [generator.kind for generator in GENERATORS if generator.certain]
     return found.withColumn("base", F.expr("filter(spans, span -> span.certain)")).select(
         "doc_id",
@@ -112,6 +113,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each kind's precision and recall, on made-up values planted in all documents that are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    unseen = docs.where(held_out()).withColumn("doc_id", F.xxhash64("doc_id"))
+    return _pii_model(docs).evaluate(stage(plant(unseen)))
+
+
+def _pii_model(docs: DataFrame) -> PiiModel:
+    return PiiModel.fit(planted_examples(docs.where(~held_out())))
+
+
 def _listed(spans: str) -> Column:
     """Spans as ``kind:start:end``, by kind and then start, joined by commas."""
 

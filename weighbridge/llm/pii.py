@@ -36,10 +36,11 @@ class PiiModel:
 
         At most ``max_candidates`` candidates are sampled, by a hash of their text. Those of two texts in three grow
         the trees. The others calibrate them, and set each threshold as low as ``min_precision`` allows, but not under
-        one half. A kind without examples is only ever redacted where it is certain.
+        one half. A kind without examples is only ever redacted where it is certain. If there is a column ``annotated``
+        (``start``, ``end``), only the candidates that overlap that stretch are used.
         """
         texts = thinned(annotated, "text", max_candidates)
-        found = texts.select("text", "spans", F.explode(candidates(F.col("text"))).alias("it"))
+        found = texts.withColumn("it", F.explode(candidates(F.col("text")))).where(_is_annotated("it", annotated))
         labelled = found.select(
             F.xxhash64("text").alias("draw"),
             "it.kind",
@@ -87,6 +88,26 @@ class PiiModel:
             .withColumn(output, evaluated_once(_outermost(F.array_compact(F.transform(output, judged)))))
         )
 
+    def evaluate(self, annotated: DataFrame) -> DataFrame:
+        """Per ``kind``, on texts annotated as for :meth:`fit`: the true ``spans``, ``precision`` and ``recall``.
+
+        A span is right only if its kind, start and end all are.
+        """
+        found = f"filter(found, it -> {_is_annotated('it', annotated)})"
+        truth, claims = (f"transform({side}, it -> struct(it.kind, it.start, it.end))" for side in ("spans", found))
+        sides = self.find(annotated, "found").selectExpr(f"nvl({truth}, array()) AS truth", f"{claims} AS claims")
+        is_true, is_claimed = (F.array_contains(side, F.col("span")) for side in ("truth", "claims"))
+        right = F.count_if(is_true & is_claimed)
+        return (
+            sides.withColumn("span", F.explode(F.array_union("truth", "claims")))
+            .groupBy("span.kind")
+            .agg(
+                F.count_if(is_true).alias("spans"),
+                F.try_divide(right, F.count_if(is_claimed)).alias("precision"),
+                F.try_divide(right, F.count_if(is_true)).alias("recall"),
+            )
+        )
+
     def redact(self, docs: DataFrame) -> DataFrame:
         """The same rows and columns, with what :meth:`find` selects in ``text`` replaced as :func:`redacted` says."""
         spans = "_" * max(map(len, docs.columns)) + "spans"
@@ -116,6 +137,11 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(state, rebuilt)).otherwise(text)
 
 
+def _is_annotated(span: str, texts: DataFrame) -> str:
+    overlaps = f"{span}.start < annotated.end AND {span}.end > annotated.start"
+    return overlaps if "annotated" in texts.columns else "true"
+
+
 def _reached(spans: Column) -> Column:
     """How far the spans before each one extend, and last how far all do."""
     return running(F.array_prepend(spans["end"], 0), F.greatest)

@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 from weighbridge.llm.columns import let, running
 
-# Words that announce each kind of personal data, and words that announce other numbers.
+# Whole words that announce each kind of personal data, and words that announce or follow other numbers.
+_OWN_NUMBER = "(?:my|our|your|his|her|their|meine|mon|mi) (?:new |home |work )?(?:number|nummer|num[eé]ro|número)"
 CUES = {
-    "email": "mail|contact|write|reach",
+    "email": "e?mail|contact|write|reach",
     "ip": "ip|ipv6|host|client|server|address|from",
-    "card": "card|visa|amex|diners|karte|carte|tarjeta|paid",
-    "phone": "t[eé]l|phone|call|mobile|cell|fax|dial|whatsapp|reach",
-    "ssn": "ssn|social|taxpayer",
+    "card": "cards?|visa|mastercard|amex|diners|karte|kreditkarte|carte|tarjeta|paid",
+    "phone": f"t[eé]l|t[eé]l[eé]phone|tel[eé]fono?|phone|call|ring|mobile|cell|fax|dial|whatsapp|reach|{_OWN_NUMBER}",
+    "ssn": "ssn|social security|taxpayer",
     "iban": "iban|account|konto|compte|cuenta|transfer",
 }
 KINDS = tuple(CUES)
-_OTHER_CUES = "order|invoice|isbn|version|build|sku|serial|part|ref|tracking|total|price|page|score|time|mac|doi|code"
-_UNITS = "%|km|kg|mb|gb|tons|bytes|people|views|usd|eur|dollars|am|pm"
+_OTHER_CUES = (
+    "order|invoice|isbn|version|build|sku|serial|part|ref|reference|tracking|total|price|page|score|time|mac|doi|code"
+)
+_UNITS = "%|km|kg|mb|gb|tons|bytes|people|views|times|years|miles|usd|eur|euros|dollars|am|pm"
 _COUNTED = ("[0-9]+", "[A-Za-z]", " ", "-", r"\.", "/", ":", r"\(")
 _CONTEXT = 28
 
@@ -129,7 +132,9 @@ def _spans(found: Column) -> Column:
 def features(candidate: Column) -> Column:
     """What a candidate looks like and what stands around it, as ``array<double>``."""
     kind, value, before, after = (candidate[name] for name in ("kind", "value", "before", "after"))
-    own_cue = F.coalesce(*(F.when(kind == name, before.rlike(rf"(?iu)\b(?:{cue})")) for name, cue in CUES.items()))
+    # A context of full length may start in the middle of a word.
+    word = rf"(?iU)\b(?!(?s:.){{{_CONTEXT}}})"
+    own_cue = F.coalesce(*(F.when(kind == name, before.rlike(rf"{word}(?:{cue})\b")) for name, cue in CUES.items()))
     shape = [
         *(kind == name for name in KINDS),
         F.length(value),
@@ -137,13 +142,15 @@ def features(candidate: Column) -> Column:
         *(F.regexp_count(value, F.lit(pattern)) for pattern in _COUNTED),
         *(F.length(F.regexp_extract(side, "[0-9]+", 0)) for side in (value, F.reverse(value))),
         value.rlike(r"^\(?0"),
+        value.rlike(r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3}){1,5}$"),
+        value.endswith("000"),
         value.contains("::"),
         value.rlike(r"^(?:(?:19|20)\d\d[./-]\d\d?[./-]\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)"),
         F.when(kind == "iban", iban_remainder(value) == 1).otherwise((kind == "card") & (luhn_remainder(value) == 0)),
     ]
     context = [
         own_cue,
-        before.rlike(rf"(?i)\b(?:{_OTHER_CUES})\w*\W*(?:\w+\W*)?$"),
+        before.rlike(rf"{word}(?:{_OTHER_CUES})s?\b\W*+(?:\w++\W*+){{0,2}}$"),
         before.rlike(r"(?:[+#$€£]|[0-9A-Z][ ()./:-]{1,2})$"),
         after.rlike("^[ .,/:-][0-9]"),
         after.rlike(rf"(?i)^ ?(?:{_UNITS})(?!\w)"),

@@ -1,58 +1,96 @@
-"""Annotated sentences to train the span classifier on where no real annotations exist. Every value is made up.
+"""Annotated texts for the span classifier where no real annotations exist: made-up values, planted in real documents.
 
-Each sentence holds either a piece of personal data or a number that resembles one, with or without words that give it
-away. Spark generates them from the formats below.
+A value is either a piece of personal data or a number that resembles one, with or without words that give it away.
+Everything else around it is the document's own text, so the classifier learns what that corpus puts next to a span.
 """
 
 from string import ascii_lowercase, digits
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighbridge.llm.columns import constant, let
+from weighbridge.llm.columns import constant, let, text_or_empty
+from weighbridge.llm.ordering import bounded_sample
 from weighbridge.llm.pii_candidates import iban_remainder, luhn_remainder
+from weighbridge.operators.skew import broadcast_if_small
+from weighbridge.sources.workspace import stage, stage_counted
 
 # In a format these stand for a random character. "!" is a Luhn check digit, and "??" those of an account number.
 _WILDCARDS = {"#": digits, "%": digits[2:], "*": ascii_lowercase, "~": digits + "abcdef"}
-# Kind (none for look-alikes), formats, and what may stand before them. "" stands for unrelated words.
+# What may stand before a value. An empty choice leaves the document's own words, and near misses only resemble cues.
+_PHONE_LEADS = "phone:|call me on|ring|fax|Tel.|Telefon|téléphone|My number is|our number:|reach us at|mobile"
+_NEAR_MISSES = "I will tell you|the hotel had|telling|we recall|a cellar of|a number of|it rose from|the cardinal"
+_OTHER_LEADS = "order|invoice|SKU|Your order number is|my reference is|tracking no."
+# Kind (none for look-alikes), formats, and what may stand before them.
 _FAMILIES = (
     ("email", "***** [at] ****** [dot] ***|****.*****(at)*******.***|***## (AT) ***** (DOT) **", "|mail:|write to"),
     ("ip", "2001:db8:~~~~:~~~::~~~~|fe80::~~~~:~~~~:~~~:~~~~|2001:db8::~|2001:db8:~~~~:~~:~:~~:~~~~:~~~~", "|host|IP"),
     ("card", "37## ###### ####!|34############!|36##-######-###!", "|card|Amex:|paid with"),
     ("card", "4###########!|4### #### #### ####|5###-####-####-####", "card number|Visa:|Karte"),
     ("phone", "(%##) %##-####|%##-%##-####|%##.%##.####|1-%##-%##-####|0% ## ## ## ##|(0%#) #### ####", "|call|Tel."),
-    ("phone", "%#########|%##-####|0%#/#######|0%### ######|%## ### ###|%## %## ####", "phone:|call me on|fax|Telefon"),
+    ("phone", "%#########|%##-####|0%#/#######|0%### ######|%## ### ###|%## %## ####", _PHONE_LEADS),
     ("ssn", "%##-##-####", "|SSN|social security number"),
-    ("ssn", "%########|%## ## ####", "SSN:|social security no."),
+    ("ssn", "%########|%## ## ####", "SSN:|My SSN is|social security no."),
     ("iban", "DE?? #### #### #### #### ##|GB??BANK##############|FR?? #### #### #### #### #### ###", "|IBAN|account"),
     ("iban", "BE?? #### #### ####|ES??####################|NL?? BANK #### #### ##", "|IBAN:|transfer to"),
     (None, "##|###|####|######|%######|%########|%#########|1############|################|%#:##:##", ""),
+    (None, "%######|%########|%#########|% ### ###|%## ### ###|%## 000 000|%#00-%#00", _NEAR_MISSES),
     (None, "20##-0%-1#|1#.0%.19##|0%/2#/20##|19##-20##|20##-1#-0% 1#:##|(19##) ##-###|##.######|### - ###", "|on"),
+    (None, "1 000 000|%# #00 000|%000000|20##-0%-1#|1#.0%.19##|19##-20##", _PHONE_LEADS),
     (None, "% ### ###|%## ### ###|%.###.###|%# ###.##|# # ## # ## #|## ## ## ##|20## 20## 20##", "|total|about"),
-    (None, "###-#######-#######|%#########|%##-###-####|%##-##-####|##############!|####-####", "order|invoice|SKU"),
+    (None, "###-#######-#######|%#########|%##-###-####|%##-##-####|##############!|####-####", _OTHER_LEADS),
     (None, "978-#-###-#####-#|978#########!|#-###-#####-#|#### #### #### #### #### ##", "|ISBN|tracking"),
     (None, "##.#.%###.###|#.#.%###.#|#.##.###", "|version|build"),
     (None, "~~:~~:~~:~~:~~:~~|#:##:##|#:#:#|~~~::~~~", "|MAC|time"),
     (None, "AB##CDEF########|XK## #### #### ####|RM##################", "|part|code"),
 )
-_TAILS = ("", ".", ", **** ***", " *** *****", "\n*****")
+_TAILS = (" ", " ", ". ", ", ", "\n")
+# More than a candidate's features can see on either side of it.
+_PASSAGE_CHARACTERS = 400
 
 
-def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
-    """``count`` rows of ``text`` and its true ``spans``, which are the same in every run."""
+def plant(docs: DataFrame) -> DataFrame:
+    """Put one made-up value between two words of each whole ``text``, chosen by the ``doc_id``. Null is the empty text.
+
+    Returns ``doc_id``, the new ``text``, its true ``spans`` and the stretch that is ``annotated``, which is the value
+    alone: the rest of the document may hold personal data of its own.
+    """
     families = [
         {"kind": kind, "formats": formats.split("|"), "leads": leads.split("|")} for kind, formats, leads in _FAMILIES
     ]
     family_type = "array<struct<kind: string, formats: array<string>, leads: array<string>>>"
-    drawn = spark.range(0, count, 1, 4).withColumn("family", _pick(constant(families, family_type), "family"))
+    hosts = docs.select(F.col("doc_id").alias("id"), text_or_empty("text").alias("text"))
+    head = F.expr("substring_index(text, ' ', pmod(hash(id), regexp_count(text, ' ') + 2))")
+    drawn = hosts.withColumns({"family": _pick(constant(families, family_type), "family"), "head": head})
+    lead = F.regexp_replace(F.concat(_pick(F.col("family.leads"), "lead"), F.lit(" ")), "^ ", "")
     parts = drawn.select(
+        "id",
         "family.kind",
-        _filled(F.concat(F.rtrim(F.concat(F.lit("**** *** "), _pick(F.col("family.leads"), "lead"))), F.lit(" "))),
-        let(_filled(_pick(F.col("family.formats"), "format")), _with_check_digits),
-        _filled(_pick(F.lit(list(_TAILS)), "tail")),
-    ).toDF("kind", "lead", "value", "tail")
-    span = "named_struct('kind', kind, 'start', length(lead), 'end', length(lead) + length(value))"
-    return parts.selectExpr("concat(lead, value, tail) AS text", f"IF(kind IS NULL, array(), array({span})) AS spans")
+        F.concat("head", F.expr("IF(head = '', '', ' ')"), lead).alias("before"),
+        let(_filled(_pick(F.col("family.formats"), "format")), _with_check_digits).alias("value"),
+        F.concat(_pick(F.lit(list(_TAILS)), "tail"), F.expr("ltrim(substr(text, length(head) + 1))")).alias("after"),
+    )
+    stretch = "'start', length(before), 'end', length(before) + length(value)"
+    return parts.selectExpr(
+        "id AS doc_id",
+        "concat(before, value, after) AS text",
+        f"IF(kind IS NULL, array(), array(named_struct('kind', kind, {stretch}))) AS spans",
+        f"named_struct({stretch}) AS annotated",
+    )
+
+
+def planted_examples(docs: DataFrame, count: int = 6000) -> DataFrame:
+    """``count`` examples to learn from: values that :func:`plant` puts into passages of at most so many documents.
+
+    Documents are chosen by a hash of their id and text, and are used in turn if they are fewer. Without any text the
+    values stand alone.
+    """
+    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    passage = f"substr(text, 1 + pmod(draw, greatest(length(text) - {_PASSAGE_CHARACTERS}, 1)), {_PASSAGE_CHARACTERS})"
+    sample = bounded_sample(texts.selectExpr("draw", f"{passage} AS text"), "draw", count)
+    passages = stage_counted(sample.select("text", (F.row_number().over(Window.orderBy("draw")) - 1).alias("turn")))
+    turns = docs.sparkSession.range(0, count, 1, 4).selectExpr("id AS doc_id", f"id % {passages.count or 1} AS turn")
+    return stage(plant(turns.join(broadcast_if_small(*passages), "turn", "left")))
 
 
 def _pick(options: Column, purpose: str) -> Column:
