@@ -12,14 +12,17 @@ from weighbridge.llm.decontamination import drop_contaminated
 from weighbridge.llm.jobs import GOOD_FROM
 from weighbridge.llm.near_duplicates import drop_near_duplicates
 from weighbridge.llm.pii import PiiModel
-from weighbridge.llm.pii_examples import made_up_examples
+from weighbridge.llm.pii_examples import planted_examples
 from weighbridge.llm.quality import QualityModel
 from weighbridge.llm.tables import read_table, training_labels
 from weighbridge.sources.workspace import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the rules learnt from the folder's labels accept. Only a row's text counts, and null is empty."""
+    """Keep what the rules learnt from the folder's labels accept, which includes a score of exactly one half.
+
+    Only a row's text counts, and null is empty, so repeated rows all stay or all go.
+    """
     model = QualityModel.fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "quality"))
     return docs.where(model.score("text") >= GOOD_FROM)
 
@@ -27,26 +30,34 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group whose five-word shingles are at least 80% alike.
 
-    Rows without words or without an id are in no group and stay.
+    Rows without words or without an id are in no group and stay. Of rows that repeat an id, one stays: that with the
+    longest text, and then that whose columns sort first.
     """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row, whatever its id, that holds half or more of a benchmark item. Null and empty texts stay."""
+    """Drop each row, whatever its id, that holds half or more of a benchmark item.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and recount ``n_chars``. All rows stay, and null texts stay null."""
-    clean = PiiModel.fit(made_up_examples(spark)).redact(docs)
+    """Replace personal data by marks, and recount ``n_chars``. The model learns in passages of these documents.
+
+    All rows stay, repeated ones too, and equal texts are redacted alike. Null texts stay null.
+    """
+    clean = PiiModel.fit(planted_examples(docs)).redact(docs)
     return clean.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else clean
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids``, ``n_tokens`` and ``decoded_sha256`` in place of the text and of columns so named.
 
-    The digest is of the bytes that the ids decode to, so that they can be verified. A null text has no tokens.
+    The digest is of the bytes that the ids decode to, so that they can be verified. A null text has no tokens. All rows
+    stay, and repeated ones get the same ids.
     """
     trip, both = ByteBpe.from_file().encode_and_decode("text"), F.col("text")
     results = {
