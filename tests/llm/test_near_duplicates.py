@@ -3,10 +3,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, tuples, with_clashes
-from weighbridge.llm import jobs, lsh_forest
-from weighbridge.llm.near_duplicates import Members, drop_near_duplicates, near_duplicate_groups
+from weighbridge.llm import families, jobs, lsh_forest
+from weighbridge.llm.families import Members, hopeful_members
+from weighbridge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from weighbridge.llm.tables import read_table
 from weighbridge.operators import graph
 from weighbridge.session import with_defaults
@@ -44,6 +46,38 @@ def test_a_crowd_of_copies_cut_into_blocks_loses_no_link(spark, either_join):
     assert tuples(near_duplicate_groups(documents(spark, rows), shingle_words=2, block_docs=4)) == expected
 
 
+def test_pages_from_one_template_are_ruled_out_before_they_meet(spark, monkeypatch):
+    def recorded(members):
+        counts.append((members.count(), (hopeful := hopeful_members(members)).count()))
+        return hopeful
+
+    # The pages are about 73% alike. Only the last few, which add to earlier ones, have a link.
+    template, counts = prose(1, 150), []
+    pages = [f"{template} {prose(seed, 28)}" for seed in range(2, 602)]
+    rows = list(enumerate([*pages, *(f"{page} {prose(-n, 20)}" for n, page in enumerate(pages[::50], 700))]))
+    monkeypatch.setattr(families, "hopeful_members", recorded)
+    expected = by_all_pairs(rows, 2)
+    assert sum(kept for *_, kept in expected) == 600
+    assert tuples(near_duplicate_groups(documents(spark, rows), shingle_words=2, block_docs=16)) == expected
+    [(members, hopeful)] = counts
+    assert members > 550 and hopeful < 10
+
+
+@pytest.mark.parametrize("rare_up_to", [2, 12])
+def test_strays_get_the_same_links_wherever_rare_shingles_end(spark, monkeypatch, rare_up_to):
+    random, pivot = Random(rare_up_to), frozenset(range(3, 43))
+    sets = [frozenset(range(40)) ^ {int(random.paretovariate(0.3)) for _ in range(8)} for _ in range(150)]
+    rows = [(0, n, n, len(own), False, sorted(own ^ pivot)) for n, own in enumerate(sets)]
+    schema = "family bigint, a bigint, b bigint, size bigint, settled boolean, differences array<bigint>"
+    monkeypatch.setattr(families, "_RARE_UP_TO", rare_up_to)
+    group = list(range(150))
+    for a, b in families.links_of_strays(spark.createDataFrame(rows, schema), 80, 8).collect():
+        low, high = sorted((group[a], group[b]))
+        group = [low if label == high else label for label in group]
+    expected = by_all_pairs([(n, " ".join(map(str, own))) for n, own in enumerate(sets)], 1)
+    assert group == [label for _, _, label, _ in expected] and 10 < len(set(group)) < 140
+
+
 def test_two_revisions_are_linked_however_many_copies_each_has(spark):
     rows, expected = [], []
     for seed in range(6):
@@ -86,10 +120,11 @@ def test_odd_rows(odd_docs):
 
 
 def test_one_row_of_each_group_stays(odd_docs):
-    kept = drop_near_duplicates(odd_docs)
+    kept = drop_near_duplicates(odd_docs.union(odd_docs.where("doc_id = 5").withColumn("label", F.lit("a tie"))))
     found = tuples(kept, "doc_id", "text")
     assert kept.columns == odd_docs.columns and found[-1] == (20, "the longer")
     assert [doc_id for doc_id, _ in found] == [None, 1, 2, 3, 4, 5, 7, 8, 9, 10, 12, 20]
+    assert kept.where("doc_id = 5").first().label == "a tie"
 
 
 def test_an_empty_table(spark):

@@ -6,27 +6,22 @@
 
 Each set is first compared with that of its family's most typical member, the pivot, in blocks of bounded size.
 Whatever links up with the pivot is settled, so a group of close copies costs time in proportion to its size. Only the
-strays that remain are looked up among the other members, which loses no link. For that, a set is represented by its
-differences from the pivot: two sets differ exactly where their differences do, and those are few and seldom shared.
+strays that remain are looked up among the other members, by :mod:`weighbridge.llm.families`, which loses no link.
 """
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.llm import lsh_forest
+from weighbridge.llm.families import Members, below, blocks_for, dealt, links_of_strays
 from weighbridge.llm.lsh_forest import shingle_set
 from weighbridge.llm.words import non_blanks
 from weighbridge.operators import graph
 from weighbridge.operators.skew import broadcast_if_small, first_per_group, sized_lookup
 from weighbridge.sources.workspace import stage, stage_counted
 
-# A block has ``block_docs`` places of so many shingles each. Even a small set takes a quarter of a place.
-_SHINGLES_PER_PLACE, _LEAST_PLACE = 256, 0.25
-
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, block_docs: int = 768
@@ -53,7 +48,7 @@ def near_duplicate_groups(
 
     blocks = _blocks(texts, sets, lsh_forest.propose(sets, min_percent / 100), block_docs)
     within = stage(_links_within(blocks, shingle_words, min_percent))
-    links = within.select("a", "b").union(_links_of_strays(within, min_percent, block_docs))
+    links = within.select("a", "b").union(links_of_strays(within, min_percent, block_docs))
     groups = stage_counted(graph.linked_groups(copies.union(links)).selectExpr("node AS id", "first"))
     return signed.join(broadcast_if_small(*groups), "id", "left").selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(first, id) AS component_id", "coalesce(first = id, true) AS kept"
@@ -61,7 +56,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, unchanged. Of those that share an id, the longest stays."""
+    """The rows that :func:`near_duplicate_groups` keeps, unchanged.
+
+    Of rows that share an id, the longest text stays. Ties go to the text that sorts first, and then to the row whose
+    columns, written out as text, do.
+    """
     groups = near_duplicate_groups(docs, shingle_words, min_percent).where("doc_id IS NOT NULL")
     special = stage_counted(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
 
@@ -73,7 +72,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     if repeated_ids.isEmpty():
         return single
     repeated = among(repeated_ids, "left_semi").select("doc_id", F.struct("*").alias("row"))
-    longest = first_per_group(repeated, ["doc_id"], [F.length("row.text").desc(), "row.text"])
+    order = [F.length("row.text").desc(), "row.text", F.col("row").cast("string")]
+    longest = first_per_group(repeated, ["doc_id"], order)
     return single.union(longest.select("row.*"))
 
 
@@ -88,30 +88,16 @@ def _blocks(texts: DataFrame, sets: DataFrame, proposals: DataFrame, block_docs:
     large = stage_counted(
         members.groupBy("family")
         .agg(
-            _blocks_for(F.col("n_shingles"), block_docs).alias("blocks"),
+            blocks_for(F.col("n_shingles"), block_docs).alias("blocks"),
             F.max(F.struct("typical", "id"))["id"].alias("pivot"),
         )
         .where("blocks > 1")
     )
     placed = broadcast_if_small(sized_lookup(members, large, ["family"], "id"), count)
-    own_blocks = F.when(F.col("id") == F.col("pivot"), _below("blocks")).otherwise(F.array(_dealt("id", "blocks")))
+    own_blocks = F.when(F.col("id") == F.col("pivot"), below("blocks")).otherwise(F.array(dealt("id", "blocks")))
     return texts.where("text IS NOT NULL").join(placed, "id").distinct().withColumn("block", F.explode(own_blocks))
 
 
-def _blocks_for(shingles: Column, block_docs: int) -> Column:
-    """An aggregate: how many blocks the sets of these sizes fill. Null sizes do not count."""
-    share = F.least(F.greatest(shingles / _SHINGLES_PER_PLACE, F.lit(_LEAST_PLACE)) / block_docs, F.lit(0.5))
-    return F.ceil(F.sum(F.when(shingles.isNotNull(), share)))
-
-
-def _dealt(id_column: str, blocks: str) -> Column:
-    return F.pmod(F.xxhash64(id_column), blocks)
-
-
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
-
 def _links_within(blocks: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Tie each id ``a`` to the least, ``b``, that it is connected to within its block.
 
@@ -145,62 +131,3 @@ def _links_within(blocks: DataFrame, shingle_words: int, min_percent: int) -> Da
     schema = "family bigint, a bigint, b bigint, size bigint, settled boolean, differences array<bigint>"
     narrow = blocks.select("family", "block", "id", "typical", F.col("text").cast("binary"))
     return narrow.groupBy("family", "block").applyInArrow(confirm, schema)
-
-
-def _links_of_strays(within: DataFrame, min_percent: int, block_docs: int) -> DataFrame:
-    """The links that cross blocks. Strays are dealt to blocks of their own, each of which meets all of its family's."""
-    members, is_settled, size = within.where("differences IS NOT NULL"), F.col("settled"), F.size("differences")
-    unsettled = stage_counted(
-        members.groupBy("family")
-        .agg(
-            _blocks_for(F.when(~is_settled, size), block_docs).alias("stray_blocks"),
-            _blocks_for(F.when(is_settled, size), block_docs).alias("settled_blocks"),
-        )
-        .where("stray_blocks > 0")
-    )
-    strays = F.col("stray_blocks")
-    own = F.when(is_settled, strays + _dealt("a", "settled_blocks")).otherwise(_dealt("a", "stray_blocks"))
-    meetings = (
-        sized_lookup(members, unsettled, ["family"], "a", "inner")
-        .withColumns({"own": own, "partners": F.when(is_settled, strays).otherwise(strays + F.col("settled_blocks"))})
-        .withColumn("partner", F.explode(_below("partners")))
-        .withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
-        .select("family", "low", "high", "own", "b", "size", "differences")
-    )
-
-    def meet(pair: pa.Table) -> pa.Table:
-        labels, own_block = pair["b"].to_numpy(), pair["own"].to_numpy()
-        members = Members(labels, pair["size"].to_numpy(), pair["differences"].to_numpy(), min_percent)
-        members.link(*(np.flatnonzero(own_block == pair[side][0].as_py()) for side in ("low", "high")))
-        return pa.table({"a": labels, "b": members.labels}).filter(labels != members.labels)
-
-    return meetings.groupBy("family", "low", "high").applyInArrow(meet, "a bigint, b bigint")
-
-
-class Members:
-    """The sets of one task, each as its size and its differences from a common pivot. Linked ones share a label."""
-
-    def __init__(self, labels: np.ndarray, sizes: np.ndarray, differences: Sequence[np.ndarray], min_percent: int):
-        self.labels, self.sizes = labels.copy(), sizes
-        self._differences, self._min_percent = differences, min_percent
-        self._counts = np.array([len(own) for own in differences])
-
-    def link(self, probes: Sequence[int], others: np.ndarray) -> None:
-        """Merge the label of each probing row with those of the other rows that are similar enough to it."""
-        for probe, shared in zip(probes, self._shared(probes, others)):
-            in_only_one = self._counts[probe] + self._counts[others] - 2 * shared
-            in_both = (self.sizes[probe] + self.sizes[others] - in_only_one) // 2
-            is_linked = (in_both > 0) & (100 * in_both >= self._min_percent * (in_both + in_only_one))
-            met = np.append(self.labels[others[is_linked]], self.labels[probe])
-            if met.min() < met.max():
-                self.labels[np.isin(self.labels, met)] = met.min()
-
-    def _shared(self, probes: Sequence[int], others: np.ndarray) -> Iterator[np.ndarray]:
-        """For each probe, how many differences each of the others shares with it, from an inverted index."""
-        values = np.concatenate([self._differences[row] for row in others])
-        order = np.argsort(values)
-        values, owners = values[order], np.repeat(np.arange(len(others)), self._counts[others])[order]
-        for probe in probes:
-            first, end = (values.searchsorted(self._differences[probe], side) for side in ("left", "right"))
-            postings = np.repeat(end - np.cumsum(end - first), end - first) + np.arange((end - first).sum())
-            yield np.bincount(owners[postings], minlength=len(others))
