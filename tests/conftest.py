@@ -14,6 +14,9 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "3",
+        # The tests write thousands of tiny tables, and Hadoop starts a process for every checksum and marker file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # Tiny tables would otherwise end up in one partition and hide mistakes at the seams between partitions.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         # Far from UTC, so that a job which relies on the session's zone fails.

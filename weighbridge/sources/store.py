@@ -51,13 +51,13 @@ class Table:
 
     def folders(self) -> dict[int, str]:
         """The Parquet folder of each part. Together they are the table, for any reader of Parquet."""
-        return {int(part): f"{self.path}/{name}/_part={part}" for part, name in self._state()["parts"].items()}
+        return self._folders(self._state())
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """Some parts, or all, as they are now. Later writes do not change the returned DataFrame."""
-        folders = self.folders()
+        folders = self._folders(state := self._state())
         wanted = [folders[part] for part in (folders if parts is None else parts) if part in folders]
-        return self.spark.read.schema(StructType.fromJson(self._state()["schema"])).parquet(*wanted)
+        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*wanted)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> int:
         """Make ``rows`` the whole content of the table, and return their number."""
@@ -111,6 +111,9 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return state
 
+    def _folders(self, state: dict) -> dict[int, str]:
+        return {int(part): f"{self.path}/{name}/_part={part}" for part, name in state["parts"].items()}
+
     def _write(self, rows: DataFrame, tag: str | None, default_part: int = 0) -> dict:
         """Write rows to a new folder, and return the commit record of a table that has just them."""
         name = uuid.uuid4().hex
