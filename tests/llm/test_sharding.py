@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -9,6 +9,7 @@ from tests.llm.corpus import corpus_folder, documents, tuples, with_clashes
 from weighbridge.llm import jobs
 from weighbridge.llm.hilbert import hilbert_index
 from weighbridge.llm.sharding import assign_shards, shard_ranges, write_shards
+from weighbridge.llm.tables import read_table
 
 
 @pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 1), (2, 5), (3, 3), (7, 2)])
@@ -50,6 +51,22 @@ def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), ["text"], 3).isEmpty()
 
 
+def test_the_sample_corpus_against_a_plain_sort_and_cut(spark, sample):
+    def cells(values: tuple) -> list[int]:
+        counts = sorted(Counter(values).items())
+        ends = accumulate(count for _, count in counts)
+        of_middle_row = {value: (2 * end - count) * 32 // len(values) for (value, count), end in zip(counts, ends)}
+        return list(map(of_middle_row.get, values))
+
+    docs = tuples(read_table(spark, sample, "documents"), "doc_id", "lang", "source", "text")
+    ids, *dimensions = zip(*((doc_id, lang, source, len(text.encode()) + 8) for doc_id, lang, source, text in docs))
+    order = sorted(zip(hilbert_index(np.column_stack(list(map(cells, dimensions))), 6).tolist(), ids))
+    shards = [int((place + 0.5) / len(order) * 24) for place in range(len(order))]
+    expected = [(doc_id, shards[at], at - shards.index(shards[at]), index) for at, (index, doc_id) in enumerate(order)]
+    assert set(Counter(shards).values()) == {41, 42}
+    assert tuples(jobs.document_shards(spark, sample), "doc_id", "shard", "slot", "curve_index") == sorted(expected)
+
+
 def test_documents_by_hand(spark, tmp_path):
     docs = documents(spark, [None, "", "123456789", "é" * 500_000])
     docs = docs.withColumns({"lang": F.lit("en"), "source": F.lit("a")})
