@@ -16,6 +16,7 @@ always broadcast.
 from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,7 @@ from weighbridge.sources.workspace import Counted, stage, stage_counted
 # The filter has a 64-bit block per seed, within these limits of 512 kB and 32 MB. A seed sets four bits of one block.
 _FILTER_BLOCKS = (1 << 16, 1 << 22)
 _FILTER_SHIFTS = (40, 46, 52, 58)
-# A seed that one text has more often than this is part of a refrain, such as the heading of every question.
+# A seed that one text has at least this often is part of a refrain, such as the heading of every question.
 _REFRAIN_FROM = 8
 # A seed's place in a text: its first word, its hash, and its span in code points.
 _PLACE = ("at", "seed", "start", "end")
@@ -181,22 +182,27 @@ def _excerpts(docs: DataFrame, blocks: np.ndarray, min_match: int, longest_item:
 def _filed_places(seeds: np.ndarray, passes: np.ndarray, longest_item: int) -> Iterator[tuple]:
     """A text's passing places as ``(key, copy, at)``. An item needs those whose key it has, up to a copy per word.
 
-    A place is filed under its own seed. Handing every item all places of a refrain would be quadratic, so equal runs
-    of refrain seeds are numbered. A tile inside such a run takes the first free copy, and earlier tiles block at most
-    one copy per word. A tile that leaves the run has the seed next to it, under which the run is filed as well.
+    A place is filed under its own seed. Handing every item all places of a refrain would be quadratic, so seeds get
+    levels by how often the text has them. A tile lies in a run of places that are at least at its lowest level, and
+    equal runs are numbered: the tile takes the first free copy, and earlier tiles block at most one copy per word.
+    Its places at higher levels are filed under the seed next to them as well, with that seed's number.
     """
     at = np.flatnonzero(passes)
     _, kind, counts = np.unique(seeds[at], return_inverse=True, return_counts=True)
-    rare, refrain, copies = at[counts[kind] <= _REFRAIN_FROM], at[counts[kind] > _REFRAIN_FROM], Counter()
-    yield seeds[rare], 0, rare
-    for run in filter(len, np.split(refrain, np.flatnonzero(np.diff(refrain) > 1) + 1)):
-        wording = seeds[run].tobytes()
-        if copies[wording] < longest_item:
-            yield seeds[run], copies[wording], run
-        copies[wording] += 1
-        for neighbour in (run[0] - 1, run[-1] + 1):
-            if 0 <= neighbour < len(seeds) and passes[neighbour]:
-                yield seeds[neighbour], 0, run[np.abs(run - neighbour) < longest_item]
+    # The extra place at the end is the neighbour of both ends of the text.
+    level, copy = np.full(len(seeds) + 1, -1), np.zeros(len(seeds), np.int64)
+    level[at] = np.frexp(counts // _REFRAIN_FROM)[1][kind]
+    for lower, own in pairwise(np.union1d(level[at], 0)):
+        refrain, copies = at[level[at] >= own], Counter()
+        for run in np.split(refrain, np.flatnonzero(np.diff(refrain) > 1) + 1):
+            wording = seeds[run].tobytes()
+            copy[run] = copies[wording]
+            copies[wording] += 1
+            for neighbour in (run[0] - 1, run[-1] + 1):
+                if level[neighbour] == lower and copy[neighbour] < longest_item:
+                    yield seeds[neighbour], copy[neighbour], run[np.abs(run - neighbour) < longest_item]
+    needed = at[copy[at] < longest_item]
+    yield seeds[needed], copy[needed], needed
 
 
 def _tiles_of_pair(arrays: Sequence[Sequence[int]], min_match: int) -> list[tuple[int, int, int, int]]:
