@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, plan, prose, tuples, with_clashes
+from tests.llm.corpus import corpus_folder, documents, plan, prose, tuples, with_clashes
+from weighbridge.llm.decontamination import drop_contaminated
 from weighbridge.llm.tables import read_table
 from weighbridge.sources.workspace import stage
 
@@ -38,6 +39,24 @@ def test_stages_take_null_texts_and_empty_tables(spark, data_root, name, step):
     assert step(spark, documents(spark, []), folder).isEmpty()
 
 
+def test_a_very_long_text_passes_all_stages_whole(spark, sample, expected_ids):
+    labels, benchmark = (read_table(spark, sample, name) for name in ("labels", "benchmark"))
+    good = read_table(spark, sample, "documents").join(labels.where("quality = 1"), "doc_id")
+    plain = drop_contaminated(good.where("lang = 'en' AND NOT text RLIKE '[0-9@]'"), benchmark)
+    book = "\n".join(text for (text,) in tuples(plain.select("text").distinct()))
+    # The address is made up for the test.
+    docs = documents(spark, [f"{book} jo@example.org", f"{book} again"])
+    for _, step in corpus_pipeline.STAGES:
+        docs = stage(step(spark, docs, sample))
+    assert len(book) > 300_000 and tuples(docs, "doc_id", "token_ids") == [(0, expected_ids(f"{book} [EMAIL]"))]
+
+
+def test_a_run_over_no_documents_has_its_columns_and_no_rows(spark, sample, tmp_path):
+    tables = {name: read_table(spark, sample, name) for name in ("documents", "labels", "benchmark")}
+    result = corpus_pipeline.run(spark, corpus_folder(tmp_path, **tables | {"documents": tables["documents"].limit(0)}))
+    assert "token_ids" in result.columns and result.isEmpty()
+
+
 def test_the_last_stage_decodes_its_ids_in_the_same_pass(spark, sample, expected_ids):
     texts = [None, "", "It's 10 °C in 東京 🙂\n", prose(1, 5000)]
     result = corpus_pipeline.tokenize(spark, documents(spark, texts), sample)
