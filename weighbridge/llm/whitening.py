@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from weighbridge.llm.columns import constant
+from weighbridge.functions.arrays import evaluated_once
 from weighbridge.operators.skew import join_back, salts_used, with_salt
 from weighbridge.sources.workspace import stage
 
+# Integer entries are smaller than this, so that their differences cannot overflow.
+_INTEGER_LIMIT = 2**62
+
 
 class Mean(NamedTuple):
     """The total ``weight`` of some vectors and their weighted ``sums``, which are exact for integer vectors."""
@@ -27,13 +30,30 @@ class Mean(NamedTuple):
     weight: int
     sums: list[int] | list[float]
 
+    @property
+    def is_exact(self) -> bool:
+        """Whether the vectors are integers."""
+        return all(isinstance(total, int) for total in self.sums)
+
     def centre(self, vectors: pa.Array) -> np.ndarray:
-        """Vectors less the mean, as a matrix. Its whole part goes first, so that a large offset costs no precision."""
-        matrix = vectors.flatten().to_numpy().reshape(len(vectors), len(self.sums))
-        if matrix.dtype.kind == "f":
-            return matrix - np.array(self.sums) / self.weight
-        whole, remainder = zip(*(divmod(total, self.weight) for total in self.sums))
-        return (matrix - np.array(whole)) - np.array(remainder) / self.weight
+        """Vectors less the mean, as a matrix."""
+        near, remainder = self._less_whole_part(vectors)
+        return near - remainder / self.weight
+
+    def deviations(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's sum of ``(weight * entry - sum) ** 2``. Integers are given more bits where they need them."""
+        near, remainder = self._less_whole_part(vectors)
+        if self.is_exact and (self.weight * (int(np.abs(near).max()) + 1)) ** 2 * len(self.sums) >= 2**63:
+            near = near.astype(object)
+        squares = ((near * self.weight - remainder) ** 2).sum(axis=1)
+        if self.is_exact:
+            return pa.array([square if square < 10**38 else None for square in squares.tolist()], pa.decimal128(38))
+        return pa.array(squares)
+
+    def _less_whole_part(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The mean's whole part is taken off first, so that a large offset costs integers no precision."""
+        whole, remainder = zip(*(divmod(total, self.weight) if self.is_exact else (0, total) for total in self.sums))
+        return vectors.flatten().to_numpy().reshape(len(vectors), -1) - np.array(whole), np.array(remainder)
 
 
 @dataclass(frozen=True)
@@ -80,10 +100,13 @@ class Whitening:
 
         For integer vectors it is an exact ``decimal(38)``, or null if even that is too small.
         """
-        number = "double" if any(isinstance(total, float) for total in self.mean.sums) else "decimal(38)"
-        weight, sums = F.lit(self.mean.weight).cast(number), constant(self.mean.sums, f"array<{number}>")
-        gaps = F.zip_with(vector, sums, lambda value, total: F.try_subtract(F.try_multiply(weight, value), total))
-        return F.aggregate(gaps, F.lit(0).cast(number), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+        mean = self.mean
+
+        @F.arrow_udf("decimal(38)" if mean.is_exact else "double")
+        def deviations(vectors: pa.Array) -> pa.Array:
+            return mean.deviations(vectors)
+
+        return deviations(vector)
 
 
 class Whitened(NamedTuple):
@@ -100,23 +123,23 @@ def whiten(vectors: DataFrame, components: int = 16, weigh_copies: bool = False)
     The rows have ``vec_id``, the number of ``copies`` of their vector, its ``whitened`` coordinates and its
     :meth:`~Whitening.deviation`. A distinct vector weighs one in the fit, or its copies if ``weigh_copies``.
 
-    Rows are left out if their vector is null or empty, has a null or non-finite entry, or is not of the commonest
-    length (the shorter on a tie). Null ids and repeated rows are kept as they are, and other columns are ignored. An
-    empty table gives no rows, and a table of one distinct vector has no components.
+    Rows are left out if their vector is null or empty, has an entry that is null, not finite or an integer of more
+    than 62 bits, or is not of the commonest length (the shorter on a tie). Null ids and repeated rows are kept as they
+    are, and other columns are ignored. An empty table gives no rows, and one distinct vector has no components.
     """
-    rows = with_salt(_usable(vectors), "vec_id")
-    groups = stage(rows.groupBy("vector").agg(F.count("*").alias("copies"), salts_used()))
+    rows = stage(with_salt(_usable(vectors), "vec_id"))
+    groups = stage(rows.groupBy("key", "vector").agg(F.count("*").alias("copies"), salts_used()))
     lengths = groups.groupBy(F.size("vector").alias("length")).agg(F.sum("copies").alias("rows"))
     usual = lengths.orderBy(F.desc("rows"), "length").first()
     distinct = groups.where(F.size("vector") == (usual.length if usual else 0))
     distinct = distinct.withColumn("weight", F.col("copies") if weigh_copies else F.lit(1))
 
-    model, key = Whitening.fit(distinct, components), F.unhex(F.sha2(F.col("vector").cast("string"), 256))
-    results = {"key": key, "whitened": model.apply("vector"), "deviation": model.deviation("vector")}
+    model = Whitening.fit(distinct, components)
+    results = {"whitened": model.apply("vector"), "deviation": model.deviation("vector")}
     once = stage(distinct.withColumns(results).drop("vector"))
     _, achieved = _moments(once.withColumnRenamed("whitened", "vector"))
     error = np.abs(achieved - np.eye(len(achieved))).max(initial=0)
-    joined = join_back(rows.select("vec_id", "salt", key.alias("key")), once, ["key"])
+    joined = join_back(rows.drop("vector"), once, ["key"])
     return Whitened(joined.select("vec_id", "copies", "whitened", "deviation"), model, float(error))
 
 
@@ -128,7 +151,7 @@ def on_grid(embedding: Column | str, steps: int, offset: int = 0) -> Column:
 
     def snapped(entry: Column) -> Column:
         scaled = entry.cast("double") * steps
-        return F.when(F.abs(scaled) + abs(offset) < 2.0**62, F.floor(scaled) + offset)
+        return F.when(F.abs(scaled) + abs(offset) < _INTEGER_LIMIT, F.floor(scaled) + offset)
 
     return F.transform(embedding, snapped)
 
@@ -138,10 +161,15 @@ def _is_integer(table: DataFrame, column: str) -> bool:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """Adding zero widens the entries, and makes -0.0 the same as 0.0."""
-    zero = "0L" if _is_integer(vectors, "embedding") else "0D"
-    widened = vectors.selectExpr("vec_id", f"explode(array(transform(embedding, x -> x + {zero}))) AS vector")
-    return widened.where("size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))")
+    """Each usable row's ``vector`` in 64 bits, and the ``key`` that equal ones share. Adding zero turns -0.0 into 0."""
+    widened, limit = "transform(embedding, x -> x + 0D)", "double('inf')"
+    if _is_integer(vectors, "embedding"):
+        widened, limit = "CAST(embedding AS ARRAY<BIGINT>)", _INTEGER_LIMIT
+    return (
+        vectors.select("vec_id", evaluated_once(F.expr(widened)).alias("vector"))
+        .where(f"array_min(vector) > -{limit} AND array_max(vector) < {limit} AND NOT exists(vector, x -> x IS NULL)")
+        .withColumn("key", F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
+    )
 
 
 def _mean(weighted: DataFrame) -> Mean:
