@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpus import documents, tuples, with_clashes
-from weighbridge.llm import collocations, jobs, jobs_sql
+from tests.llm.corpus import documents, plan, tuples, with_clashes
+from weighbridge.llm import collocations, jobs, jobs_sql, phrases
 from weighbridge.llm.collocations import mine_collocations
 from weighbridge.llm.fm_index import BREAK, LEFT, RIGHT, FmIndex
 from weighbridge.llm.phrases import frequent_phrases
@@ -91,6 +91,16 @@ def test_a_phrase_is_found_that_hardly_any_shard_has_twice(spark, either_join):
     assert tuples(found) == [("en", "thinly spread", 30, 2)]
 
 
+def test_a_crowd_of_copies_is_indexed_once_and_counted_in_full(spark):
+    docs = spark.range(300_000).selectExpr("'en' AS lang", "IF(id % 3 = 0, 'hot dog stand', 'hot ' || id) AS text")
+    shards, _ = phrases._dealt(docs, 100_000)
+    assert tuples(shards.where("string(text) LIKE '%dog%'"), "copies") == [(100_000,)]
+    found = frequent_phrases(docs, shard_bytes=100_000).where("phrase LIKE 'hot%' OR phrase = ''")
+    expected = {"": 700_000, "hot": 300_000, "hot dog": 100_000, "hot dog stand": 100_000}
+    assert {row.phrase: row["count"] for row in found.collect()} == expected
+    assert re.search(r"ReusedExchange \[lang.*shard.*text", plan(found))
+
+
 def test_ranking_equals_plain_mining_with_ties_and_heats(spark, odd_rows, monkeypatch):
     monkeypatch.setattr(collocations, "_LISTS_PER_TASK", 3)
     found = mine_collocations(in_languages(spark, odd_rows), top=25, min_count=3, shard_bytes=5000)

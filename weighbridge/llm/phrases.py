@@ -20,13 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weighbridge.llm.fm_index import BREAK, FmIndex, Phrases
 from weighbridge.llm.words import scramble
-from weighbridge.operators.skew import sized_lookup
-from weighbridge.sources.workspace import Counted, stage_counted
+from weighbridge.operators.skew import broadcast_if_small, first_per_group, sized_lookup
+from weighbridge.sources.workspace import stage, stage_counted
 
 UNKNOWN_LANGUAGE = "und"
 # A task needs about 30 times this for a shard. Larger shards send fewer, longer rows: raise it for a large corpus.
@@ -37,7 +37,7 @@ _NORMALISED = bytes.maketrans(
     f"{ascii_uppercase}\t{_BREAKS}".encode(), f"{ascii_lowercase} {'.' * len(_BREAKS)}".encode()
 )
 _SHARD_KEY = ("lang", "shard")
-_TALLIES = "lang string, shard bigint, bucket bigint, fingerprints array<bigint>, counts array<int>"
+_TALLIES = "lang string, shard bigint, copies bigint, bucket bigint, fingerprints array<bigint>, counts array<int>"
 _TOTALS = "lang string, shard bigint, fingerprint bigint, count bigint"
 _SPELT = "lang string, phrase binary, count bigint, n_words int"
 
@@ -50,43 +50,61 @@ def frequent_phrases(
     Whole texts are cut into pieces at line breaks and at ``.,;:!?``, and those into words at spaces and tabs, with A to
     Z in lower case. A phrase is words of one piece, joined by spaces, and overlapping occurrences all count. The empty
     phrase counts the language's words. A null language is ``und``, and null and empty texts have no words. Repeated
-    rows count as often as they occur, ids may be null, other columns are ignored, and no rows give no rows.
+    rows count as often as they occur, all other columns are ignored, and no rows give no rows.
     """
     if min(max_words, min_count, shard_bytes) < 1:
         raise ValueError("max_words, min_count and shard_bytes must be positive")
     shards, count = _dealt(docs, shard_bytes)
     census = _Census(max_words, min_count, buckets=count)
-    tallies = shards.groupBy(*_SHARD_KEY).applyInArrow(lambda texts: census.tally(texts), _TALLIES)
+
+    def by_shard() -> GroupedData:
+        # Each use needs names of its own. If their plans are otherwise the same, Spark shuffles the texts only once.
+        return shards.toDF(*shards.columns).groupBy(*_SHARD_KEY)
+
+    tallies = by_shard().applyInArrow(lambda texts: census.tally(texts), _TALLIES)
     totals = tallies.groupBy("bucket").applyInArrow(lambda bucket: census.add_up(bucket), _TOTALS)
-    # A projection of its own keeps Spark from confusing the two uses of the shards.
-    together = shards.toDF(*shards.columns).groupBy(*_SHARD_KEY).cogroup(totals.groupBy(*_SHARD_KEY))
+    together = by_shard().cogroup(totals.groupBy(*_SHARD_KEY))
     spelt = together.applyInArrow(lambda texts, wanted: census.spell(texts, wanted), _SPELT)
     return spelt.withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def _dealt(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """The texts with their ``shard`` within their language, and how many full shards they make."""
+    """The texts with their ``shard`` within their language and its ``copies``, and how many full shards they make.
+
+    Equal texts go to the same shard, which lists their phrases once. A text whose copies would crowd a shard is a shard
+    by itself instead, in which one copy stands for all.
+    """
     texts = docs.where(F.col("text") != "").select(
-        F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
-        F.xxhash64("doc_id", "text").alias("draw"),
-        F.col("text").cast("binary"),
+        F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary")
     )
-    languages = stage_counted(texts.groupBy("lang").agg(F.sum(F.length("text")).alias("bytes")))
-    total = languages.rows.agg(F.sum("bytes")).first()[0] or 1
+    texts = texts.withColumn("draw", F.xxhash64("lang", "text"))
+    sizes = F.count("*").alias("copies"), F.sum(F.length("text")).alias("bytes")
+    groups = stage(texts.groupBy("draw", "lang").agg(*sizes))
+    total = groups.agg(F.sum("bytes")).first()[0] or 1
     size = min(shard_bytes, ceil(total / docs.sparkSession.sparkContext.defaultParallelism))
-    needed = Counted(languages.rows.select("lang", F.ceil(F.col("bytes") / size).alias("shards")), languages.count)
-    shards = sized_lookup(texts, needed, ["lang"], "draw").selectExpr("lang", "pmod(draw, shards) AS shard", "text")
-    return shards, ceil(total / size)
+    needed = stage_counted(groups.groupBy("lang").agg(F.ceil(F.sum("bytes") / size).alias("shards")))
+    crowds = stage_counted(groups.where(f"copies > 1 AND bytes > {size // 4}").select("draw", "copies"))
+    hot = broadcast_if_small(*crowds) if crowds.count else crowds.rows.limit(0)
+    usual = sized_lookup(texts.join(hot, "draw", "left_anti"), needed, ["lang"], "draw")
+    alone = first_per_group(texts.join(hot, "draw"), ["draw"], ["draw"])
+    shards = usual.selectExpr("lang", "pmod(draw, shards) AS shard", "1L AS copies", "text")
+    return shards.union(alone.selectExpr("lang", "draw | shiftleft(1L, 63)", "copies", "text")), ceil(total / size)
+
+
+def _word_ids(texts: pa.ChunkedArray) -> pa.DictionaryArray:
+    """The words and breaks of some texts. They start with a break, which therefore gets the first id."""
+    joined = b".".join([b"", *texts.to_numpy()]).translate(_NORMALISED).replace(b".", b" . ")
+    tokens = pc.split_pattern(pa.array([joined], pa.large_binary()), b" ").flatten()
+    return tokens.filter(pc.not_equal(tokens, pa.scalar(b"", tokens.type))).dictionary_encode()
 
 
 class _Shard:
     """The texts of one task as an index over word ids, with the ``vocabulary`` that the ids stand for."""
 
     def __init__(self, texts: pa.Table, max_words: int):
-        # The text starts with a break, which therefore gets the first id.
-        joined = b".".join([b"", *texts["text"].to_numpy()]).translate(_NORMALISED).replace(b".", b" . ")
-        tokens = pc.split_pattern(pa.array([joined], pa.large_binary()), b" ").flatten()
-        encoded = tokens.filter(pc.greater(pc.binary_length(tokens), 0)).dictionary_encode()
+        encoded = _word_ids(texts["text"])
+        # Arrow would keep what the words took for itself, while NumPy needs as much again for the index.
+        pa.default_memory_pool().release_unused()
         ids = encoded.indices.to_numpy()
         self.vocabulary, self._language = encoded.dictionary.cast(pa.binary()), texts["lang"][:1].cast(pa.binary())
         self._index, self._words = FmIndex(ids, max_words), np.count_nonzero(ids != BREAK)
@@ -127,19 +145,19 @@ class _Census:
         order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
         used = np.flatnonzero(sizes)
         lists = (pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes[used])), values[order]) for values in entries)
-        key = texts.select(_SHARD_KEY).take(np.zeros_like(used))
-        return pa.table([*key.columns, used, *lists], [*_SHARD_KEY, "bucket", "fingerprints", "counts"])
+        key = texts.select([*_SHARD_KEY, "copies"]).take(np.zeros_like(used))
+        return pa.table([*key.columns, used, *lists], [*key.column_names, "bucket", "fingerprints", "counts"])
 
     def add_up(self, bucket: pa.Table) -> pa.Table:
         """A bucket's frequent fingerprints with their counts in all shards, each for the first shard that has it."""
         bucket = bucket.sort_by("shard")
-        entries = {name: pc.list_flatten(bucket[name]) for name in ("fingerprints", "counts")}
-        rows = np.repeat(np.arange(len(bucket), dtype=np.int32), pc.list_value_length(bucket["counts"]))
-        grouped = pa.table({**entries, "row": rows}).group_by("fingerprints", use_threads=False)
-        sums = grouped.aggregate([("counts", "sum"), ("row", "min")])
-        sums = sums.filter(pc.greater_equal(sums["counts_sum"], self.min_count))
-        key = bucket.select(_SHARD_KEY).take(sums["row_min"])
-        return key.append_column("fingerprint", sums["fingerprints"]).append_column("count", sums["counts_sum"])
+        fingerprints, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("fingerprints", "counts"))
+        order, lengths = np.argsort(fingerprints), pc.list_value_length(bucket["counts"]).to_numpy()
+        starts = np.flatnonzero(np.append(True, np.diff(fingerprints[order]) != 0))
+        totals = np.add.reduceat((np.repeat(bucket["copies"].to_numpy(), lengths) * counts)[order], starts)
+        firsts, totals = np.minimum.reduceat(order, starts)[totals >= self.min_count], totals[totals >= self.min_count]
+        key = bucket.select(_SHARD_KEY).take(np.cumsum(lengths).searchsorted(firsts, "right"))
+        return pa.table([*key.columns, fingerprints[firsts], totals], [*_SHARD_KEY, "fingerprint", "count"])
 
     def spell(self, texts: pa.Table, wanted: pa.Table) -> pa.Table:
         """The words behind some of a shard's fingerprints. A shard that is asked for none is not indexed again."""
