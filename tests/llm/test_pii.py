@@ -74,6 +74,8 @@ def test_format_and_context_decide_the_doubtful_spans(spark, model):
         "Your order 5550104477 has shipped",
         "I will tell you 1 000 000 times",
         "The television drew 4821937461 viewers",
+        "Population: 8 336 817 (2019)",
+        "Journal of Tests 12(3) 123-145",
         "It opened on 2021-03-14 at 12:30:45",
         "ISBN 978-3-16-148410-0, pages 12-34",
         "Some 1 250 000 people lived there in 1990-2005",

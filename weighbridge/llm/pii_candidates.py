@@ -144,6 +144,8 @@ def features(candidate: Column) -> Column:
         value.rlike(r"^\(?0"),
         value.rlike(r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3}){1,5}$"),
         value.endswith("000"),
+        value.contains("(") != value.contains(")"),
+        value.rlike(r"(?<![0-9])(?:1[6-9]|20)[0-9]{2}(?![0-9])"),
         value.contains("::"),
         value.rlike(r"^(?:(?:19|20)\d\d[./-]\d\d?[./-]\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)"),
         F.when(kind == "iban", iban_remainder(value) == 1).otherwise((kind == "card") & (luhn_remainder(value) == 0)),

@@ -39,6 +39,9 @@ _FAMILIES = (
     (None, "1 000 000|%# #00 000|%000000|20##-0%-1#|1#.0%.19##|19##-20##", _PHONE_LEADS),
     (None, "% ### ###|%## ### ###|%.###.###|%# ###.##|# # ## # ## #|## ## ## ##|20## 20## 20##", "|total|about"),
     (None, "###-#######-#######|%#########|%##-###-####|%##-##-####|##############!|####-####", _OTHER_LEADS),
+    (None, "% ### ### (20##)|%## ### (19##)|%#(#) ###-###|%## (#) ##-##|(1%##-1%##)|%### (##.#)|%## (###)", "|vol."),
+    (None, "%#.#### %#.####|#.## #.## #.##|#.###-#.###|0#.30-1#.00|%####-####|##-## ##-## ##-##|%# ###-%# ###", ""),
+    (None, "%### %### %###|19##. 20##|20##/20##|%###.##|%## - %###|20##0%1#|%## %## %## %##|%####.##", "|from|about"),
     (None, "978-#-###-#####-#|978#########!|#-###-#####-#|#### #### #### #### #### ##", "|ISBN|tracking"),
     (None, "##.#.%###.###|#.#.%###.#|#.##.###", "|version|build"),
     (None, "~~:~~:~~:~~:~~:~~|#:##:##|#:#:#|~~~::~~~", "|MAC|time"),
