@@ -93,6 +93,8 @@ def test_stray_words_make_no_licence_and_variants_are_told_apart(spark, tmp_path
         f"This library {gnu} Lesser General Public License as published by the Free Software Foundation": "gpl,lgpl",
         f"This {gnu.removesuffix('GNU')} Acme Licence as published by the Free Software Foundation": "",
         "Distributed under the terms of the new MIT Licence": "mit",
+        "The MIT License (MIT)": "mit",
+        "Licensed under the BSD 3-Clause License, or under GPLv3": "bsd,gpl",
         "The MIT campus is under the license of the city": "",
     }
     found = jobs.license_labels(spark, corpus_folder(tmp_path, documents=documents(spark, labels)))

@@ -33,6 +33,7 @@ _PARAGRAPHS = (
     *((label, _GNU_PARAGRAPH.format(_NAMES[label])) for label in ("agpl", "gpl", "lgpl")),
     ("apache", "Licensed under the {Apache License}, Version 2.0"),
     ("apache", "under the {Apache 2.0} License"),
+    ("apache", "{Apache License, Version 2.0}"),
     (
         "apache",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -44,6 +45,7 @@ _PARAGRAPHS = (
         "that the following conditions are met",
     ),
     ("bsd", "Redistribution and use in {source and binary forms}, with or without modification, are permitted"),
+    *(("bsd", f"{{BSD {clauses}-Clause License}}") for clauses in (2, 3)),
     ("cc0", "{CC0 1.0} Universal"),
     (
         "isc",
@@ -57,6 +59,7 @@ _PARAGRAPHS = (
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies",
     ),
     ("mit", "Permission is hereby granted, free of charge, to any {person obtaining a copy of this software}"),
+    ("mit", "{The MIT License (MIT)}"),
     ("mpl", "This Source Code Form is subject to the terms of the {Mozilla Public License}"),
     ("unlicense", "This is free and {unencumbered software} released into the public domain"),
 )
@@ -73,6 +76,8 @@ def _notices() -> Iterator[tuple[str, str]]:
     yield from _PARAGRAPHS
     for (label, name), lead, noun in product(_NAMES.items(), ("", "terms of the"), ("License", "Licence")):
         yield label, f"under the {lead} {{{name.replace('License', noun)}}}"
+    for label, article, version in product(("agpl", "gpl", "lgpl"), ("", "the"), (2, 3)):
+        yield label, f"{{under {article} {label}v{version}}}"
     for label in _SPDX:
         yield label, f"{{SPDX-License-Identifier: {label}}}"
     for commerce, adaptation in product(_COMMERCE, _ADAPTATION):
