@@ -227,5 +227,16 @@ def test_new_fields_are_adopted_once_and_filled_by_winning_changes_only(spark, d
     assert (table.read().columns, table.folders()) == (columns, folders)
 
 
+def test_fields_are_filled_from_pages_that_a_plain_merge_took_in_between(spark, data, output):
+    foam, county = "total_foam_recycled__c", "new_county__c"
+    first = page(1, *(report(id=id_, modified="2026-07-01", **{foam: id_}) for id_ in (1, 2)))
+    feed.adopt_new_report_fields(spark, data(annual_reports=EXPORT, report_pages=[first]), output)
+    trimmed = data(annual_reports=EXPORT, report_pages=[page(2, report(id=2, modified="2026-07-02", **{county: 5}))])
+    feed.upsert_report_changes(spark, trimmed, output)
+    assert set(rows(feed.adopt_new_report_fields(spark, trimmed, output), "field_name")) == {(foam,), (county,)}
+    stored = Store(spark, output).table("report_records").read()
+    assert rows(stored.where("id <= 3"), "id", foam, county) == [(1, 1, None), (2, None, 5), (3, None, None)]
+
+
 def test_a_feed_without_new_fields_adopts_none(spark, data):
     assert feed.adopt_new_report_fields(spark, data(annual_reports=EXPORT)).isEmpty()
