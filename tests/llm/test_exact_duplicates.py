@@ -62,7 +62,7 @@ def test_nearly_all_unique_rows_pass_without_a_shuffle(spark):
     digests = stage_counted(spark.range(50_000).select("id", text_digest(text).alias("digest")))
     unique, suspect = RepeatFilter.build(digests).split(digests.rows)
     assert unique.count() + suspect.count() == 50_000
-    assert suspect.where("id < 1599").count() == 1599 and suspect.count() < 1599 + 1000
+    assert suspect.where("id < 1599").count() == 1599 and suspect.count() < 1599 + 200
     assert "Exchange" not in plan(unique).partition("BroadcastExchange")[0]
 
 

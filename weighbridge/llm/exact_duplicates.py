@@ -18,12 +18,13 @@ from weighbridge.llm.columns import ascii_lower, text_or_empty
 from weighbridge.operators.skew import first_per_group, join_back, salts_used, with_salt
 from weighbridge.sources.workspace import Counted, stage_counted
 
-# At this size the filter lets about one unique row in a hundred through when 40 million texts are repeated.
+# At this size the filter lets about one unique row in fifty through when 40 million texts are repeated.
 MAX_FILTER_BYTES = 64 << 20
 # A block has four lanes of 16 bits, and a digest sets one bit in each.
 _LANES = (0, 16, 32, 48)
 _MASK = " | ".join(f"shiftleft(1L, {lane} + (shiftright(hash(digest), {lane // 4}) & 15))" for lane in _LANES)
-_ROWS_PER_BLOCK = 2
+# The first filter can be roomy, because only the blocks that are used exist.
+_BLOCKS_PER_ROW = 4
 _BLOCKS_PER_PAGE = 16
 
 
@@ -73,7 +74,7 @@ class RepeatFilter:
 
         The blocks with repeats are folded onto each other until they fit into ``max_bytes``, which loses none.
         """
-        size = _power_of_two_above(digests.count // _ROWS_PER_BLOCK)
+        size = _power_of_two_above(digests.count * _BLOCKS_PER_ROW)
         repeats = stage_counted(_bits_set_again(digests.rows, size))
         blocks = min(size, _power_of_two_above(repeats.count), _power_of_two_above(max_bytes // 16))
         folded = repeats.rows.withColumn("block", F.col("block") % blocks)
