@@ -1,6 +1,7 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import tuples, with_clashes
@@ -46,6 +47,21 @@ def test_among_many_equal_vectors_the_smallest_ids_win(spark):
     assert tuples(found, "query_id", "vec_id") == [(3, 0), (3, 6), (3, 9), (600, 0), (600, 3), (600, 6)]
 
 
+@pytest.mark.parametrize("window", [None, 1, 7, 150])
+@pytest.mark.parametrize("k", [1, 5, 700])
+def test_a_task_finds_the_best_of_each_window_among_ties_and_copies(k, window):
+    matrix = np.random.default_rng(k).integers(-3, 4, size=(600, 3)).astype(float)
+    matrix[200:400] = 3
+    vectors = pa.table({"id": np.arange(600), "position": np.arange(600), "embedding": list(matrix)})
+    expected = []
+    for query in range(0, 600, 7):
+        met = [other for other in range(600) if 0 < abs(other - query) <= (window or inf)]
+        scores = matrix @ matrix[query]
+        expected += [(query, other, scores[other]) for other in sorted(met, key=lambda other: -scores[other])[:k]]
+    found = neighbours._best(vectors.take(np.arange(0, 600, 7)), vectors, k, window)
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
+
+
 def test_clustered_vectors_of_unequal_length_in_any_blocks(spark, monkeypatch):
     random = np.random.default_rng(2)
     matrix = random.normal(size=(50, 32))[random.integers(50, size=3000)] + 0.1 * random.normal(size=(3000, 32))

@@ -33,6 +33,8 @@ _SCORES_AT_ONCE = 1 << 20
 _RUN_SPAN = 1 / 8
 # Bringing a vector to a task takes about as long as scoring so many pairs.
 _PAIRS_PER_MOVE = 300
+# With so many groups of scores per neighbour, two of a query's best seldom fall into the same one.
+_GROUPS_PER_NEIGHBOUR = 16
 _MIN_CURVES = 2
 _CELL = ("curve", "block", "batch")
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -248,7 +250,7 @@ def _cells(places: DataFrame, window: int, block_rows: int, vector_count: int) -
 def _exact(vectors: DataFrame, probes: pa.Table, k: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best(probes, pa.table(batch), k).to_batches()
+            yield from _best(probes, pa.table(batch).sort_by("id"), k).to_batches()
 
     return _ranked(vectors.mapInArrow(search, _FOUND), k)
 
@@ -269,12 +271,19 @@ def _sides(cell: pa.Table) -> tuple[pa.Table, pa.Table]:
     return ordered[:asking], ordered[asking:]
 
 
+def _reach(queries: pa.Table, vectors: pa.Table, window: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Where among the vectors each query's window starts and ends. Without a window it holds all of them."""
+    if not window:
+        return np.zeros(len(queries), int), np.full(len(queries), len(vectors))
+    at, places = queries["position"].to_numpy(), vectors["position"].to_numpy()
+    return places.searchsorted(at - window), places.searchsorted(at + window, "right")
+
+
 def _runs(queries: pa.Table, vectors: pa.Table, window: int | None) -> Iterator[tuple[slice, slice]]:
-    """Runs of neighbouring queries, each with the vectors that their windows reach. Without a window that is all."""
-    at, places = (side["position"].to_numpy() if window else np.zeros(len(side), int) for side in (queries, vectors))
-    window, first = window or 0, 0
-    starts, ends = places.searchsorted(at - window), places.searchsorted(at + window, "right")
-    beyond = at.searchsorted(at + window * _RUN_SPAN, "right")
+    """Runs of neighbouring queries, each with the vectors that their windows reach."""
+    (starts, ends), first = _reach(queries, vectors, window), 0
+    at = queries["position"].to_numpy() if window else starts
+    beyond = at.searchsorted(at + (window or 0) * _RUN_SPAN, "right")
     while first < len(at):
         fitting = _SCORES_AT_ONCE // max(ends[beyond[first] - 1] - starts[first], 1)
         end = min(beyond[first], first + max(fitting, 1))
@@ -283,24 +292,44 @@ def _runs(queries: pa.Table, vectors: pa.Table, window: int | None) -> Iterator[
         first = end
 
 
+def _reached_by(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row, a score that at least ``count`` of its own reach, and few more. Only groups' maxima are ranked."""
+    groups = min(_GROUPS_PER_NEIGHBOUR * count, scores.shape[1])
+    maxima = scores[:, scores.shape[1] % groups :].reshape(len(scores), -1, groups).max(axis=1)
+    return np.sort(maxima, axis=1)[:, -min(count, groups)]
+
+
+def _earlier_copies(vectors: np.ndarray, back: int) -> np.ndarray:
+    """For each vector, the row of the equal one that comes ``back`` copies before it, or -1."""
+    rows, earlier = vectors.view(f"V{vectors[0].nbytes}").ravel(), np.full(len(vectors), -1)
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    earlier[order[back:]] = np.where(ordered[back:] == ordered[:-back], order[:-back], -1)
+    return earlier
+
+
 def _best(queries: pa.Table, vectors: pa.Table, k: int, window: int | None = None) -> pa.Table:
-    """Each query's ``k`` best of some vectors, or of those within a window of its position.
+    """Each query's ``k`` best of some vectors, or of those within a window of its position. Equal ones come by id.
 
-    A matrix product finds the contenders. Their scores are then summed pair by pair, so that a pair scores the same to
+    A matrix product finds the contenders, and one more in case a query meets itself. A vector is no contender if so
+    many of its copies precede it in the window. Scores are then summed pair by pair, so that a pair scores the same to
     the last bit wherever it meets, and equal vectors tie.
     """
     if not len(queries):
         return _FOUND_SCHEMA.empty_table()
     asked, stored, query_ids, ids = _matrix(queries), _matrix(vectors), np.array(queries["id"]), np.array(vectors["id"])
     rounding, found = 4 * stored.shape[1] * np.finfo(float).eps * np.abs(asked) @ np.abs(stored).max(axis=0), []
-    at, places = (side["position"].to_numpy() if window else None for side in (queries, vectors))
+    (starts, ends), earlier = _reach(queries, vectors, window), _earlier_copies(stored, k + 1)
     for run, met in _runs(queries, vectors, window):
-        allowed, last = query_ids[run, None] != ids[met], min(k, met.stop - met.start)
-        if window:
-            allowed &= (places[met] >= at[run, None] - window) & (places[met] <= at[run, None] + window)
-        rough = np.where(allowed, asked[run] @ stored[met].T, -np.inf)
-        bar = np.partition(rough, -last, axis=1)[:, -last] - rounding[run]
-        query, vector = pairs = np.nonzero(allowed & (rough >= bar[:, None])) + np.array([[run.start], [met.start]])
+        rough = asked[run] @ stored[met].T
+        for scores, start, end in zip(rough, starts[run] - met.start, ends[run] - met.start):
+            scores[:start] = scores[end:] = -np.inf
+        bar = np.fmax(_reached_by(rough, k + 1) - rounding[run], np.finfo(float).min)
+        contends = rough >= bar[:, None]
+        if earlier[met].max() >= met.start:
+            contends &= earlier[met] < starts[run, None]
+        pairs = np.divmod(np.flatnonzero(contends), rough.shape[1]) + np.array([[run.start], [met.start]])
+        query, vector = pairs = pairs[:, query_ids[pairs[0]] != ids[pairs[1]]]
         pieces = np.array_split(pairs, len(query) * stored.shape[1] // _SCORES_AT_ONCE + 1, axis=1)
         score = np.concatenate([(asked[some] * stored[theirs]).sum(axis=1) for some, theirs in pieces])
         order = np.lexsort((ids[vector], -score, query))
