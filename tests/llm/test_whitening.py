@@ -36,7 +36,7 @@ def test_a_hot_vector_weighs_one_or_its_copies(spark, weigh_copies):
 
 def test_odd_rows_by_hand(spark):
     usable = [(None, [2.0, 0.0]), (1, [-2.0, 0.0]), (1, [-2.0, -0.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0])]
-    broken = [None, [], [1.0, None], [nan, 1.0], [-inf, 1.0], [9.0, 9.0, 9.0]]
+    broken = [None, [], [1.0, None], [nan, 1.0], [-inf, 1.0], [1e200, 1.0], [9.0, 9.0, 9.0]]
     rows, model, _ = whiten(table(spark, [*usable, *enumerate(broken, 10)]))
     root = 2**0.5
     assert model.explained == pytest.approx([0.8, 0.2])
@@ -56,6 +56,25 @@ def test_integers_beyond_double_precision_stay_exact(spark):
     assert [deviation for _, deviation in tuples(rows, "vec_id", "deviation")] == [9 + 10**24] * 2 + [4 * 10**24]
 
 
+def test_weighted_sums_beyond_64_bits_stay_exact(spark):
+    far = 2**61
+    vectors = [[far + 1, -far]] * 40 + [[far - 3, 7]] * 10
+    _, model, error = whiten(table(spark, enumerate(vectors), "bigint"), weigh_copies=True)
+    assert model.mean == (50, [50 * far + 10, 70 - 40 * far]) and error < 1e-12
+
+
+def test_a_fitted_model_whitens_another_table(spark):
+    fitted, later = np.random.default_rng(2).normal(size=(2, 60, 3)) * [1, 2, 3] + 5
+    later[::2] = later[0]
+    model = whiten(table(spark, enumerate(fitted.tolist())), components=2).model
+    broken = [None, [], [1.0, None, 1.0], [nan, 1.0, 1.0], *[[9.0, 9.0]] * 100]
+    rows = model.transform(with_clashes(table(spark, enumerate([*later.tolist(), *broken]))))
+    ids, copies, found = zip(*tuples(rows))
+    assert ids == tuple(range(60)) and copies == (30, 1) * 30
+    assert np.array(found) == pytest.approx(whitened_naively(fitted, later, 2)[0])
+    assert model.transform(table(spark, [])).isEmpty()
+
+
 def test_tied_variances_and_directions_without_any(spark):
     square = [[1, 1, 5], [1, -1, 5], [-1, 1, 5], [-1, -1, 5]]
     rows, model, error = whiten(table(spark, enumerate(square), "int"))

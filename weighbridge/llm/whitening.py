@@ -22,6 +22,8 @@ from weighbridge.sources.workspace import stage
 
 # Integer entries are smaller than this, so that their differences cannot overflow.
 _INTEGER_LIMIT = 2**62
+# Other entries are smaller than this, so that the sums of their squares cannot.
+_FLOAT_LIMIT = 1e120
 
 
 class Mean(NamedTuple):
@@ -53,7 +55,7 @@ class Mean(NamedTuple):
     def _less_whole_part(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The mean's whole part is taken off first, so that a large offset costs integers no precision."""
         whole, remainder = zip(*(divmod(total, self.weight) if self.is_exact else (0, total) for total in self.sums))
-        return vectors.flatten().to_numpy().reshape(len(vectors), -1) - np.array(whole), np.array(remainder)
+        return _matrix(vectors) - np.array(whole), np.array(remainder)
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,17 @@ class Whitening:
         """Each component's share of all variance."""
         return [variance / self.trace for variance in self.variances.tolist()]
 
+    def transform(self, vectors: DataFrame) -> DataFrame:
+        """Bring another table, such as queries or a later delivery, into the same whitened space.
+
+        The rows have ``vec_id``, their vector's ``copies`` in that table, and its ``whitened`` coordinates. Odd rows
+        fare as in :func:`whiten`, except that the length which counts is the fitted one.
+        """
+        rows, groups = _grouped(vectors)
+        distinct = groups.where(F.col("length") == len(self.mean.sums))
+        once = distinct.select("key", "salts", "copies", self.apply("vector").alias("whitened"))
+        return join_back(rows, once, ["key"]).select("vec_id", "copies", "whitened")
+
     def apply(self, vector: Column | str) -> Column:
         """The whitened coordinates of vectors that have the fitted length and no nulls."""
         mean, projection = self.mean, self.components / np.sqrt(self.variances)
@@ -123,15 +136,14 @@ def whiten(vectors: DataFrame, components: int = 16, weigh_copies: bool = False)
     The rows have ``vec_id``, the number of ``copies`` of their vector, its ``whitened`` coordinates and its
     :meth:`~Whitening.deviation`. A distinct vector weighs one in the fit, or its copies if ``weigh_copies``.
 
-    Rows are left out if their vector is null or empty, has an entry that is null, not finite or an integer of more
-    than 62 bits, or is not of the commonest length (the shorter on a tie). Null ids and repeated rows are kept as they
-    are, and other columns are ignored. An empty table gives no rows, and one distinct vector has no components.
+    Rows are left out if their vector is null or empty, is not of the commonest length (the shorter on a tie), or has an
+    entry that is null, not finite, 1e120 or more in size, or an integer of more than 62 bits. Null ids and repeated
+    rows are kept as they are, and other columns are ignored. An empty table gives no rows, and one distinct vector has
+    no components.
     """
-    rows = stage(with_salt(_usable(vectors), "vec_id"))
-    groups = stage(rows.groupBy("key", "vector").agg(F.count("*").alias("copies"), salts_used()))
-    lengths = groups.groupBy(F.size("vector").alias("length")).agg(F.sum("copies").alias("rows"))
-    usual = lengths.orderBy(F.desc("rows"), "length").first()
-    distinct = groups.where(F.size("vector") == (usual.length if usual else 0))
+    rows, groups = _grouped(vectors)
+    usual = groups.groupBy("length").agg(F.sum("copies").alias("rows")).orderBy(F.desc("rows"), "length").first()
+    distinct = groups.where(F.col("length") == (usual.length if usual else 0))
     distinct = distinct.withColumn("weight", F.col("copies") if weigh_copies else F.lit(1))
 
     model = Whitening.fit(distinct, components)
@@ -139,7 +151,7 @@ def whiten(vectors: DataFrame, components: int = 16, weigh_copies: bool = False)
     once = stage(distinct.withColumns(results).drop("vector"))
     _, achieved = _moments(once.withColumnRenamed("whitened", "vector"))
     error = np.abs(achieved - np.eye(len(achieved))).max(initial=0)
-    joined = join_back(rows.drop("vector"), once, ["key"])
+    joined = join_back(rows, once, ["key"])
     return Whitened(joined.select("vec_id", "copies", "whitened", "deviation"), model, float(error))
 
 
@@ -162,7 +174,7 @@ def _is_integer(table: DataFrame, column: str) -> bool:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """Each usable row's ``vector`` in 64 bits, and the ``key`` that equal ones share. Adding zero turns -0.0 into 0."""
-    widened, limit = "transform(embedding, x -> x + 0D)", "double('inf')"
+    widened, limit = "transform(embedding, x -> x + 0D)", _FLOAT_LIMIT
     if _is_integer(vectors, "embedding"):
         widened, limit = "CAST(embedding AS ARRAY<BIGINT>)", _INTEGER_LIMIT
     return (
@@ -172,6 +184,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _grouped(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable rows with their ``key`` and salt, and each distinct ``vector`` with its ``length`` and ``copies``."""
+    rows = stage(with_salt(_usable(vectors), "vec_id"))
+    groups = rows.groupBy("key", "vector").agg(F.count("*").alias("copies"), salts_used())
+    return rows.drop("vector"), stage(groups.withColumn("length", F.size("vector")))
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def _mean(weighted: DataFrame) -> Mean:
     term = "CAST(x AS DECIMAL(19)) * weight" if _is_integer(weighted, "vector") else "x * weight"
     entries = weighted.selectExpr("weight", "posexplode(vector) AS (axis, x)")
