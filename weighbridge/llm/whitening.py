@@ -196,9 +196,21 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _mean(weighted: DataFrame) -> Mean:
-    term = "CAST(x AS DECIMAL(19)) * weight" if _is_integer(weighted, "vector") else "x * weight"
-    entries = weighted.selectExpr("weight", "posexplode(vector) AS (axis, x)")
-    axes = sorted(entries.groupBy("axis").agg(F.sum("weight"), F.sum(F.expr(term))).collect())
+    """Each batch hands on one sum per dimension. Integers are given more bits where they need them."""
+    is_exact = _is_integer(weighted, "vector")
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, weights = _matrix(batch["vector"]), batch["weight"].to_numpy().astype(np.int64)
+            if is_exact and int(np.abs(matrix).max()) * int(weights.sum()) >= 2**63:
+                matrix = matrix.astype(object)
+            sums = pa.array((weights @ matrix).tolist(), pa.decimal128(38) if is_exact else pa.float64())
+            weight = np.full(len(sums), weights.sum())
+            yield pa.record_batch({"axis": np.arange(len(sums)), "weight": weight, "sum": sums})
+
+    schema = f"axis bigint, weight bigint, sum {'decimal(38)' if is_exact else 'double'}"
+    partial = weighted.select("vector", "weight").mapInArrow(add, schema)
+    axes = sorted(partial.groupBy("axis").sum("weight", "sum").collect())
     sums = [int(total) if isinstance(total, Decimal) else total for *_, total in axes]
     return Mean(axes[0][1] if axes else 0, sums)
 
