@@ -16,7 +16,7 @@ from weighbridge.plans.summaries_sql import COUNTY_SUMMARIES
 from weighbridge.sources.store import Store, Table
 from weighbridge.streaming import results_sql
 from weighbridge.streaming.activity import EditSessions, WeeklyFilings
-from weighbridge.streaming.job import read_inbox
+from weighbridge.streaming.job import once_each, read_inbox
 from weighbridge.streaming.pages import JumpAlerts, PageIngest
 from weighbridge.streaming.reports import CountySummaries, LatestReports
 
@@ -185,3 +185,17 @@ def test_a_session_spans_two_periods_and_a_batch_touches_only_its_own(deliver, m
     assert rows(job.result(), "session_start", "session_end", "reports") == [
         (instant("2026-02-11T23:00"), instant("2026-02-12T00:30"), 4)
     ]
+
+
+def test_a_flood_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path, output):
+    inbox, ids = tmp_path / "inbox", [*[7, None] * 100_000, *range(100)]
+    inbox.mkdir()
+    for name, fresh in [("first", []), ("second", [100])]:
+        pq.write_table(pa.table({"id": ids + fresh}), inbox / f"{name}.parquet")
+        writer = once_each(read_inbox(spark, str(inbox), "id bigint"), "id").writeStream.trigger(availableNow=True)
+        query = writer.start(output, checkpointLocation=str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        [state] = query.lastProgress.stateOperators
+        assert state.numRowsUpdated + state.customMetrics["numDroppedDuplicateRows"] in range(101, 200)
+    found = [row.id for row in spark.read.parquet(output).collect()]
+    assert len(found) == 102 and set(found) == {None, *range(101)}

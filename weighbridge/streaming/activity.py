@@ -9,7 +9,7 @@ from weighbridge import fields
 from weighbridge.functions.numbers import total
 from weighbridge.functions.times import week_start
 from weighbridge.operators import reports
-from weighbridge.streaming.job import StreamJob
+from weighbridge.streaming.job import StreamJob, once_each
 
 SESSION_GAP = timedelta(minutes=30)
 _GAP_MICROS = SESSION_GAP // timedelta(microseconds=1)
@@ -18,7 +18,7 @@ _PERIOD_MICROS = timedelta(weeks=4) // timedelta(microseconds=1)
 
 def _filings(stream: DataFrame, *columns: str) -> DataFrame:
     timed = reports.submitted_reports(stream).where(F.col("modified").isNotNull())
-    return timed.select("id", "modified", *columns).dropDuplicates(["id"])
+    return once_each(timed.select("id", "modified", *columns), "id")
 
 
 class WeeklyFilings(StreamJob):

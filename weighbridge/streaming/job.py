@@ -1,7 +1,10 @@
 """What the streaming jobs share: their source, their checkpoint and the way they write."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,6 +22,20 @@ def read_inbox(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``, null included, however often and however late its copies arrive.
+
+    Spark's streaming de-duplication sends all copies to the task that remembers their key. So tasks first thin out
+    what they read, and a row that is redelivered without end is shuffled once per Arrow batch.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """A stream that maintains tables in a folder of its own.
 

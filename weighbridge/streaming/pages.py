@@ -10,12 +10,12 @@ from weighbridge.operators import anomalies, ingest
 from weighbridge.session import side_by_side
 from weighbridge.sources import feed
 from weighbridge.sources.store import Store
-from weighbridge.streaming.job import StreamJob
+from weighbridge.streaming.job import StreamJob, once_each
 
 
 class _PageJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return feed.parse_pages(stream.dropDuplicates(["page_id"]))
+        return feed.parse_pages(once_each(stream, "page_id"))
 
 
 class PageIngest(_PageJob):
