@@ -101,6 +101,16 @@ def test_a_crowd_of_copies_is_indexed_once_and_counted_in_full(spark):
     assert re.search(r"ReusedExchange \[lang.*shard.*text", plan(found))
 
 
+def test_a_book_is_spread_over_shards_and_counted_in_full(spark):
+    rows = [(1, "en", "\n".join(f"Verse {number} 😀 of a long, long book" for number in range(30_000)))]
+    docs, counts = in_languages(spark, rows), counted_naively(rows, 4).items()
+    shards, count = phrases._dealt(docs, 100_000)
+    sizes = [size for _, size in tuples(shards.groupBy("shard").agg(F.sum(F.length("text"))))]
+    assert count > 10 and sum(sizes) == len(rows[0][2].encode()) and max(sizes) < 200_000
+    expected = [(lang, " ".join(words), often, len(words)) for (lang, words), often in counts if often >= 30]
+    assert tuples(frequent_phrases(docs, shard_bytes=100_000)) == sorted(expected)
+
+
 def test_ranking_equals_plain_mining_with_ties_and_heats(spark, odd_rows, monkeypatch):
     monkeypatch.setattr(collocations, "_LISTS_PER_TASK", 3)
     found = mine_collocations(in_languages(spark, odd_rows), top=25, min_count=3, shard_bytes=5000)

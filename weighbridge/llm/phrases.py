@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weighbridge.llm.fm_index import BREAK, FmIndex, Phrases
@@ -31,6 +31,8 @@ from weighbridge.sources.workspace import stage, stage_counted
 UNKNOWN_LANGUAGE = "und"
 # A task needs about 30 times this for a shard. Larger shards send fewer, longer rows: raise it for a large corpus.
 SHARD_BYTES = 6_000_000
+# A long text is dealt in passages, of which so many fill a shard.
+_PASSAGES_PER_SHARD = 16
 # The characters that end a piece of text.
 _BREAKS = ".,;:!?\n\v\f\r"
 _NORMALISED = bytes.maketrans(
@@ -74,8 +76,9 @@ def _dealt(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     Equal texts go to the same shard, which lists their phrases once. A text whose copies would crowd a shard is a shard
     by itself instead, in which one copy stands for all.
     """
+    passages = _passages(F.col("text"), ceil(shard_bytes / _PASSAGES_PER_SHARD)).cast("array<binary>")
     texts = docs.where(F.col("text") != "").select(
-        F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary")
+        F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.explode(passages).alias("text")
     )
     texts = texts.withColumn("draw", F.xxhash64("lang", "text"))
     sizes = F.count("*").alias("copies"), F.sum(F.length("text")).alias("bytes")
@@ -91,6 +94,15 @@ def _dealt(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     return shards.union(alone.selectExpr("lang", "draw | shiftleft(1L, 63)", "copies", "text")), ceil(total / size)
 
 
+def _passages(text: Column, length: int) -> Column:
+    """A text cut at the first break after every ``length`` characters, so that a book does not swell one shard.
+
+    No phrase spans a break, so the counts stay the same. A text that is not UTF-8 stays whole, as matching alters it.
+    """
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{length}}}+[^{_BREAKS}]*+"), 0)
+    return F.when((F.octet_length(text) > length) & F.is_valid_utf8(text), cut).otherwise(F.array(text))
+
+
 def _word_ids(texts: pa.ChunkedArray) -> pa.DictionaryArray:
     """The words and breaks of some texts. They start with a break, which therefore gets the first id."""
     joined = b".".join([b"", *texts.to_numpy()]).translate(_NORMALISED).replace(b".", b" . ")
