@@ -1,11 +1,13 @@
 """The dashboard's tables, against figures worked out by hand."""
 
 from math import inf
+from random import Random
 
 from pytest import approx
 
 from tests.builders import DROP_OFF, GALLONS, box, outline, report, rows, site
-from weighbridge.plans import dashboards, publication, sites, summaries, used_oil
+from tests.comparison import assert_same_rows, run_sql
+from weighbridge.plans import dashboards, dashboards_sql, publication, sites, summaries, used_oil
 
 ASH, ELM, OUTSIDE = "Ash County", "Big Elm County", "Out of State"
 
@@ -128,6 +130,23 @@ def test_the_cube_tells_a_null_classification_from_a_subtotal(spark, data):
     ]
 
 
+def test_the_cube_counts_a_facility_once_however_it_refiles_and_changes_class_and_origins(spark, data):
+    pick = Random(3).choice
+    export = [
+        report(
+            pick([None, "", *(f"SW{n}" for n in range(40))]),
+            pick(["2021", "2022", "2023", "2024", "2025", " 2025", "0025", "25", None]),
+            tons=[pick([None, 0, -8, 40]) for _ in range(4)],
+            classification=pick([None, "", "Recycling", "recycling", "Composts"]),
+            **{origin: pick([None, 0, 25, 50]) for origin in ("ash", "elm", "out_of_state")},
+        )
+        for _ in range(500)
+    ]
+    folder = data(annual_reports=export + export[::7])
+    expected = run_sql(dashboards_sql.DIVERSION_CUBE, folder)
+    assert_same_rows(dashboards.diversion_cube(spark, folder).toArrow(), expected)
+
+
 def test_grid_cells_round_down_and_leave_out_sites_without_a_county(spark, data):
     listed_twice = [site(row, "1", facility_type="Recycling Facility - MRF") for row in (2, 3)]
     folder = data(

@@ -27,6 +27,12 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def aggregated_rows(node) -> int:
+    """How many rows all aggregates of a plan have made together, once it has run without adaptive execution."""
+    own = node.metrics().apply("numOutputRows").value() if "Aggregate" in node.nodeName() else 0
+    return own + sum(aggregated_rows(node.children().apply(n)) for n in range(node.children().size()))
+
+
 def test_versions_are_thinned_out_before_the_only_shuffle(session, messy_data):
     plan = plan_of(summaries.facility_metrics(session, messy_data))
     assert shuffles(plan) == 1
@@ -50,6 +56,22 @@ def test_the_cube_counts_distinct_facilities_without_shuffling_its_copies(sessio
     assert shuffles(after_copying) == 1
 
 
+def test_the_cube_keeps_no_more_groups_for_more_facilities(session, data):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    groups = []
+    for count in (50, 500):
+        export = [report(f"SW{n}", year, ash=50, elm=50) for n in range(count) for year in ("2024", "2025")]
+        cube = dashboards.diversion_cube(session, data(annual_reports=export))
+        assert {cell.facilities for cell in cube.collect()} == {count}
+        groups.append(aggregated_rows(cube._jdf.queryExecution().executedPlan()))
+    assert groups[0] == groups[1] > 0
+
+
+def test_the_cube_sorts_its_allocated_rows_once(session, messy_data):
+    after_allocating, _ = plan_of(dashboards.diversion_cube(session, messy_data)).split("Generate posexplode(")
+    assert after_allocating.count("Sort [") == 1
+
+
 def test_jobs_leave_the_sessions_settings_alone(session, messy_data):
     session.conf.unset("spark.sql.codegen.hugeMethodLimit")
     settings = session.conf.getAll

@@ -11,7 +11,7 @@ from weighbridge.functions.numbers import total
 from weighbridge.functions.text import is_calendar_year, short_id
 from weighbridge.operators import counties
 from weighbridge.operators.reports import of_years
-from weighbridge.operators.skew import first_per_group, lookup, top_per_group
+from weighbridge.operators.skew import first_per_group, hash_first, lookup, top_per_group
 
 CUBE_DIMENSIONS = ("data_year", "classification", "origin")
 # Figures are ranked at this precision, so that the order in which they were summed cannot decide a tie.
@@ -110,24 +110,48 @@ def rate_trends(county_summaries: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _with_earlier_origins(allocated: DataFrame) -> DataFrame:
+    """Add the origins of a facility's earlier rows: all of them, those of the row's classification and of its year.
+
+    A facility has one current report a year, so its years lie within its classifications. That lets the three windows
+    share one sort, and each remembers no more than a set of origins.
+    """
+    order = [*hash_first(["facility_id"]), "classification", "data_year", "origin"]
+    earlier = {
+        f"earlier_in_{scope}": F.collect_set("origin").over(
+            Window.partitionBy(*order[:depth]).orderBy(*order[depth:]).rowsBetween(Window.unboundedPreceding, -1)
+        )
+        for scope, depth in (("facility_id", -3), ("classification", -2), ("data_year", -1))
+    }
+    return allocated.repartition("facility_id").withColumns(earlier)
+
+
+def _is_first_in_cell(dimensions: Sequence[str]) -> Column:
+    """Whether a row :func:`_with_earlier_origins` is its facility's first with its values of some dimensions."""
+    scope = next((name for name in ("data_year", "classification") if name in dimensions), "facility_id")
+    earlier = F.col(f"earlier_in_{scope}")
+    return ~F.array_contains(earlier, F.col("origin")) if "origin" in dimensions else F.size(earlier) == 0
+
+
 def diversion_cube(dated: DataFrame) -> DataFrame:
     """Tons, distinct facilities and the recycling rate for every subset of the :data:`CUBE_DIMENSIONS`.
 
     ``rolled_up`` has a bit for each dimension that is summed over, like ``grouping_id``. A plain ``cube`` with a
-    distinct count would shuffle eight copies of each row. Here a facility's rows, which years and origins bound, are
-    brought together first; each cell then gets one row per facility, and counting those needs no large shuffle.
+    distinct count would make eight copies of each row and keep an entry per facility and cell. Here only a facility's
+    first row in a cell counts, so facilities add up like tons, and just the sums of the finest cells are copied.
     """
     bits = {name: 1 << place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
     kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
-    cell = ["rolled_up", *CUBE_DIMENSIONS]
+    levels = list(range(1 << len(bits)))
+    subsets = ([name for name, bit in bits.items() if not level & bit] for level in levels)
+    counts = F.array(*(F.count_if(_is_first_in_cell(subset)) for subset in subsets))
     return (
-        _allocated(dated, "facility_id", "data_year", "classification")
-        .repartition("facility_id")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(1 << len(bits))))))
+        _with_earlier_origins(_allocated(dated, "facility_id", "data_year", "classification"))
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(counts.alias("counts"), *(F.sum(tons).alias(tons) for tons in ("msw_diverted", "msw_landfilled")))
+        .withColumn("rolled_up", F.explode(F.lit(levels)))
         .withColumns(kept)
-        .groupBy("facility_id", *cell)
-        .agg(*(F.sum(tons).alias(tons) for tons in ("msw_diverted", "msw_landfilled")))
-        .groupBy(*cell)
-        .agg(F.count("*").alias("facilities"), *_tons())
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(F.sum(F.get("counts", "rolled_up")).alias("facilities"), *_tons())
         .withColumn("recycling_rate", rate_or_null(F.col("diverted_tons"), F.col("landfilled_tons")))
     )
