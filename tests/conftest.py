@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests import builders, messy
 from weighbridge.operators import skew
@@ -42,6 +43,23 @@ def either_join(request, monkeypatch) -> None:
         monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
 
 
+@pytest.fixture
+def executed(spark, monkeypatch) -> list[DataFrame]:
+    """Fills with the DataFrames that are written or collected during a test."""
+    frames = []
+
+    def recording(action):
+        def recorded(self, *args, **options):
+            frames.append(self._df if isinstance(self, DataFrameWriter) else self)
+            return action(self, *args, **options)
+
+        return recorded
+
+    for owner, name in ((DataFrameWriter, "save"), (DataFrameWriter, "parquet"), (type(spark.range(0)), "collect")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return frames
+
+
 @pytest.fixture(scope="session")
 def messy_data(tmp_path_factory) -> str:
     return messy.write(tmp_path_factory.mktemp("messy"))

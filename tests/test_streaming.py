@@ -123,6 +123,28 @@ def test_a_batch_of_one_row_reads_and_rewrites_only_its_part(deliver, monkeypatc
     assert rows(job.result().where("name = 'Statewide'"), "county_wide_msw_landfilled") == [(30,), (32,)]
 
 
+def test_a_batch_is_staged_at_most_once_and_its_versions_are_resolved_once(deliver, executed):
+    def rankings_per_action(*reports: dict) -> list[int]:
+        executed.clear()
+        deliver(LatestReports, export(*reports))
+        return [str(frame._jdf.queryExecution().optimizedPlan()).count("Window [") for frame in executed]
+
+    assert rankings_per_action(report("A"), report("A")) == [1]
+    assert rankings_per_action(report("A"), report("A"), report("B")) == [0, 1]
+
+
+def test_null_keys_copies_and_batches_without_reports_leave_the_right_winners(deliver):
+    def winners(*reports: dict) -> list[tuple]:
+        return rows(deliver(LatestReports, export(*reports)).result(), "id", "facility_id", "year_text")
+
+    draft, nameless, timeless = report(status="Draft"), report(None, None, id=1), report("A", modified=None, id=2)
+    assert winners(draft) == []
+    assert winners(nameless, nameless, timeless, report("A", id=3)) == [(1, None, None), (2, "A", "2025")]
+    assert winners(draft) == [(1, None, None), (2, "A", "2025")]
+    later = [report(None, None, id=4), report("A", modified="2027-01-01", id=5), nameless, timeless]
+    assert winners(*later) == [(2, "A", "2025"), (4, None, None)]
+
+
 def test_remembered_ids_are_kept_on_disk(spark, deliver, output):
     deliver(WeeklyFilings, export(report()))
     assert "RocksDBStateStoreProvider" in Path(output, "_checkpoint", "offsets", "0").read_text()

@@ -1,6 +1,7 @@
 """Streaming jobs that follow which report is the current one, as rows of the export arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from weighbridge.functions.measures import MEASURES
 from weighbridge.functions.numbers import total
@@ -34,13 +35,16 @@ class LatestReports(StreamJob):
 
     def _merge(self, batch: DataFrame) -> list[int]:
         """Let a batch's reports compete with the stored ones, and return the parts that they are in."""
-        part = reports.storage_part(self._buckets)
-        candidates = self._staged(reports.current_reports(batch).withColumn("part", part))
-        parts = [row.part for row in candidates.select("part").distinct().collect()]
-        if self._current.exists():
-            rivals = self._current.read(parts).unionByName(candidates, allowMissingColumns=True)
-            candidates = reports.current_reports(rivals)
-        self._current.replace_parts(candidates)
+        arrived = batch.withColumn("part", reports.storage_part(self._buckets))
+        if not self._current.exists():
+            self._current.replace_parts(reports.current_reports(arrived))
+            return list(self._current.folders())
+        # The parts are noted while the batch is staged, and its versions are resolved along with the stored ones.
+        touched = Observation()
+        arrived = self._staged(arrived.observe(touched, F.collect_set("part").alias("parts")))
+        parts = touched.get["parts"]
+        rivals = self._current.read(parts).unionByName(arrived, allowMissingColumns=True)
+        self._current.replace_parts(reports.current_reports(rivals))
         return parts
 
 
