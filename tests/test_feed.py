@@ -5,9 +5,10 @@ import pytest
 
 from tests.builders import feed_record, instant, page, report, rows
 from weighbridge import fields
+from weighbridge.operators.new_fields import MAX_NEW_FIELDS
 from weighbridge.plans import feed, summaries
 from weighbridge.plans.inputs import Inputs
-from weighbridge.plans.replica import Replica
+from weighbridge.plans.replica import NewPages, Replica
 from weighbridge.sources.feed import PAGE_SCHEMA, parse_pages
 from weighbridge.sources.store import Store, Table
 from weighbridge.streaming.job import read_inbox
@@ -238,5 +239,40 @@ def test_fields_are_filled_from_pages_that_a_plain_merge_took_in_between(spark,
     assert rows(stored.where("id <= 3"), "id", foam, county) == [(1, 1, None), (2, None, 5), (3, None, None)]
 
 
+def test_adopting_parses_the_feed_once_and_rewrites_the_reports_once(spark, data, output, executed):
+    foam = "total_foam_recycled__c"
+    twice = page(1, report(None, None, "2026-07-01", id=1, **{foam: 3}), report(id=None, **{foam: 4}), report(id=5))
+    folder = data(annual_reports=[*EXPORT, EXPORT[0]], report_pages=[twice, twice, page(2), CUT_OFF])
+    feed.adopt_new_report_fields(spark, folder, output)
+
+    assert sum(any("report_pages" in file for file in frame.inputFiles()) for frame in executed) == 1
+    table = Store(spark, output).table("report_records")
+    assert len(list(Path(table.path, "_commits").glob("*.json"))) == 2
+    assert rows(table.read(), "id", foam) == [(1, 3), (2, None), (3, None), (4, None), (5, None)]
+
+
+def test_rows_of_a_stopped_merge_are_filled_unless_a_later_change_replaces_them(spark, data, output, monkeypatch):
+    foam, county = "total_foam_recycled__c", "new_county__c"
+    first = page(1, *(report(id=id_, modified="2026-07-01", **{foam: id_}) for id_ in (1, 2, 3)))
+    with monkeypatch.context() as patch:
+        patch.setattr(NewPages, "commit", lambda _: None)
+        feed.upsert_report_changes(spark, data(annual_reports=EXPORT, report_pages=[first]), output)
+    second = page(2, report("B", "2021", "2026-07-02", id=2, **{county: 5}), report(id=3, **{foam: 9}))
+    feed.adopt_new_report_fields(spark, data(annual_reports=EXPORT, report_pages=[first, second]), output)
+    stored = Store(spark, output).table("report_records").read()
+    assert rows(stored, "id", foam, county) == [(1, 1, None), (2, None, 5), (3, 3, None), (4, None, None)]
+    assert stored.columns[-2:] == [county, foam]
+
+
+def test_a_flood_of_new_fields_is_refused_but_the_feed_is_still_merged(spark, data, output):
+    flood = {f"n{n}_county__c": 1 for n in range(MAX_NEW_FIELDS + 1)}
+    folder, store = data(annual_reports=EXPORT[:1], report_pages=[page(1, report(id=5, **flood))]), Store(spark, output)
+    with pytest.raises(ValueError, match="new counties and materials"):
+        feed.adopt_new_report_fields(spark, folder, output)
+    stored = store.table("report_records").read()
+    assert rows(stored, "id") == [(1,), (5,)] and not flood.keys() & stored.columns
+    assert store.table("merged_pages").exists() and not store.table("adopted_pages").exists()
+
+
 def test_a_feed_without_new_fields_adopts_none(spark, data):
     assert feed.adopt_new_report_fields(spark, data(annual_reports=EXPORT)).isEmpty()

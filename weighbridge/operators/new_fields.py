adopt_new_report_fields: fill new fields during the merge

Symptom: Adopting fields was a second pass after the merge, which parsed the same pages again, scanned the whole stored table and rewrote parts that had just been written.
Evidence: On 100,000 reports and 1,500 pages, the job read 641,741 rows in 28 scans and 48 stages, and shuffled 69 MB.
Fix: Parse the pages once and fill the winning changes before the merge writes them; stored rows are searched only if an earlier run may have merged some of these pages.
Effect: at 1 GB of input CPU 2496 -> 2136 s, shuffle 7.88 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.03 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 9063 -> 7643 s, shuffle 48.01 -> 42.10 GB, spill 10.69 -> 9.93 GB, read 27.80 -> 18.02 GB, longest task 69 -> 66 s, peak JVM execution memory of a task 906 -> 1141 MB; with hot keys, at 1 GB of input CPU 2495 -> 2204 s, shuffle 7.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.02 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -45,14 +45,17 @@ def unknown_figures(changes: DataFrame, known_columns: Sequence[str]) -> DataFra
     )
 
 
-def backfilled(stored: DataFrame, figures: DataFrame) -> DataFrame:
-    """The stored rows whose own change gave one of the :func:`unknown_figures`, with a column for each such field."""
+def backfilled(stored: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+    """The stored rows whose own change gave one of the :func:`unknown_figures`, with a column for each such field.
+
+    If ``how`` is ``left``, the other rows stay too, with nulls in those columns.
+    """
     names = sorted(row.field_name for row in figures.select("field_name").distinct().take(MAX_NEW_FIELDS + 1))
     if len(names) > MAX_NEW_FIELDS:
         raise ValueError(f"The feed has over {MAX_NEW_FIELDS} new counties and materials, such as {names[0]}")
     given = figures.where("value IS NOT NULL").groupBy("id", "sent")
     values = given.agg(F.map_from_entries(F.collect_list(F.struct("field_name", "value"))).alias("_values"))
-    filled = stored.join(values, ["id", "sent"]).withColumns({name: F.col("_values")[name] for name in names})
+    filled = stored.join(values, ["id", "sent"], how).withColumns({name: F.col("_values")[name] for name in names})
     return filled.drop("_values")
 
 

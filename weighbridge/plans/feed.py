@@ -66,13 +66,27 @@ def _built_once(table: Table, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _merge_new_pages(inputs: Inputs, store: Store, buckets: int) -> Table:
-    """Bring ``report_records`` up to date, and set aside the bad pages, the bad records and the changes that lose."""
+def _with_new_fields(winners: DataFrame, earlier: DataFrame | None, pages: NewPages, export: DataFrame) -> DataFrame:
+    """A merge's winners with the new fields of some pages filled in, and the ``earlier`` rows that those pages fill."""
+    figures = stage(new_fields.unknown_figures(pages.records.where(merge.is_usable()), export.columns))
+    filled = new_fields.backfilled(winners, figures, how="left")
+    if earlier is None:
+        return filled
+    not_replaced = figures.join(winners.select("id"), "id", "left_anti")
+    return filled.unionByName(stage(new_fields.backfilled(earlier, not_replaced)), allowMissingColumns=True)
+
+
+def _merge_new_pages(inputs: Inputs, store: Store, buckets: int, unadopted: NewPages | None = None) -> Table:
+    """Bring ``report_records`` up to date, and set aside the bad pages, the bad records and the changes that lose.
+
+    The new fields of ``unadopted`` pages are filled in by the same write. A page is never adopted before it is merged,
+    so those pages include all that are new here.
+    """
     target, buckets = store.table("report_records"), store.buckets(buckets)
+    may_hold_changes = target.exists()
     exported = reports.with_storage_part(merge.unchanged(reports.without_copies(inputs.export)), buckets)
-    before, pages = side_by_side(
-        inputs.spark, partial(_built_once, target, exported), partial(NewPages, inputs, store.table("merged_pages"))
-    )
+    new_pages = partial(NewPages, inputs, store.table("merged_pages"), among=unadopted)
+    before, pages = side_by_side(inputs.spark, partial(_built_once, target, exported), new_pages)
     changes = stage(reports.with_storage_part(merge.latest_changes(pages.records), buckets))
     judged = stage(merge.judge_changes(changes, before))
     set_aside = {
@@ -83,8 +97,14 @@ def _merge_new_pages(inputs: Inputs, store: Store, buckets: int) -> Table:
     side_by_side(inputs.spark, *(partial(table.append, _not_in(table, rows)) for table, rows in set_aside.items()))
     winners = judged.where("action != 'stale'")
     moved = winners.where("old_part != part").selectExpr("id", "old_part AS part")
-    target.upsert(winners.drop("old_part"), ["id"], delete=moved)
-    pages.commit()
+    rows = winners.drop("old_part")
+    try:
+        if unadopted is not None:
+            rows = _with_new_fields(rows, before if may_hold_changes else None, unadopted, inputs.export)
+    finally:
+        # A fault in the new fields does not hold up the merge. Their pages stay unadopted.
+        target.upsert(rows, ["id"], delete=moved)
+        pages.commit()
     return target
 
 
@@ -110,15 +130,13 @@ def adopt_new_report_fields(
 ) -> DataFrame:
     """Give the stored reports a column for each new county and material, and show the tons that were being dropped.
 
-    The feed is merged first, as by :func:`upsert_report_changes`, whose ``output`` this job may share. Each row is then
+    The feed is merged too, as by :func:`upsert_report_changes`, whose ``output`` this job may share. Each row is
     filled from the change that made it, so keep a page in the feed until this job has seen it as well. The table
     ``widened_county_summaries`` has the county summaries with the new counties in.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output)
-    target = _merge_new_pages(inputs, store, buckets)
     pages = NewPages(inputs, store.table("adopted_pages"))
-    figures = stage(new_fields.unknown_figures(pages.records.where(merge.is_usable()), inputs.export.columns))
-    target.upsert(stage(new_fields.backfilled(target.read(), figures)), ["id"])
+    target = _merge_new_pages(inputs, store, buckets, unadopted=pages)
     pages.commit()
 
     widened = target.read()

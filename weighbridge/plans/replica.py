@@ -24,13 +24,16 @@ class NewPages:
     """The pages of the feed that are not in a job's table of those it has ``seen``, ``parsed``, and their ``records``.
 
     Records are typed like the export, and ``sent`` is their page and their place in it. A job stores its results and
-    then calls :meth:`commit`; if it stops before that, its next run gets the same pages again.
+    then calls :meth:`commit`; if it stops before that, its next run gets the same pages again. Pages that are all
+    ``among`` the new ones of another job are taken from there, and are not parsed again.
     """
 
-    def __init__(self, inputs: Inputs, seen: Table):
+    def __init__(self, inputs: Inputs, seen: Table, among: "NewPages | None" = None):
         self._seen = seen
-        pages = inputs.feed.join(seen.read(), "page_id", "left_anti") if seen.exists() else inputs.feed
-        self.parsed = stage(feed.parse_pages(first_per_group(pages, ["page_id"], ["page_id"])))
+        if among is None:
+            self.parsed = stage(feed.parse_pages(first_per_group(self._unseen(inputs.feed), ["page_id"], ["page_id"])))
+        else:
+            self.parsed = stage(self._unseen(among.parsed)) if seen.exists() else among.parsed
         typed = with_export_columns(feed.page_records(self.parsed), inputs.export.schema)
         self.records = typed.withColumn("sent", F.struct(*RECORD_KEY))
 
@@ -38,6 +41,9 @@ class NewPages:
         """Never offer these pages again."""
         self._seen.append(self.parsed.select("page_id"))
 
+    def _unseen(self, pages: DataFrame) -> DataFrame:
+        return pages.join(self._seen.read(), "page_id", "left_anti") if self._seen.exists() else pages
+
 
 class Replica:
     """One run's view of the reports: a stored copy with the changes of earlier runs, and the changes on new pages.
