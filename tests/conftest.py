@@ -45,7 +45,7 @@ def either_join(request, monkeypatch) -> None:
 
 @pytest.fixture
 def executed(spark, monkeypatch) -> list[DataFrame]:
-    """Fills with the DataFrames that are written or collected during a test."""
+    """Fills with the DataFrames that are written, checkpointed or collected during a test."""
     frames = []
 
     def recording(action):
@@ -55,8 +55,10 @@ def executed(spark, monkeypatch) -> list[DataFrame]:
 
         return recorded
 
-    for owner, name in ((DataFrameWriter, "save"), (DataFrameWriter, "parquet"), (type(spark.range(0)), "collect")):
-        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    actions = {DataFrameWriter: ("save", "parquet"), type(spark.range(0)): ("checkpoint", "collect", "toArrow")}
+    for owner, names in actions.items():
+        for name in names:
+            monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
     return frames
 
 

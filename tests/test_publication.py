@@ -6,6 +6,7 @@ import pytest
 from pytest import approx
 
 from tests.builders import PUBLISHED_FIELDS, instant, report, rows, site, write_tables
+from weighbridge import fields
 from weighbridge.operators.reports import MissingColumnsError
 from weighbridge.plans import dispatch, publication
 from weighbridge.plans.inputs import Inputs
@@ -87,6 +88,38 @@ def test_a_resumed_run_needs_none_of_its_inputs(spark, data, output):
         assert rows(resumed) == rows(expected)
 
 
+def test_the_tables_share_one_pass_over_the_materials_and_one_over_their_fields(spark, data, output, executed):
+    def readers(table: str) -> int:
+        return sum(any(f"/{table}.parquet/" in file for file in frame.inputFiles()) for frame in executed)
+
+    folder = data(annual_reports=[report(recycled=8, ash=100)], facility_sheet=SITES)
+    run = Publication.begin(Inputs(spark, folder), Store(spark, output), 2025, RUN_DATE)
+    run.complete()
+    assert (readers("current_reports"), readers("layer_fields")) == (4, 1)
+
+
+def test_each_material_table_counts_only_its_own_facilities_and_has_every_year(spark, data, output):
+    both = {"recycled": 8, "paper": 2, fields.COMPOSTED.total_column: 20, fields.COMPOSTED.material_columns[0]: 15}
+    export = [
+        *[report(None, **both)] * 2,
+        report("A", classification="Composts", msw=50, **both),
+        report("B", "2024", classification=None, **both),
+        report("C", "2023", msw=None, **both),
+        report("D", None, **both),
+    ]
+    publication.publish_all(spark, data(annual_reports=export), output)
+    expected = {"materials_recycled": [(2, 0.25), (8, 1)], "materials_composted": [(7.5, 0.75), (10, 1)]}
+    for name, figures in expected.items():
+        table = Store(spark, output).table(name).read()
+        assert rows(table.groupBy("year_").count()) == [(2023, 13), (2024, 13), (2025, 13)]
+        assert rows(table.where("amount != 0"), "year_", "amount", "percent_") == [(2025, *row) for row in figures]
+
+
+def test_a_publication_without_any_published_fields_names_its_first_table(spark, data, output):
+    with pytest.raises(ValueError, match="facilities has none of the fields"):
+        publication.publish_all(spark, data(layer_fields=[]), output)
+
+
 def test_the_loads_before_a_failing_one_go_live(spark, data, output):
     known = [{"field_id": n, "layer_name": name, "field_name": "shape"} for n, name in enumerate(PUBLISHED_FIELDS)]
     with pytest.raises(ValueError, match="materials_composted"):

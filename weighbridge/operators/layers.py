@@ -31,9 +31,9 @@ def county_layer(county_summaries: DataFrame, display_shapes: DataFrame) -> Data
     return joined.select(*county_summaries.columns, *outlines.drop("name").columns)
 
 
-def material_layer(current: DataFrame, family: MaterialFamily) -> DataFrame:
-    """A family's yearly breakdown, under names that avoid the map service's reserved words."""
-    breakdown = materials.family_by_year(current, family)
+def material_layer(current: DataFrame, *families: MaterialFamily) -> DataFrame:
+    """The yearly breakdown of one family or several, under names that avoid the map service's reserved words."""
+    breakdown = materials.family_by_year(current, *families)
     return with_placeholder(breakdown.withColumnsRenamed({"data_year": "year_", "percent": "percent_"}))
 
 

@@ -45,14 +45,20 @@ def breakdown(reports: DataFrame, keys: Sequence[str], families: Sequence[Materi
     )
 
 
-def family_by_year(current: DataFrame, family: MaterialFamily) -> DataFrame:
-    """In-state municipal tons per year text and material, at the facilities that the family is meant for.
+def family_by_year(current: DataFrame, *families: MaterialFamily) -> DataFrame:
+    """In-state municipal tons per year text and material, at the facilities that its family is meant for.
 
-    Other facilities get no weight instead of being filtered out, so a year without any still has its rows.
+    Other facilities' figures are blanked instead of being filtered out, so a year without any still has its rows.
+    Several families are summed in one pass, and told apart by the column ``family``.
     """
-    weight = F.when(counts_as(F.col("classification"), family.classification), in_state_msw_fraction())
-    with_year = current.where(F.col("year_text").isNotNull())
-    return breakdown(with_year, ["year_text", "data_year"], [family], weight).drop("family")
+    counted = {
+        column: F.when(counts_as(F.col("classification"), family.classification), F.col(column))
+        for family in families
+        for column in (family.total_column, *family.material_columns)
+    }
+    with_year = current.where(F.col("year_text").isNotNull()).withColumns(counted)
+    tons = breakdown(with_year, ["year_text", "data_year"], families, in_state_msw_fraction())
+    return tons if len(families) > 1 else tons.drop("family")
 
 
 def by_classification(current: DataFrame) -> DataFrame:

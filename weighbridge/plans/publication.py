@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ CONTROL_COLUMNS = {
     "materials_composted": "amount",
     "statewide": "statewide_msw_diverted_total",
 }
+_MATERIAL_TABLES = {"materials_recycled": fields.RECYCLED, "materials_composted": fields.COMPOSTED}
 # What the published tables are made of besides the reports.
 _OTHER_INPUTS = ("facility_sheet", "used_oil_sheet", "county_boundaries", "county_display_shapes", "layer_fields")
 _FACILITY_COLUMNS = (
@@ -131,14 +133,28 @@ class Publication:
     def complete(self, on_loaded: Callable[[str, int], None] | None = None) -> None:
         """Load the pending tables, telling ``on_loaded`` each one's name and size, and add the run's summary.
 
-        The tables are computed together. Each goes live as soon as it and those before it are written.
+        The tables are computed together, and what several of them need is computed once. Each goes live as soon as it
+        and those before it are written.
         """
         snapshot, pending = Inputs(self.store.spark, self.run.snapshot_folder), self.pending()
         current = snapshot.table("current_reports")
 
+        @_once
+        def materials() -> DataFrame:
+            return checkpoint(layers.material_layer(current, *_MATERIAL_TABLES.values()))
+
+        @_once
+        def published_fields() -> DataFrame:
+            """A row per column of the five tables, held locally so that looking them up starts no job."""
+            wanted = snapshot.layer_fields.where(F.col("layer_name").isin(*CONTROL_COLUMNS))
+            return snapshot.spark.createDataFrame(wanted.select("field_id", "layer_name", "field_name").toArrow())
+
         def build(name: str) -> DataFrame:
-            layer = build_layer(name, snapshot, current, self.run.year, date.fromisoformat(self.run.run_date))
-            return layers.fit_to_fields(layer, snapshot.layer_fields, name)
+            if name in _MATERIAL_TABLES:
+                layer = materials().where(F.col("family") == _MATERIAL_TABLES[name].name).drop("family")
+            else:
+                layer = build_layer(name, snapshot, current, self.run.year, date.fromisoformat(self.run.run_date))
+            return layers.fit_to_fields(layer, published_fields(), name)
 
         def prepare(name: str) -> Callable[[], int]:
             return self.store.table(name).prepare_replacement(partial(build, name), self.run.run_id)
@@ -159,6 +175,17 @@ class Publication:
         return run_summary(self.store.spark, self.run.run_id, started_at, self._rows_loaded())
 
 
+def _once(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Compute rows when they are first asked for. Threads that ask meanwhile wait, and get the same rows."""
+    lock, cached = Lock(), cache(compute)
+
+    def shared() -> DataFrame:
+        with lock:
+            return cached()
+
+    return shared
+
+
 def _runs(store: Store) -> Journal:
     return Journal(store.spark, f"{store.folder}/_runs")
 
